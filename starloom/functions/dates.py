@@ -14,8 +14,9 @@ def date_key(day: Column) -> Column:
 
 def key_date(key: str) -> Column:
     """The day that a key column names; null where it names no real day."""
-    eight_digits = F.col(key).between(10000101, 99991231)
-    return F.when(eight_digits, F.try_to_date(F.col(key).cast("string"), "yyyyMMdd"))
+    digits = F.col(key).cast("string")
+    text = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
+    return F.when(F.col(key).between(10000101, 99991231), text.try_cast("date"))
 
 
 def key_year(key: str) -> Column:
@@ -55,10 +56,13 @@ class Calendar:
         """The key of a day; null outside the calendar."""
         return F.when(self.covers(day), date_key(day))
 
+    def spans_key(self, key: str) -> Column:
+        """Whether a key column lies between the first and the last day's key, real day or not."""
+        return F.col(key).between(int(f"{self.first:%Y%m%d}"), int(f"{self.last:%Y%m%d}"))
+
     def day_of(self, key: str) -> Column:
         """The day of a key column; null outside the calendar."""
-        in_range = F.col(key).between(int(f"{self.first:%Y%m%d}"), int(f"{self.last:%Y%m%d}"))
-        return F.when(in_range, key_date(key))
+        return F.when(self.spans_key(key), key_date(key))
 
     def days(self, spark: SparkSession) -> DataFrame:
         """The date dimension. Weeks are ISO weeks, and `day_of_week` counts from Sunday = 0."""
@@ -77,6 +81,3 @@ class Calendar:
             F.dayname(day).alias("day_name"),
             (F.weekday(day) >= 5).alias("is_weekend"),
         )
-
-
-CALENDAR = Calendar()

@@ -1,6 +1,6 @@
 """Small helpers for building and stacking rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -24,6 +24,11 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def rows_where(cases: Iterable[tuple[Column, Column]]) -> Column:
+    """Turn every input row into one row per (condition, record) whose condition holds."""
+    return F.inline(F.array_compact(F.array(*(F.when(condition, each) for condition, each in cases))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
@@ -35,7 +40,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.range(1, numPartitions=1).select(F.inline(records.cast(ArrayType(schema))))
 
 
-def with_empty_groups(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").where(F.lit(False))
+
+
+def with_empty_groups(rows: DataFrame, column: str, names: Iterable[str]) -> DataFrame:
     """Add one all-null row per name, so that grouping by `column` also reports groups without rows."""
     groups = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
     return rows.unionByName(groups, allowMissingColumns=True)
@@ -44,3 +54,8 @@ def with_empty_groups(rows: DataFrame, column: str, names: Sequence[str]) -> Dat
 def sum_or_zero(amount: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(amount), F.lit(0))
+
+
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", where: Column | None = None
+) -> DataFrame:
     """Join `rows`, of which one key may hold any share, to a `table` that has few rows per key.
 
     Nothing is forced to broadcast: Spark does so while the table's size is under its threshold. Beyond
@@ -15,6 +17,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     same key just before or after it. Joining on the key's hash as well rules that out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    theirs = [f"_their_{key}" for key in keys]
+    pairs = [*zip(keys, theirs, strict=True), ("_hash", f"hash({', '.join(theirs)})")]
+    equal = F.expr(" AND ".join(f"{left} = {right}" for left, right in pairs))
+    return (
+        rows.selectExpr("*", f"hash({', '.join(keys)}) AS _hash")
+        .join(table.withColumnsRenamed(dict(pairs[:-1])), equal if where is None else equal & where, how)
+        .drop("_hash", *theirs)
+    )

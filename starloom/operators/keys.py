@@ -6,31 +6,31 @@ repeated run hands out the same keys. The rows must be distinct in `values`.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.ordering import with_total_before
 
-KeyScheme = Callable[[DataFrame, Sequence[str], str, Column], DataFrame]
+KeyScheme = Callable[[DataFrame, Sequence[str], str, int], DataFrame]
 
 LANES = 4096
 
 
-def greatest_key(stored: DataFrame, key: str) -> Column:
-    """The greatest stored key as a scalar subquery; 0 for an empty table."""
-    return stored.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+def greatest_key(stored: DataFrame, key: str) -> int:
+    """The greatest stored key; 0 for an empty table."""
+    return stored.agg(F.max(key)).first()[0] or 0
 
 
-def interleaved_keys(rows: DataFrame, values: Sequence[str], key: str, above: Column) -> DataFrame:
+def interleaved_keys(rows: DataFrame, values: Sequence[str], key: str, above: int) -> DataFrame:
     """Add unique keys greater than `above`, with small gaps, in a single shuffle.
 
     Rows are hashed evenly into lanes, and each lane hands out every LANES-th number on its own.
     """
     lane = F.pmod(F.xxhash64(*values), F.lit(LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*values)).cast("bigint") - 1
-    return rows.withColumn(key, turn * LANES + lane + 1).withColumn(key, above + F.col(key))
+    return rows.withColumn(key, above + turn * LANES + lane + 1)
 
 
-def consecutive_keys(rows: DataFrame, values: Sequence[str], key: str, above: Column) -> DataFrame:
+def consecutive_keys(rows: DataFrame, values: Sequence[str], key: str, above: int) -> DataFrame:
     """Add the keys `above` + 1, + 2 and so on in the order of `values`. This costs a sort and a write."""
     return with_total_before(rows, values, F.lit(1), key).withColumn(key, above + F.col(key) + 1)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.operators.keys import KeyScheme, greatest_key, interleaved_keys
+from starloom.operators.keys import KeyScheme, interleaved_keys
 from starloom.schema import OPEN_END, VALIDITY
 
 CHANGE = "_change"
@@ -42,41 +42,41 @@ def apply_batch(
     candidates: DataFrame,
     versioning: Versioning,
     load_date: date,
+    last_key: int,
     *,
     null_safe: bool = False,
     single_current: bool = False,
     new_keys: KeyScheme = interleaved_keys,
 ) -> DataFrame:
-    """All versions after one batch, with `CHANGE` telling which were expired or inserted.
+    """The versions after one batch, with `CHANGE` telling which were expired or inserted.
 
-    A null natural key never expires anything and is inserted every time, unless `null_safe` lets it find
-    an equal current version. With `single_current`, only the newest of equal current versions survives.
+    `stored` may leave out expired versions. New keys are greater than `last_key`. A null natural key never
+    expires anything and is inserted every time, unless `null_safe` lets it find an equal current version.
+    With `single_current`, only the newest of equal current versions survives.
     """
-    values = versioning.values
-    candidates = candidates.select(*values)
-    judged = _with_outdated(stored, candidates, versioning, single_current)
-    survivors = judged.where(F.col("is_current") & ~F.col("_outdated"))
-    if not null_safe:
-        survivors = survivors.dropna(subset=list(versioning.natural_key))
-
+    natural_key, values = versioning.natural_key, versioning.values
     # Structs are equal where both hold a null, which is what `null_safe` needs.
     whole = F.struct(*values).alias("_values")
-    fresh = lookup(candidates.select("*", whole), survivors.select(whole).distinct(), "_values", "left_anti")
-    fresh = new_keys(fresh.drop("_values"), values, versioning.key, greatest_key(stored, versioning.key))
+    held = stored.where("is_current").groupBy(whole).agg(F.max(versioning.key).alias("_newest"))
+    offers = candidates.groupBy(*natural_key).agg(F.count("*").alias("_offers"), F.first(whole).alias("_offer"))
 
-    kept = _expire(judged, F.when(F.col("_outdated"), F.lit(load_date))).select(*stored.columns, CHANGE)
+    old = lookup(stored, offers, natural_key)
+    confirmed = (F.col("_offers") == 1) & (F.col("_offer") == whole)
+    if single_current:
+        old = lookup(old.select("*", whole), held, "_values")
+        confirmed &= F.col(versioning.key) == F.col("_newest")
+    outdated = F.col("is_current") & F.col("_offers").isNotNull() & ~confirmed
+    kept = _expire(old, F.when(outdated, F.lit(load_date))).select(*stored.columns, CHANGE)
+
+    new = lookup(lookup(candidates.select(*values), offers, natural_key).select("*", whole), held, "_values")
+    still_current = F.col("_newest").isNotNull() & F.coalesce(F.col("_offers") == 1, F.lit(null_safe))
+    fresh = new_keys(new.where(~still_current).select(*values), values, versioning.key, last_key)
     return kept.unionByName(_insert(fresh, F.lit(load_date), F.lit(None)))
 
 
-def pick_winners(candidates: DataFrame, versioning: Versioning, weight: str) -> DataFrame:
-    """Add `wins`: true for each natural key's heaviest candidate, ties to the smallest attributes."""
-    standing = F.struct((-F.col(weight)).alias("weight"), *versioning.attributes)
-    best = candidates.groupBy(*versioning.natural_key).agg(F.min(standing).alias("_best"))
-    wins = F.col("_best").isNull() | (standing == F.col("_best"))
-    return lookup(candidates, best, versioning.natural_key).withColumn("wins", wins).drop("_best")
-
-
-def replay_batches(stored: DataFrame, candidates: DataFrame, versioning: Versioning) -> DataFrame:
+def replay_batches(
+    stored: DataFrame, candidates: DataFrame, versioning: Versioning, last_key: int
+) -> DataFrame:
     """All versions after applying each `load_date` of the candidates in turn; natural keys are non-null.
 
     The outcome is that of `apply_batch` once per date, but the dimension is read once, however many
@@ -96,34 +96,12 @@ def replay_batches(stored: DataFrame, candidates: DataFrame, versioning: Version
     held = old.where("is_current").select(*values, "_next").unionByName(new.select(*values, "_next"))
     repeats = held.where(confirmed).select(*natural_key, "_next.load_date").distinct()
     fresh = lookup(new, repeats, delivery, "left_anti")
-    fresh = interleaved_keys(fresh, [*values, "load_date"], versioning.key, greatest_key(stored, versioning.key))
+    fresh = interleaved_keys(fresh, [*values, "load_date"], versioning.key, last_key)
 
     kept = _expire(old, F.when(F.col("is_current"), ends_on)).select(*stored.columns, CHANGE)
     return kept.unionByName(_insert(fresh, F.col("load_date"), ends_on).select(*kept.columns))
 
 
-def _sole_candidate(versioning: Versioning) -> Column:
-    """The attributes of a group's only candidate; null if it has several."""
-    return F.when(F.count("*") == 1, F.first(F.struct(*versioning.attributes)))
-
-
-def _with_outdated(
-    stored: DataFrame, candidates: DataFrame, versioning: Versioning, single_current: bool
-) -> DataFrame:
-    if not versioning.attributes:
-        return stored.withColumn("_outdated", F.lit(False))
-    offers = candidates.groupBy(*versioning.natural_key).agg(
-        _sole_candidate(versioning).alias("_sole"), F.lit(True).alias("_offered")
-    )
-    judged = lookup(stored, offers, versioning.natural_key)
-    confirmed = F.struct(*versioning.attributes).eqNullSafe(F.col("_sole"))
-    if single_current:
-        twins = stored.where("is_current").groupBy(*versioning.values)
-        judged = lookup(judged, twins.agg(F.max(versioning.key).alias("_newest")), versioning.values)
-        confirmed &= F.col(versioning.key).eqNullSafe(F.col("_newest"))
-    return judged.withColumn("_outdated", F.col("is_current") & F.col("_offered").isNotNull() & ~confirmed)
-
-
 def _turning_points(candidates: DataFrame, versioning: Versioning) -> DataFrame:
     """Each natural key's batches, without those that only repeat the sole candidate of the one before.
 
@@ -133,7 +111,7 @@ def _turning_points(candidates: DataFrame, versioning: Versioning) -> DataFrame:
     turn = F.struct("load_date", "sole", F.lead("load_date").over(by_date).alias("until"))
     return (
         candidates.groupBy(*versioning.natural_key, "load_date")
-        .agg(_sole_candidate(versioning).alias("sole"))
+        .agg(F.when(F.count("*") == 1, F.first(F.struct(*versioning.attributes))).alias("sole"))
         .withColumn("_repeats", F.col("sole") == F.lag("sole").over(by_date))
         .where(~F.col("_repeats").eqNullSafe(True))
         .withColumn("_turn", turn)

@@ -24,5 +24,5 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     overwritten = matched.select(
         *key, F.coalesce(new, old).alias("_values"), F.when(new != old, UPDATE).alias(ACTION)
     ).select(*key, "_values.*", ACTION)
-    inserted = lookup(incoming.select(*stored.columns), stored.select(*key).distinct(), key, "left_anti")
+    inserted = incoming.select(*stored.columns).join(stored.select(*key).distinct(), list(key), "left_anti")
     return inserted.withColumn(ACTION, F.lit(INSERT)).unionByName(overwritten).select(*stored.columns, ACTION)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import types as T
 
-STRING, BIGINT, DOUBLE = T.StringType(), T.LongType(), T.DoubleType()
+STRING, INT, BIGINT, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 DATE, TIMESTAMP, BOOLEAN = T.DateType(), T.TimestampType(), T.BooleanType()
 
 # The fields of a delivered order line, in file order.
@@ -102,6 +102,20 @@ STAR_TABLES = {
 }
 FACT_COLUMNS = tuple(STAR_TABLES["fact_sales"].names)
 
+DIM_DATE = columns(
+    date_key=BIGINT,
+    full_date=DATE,
+    year=INT,
+    quarter=INT,
+    month=INT,
+    month_name=STRING,
+    week=INT,
+    day=INT,
+    day_of_week=INT,
+    day_name=STRING,
+    is_weekend=BOOLEAN,
+)
+
 RUN_LOG = columns(
     run_id=BIGINT,
     mart=STRING,
@@ -112,4 +126,4 @@ RUN_LOG = columns(
     error_text=STRING,
 )
 
-TABLES = {**DELIVERY_TABLES, **STAR_TABLES, "run_log": RUN_LOG}
+TABLES = {**DELIVERY_TABLES, **STAR_TABLES, "dim_date": DIM_DATE, "run_log": RUN_LOG}

@@ -4,12 +4,19 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return path.translate(_GLOB_ESCAPES)
+
 
 class Folder:
     """A folder reached through Hadoop's FileSystem, with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._to_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
@@ -53,7 +60,7 @@ class TemporaryFolder(Folder):
     """A newly made, uniquely named subfolder. It goes on `discard`, or when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
+        super().__init__(spark, f"{parent}/starloom-{uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 

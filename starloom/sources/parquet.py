@@ -5,11 +5,10 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.rows import named
-from starloom.sources.folders import Folder
+from starloom.functions.rows import named, no_rows
+from starloom.sources.folders import Folder, escape_glob
 
 Metrics = Mapping[str, Column]
 Figures = dict[str, Any]
@@ -31,11 +30,17 @@ class Stored:
     paths: tuple[str, ...] = ()
     figures: Figures = field(default_factory=dict)
 
+    def __add__(self, other: "Stored") -> "Stored":
+        return Stored(self.schema, self.paths + other.paths)
+
+    def __sub__(self, other: "Stored") -> "Stored":
+        removed = set(other.paths)
+        return Stored(self.schema, tuple(path for path in self.paths if path not in removed))
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return spark.range(0).select(*nulls).where(F.lit(False))
-        return spark.read.schema(self.schema).parquet(*self.paths)
+            return no_rows(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(*map(escape_glob, self.paths))
 
     def parts(self, *names: str) -> "Stored":
         """Only the rows that a split write put under the given values."""
@@ -56,11 +61,12 @@ def write_parquet(
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *named(metrics))
-    schema = StructType([column for column in rows.schema if not column.name.startswith("_")]).toNullable()
+    helpers = [name for name in rows.columns if name.startswith("_")]
+    schema = StructType([column for column in rows.schema if column.name not in helpers]).toNullable()
     if split_by is None:
-        rows.select(*schema.names).write.parquet(path)
+        rows.drop(*helpers).write.parquet(path)
         paths = (path,)
     else:
-        rows.select(*schema.names, split_by.alias(_PART)).write.partitionBy(_PART).parquet(path)
+        rows.withColumn(_PART, split_by).drop(*helpers).write.partitionBy(_PART).parquet(path)
         paths = tuple(f"{path}/{name}" for name in Folder(rows.sparkSession, path).names() if part_name(name))
     return Stored(schema, paths, observation.get if metrics else {})

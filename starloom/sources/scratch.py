@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """Room for intermediate tables. A `with` block frees it; otherwise it lasts as long as the application."""
+    """Room for intermediate tables. A `with` block frees it; otherwise it goes with the application."""
 
     def __init__(self, spark: SparkSession):
         self._folder = TemporaryFolder(spark, shared_folder(spark))
@@ -38,7 +38,9 @@ class Scratch:
     def __exit__(self, *_error: object) -> None:
         self._folder.discard()
 
-    def write(self, rows: DataFrame, metrics: Metrics | None = None, split_by: Column | None = None) -> Stored:
+    def write(
+        self, rows: DataFrame, metrics: Metrics | None = None, split_by: Column | None = None
+    ) -> Stored:
         return write_parquet(rows, self._folder / uuid4().hex, metrics, split_by)
 
     def keep(self, rows: DataFrame) -> DataFrame:

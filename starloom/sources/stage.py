@@ -1,19 +1,12 @@
 """The stage: delivered text files, seen as rows of (file_name, line_no, line)."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.csv import field_value, split_fields
 from starloom.operators.joins import lookup
-from starloom.schema import LANDING_COLUMNS
-from starloom.sources.folders import Folder
+from starloom.sources.folders import Folder, escape_glob
 from starloom.sources.scratch import Scratch
-
-ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
-
-_GLOB_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\*?[]{}"})
+from starloom.sources.warehouse import Warehouse
 
 
 class EmptyStageError(RuntimeError):
@@ -26,73 +19,66 @@ def require_files(lines: DataFrame) -> None:
         raise EmptyStageError("The stage holds no file. Deliver the CSV files before starting the load.")
 
 
-def read_stage(spark: SparkSession, stage: str, scratch: Scratch, files: Sequence[str] = ()) -> DataFrame:
-    """The numbered lines of all files below a folder, or of the given ones. Names are relative to it.
+class Stage:
+    """A folder of delivered files, plain or compressed, at any depth. They are read and never changed."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._folder = Folder(spark, location)
+
+    def lines(self, scratch: Scratch) -> DataFrame:
+        """The numbered lines of all files. File names are relative to the folder."""
+        text = self._spark.read.text(self._pattern(), recursiveFileLookup=True)
+        return self.number(self._with_blocks(text), scratch)
+
+    def stream(self, **options: object) -> DataFrame:
+        """The lines of arriving files. A micro-batch holds whole files, which `number` then numbers."""
+        text = self._spark.readStream.options(**options).text(self._pattern(), recursiveFileLookup=True)
+        return self._with_blocks(text)
+
+    def number(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+        """Number each file's lines, although many tasks read a large file.
+
+        Each task numbers its own block, and the blocks before it give the offset. The positions are stored
+        first, because they hold for one reading only.
+        """
+        lines = scratch.keep(blocks.withColumn("position", F.monotonically_increasing_id()))
+        lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.col("lines")
+        offsets = (
+            lines.groupBy("uri", "block")
+            .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+            .select(
+                "uri",
+                "block",
+                self._relative_name(F.col("uri")).alias("file_name"),
+                (lines_before - F.col("first_position") + 1).alias("offset"),
+            )
+        )
+        return lookup(lines, offsets, ["uri", "block"], "inner").select(
+            "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line"
+        )
+
+    def _pattern(self) -> str:
+        if not self._folder.exists():
+            raise EmptyStageError(f"The stage {self._folder.location} does not exist.")
+        return escape_glob(self._folder.location)
 
-    A large file is read by many tasks. Each numbers its own block, and the blocks before it give the offset.
-    The positions are stored first, because they hold for one reading only.
-    """
-    folder = Folder(spark, stage)
-    if not folder.exists():
-        raise EmptyStageError(f"The stage {folder.location} does not exist.")
-    paths = [path.translate(_GLOB_ESCAPES) for path in files or [folder.location]]
-    lines = scratch.keep(
-        spark.read.text(paths, recursiveFileLookup=True).select(
+    @staticmethod
+    def _with_blocks(text: DataFrame) -> DataFrame:
+        return text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.col("lines")
-    blocks = (
-        lines.groupBy("uri", "block")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .select(
-            "uri",
-            "block",
-            _relative_name(F.col("uri"), folder).alias("file_name"),
-            (lines_before - F.col("first_position") + 1).alias("offset"),
-        )
-    )
-    return lookup(lines, blocks, ["uri", "block"], "inner").select(
-        "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line"
-    )
-
-
-def _relative_name(uri: Column, folder: Folder) -> Column:
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    steps = F.split(path, "/+")
-    depth = len([step for step in folder.location.split("/") if step])
-    return F.array_join(F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), F.size(steps)), "/")
-
-
-def is_data_line() -> Column:
-    """Everything but a file's header and its blank lines."""
-    return (F.col("line_no") != 1) & (F.trim("line") != "")
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give every line its `outcome`, the landing columns if accepted, and the `reason` if rejected.
-
-    Only rejected lines keep their text. Their `field_count` is null if the quoting is broken.
-    """
-    expected = len(LANDING_COLUMNS)
-    field_count, outcome = F.array_size("fields"), F.col("outcome")
-    split = lines.withColumn("fields", split_fields(F.col("line"))).withColumn(
-        "outcome",
-        F.when(~is_data_line(), SKIPPED).when(field_count == expected, ACCEPTED).otherwise(REJECTED),
-    )
-    fault = F.when(field_count < expected, "too_few").when(field_count > expected, "too_many")
-    accepted, rejected = outcome == ACCEPTED, outcome == REJECTED
-    raw = split.select(
-        "file_name",
-        "line_no",
-        "outcome",
-        (F.octet_length("line") + 1).alias("size_bytes"),
-        F.when(rejected, F.col("line")).alias("line"),
-        F.when(rejected, fault.otherwise("quoting")).alias("reason"),
-        field_count.alias("field_count"),
-        *(F.when(accepted, F.trim(F.get("fields", i))).alias(name) for i, name in enumerate(LANDING_COLUMNS)),
-    )
-    return raw.withColumns({name: field_value(F.col(name)) for name in LANDING_COLUMNS})
+
+    def _relative_name(self, uri: Column) -> Column:
+        steps = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/+")
+        depth = len([step for step in self._folder.location.split("/") if step])
+        return F.array_join(F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), F.size(steps)), "/")
+
+
+def staged_lines(warehouse: Warehouse, stage: str | None, scratch: Scratch | None = None) -> DataFrame:
+    """The lines of the files in the folder `stage`; without one, those kept in the table `csv_lines`."""
+    if stage is None:
+        return warehouse.read("csv_lines")
+    return Stage(warehouse.spark, stage).lines(scratch or Scratch(warehouse.spark))

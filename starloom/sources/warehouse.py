@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
-from typing import Self
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.schema import TABLES
-from starloom.sources.folders import Folder
+from starloom.sources.folders import Folder, TemporaryFolder
 from starloom.sources.parquet import Figures, Metrics, Stored, part_name, write_parquet
 from starloom.sources.scratch import shared_folder
 
@@ -27,34 +27,33 @@ class Warehouse:
     """The tables under one root folder. A folder of plain `<table>.parquet` entries is read as it is."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        """Open the warehouse at `root`, or a new and empty one in the shared checkpoint folder."""
+        """Open the warehouse at `root`, or an empty one that lasts as long as the application."""
         self.spark = spark
-        self.root = Folder(spark, root or f"{shared_folder(spark)}/warehouse-{uuid4().hex}")
+        self.root = Folder(spark, root) if root else TemporaryFolder(spark, shared_folder(spark))
         self._commits = Folder(spark, self.root / "_commits")
         self._in_transaction = False
         self._append_lock = Lock()
         self._version = self._last_version()
-        self._tables, self._progress = self._read_commit() if self._version else (self._plain_tables(), {})
+        self._tables, self._notes = self._read_commit() if self._version else (self._plain_tables(), {})
 
     @classmethod
     def branch(cls, spark: SparkSession, source: str, target: str | None = None) -> Self:
         """A warehouse at `target` that starts from the declared tables of `source` without copying them.
 
-        The source is never written. A target that has been written before goes on from where it stands.
+        The source is only written if it is the target. A target with tables goes on from where it stands.
         """
         warehouse = cls(spark, target)
-        if not warehouse._version:
-            inherited = Warehouse(spark, source)._tables
-            with warehouse.transaction():
-                for table in TABLES.keys() & inherited.keys():
-                    warehouse._tables.setdefault(table, inherited[table])
+        if not warehouse._tables:
+            origin = cls(spark, source)
+            warehouse._tables = {table: stored for table, stored in origin._tables.items() if table in TABLES}
+            warehouse._notes = {name: note for name, note in origin._notes.items() if name in TABLES}
         return warehouse
 
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
     def stored(self, table: str) -> Stored:
-        """The schema and folders of a table, as other tools need them."""
+        """The schema and folders of a table."""
         if table not in self._tables:
             raise LookupError(f"There is no table {table} in {self.root.location}.")
         return self._tables[table]
@@ -65,17 +64,21 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all writes of the block together, or none if it raises. Inner blocks join the outer one."""
+        """Publish all writes of the block together, or none if it raises.
+
+        Inner blocks, and threads that the block starts, join the outer one.
+        """
         if self._in_transaction:
             yield
             return
-        before = dict(self._tables), dict(self._progress)
+        before = dict(self._tables), dict(self._notes)
         self._in_transaction = True
         try:
             yield
-            self._commit()
+            if (self._tables, self._notes) != before:
+                self._commit()
         except BaseException:
-            self._tables, self._progress = before
+            self._tables, self._notes = before
             raise
         finally:
             self._in_transaction = False
@@ -97,8 +100,7 @@ class Warehouse:
         """Add rows to a table, which is created if need be."""
         written = rows if isinstance(rows, Stored) else self.write(table, rows, metrics)
         with self.transaction(), self._append_lock:
-            earlier = self._tables.get(table, Stored(written.schema))
-            self._tables[table] = Stored(earlier.schema, earlier.paths + written.paths)
+            self._tables[table] = self._tables.get(table, Stored(written.schema)) + written
         return written.figures
 
     def create(self, table: str, schema: StructType) -> None:
@@ -125,17 +127,19 @@ class Warehouse:
             rewritten = stored.parts(*(name for (name,) in names))
         rows = update(rewritten.read(self.spark)).withColumn("_partition", partition)
         written = self.write(table, rows.hint("rebalance", "_partition"), metrics, F.col("_partition"))
-        untouched = tuple(path for path in stored.paths if path not in rewritten.paths)
-        self.replace(table, Stored(stored.schema, untouched + written.paths))
+        self.replace(table, stored - rewritten + written)
         return written
 
-    def progress(self, stream: str) -> int:
-        """The last micro-batch of a stream that is in the tables; -1 before the first."""
-        return self._progress.get(stream, -1)
+    def note(self, name: str, default: Any = None) -> Any:
+        """A small value that is published along with the tables, such as a stream's position.
+
+        A branch inherits only the notes that are named after a declared table.
+        """
+        return self._notes.get(name, default)
 
-    def record_progress(self, stream: str, batch_id: int) -> None:
+    def set_note(self, name: str, value: Any) -> None:
         with self.transaction():
-            self._progress[stream] = batch_id
+            self._notes[name] = value
 
     def _plain_tables(self) -> dict[str, Stored]:
         present = (table for table in TABLES if self.root.holds(f"{table}.parquet"))
@@ -152,19 +156,26 @@ class Warehouse:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=missing)
 
-    def _read_commit(self) -> tuple[dict[str, Stored], dict[str, int]]:
+    def _read_commit(self) -> tuple[dict[str, Stored], dict[str, Any]]:
         commit = json.loads(self._commits.read_text(f"{self._version}.json"))
         tables = {
-            table: Stored(StructType.fromJson(entry["schema"]), tuple(entry["paths"]))
+            table: Stored(
+                StructType.fromJson(entry["schema"]),
+                tuple(path if ":/" in path else self.root / path for path in entry["paths"]),
+            )
             for table, entry in commit["tables"].items()
         }
-        return tables, commit["progress"]
+        return tables, commit["notes"]
 
     def _commit(self) -> None:
+        """Paths below the root are stored relative to it, so that the folder can be moved or copied."""
         tables = {
-            table: {"schema": stored.schema.jsonValue(), "paths": stored.paths}
+            table: {
+                "schema": stored.schema.jsonValue(),
+                "paths": [path.removeprefix(self.root / "") for path in stored.paths],
+            }
             for table, stored in self._tables.items()
         }
-        commit = json.dumps({"tables": tables, "progress": self._progress})
+        commit = json.dumps({"tables": tables, "notes": self._notes})
         self._commits.create_text(f"{self._version + 1}.json", commit)
         self._version += 1

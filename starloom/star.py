@@ -1,15 +1,22 @@
 """The ten versioned dimensions, and how to get from a surrogate key to the names behind it."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import Calendar
+from starloom.functions.rows import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.scd2 import Versioning
-from starloom.schema import VALIDITY
+from starloom.schema import STAR_TABLES, VALIDITY
 from starloom.sources.warehouse import Warehouse
 
+# Loads keep expired versions in folders of their own, which later loads and lookups need not open.
+CURRENT, HISTORY = "current", "history"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -60,16 +67,24 @@ class Dimension:
 
     def versions(self, warehouse: Warehouse) -> DataFrame:
         """All stored versions, under this dimension's own column names."""
-        stored = warehouse.read(self.table)
-        if self.parent:
-            return stored
-        return stored.where(F.col("dim_name") == self.name).select(
-            F.col("member_key").alias(self.key), F.col("member_name").alias(self.name_column), *VALIDITY
-        )
+        return self._own(warehouse.read(self.table))
 
     def current(self, warehouse: Warehouse) -> DataFrame:
         """The current versions. A member may have several, or none."""
-        return self.versions(warehouse).where("is_current")
+        stored = warehouse.stored(self.table)
+        return self._own((stored - stored.parts(HISTORY)).read(warehouse.spark)).where("is_current")
+
+    def newest(self, warehouse: Warehouse, **columns: str) -> DataFrame:
+        """One row per natural key, with `alias=column` from the current version that has the greatest key."""
+        picked = (F.max_by(column, self.key).alias(alias) for alias, column in columns.items())
+        return self.current(warehouse).groupBy(self.natural_key).agg(*picked)
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        if self.parent:
+            return rows
+        return rows.where(F.col("dim_name") == self.name).select(
+            F.col("member_key").alias(self.key), F.col("member_name").alias(self.name_column), *VALIDITY
+        )
 
 
 COUNTRY = Dimension("country", "country")
@@ -89,6 +104,35 @@ NAME_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if not dimension.p
 CHILD_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension.parent)
 
 
+def create_star(warehouse: Warehouse, calendar: Calendar | None = None) -> None:
+    """Create the dimensions, the fact and the date dimension where they are absent. No history is wiped.
+
+    Giving a `calendar` replaces the date dimension, which is how its range is extended.
+    """
+    with warehouse.transaction():
+        for table, schema in STAR_TABLES.items():
+            warehouse.create(table, schema)
+        if calendar:
+            warehouse.set_note("dim_date", [calendar.first.isoformat(), calendar.last.isoformat()])
+        if calendar or "dim_date" not in warehouse.tables():
+            warehouse.replace("dim_date", calendar_of(warehouse).days(warehouse.spark))
+
+
+def calendar_of(warehouse: Warehouse) -> Calendar:
+    """The calendar that the warehouse was created with, or the default one."""
+    return Calendar(*map(date.fromisoformat, warehouse.note("dim_date", ())))
+
+
+def histories(warehouse: Warehouse, dimensions: Iterable[Dimension]) -> DataFrame:
+    """The versions of several dimensions in one shape: `dim_name`, `natural_key` and their validity."""
+    return union_all(
+        dimension.versions(warehouse)
+        .select(F.col(dimension.natural_key).alias("natural_key"), *VALIDITY)
+        .withColumn("dim_name", F.lit(dimension.name))
+        for dimension in dimensions
+    )
+
+
 def follow(rows: DataFrame, warehouse: Warehouse, *path: Dimension, how: str = "left") -> DataFrame:
     """Add the id, name and parent key of the version that each key points to, current or not.
 
