@@ -32,8 +32,8 @@ _DIMENSIONS = {
 }
 
 
-def _dimension_load(name: str, load: int) -> str:
-    """`<name>_<load>`: the dimension after loading `clean` on that day of July 2025."""
+def _dimension_load(name: str, load: int, batch: str = "true") -> str:
+    """`<name>_<load>`: the dimension after loading a `batch` of `clean` on that day of July 2025."""
     id_column, name_column, id_length, name_length, parent = _DIMENSIONS[name]
     day = f"DATE '2025-07-{load:02}'"
     pairing = f"JOIN {parent}_{load} p ON p.is_current AND p.name = b.{_DIMENSIONS[parent][1]}" if parent else ""
@@ -41,7 +41,7 @@ def _dimension_load(name: str, load: int) -> str:
 {name}_offered_{load} AS MATERIALIZED (
     SELECT DISTINCT b.{id_column} AS id, b.{name_column} AS name, {"p.key" if parent else 0} AS parent_key
     FROM clean b {pairing}
-    WHERE length(b.{name_column}) <= {name_length}
+    WHERE {batch} AND length(b.{name_column}) <= {name_length}
       AND coalesce(length(b.{id_column}) <= {id_length}, {name == "city"})),
 {name}_kept_{load} AS MATERIALIZED (
     SELECT key, id, name, parent_key, eff_start_date, if(expires, {day}, eff_end_date) AS eff_end_date,
@@ -67,16 +67,34 @@ def merged(facts: str, results: str) -> str:
     UNION ALL SELECT r.* FROM {results} r LEFT JOIN {facts} f ON f.row_id = r.row_id"""
 
 
-def _fact_load(load: int, dimensions: int) -> str:
+def _fact_load(load: int, dimensions: int, batch: str = "true") -> str:
     return f"""
 results_{load} AS MATERIALIZED (
-    SELECT * FROM (SELECT DISTINCT * FROM ({resolved(COMPLETE, dimensions)}))
+    SELECT * FROM (SELECT DISTINCT * FROM ({resolved(f"{batch} AND {COMPLETE}", dimensions)}))
     QUALIFY count(*) OVER (PARTITION BY row_id) = 1),
 sales_{load} AS MATERIALIZED ({merged(f"sales_{load - 1}", f"results_{load}")})"""
 
 
-def _whole_load(load: int) -> str:
-    return ",".join([*(_dimension_load(name, load) for name in _DIMENSIONS), _fact_load(load, load)])
+def _whole_load(load: int, batch: str = "true") -> str:
+    dimensions = (_dimension_load(name, load, batch) for name in _DIMENSIONS)
+    return ",".join([*dimensions, _fact_load(load, load, batch)])
+
+
+def _load_date(load: int) -> str:
+    return f"(SELECT DISTINCT load_date FROM sales_feed ORDER BY 1 LIMIT 1 OFFSET {load - 1})"
+
+
+def _table_after(name: str, load: int) -> str:
+    before = f"SELECT count(*) FROM {name}_{load - 1}"
+    current, expired, revenue = "NULL", "NULL", "sum(revenue)"
+    if name != "sales":
+        current, revenue = "count(*) FILTER (is_current)", "NULL"
+        expired = f"count(*) FILTER (NOT is_current) - ({before} WHERE NOT is_current)"
+    return f"""
+    SELECT {_load_date(load)} AS load_date, '{name}' AS table_name, count(*) AS total_rows,
+           count(*) - ({before}) AS inserted_rows, {current} AS current_rows, {expired} AS expired_rows,
+           {revenue} AS revenue
+    FROM {name}_{load}"""
 
 
 def _chain(id_column: str, *names: str) -> str:
@@ -162,6 +180,12 @@ JOIN region_1 ON region_1.key = state_1.parent_key
 JOIN country_1 ON country_1.key = region_1.parent_key
 GROUP BY ALL"""
 
+# A statement has to spell out every batch, so this one holds for a feed of exactly three.
+BACKFILL_OF_THREE_BATCHES = f"""
+WITH {stored(empty=True)}, {CALENDAR}, sales_0 AS (FROM fact_sales LIMIT 0), {cleaned("sales_feed")},
+{",".join(_whole_load(load, f"load_date = {_load_date(load)}") for load in (1, 2, 3))}
+{" UNION ALL ".join(_table_after(name, load) for name in (*_DIMENSIONS, "sales") for load in (1, 2, 3))}"""
+
 _SECOND_LOAD_CHANGES = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}_1) AS rows_after_first,
         (SELECT count(*) FROM (FROM {name}_1 EXCEPT ALL FROM {name}_2)) AS changed_rows,

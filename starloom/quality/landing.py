@@ -1,7 +1,5 @@
 """Checks of the values in the landing table. Each covers all its columns in one scan."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,15 +70,13 @@ def landing_constraint_violations(spark: SparkSession, root: str, target: str |
     return warehouse.read("constraint_violations")
 
 
-def approx_hot_keys(
-    spark: SparkSession, root: str, share: float = 0.01, columns: Iterable[str] = JOIN_COLUMNS
-) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """The key values that are on at least `share` of all landed rows.
 
     A frequent-items sketch of fixed size names the candidates and misses no such value. A second scan
     counts only these, so the long tail of rare values is never shuffled.
     """
-    keys = Warehouse(spark, root).read("raw_sales").select(*trimmed(*columns))
+    keys = Warehouse(spark, root).read("raw_sales").select(*trimmed(*JOIN_COLUMNS))
     sketched = keys.freqItems(keys.columns, share / 2).first()
     candidates = one_row_each(
         record(column_name=name, key_value=F.when(F.col(name).isin(values or []), F.col(name)))

@@ -60,9 +60,10 @@ def write_table(path, table, rows):
 
 
 def write_tables(folder, **tables):
-    """Write every input table, empty unless given, and return the folder."""
+    """Write the input tables and return the folder. A table is empty unless given, and absent if None."""
     for table in TABLES.keys() - {"dim_date"}:
-        write_table(Path(folder, f"{table}.parquet"), table, tables.get(table, []))
+        if (rows := tables.get(table, [])) is not None:
+            write_table(Path(folder, f"{table}.parquet"), table, rows)
     return str(folder)
 
 
