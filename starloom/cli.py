@@ -12,6 +12,7 @@ from starloom import models, plans, quality, reports, streaming
 from starloom.functions.dates import Calendar
 from starloom.operators.keys import consecutive_keys, interleaved_keys
 from starloom.plans.extract import LANDING_TABLE
+from starloom.plans.housekeeping import consolidate, superseded_folders
 from starloom.plans.rules import LoadRules, OnConflict
 from starloom.plans.run import STEP_NAMES, LoadFailed, load_steps, run_steps
 from starloom.session import build_session
@@ -62,6 +63,13 @@ def _load(arguments: argparse.Namespace) -> None:
     run_steps(warehouse, steps, arguments.start_from, arguments.mart)
 
 
+def _tidy(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.root)
+    log.info("consolidated: %s", consolidate(warehouse, arguments.max_folders))
+    for folder in superseded_folders(warehouse):
+        print(folder)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     spark = build_session()
     register_views(Warehouse(spark, arguments.root))
@@ -103,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(load)
     load.set_defaults(command=_load)
 
+    tidy = commands.add_parser("tidy", parents=[located], help="merge small folders, and list the superseded ones")
+    tidy.add_argument("--max-folders", type=int, default=50, help="how many surplus folders a table may have")
+    tidy.set_defaults(command=_tidy)
+
     sql = commands.add_parser("sql", parents=[shown], help="query the tables and staging views in Spark SQL")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)

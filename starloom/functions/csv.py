@@ -10,21 +10,28 @@ from pyspark.sql import functions as F
 # Field values that stand for null, quoted or not.
 NULL_WORDS = ("NULL", "null", "")
 
-# One field and the comma after it. Possessive quantifiers keep the match linear on lines of any length.
-_FIELD = r' *+("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+) *+,'
+# One field and the comma after it. Of a field with broken quoting only the opening quote is captured, and no
+# sound field looks like that. Possessive quantifiers keep the stack flat on lines of any length.
+_FIELD = r' *+("[^"]*+(?:""[^"]*+)*+"(?= *+,)|"|[^,]*+)[^,]*+,'
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a line; null if a quote never closes or text follows a closing quote."""
-    terminated = F.concat(line, F.lit(","))
-    well_quoted = terminated.rlike(rf"\A(?:{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        well_quoted, F.regexp_extract_all(terminated, F.lit(_FIELD), 1)
-    )
+    """The raw fields of a line."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def field_value(raw: Column) -> Column:
-    """The text of a space-trimmed raw field: enclosing quotes dropped, doubled ones halved, or null."""
+def count_fields(raw_fields: Column) -> Column:
+    """The number of fields; null if a quote never closes or text follows a closing quote."""
+    return F.when(~F.array_contains(raw_fields, '"'), F.array_size(raw_fields))
+
+
+def field_values(raw_fields: Column) -> Column:
+    """Each field's text: spaces around it and enclosing quotes dropped, doubled ones halved, or null."""
     null_spellings = [*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS)]
-    enclosed = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin(null_spellings), None).when(raw.startswith('"'), enclosed).otherwise(raw)
+
+    def value(raw: Column) -> Column:
+        enclosed = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.isin(null_spellings), None).when(raw.startswith('"'), enclosed).otherwise(raw)
+
+    return F.transform(raw_fields, lambda raw: value(F.trim(raw)))

@@ -1,5 +1,6 @@
 """Small helpers for building and stacking rows."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
@@ -19,6 +20,15 @@ def record(**fields: Any) -> Column:
     return F.struct(*named(fields))
 
 
+def with_costly(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    Spark copies the expression of an ordinary column into each use of it in a later filter. It does not do
+    so with the output of a generator.
+    """
+    return rows.select("*", one_row_each([record(**columns)]))
+
+
 def one_row_each(records: Iterable[Column]) -> Column:
     """Turn every input row into one row per record, so that several checks share one scan."""
     return F.inline(F.array(*records))
@@ -36,8 +46,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
     """A few rows as a constant of the plan, which needs no Python worker. Absent fields are null."""
-    records = F.array(*(record(**{name: row.get(name) for name in schema.names}) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(ArrayType(schema))))
+    records = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

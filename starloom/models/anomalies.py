@@ -32,7 +32,7 @@ def detect_batch_anomalies(spark: SparkSession, root: str, threshold: float = 5.
     stored = facts_with(warehouse, PRODUCT, CITY)
     identity = trimmed("row_id", "order_id", "product_id", "postal_code")
     arrived = materialize(
-        with_types(source_rows(warehouse.read("sales_feed")))
+        with_types(source_rows(warehouse.read("sales_feed")), MEASURES)
         .select("load_date", *identity, *(typed(name).alias(name) for name in MEASURES))
         .dropna(subset=list(MEASURES))
     )

@@ -34,7 +34,7 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
 
     category, past = Window.partitionBy("category_name"), month < 0
     series = series.withColumn("change", quantity - F.lag(quantity, 12).over(category.orderBy(month)))
-    level, middle, yearly = (F.avg(F.when(past, F.col(name))).over(category) for name in ("quantity", "month", "change"))
+    level, middle, yearly = (F.avg(F.when(past, value)).over(category) for value in (quantity, month, F.col("change")))
     series = series.withColumns(
         {
             "trend": F.greatest(level + F.coalesce(yearly, F.lit(0)) / 12 * (month - middle), F.lit(0)),

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, spread
 from starloom.sources.scratch import Scratch
 
 BLOCK_ITEMS = 128
+MAX_HELD_BACK = 8
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -88,13 +89,17 @@ def _count_large_baskets(
 ) -> DataFrame:
     """Complete the counts by prefix filtering (Chaudhuri et al., ICDE 2006).
 
-    The smallest basket that a frequent pair shares is among the `min_baskets` - 1 largest of neither item.
-    So each item holds back that many baskets, which then propose no pairs and are only asked about the
-    pairs that others proposed. What is left of the large baskets is paired in blocks, spread over tasks.
+    A frequent pair shares a basket that is among the `min_baskets` - 1 largest of neither item. So each item
+    may hold back up to that many, which then propose no pairs and are only asked about the pairs that
+    others proposed. What is left of the large baskets is paired in blocks, spread over tasks.
     """
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    held_back = in_large.withColumn("place", F.row_number().over(largest_first)).where(f"place < {min_baskets}")
-    held_back = scratch.keep(held_back.groupBy("item").agg(F.collect_list("basket").alias("held")))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    held_back = scratch.keep(
+        in_large.withColumn("place", place)
+        .where(F.col("place") <= min(min_baskets - 1, MAX_HELD_BACK))
+        .groupBy("item")
+        .agg(F.collect_list("basket").alias("held"))
+    )
     proposing = lookup(in_large, held_back, "item").where("held IS NULL OR NOT array_contains(held, basket)")
 
     pairs = _count(small_pairs.unionByName(_blockwise_pairs(proposing, block_items)))
@@ -104,16 +109,17 @@ def _count_large_baskets(
     asked = pairs.where(F.col("baskets") + F.size(to_ask) >= min_baskets).select(
         "item_a", "item_b", "baskets", F.explode_outer(to_ask).alias("basket")
     )
+    holds = in_large.select("basket", "item", F.lit(True))
     for side in "ab":
-        holds = in_large.select("basket", F.col("item").alias(f"item_{side}"), F.lit(True).alias(f"holds_{side}"))
-        asked = lookup(asked, holds, ["basket", f"item_{side}"])
-    baskets = F.max("baskets") + F.count_if(F.col("holds_a") & F.col("holds_b"))
-    return asked.groupBy("item_a", "item_b").agg(baskets.alias("baskets")).where(F.col("baskets") >= min_baskets)
+        asked = lookup(asked, holds.toDF("basket", f"item_{side}", f"holds_{side}"), ["basket", f"item_{side}"])
+    baskets = (F.max("baskets") + F.count_if(F.col("holds_a") & F.col("holds_b"))).alias("baskets")
+    return asked.groupBy("item_a", "item_b").agg(baskets).where(F.col("baskets") >= min_baskets)
 
 
 def _blockwise_pairs(contents: DataFrame, block_items: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / block_items)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    every_block, own_block = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64("item"), blocks)
     left = contents.select("basket", F.col("item").alias("item_a"), every_block.alias("block"))
-    right = contents.select("basket", F.col("item").alias("item_b"), F.pmod(F.xxhash64("item"), blocks).alias("block"))
-    return left.join(right, ["basket", "block"]).where("item_a < item_b").select("item_a", "item_b")
+    right = contents.select("basket", F.col("item").alias("item_b"), own_block.alias("block"))
+    pairs = spread(left, "basket", "block").join(right, ["basket", "block"])
+    return pairs.where("item_a < item_b").select("item_a", "item_b")

@@ -20,11 +20,11 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     scratch = Scratch(spark)
     edges, moved = scratch.keep(edges.distinct()), True
     while moved:
-        with scratch:
-            scratch = Scratch(spark)
-            written = scratch.write(_small_star(_large_star(edges)), {"moved": F.count_if("_moved")})
+        previous, scratch = scratch, Scratch(spark)
+        written = scratch.write(_small_star(_large_star(edges)), {"moved": F.count_if("_moved")})
+        previous.discard()
         edges, moved = written.read(spark), written.figures["moved"]
-    return edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
+    return edges.select(F.explode(F.array("high", "low")), "low").toDF("node", "component").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A join for rows whose key may be hot."""
+"""Joins whose key may be hot, or whose result is far larger than their input."""
 
 from collections.abc import Sequence
 
@@ -25,3 +25,13 @@ def lookup(
         .join(table.withColumnsRenamed(dict(pairs[:-1])), equal if where is None else equal & where, how)
         .drop("_hash", *theirs)
     )
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over a fixed number of tasks, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give such a step far too few.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-
-START, END = "eff_start_date", "eff_end_date"
+from starloom.schema import END, START
 
 
 def has_length() -> Column:

@@ -3,7 +3,7 @@
 A batch offers candidates: distinct combinations of a natural key and its non-null attributes. A current
 version expires if any candidate with its natural key differs from it. Then every candidate that equals no
 still-current version is inserted. So conflicting candidates all become current, and members that the batch
-does not mention stay as they are.
+does not mention stay as they are. A null natural key expires nothing and is inserted every time.
 
 Versions are never compared with candidates pair by pair. Of two candidates at least one differs from any
 version, so a version survives only if its key has a single candidate and that one equals it. One
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.keys import KeyScheme, interleaved_keys
-from starloom.schema import OPEN_END, VALIDITY
+from starloom.schema import END, OPEN_END, START
 
 CHANGE = "_change"
 EXPIRED, INSERTED = "expired", "inserted"
@@ -29,12 +29,12 @@ class Versioning:
     """The columns of a dimension: its surrogate key, what identifies a member, and what is tracked."""
 
     key: str
-    natural_key: tuple[str, ...]
-    attributes: tuple[str, ...] = ()
+    natural_key: str
+    attributes: tuple[str, ...]
 
     @property
     def values(self) -> tuple[str, ...]:
-        return self.natural_key + self.attributes
+        return (self.natural_key, *self.attributes)
 
 
 def apply_batch(
@@ -50,17 +50,17 @@ def apply_batch(
 ) -> DataFrame:
     """The versions after one batch, with `CHANGE` telling which were expired or inserted.
 
-    `stored` may leave out expired versions. New keys are greater than `last_key`. A null natural key never
-    expires anything and is inserted every time, unless `null_safe` lets it find an equal current version.
-    With `single_current`, only the newest of equal current versions survives.
+    `stored` may leave out expired versions. New keys are greater than `last_key`. With `null_safe`, a
+    candidate without a natural key is not inserted if an equal version is current. With `single_current`,
+    only the newest of equal current versions survives.
     """
-    natural_key, values = versioning.natural_key, versioning.values
+    member, values = versioning.natural_key, versioning.values
     # Structs are equal where both hold a null, which is what `null_safe` needs.
     whole = F.struct(*values).alias("_values")
     held = stored.where("is_current").groupBy(whole).agg(F.max(versioning.key).alias("_newest"))
-    offers = candidates.groupBy(*natural_key).agg(F.count("*").alias("_offers"), F.first(whole).alias("_offer"))
+    offers = candidates.groupBy(member).agg(F.count("*").alias("_offers"), F.first(whole).alias("_offer"))
 
-    old = lookup(stored, offers, natural_key)
+    old = lookup(stored, offers, member)
     confirmed = (F.col("_offers") == 1) & (F.col("_offer") == whole)
     if single_current:
         old = lookup(old.select("*", whole), held, "_values")
@@ -68,69 +68,59 @@ def apply_batch(
     outdated = F.col("is_current") & F.col("_offers").isNotNull() & ~confirmed
     kept = _expire(old, F.when(outdated, F.lit(load_date))).select(*stored.columns, CHANGE)
 
-    new = lookup(lookup(candidates.select(*values), offers, natural_key).select("*", whole), held, "_values")
+    new = lookup(candidates.select(*values), offers, member).select("*", whole).join(held, "_values", "left")
     still_current = F.col("_newest").isNotNull() & F.coalesce(F.col("_offers") == 1, F.lit(null_safe))
     fresh = new_keys(new.where(~still_current).select(*values), values, versioning.key, last_key)
-    return kept.unionByName(_insert(fresh, F.lit(load_date), F.lit(None)))
+    return kept.unionByName(as_versions(fresh, F.lit(load_date)))
 
 
 def replay_batches(
     stored: DataFrame, candidates: DataFrame, versioning: Versioning, last_key: int
 ) -> DataFrame:
-    """All versions after applying each `load_date` of the candidates in turn; natural keys are non-null.
+    """The versions after applying each `load_date` of the candidates in turn.
 
-    The outcome is that of `apply_batch` once per date, but the dimension is read once, however many
-    batches wait. A version ends at its key's next turning point, or at the one after that if the next
-    offers this very version alone. In that case the offer is no new version either.
+    The outcome is that of `apply_batch` once per date, at the cost of one pass. After a batch, a member's
+    current versions are just its candidates. So a candidate continues a version if it is its member's only
+    one and was also in the member's previous batch. The stored versions count as a batch without a date.
+    Every window holds at most one row per batch.
     """
-    natural_key, values = list(versioning.natural_key), versioning.values
-    delivery = [*natural_key, "load_date"]
-    turns = _turning_points(candidates, versioning)
-    confirmed = F.struct(*versioning.attributes) == F.col("_next.sole")
-    ends_on = F.when(confirmed, F.col("_next.until")).otherwise(F.col("_next.load_date"))
-
-    first_turns = turns.where("_is_first").select(*natural_key, F.col("_turn").alias("_next"))
-    old = lookup(stored, first_turns, natural_key)
-    new = lookup(candidates.select(*values, "load_date"), turns.select(*delivery, "_next"), delivery, "inner")
-
-    held = old.where("is_current").select(*values, "_next").unionByName(new.select(*values, "_next"))
-    repeats = held.where(confirmed).select(*natural_key, "_next.load_date").distinct()
-    fresh = lookup(new, repeats, delivery, "left_anti")
-    fresh = interleaved_keys(fresh, [*values, "load_date"], versioning.key, last_key)
-
-    kept = _expire(old, F.when(F.col("is_current"), ends_on)).select(*stored.columns, CHANGE)
-    return kept.unionByName(_insert(fresh, F.col("load_date"), ends_on).select(*kept.columns))
+    member, values = versioning.natural_key, versioning.values
+    held = stored.where("is_current").select(*values).distinct()
+    offers = candidates.select(*values, "load_date").unionByName(held, allowMissingColumns=True)
+    offers = offers.withColumn("_batch", F.struct("load_date"))
+
+    of_member = Window.partitionBy(member).orderBy("_batch")
+    batches = offers.groupBy(member, "_batch").count()
+    batches = batches.withColumns(
+        {"_previous": F.lag("_batch").over(of_member), "_next": F.lead("_batch.load_date").over(of_member)}
+    )
+    alike = Window.partitionBy(*values)
+    continues = (F.col("count") == 1) & (F.lag("_batch").over(alike.orderBy("_batch")) == F.col("_previous"))
+    latest_first = alike.orderBy(F.desc("_batch"))
+    spans = (
+        lookup(offers, batches, [member, "_batch"])
+        .withColumn("_continues", continues.eqNullSafe(True))
+        .withColumn("_end", F.when(~F.lag("_continues", 1, False).over(latest_first), F.col("_next")))
+        .withColumn("_end", F.min("_end").over(latest_first))
+        .where(~F.col("_continues"))
+        .select(*values, "_batch.load_date", "_end")
+    )
 
+    old = lookup(stored, spans.where("load_date IS NULL"), values)
+    kept = _expire(old, F.when(F.col("is_current"), F.col("_end"))).select(*stored.columns, CHANGE)
+    new = spans.where("load_date IS NOT NULL")
+    fresh = interleaved_keys(new, [*values, "load_date"], versioning.key, last_key)
+    return kept.unionByName(as_versions(fresh, F.col("load_date"), F.col("_end")).select(*kept.columns))
 
-def _turning_points(candidates: DataFrame, versioning: Versioning) -> DataFrame:
-    """Each natural key's batches, without those that only repeat the sole candidate of the one before.
 
-    The windows hold one row per load date, whatever the number of candidates.
-    """
-    by_date = Window.partitionBy(*versioning.natural_key).orderBy("load_date")
-    turn = F.struct("load_date", "sole", F.lead("load_date").over(by_date).alias("until"))
-    return (
-        candidates.groupBy(*versioning.natural_key, "load_date")
-        .agg(F.when(F.count("*") == 1, F.first(F.struct(*versioning.attributes))).alias("sole"))
-        .withColumn("_repeats", F.col("sole") == F.lag("sole").over(by_date))
-        .where(~F.col("_repeats").eqNullSafe(True))
-        .withColumn("_turn", turn)
-        .withColumns({"_next": F.lead("_turn").over(by_date), "_is_first": F.row_number().over(by_date) == 1})
-    )
+def as_versions(rows: DataFrame, start: Column, end: Column | None = None) -> DataFrame:
+    """Make newly inserted versions of rows. Those without an `end` are current."""
+    end = F.lit(end)
+    validity = {START: start, END: F.coalesce(end, F.lit(OPEN_END)), "is_current": end.isNull()}
+    return rows.withColumns({**validity, CHANGE: F.lit(INSERTED)})
 
 
 def _expire(versions: DataFrame, day: Column) -> DataFrame:
     """End the versions for which `day` is not null."""
-    return versions.withColumns(
-        {
-            CHANGE: F.when(day.isNotNull(), EXPIRED),
-            "eff_end_date": F.coalesce(day, "eff_end_date"),
-            "is_current": F.col("is_current") & day.isNull(),
-        }
-    )
-
-
-def _insert(candidates: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Make versions of candidates. Those whose `end` is null are current."""
-    validity = (start, F.coalesce(end, F.lit(OPEN_END)), end.isNull())
-    return candidates.withColumns({**dict(zip(VALIDITY, validity, strict=True)), CHANGE: F.lit(INSERTED)})
+    validity = {END: F.coalesce(day, END), "is_current": F.col("is_current") & day.isNull()}
+    return versions.withColumns({**validity, CHANGE: F.when(day.isNotNull(), EXPIRED)})

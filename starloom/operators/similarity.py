@@ -13,7 +13,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, spread
 from starloom.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -29,8 +29,7 @@ def similar_texts(rows: DataFrame, column: str, crowd: int = CROWD) -> DataFrame
 
     A signature is refined if more than `crowd` texts have it. This changes the cost but not the result.
     """
-    texts = rows.select(F.col(column).alias("text")).distinct()
-    texts = texts.repartition(rows.sparkSession.sparkContext.defaultParallelism, "text")
+    texts = spread(rows.select(F.col(column).alias("text")).distinct(), "text")
     shorter, longer = _signatures(texts, _GROWTHS[:1]), _signatures(texts, _GROWTHS)
     crowded = materialize(shorter.groupBy("signature").count().where(F.col("count") > crowd))
     shorter = _refine(shorter, crowded).withColumnRenamed("text", "text_a")

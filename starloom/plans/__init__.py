@@ -1,6 +1,7 @@
 """The jobs that write the warehouse: landing, dimension and fact loads, whole runs and maintenance."""
 
-from starloom.plans.batches import backfill_warehouse, initial_warehouse_load, rerun_same_batch
+from starloom.plans.backfill import backfill_warehouse
+from starloom.plans.batches import initial_warehouse_load, rerun_same_batch
 from starloom.plans.dimensions import (
     assign_surrogate_keys,
     load_dim_city,

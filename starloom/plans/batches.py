@@ -1,6 +1,5 @@
-"""Whole batches loaded as one transaction: first loads, backfills and repeats."""
+"""A whole landed batch loaded as one transaction."""
 
-import logging
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,30 +9,16 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import key_year
 from starloom.functions.rows import literal_rows, sums
 from starloom.plans.facts import load_facts
-from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, BatchRefused, LoadRules
+from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, LoadRules
 from starloom.plans.versioning import load_dimension, load_names
-from starloom.schema import BIGINT, DATE, DOUBLE, STRING, columns
+from starloom.schema import BIGINT, STRING, columns
 from starloom.session import run_together
-from starloom.sources.parquet import Figures, part_name
-from starloom.sources.scratch import Scratch
+from starloom.sources.parquet import Figures
 from starloom.sources.warehouse import Warehouse
-from starloom.star import CITY, CUSTOMER, NAME_DIMENSIONS, PRODUCT, Dimension, create_star, facts_with
+from starloom.star import LEAF_DIMENSIONS, NAME_DIMENSIONS, Dimension, create_star, facts_with
 
-log = logging.getLogger(__name__)
-
-BATCH_LOG = columns(
-    load_date=DATE,
-    table_name=STRING,
-    total_rows=BIGINT,
-    inserted_rows=BIGINT,
-    current_rows=BIGINT,
-    expired_rows=BIGINT,
-    revenue=DOUBLE,
-)
 RERUN_REPORT = columns(table_name=STRING, rows_after_first=BIGINT, changed_rows=BIGINT, inserted_rows=BIGINT)
 
-_HIERARCHIES = (CITY, PRODUCT, CUSTOMER)
-
 
 def load_batch(
     warehouse: Warehouse, landed: DataFrame, load_date: date, rules: LoadRules = DEFAULT_RULES
@@ -48,45 +33,20 @@ def load_batch(
 
     with warehouse.transaction():
         create_star(warehouse)
-        figures = load_names(warehouse, landed, NAME_DIMENSIONS, load_date, rules)
-        for loaded in run_together(warehouse.spark, *(partial(load_below_root, leaf) for leaf in _HIERARCHIES)):
+        figures = load_names(warehouse, landed.withColumn("load_date", F.lit(load_date)), NAME_DIMENSIONS, rules)
+        for loaded in run_together(warehouse.spark, *(partial(load_below_root, leaf) for leaf in LEAF_DIMENSIONS)):
             figures |= loaded
         figures["sales"] = load_facts(warehouse, landed, load_date, rules)
     return figures
 
 
-def backfill(warehouse: Warehouse, feed: DataFrame, rules: LoadRules = DEFAULT_RULES) -> None:
-    """Load each `load_date` of a feed in turn, except those that `batch_log` already holds.
-
-    A batch and its log rows are published together, so a stopped backfill can simply be started again. The
-    feed is split by date once, and each batch then reads only its own rows.
-    """
-    spark = warehouse.spark
-    warehouse.create("batch_log", BATCH_LOG)
-    finished = [day for (day,) in warehouse.read("batch_log").select("load_date").distinct().collect()]
-    with Scratch(spark) as scratch:
-        batches = scratch.write(feed.where(~F.col("load_date").isin(finished)), split_by=F.col("load_date"))
-        waiting = sorted(date.fromisoformat(part_name(path)) for path in batches.paths)
-        if finished and waiting and waiting[0] < max(finished):
-            raise BatchRefused(f"The batch of {waiting[0]} cannot follow that of {max(finished)}.")
-        for load_date in waiting:
-            with warehouse.transaction():
-                tables = load_batch(warehouse, batches.parts(str(load_date)).read(spark), load_date, rules)
-                entries = (
-                    {"load_date": load_date, "table_name": name, "revenue": figures.get("total_revenue")} | figures
-                    for name, figures in tables.items()
-                )
-                warehouse.append("batch_log", literal_rows(spark, entries, BATCH_LOG))
-            log.info("batch %s is loaded", load_date)
-
-
 def initial_warehouse_load(
     spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:
     """Build a new star from the landing table alone, and read its totals back through the new keys."""
     warehouse = Warehouse(spark, target)
     load_batch(warehouse, Warehouse(spark, root).read("raw_sales"), load_date)
-    upwards = (dimension for leaf in _HIERARCHIES for dimension in reversed(leaf.chain))
+    upwards = (dimension for leaf in LEAF_DIMENSIONS for dimension in reversed(leaf.chain))
     return (
         facts_with(warehouse, *upwards)
         .groupBy(key_year("order_date_key").alias("order_year"), "category_name", "segment_name", "country_name")
@@ -94,13 +54,6 @@ def initial_warehouse_load(
     )
 
 
-def backfill_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Rebuild a warehouse and its history from the archived feed, and return each table after each batch."""
-    warehouse = Warehouse(spark, target)
-    backfill(warehouse, Warehouse(spark, root).read("sales_feed"))
-    return warehouse.read("batch_log")
-
-
 def rerun_same_batch(
     spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
 ) -> DataFrame:

@@ -13,19 +13,10 @@ from starloom.functions.rows import union_all
 from starloom.functions.text import trimmed
 from starloom.operators.joins import lookup
 from starloom.operators.keys import consecutive_keys, greatest_key
-from starloom.operators.scd2 import replay_batches
 from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, LoadRules, OnConflict
-from starloom.plans.versioning import (
-    USABLE,
-    keep_skipped,
-    load_dimension,
-    load_names,
-    write_members,
-    write_versions,
-)
+from starloom.plans.versioning import load_dimension, load_names, replay_dimension
 from starloom.schema import VALIDITY
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.members import as_candidates, distinct_members, with_parents
 from starloom.star import CITY, CUSTOMER, NAME_DIMENSIONS, PRODUCT, REGION, STATE, SUBCATEGORY, Dimension
 
 
@@ -34,7 +25,7 @@ def load_name_dimensions(
 ) -> DataFrame:
     """Add the batch's new countries, categories, segments and ship modes. Nothing ever expires."""
     warehouse = Warehouse.branch(spark, root, target)
-    load_names(warehouse, warehouse.read("raw_sales"), NAME_DIMENSIONS, load_date)
+    load_names(warehouse, warehouse.read("raw_sales").withColumn("load_date", F.lit(load_date)), NAME_DIMENSIONS)
     return warehouse.read("dim_lookup")
 
 
@@ -112,14 +103,7 @@ def load_product_chain(
 def replay_product_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Catch products up on all waiting batches of the feed in one pass, keeping every version between."""
     warehouse = Warehouse.branch(spark, root, target)
-    stored = PRODUCT.versions(warehouse)
-    members = distinct_members(warehouse.read("sales_feed"), PRODUCT, per=["load_date"])
-    staged = write_members(warehouse, with_parents(members, warehouse, PRODUCT))
-    candidates = as_candidates(staged.parts(USABLE).read(spark), PRODUCT)
-    versions = replay_batches(stored, candidates, PRODUCT.versioning, greatest_key(stored, PRODUCT.key))
-    with warehouse.transaction():
-        keep_skipped(warehouse, staged)
-        warehouse.replace(PRODUCT.table, write_versions(warehouse, PRODUCT.table, versions))
+    replay_dimension(warehouse, warehouse.read("sales_feed"), PRODUCT)
     return PRODUCT.versions(warehouse)
 
 

@@ -1,7 +1,7 @@
 """The load of the sales fact: type the landed rows, resolve their keys, and upsert them by row id."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -52,7 +52,7 @@ def load_facts(
     return staged.figures | merged | summary
 
 
-def stage_facts(warehouse: Warehouse, landed: DataFrame) -> Stored:
+def stage_facts(warehouse: Warehouse, landed: DataFrame, as_of: Sequence[date] = ()) -> Stored:
     """Store what each row id comes to in each `load_date`, split by outcome, and report the coverage."""
 
     def source_rows_where(condition: Column) -> Column:
@@ -67,7 +67,7 @@ def stage_facts(warehouse: Warehouse, landed: DataFrame) -> Stored:
         "unreadable_rows": source_rows_where(F.col("reason").contains("unreadable_")),
         "conflicting_ids": F.count_if(outcome == CONFLICTING),
     }
-    staged = warehouse.write("staged_sales", settle(screen(landed, warehouse)), metrics, outcome)
+    staged = warehouse.write("staged_sales", settle(screen(landed, warehouse, as_of)), metrics, outcome)
     for name in sales.LOOKUPS:
         if gap := staged.figures[f"{name}_gaps"]:
             log.warning("sales: %d rows match no %s; see %s", gap, name, SET_ASIDE_SALES)
@@ -133,9 +133,8 @@ def resolve_fact_keys(spark: SparkSession, root: str, target: str | None = None)
     """Replace `resolved_sales` with one row per landed row and combination of matching current versions."""
     warehouse = Warehouse.branch(spark, root, target)
     with warehouse.transaction():
-        readable = _readable(warehouse, MEASURES).select(*LANDING_COLUMNS)
-        resolved = sales.with_every_match(readable, warehouse).select(*sales.fact_line())
-        warehouse.replace("resolved_sales", resolved)
+        resolved = sales.with_every_match(_readable(warehouse, MEASURES), warehouse)
+        warehouse.replace("resolved_sales", resolved.select(*sales.fact_line()))
     return warehouse.read("resolved_sales")
 
 
@@ -150,9 +149,8 @@ def fact_dropped_rows(spark: SparkSession, root: str, target: str | None = None)
 
 def _readable(warehouse: Warehouse, columns: tuple[str, ...]) -> DataFrame:
     """The typed source rows whose `columns` can be read. The others are kept, with the columns that failed."""
-    unreadable = sales.unreadable()
-    rows = sales.with_types(sales.source_rows(warehouse.read("raw_sales")))
-    rows = rows.withColumn("failed_columns", names_where({name: unreadable[name] for name in columns}))
+    rows = sales.with_types(sales.source_rows(warehouse.read("raw_sales")), columns)
+    rows = rows.withColumn("failed_columns", names_where(sales.unreadable(columns)))
     failed = F.col("failed_columns") != ""
     warehouse.replace("unreadable_sales", rows.where(failed).select(*LANDING_COLUMNS, "failed_columns"))
     return rows.where(~failed)

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import union_all
 from starloom.operators.joins import lookup
-from starloom.operators.periods import END, START, merge_periods
+from starloom.operators.periods import merge_periods
 from starloom.plans.facts import update_facts
 from starloom.plans.versioning import write_versions
-from starloom.schema import DATE_COLUMNS, OPEN_END, VALIDITY
+from starloom.schema import DATE_COLUMNS, END, OPEN_END, START, VALIDITY
 from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
-from starloom.star import CITY, CUSTOMER, DIMENSIONS, PRODUCT, Dimension, calendar_of, facts_with
-
-_VERSIONED_IN_FACT = (CUSTOMER, PRODUCT, CITY)
+from starloom.star import DIMENSIONS, LEAF_DIMENSIONS, PRODUCT, Dimension, calendar_of, facts_with
 
 FLAT_COLUMNS = (
     *("row_id", "order_id", "order_date", "ship_date", "ship_mode"),
@@ -32,11 +30,11 @@ def repair_interrupted_load(spark: SparkSession, root: str, target: str | None =
     The loads here expire and insert at once. This repairs tables inherited from a loader that did not.
     """
     warehouse = Warehouse.branch(spark, root, target)
-    found = union_all(_last_closed_versions(warehouse, dimension) for dimension in _VERSIONED_IN_FACT)
+    found = union_all(_last_closed_versions(warehouse, dimension) for dimension in LEAF_DIMENSIONS)
     with warehouse.transaction():
         warehouse.replace("reopened_versions", found)
         reopened = warehouse.read("reopened_versions")
-        run_together(spark, *(partial(_reopen, warehouse, each, reopened) for each in _VERSIONED_IN_FACT))
+        run_together(spark, *(partial(_reopen, warehouse, each, reopened) for each in LEAF_DIMENSIONS))
     return reopened
 
 
@@ -70,7 +68,7 @@ def repoint_facts_to_current(spark: SparkSession, root: str, target: str | None
 
     def repoint(facts: DataFrame) -> DataFrame:
         facts = facts.withColumn("repointed", F.lit(False))
-        for dimension in _VERSIONED_IN_FACT:
+        for dimension in LEAF_DIMENSIONS:
             moved = {
                 dimension.key: F.coalesce("successor", dimension.key),
                 "repointed": F.col("repointed") | F.col("successor").isNotNull(),
@@ -79,7 +77,7 @@ def repoint_facts_to_current(spark: SparkSession, root: str, target: str | None
             facts = facts.withColumns(moved).drop("successor")
         return facts
 
-    keys = (dimension.key for dimension in _VERSIONED_IN_FACT)
+    keys = (dimension.key for dimension in LEAF_DIMENSIONS)
     return update_facts(warehouse, repoint).read(spark).select("row_id", *keys, "repointed")
 
 

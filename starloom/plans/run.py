@@ -1,47 +1,33 @@
 """The audited load: twelve steps in dependency order, which stop at the first failure and can be resumed."""
 
-import json
 import logging
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starloom.functions.rows import literal_rows
 from starloom.operators.joins import lookup
 from starloom.plans.extract import LANDING_TABLE, extract
 from starloom.plans.facts import load_facts
 from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, LoadRules
 from starloom.plans.versioning import load_dimension
-from starloom.quality.runs import FAILED, OK, summarize_runs
-from starloom.schema import RUN_LOG, STRING, columns
-from starloom.sources.parquet import Figures, Stored
+from starloom.quality.runs import summarize_runs
+from starloom.schema import RUN_LOG
+from starloom.sources.audit import FAILED, OK, StepResult, close_run, note_run
+from starloom.sources.parquet import Figures
 from starloom.sources.warehouse import Warehouse
-from starloom.star import CITY, CUSTOMER, DIMENSIONS, PRODUCT, SHIP_MODE, Dimension, create_star, facts_with
+from starloom.star import DIMENSIONS, LEAF_DIMENSIONS, SHIP_MODE, Dimension, create_star, facts_with
 
 log = logging.getLogger(__name__)
 
 STEP_NAMES = ("extract", *(dimension.name for dimension in DIMENSIONS), "sales")
 Steps = Mapping[str, Callable[[], Figures]]
 
-_AUDIT = StructType([*RUN_LOG, *columns(figures=STRING)])
-
-
-@dataclass(frozen=True)
-class StepResult:
-    """What became of one started step."""
-
-    step_name: str
-    status: str
-    started_at: datetime
-    elapsed_s: float
-    error_text: str | None = None
-    figures: Figures = field(default_factory=dict)
+UNFINISHED = "The step has not finished. Unless it is still running, its application was stopped."
 
 
 class LoadFailed(RuntimeError):
@@ -78,54 +64,43 @@ def run_steps(
 ) -> list[StepResult]:
     """Run the steps from `start_from` on, and raise `LoadFailed` at the first that fails.
 
-    A step's tables and its rows in `run_log` and `step_figures` are published together, so the audit trail
-    agrees with the data even if the application is killed. The run's totals go to `run_totals`.
+    A step is on record as unfinished until its tables are published, so the audit trail names the step to
+    resume from even if the application is killed. The run's totals go to `run_totals`.
     """
     names = list(steps)
     if start_from is not None and start_from not in names:
         raise ValueError(f"Unknown step {start_from!r}. The steps are: {', '.join(names)}.")
-    audit = _AuditTrail(warehouse, mart)
+    _close_run(warehouse)
+    run_id, results = time.time_ns() // 1000, []
     for name in names[names.index(start_from or names[0]) :]:
-        started_at, clock = datetime.now(UTC), time.perf_counter()
+        started = StepResult(run_id, mart, name, FAILED, datetime.now(UTC), error_text=UNFINISHED)
+        note_run(warehouse, [*results, started])
         try:
             with warehouse.transaction():
-                figures = steps[name]()
-                audit.record(StepResult(name, OK, started_at, time.perf_counter() - clock, None, figures))
+                result = _ended(started, status=OK, error_text=None, figures=steps[name]())
+                note_run(warehouse, [*results, result])
         except Exception as error:
-            audit.record(StepResult(name, FAILED, started_at, time.perf_counter() - clock, str(error)))
-            raise LoadFailed(audit.close()) from error
-    return audit.close()
-
-
-class _AuditTrail:
-    """The audit rows of one run. They are rewritten after each step, so that a run adds a single folder."""
-
-    def __init__(self, warehouse: Warehouse, mart: str):
-        self._warehouse = warehouse
-        self._run = {"run_id": time.time_ns() // 1000, "mart": mart}
-        self._results: dict[str, StepResult] = {}
-        self._written = self._superseded = Stored(_AUDIT)
-
-    def record(self, result: StepResult) -> None:
-        warehouse = self._warehouse
-        self._results[result.step_name] = result
-        rows = (
-            self._run | asdict(each) | {"figures": json.dumps(each.figures)} for each in self._results.values()
-        )
-        self._superseded += self._written
-        self._written = warehouse.write("run_log", literal_rows(warehouse.spark, rows, _AUDIT))
-        views = {"run_log": RUN_LOG.names, "step_figures": ["run_id", "step_name", "figures"]}
-        with warehouse.transaction():
-            for table, names in views.items():
-                warehouse.append(table, self._written.select(names))
-                warehouse.replace(table, warehouse.stored(table) - self._superseded)
-        log.info("%-6s %-12s %.1f s", result.status, result.step_name, result.elapsed_s)
-
-    def close(self) -> list[StepResult]:
-        totals = summarize_runs(self._written.read(self._warehouse.spark))
-        metrics = {name: F.max(name) for name in ("steps", "passed", "failed", "elapsed_s")}
-        log.info("run %d: %s", self._run["run_id"], self._warehouse.append("run_totals", totals, metrics))
-        return list(self._results.values())
+            results.append(_ended(started, error_text=str(error)))
+            note_run(warehouse, results)
+            _close_run(warehouse)
+            raise LoadFailed(results) from error
+        results.append(result)
+    _close_run(warehouse)
+    return results
+
+
+def _ended(started: StepResult, **outcome: object) -> StepResult:
+    result = replace(started, elapsed_s=(datetime.now(UTC) - started.started_at).total_seconds(), **outcome)
+    log.info("%-6s %-12s %.1f s", result.status, result.step_name, result.elapsed_s)
+    return result
+
+
+def _close_run(warehouse: Warehouse) -> None:
+    with warehouse.transaction():
+        warehouse.create("run_log", RUN_LOG)
+        if (rows := close_run(warehouse)) is not None:
+            metrics = {name: F.max(name) for name in ("run_id", "steps", "passed", "failed", "elapsed_s")}
+            log.info("run: %s", warehouse.append("run_totals", summarize_runs(rows), metrics))
 
 
 def run_warehouse_load(
@@ -136,15 +111,16 @@ def run_warehouse_load(
     load_date: date = DEFAULT_LOAD_DATE,
     start_from: str | None = None,
 ) -> DataFrame:
-    """Load the staged files through landing and all dimensions into the fact, and return the facts.
-
-    Each fact comes with the names of the versions that it refers to, and the days on which they began.
-    """
+    """Load the staged files through landing and all dimensions into the fact, and return the facts."""
     warehouse = Warehouse.branch(spark, root, target)
     run_steps(warehouse, load_steps(warehouse, load_date, stage), start_from)
+    return described_facts(warehouse)
+
 
+def described_facts(warehouse: Warehouse) -> DataFrame:
+    """Each fact with the ids and names of the versions that it refers to, and the days on which they began."""
     facts, described = facts_with(warehouse, SHIP_MODE), []
-    for dimension in (CUSTOMER, PRODUCT, CITY):
+    for dimension in LEAF_DIMENSIONS:
         since = f"{dimension.name}_since"
         versions = dimension.versions(warehouse).withColumnRenamed("eff_start_date", since)
         described += [dimension.id_column, dimension.name_column, since]

@@ -97,6 +97,14 @@ def _table_after(name: str, load: int) -> str:
     FROM {name}_{load}"""
 
 
+def _backfill(batches: int) -> str:
+    loads = range(1, batches + 1)
+    return f"""
+    WITH {stored(empty=True)}, {CALENDAR}, sales_0 AS (FROM fact_sales LIMIT 0), {cleaned("sales_feed")},
+    {",".join(_whole_load(load, f"load_date = {_load_date(load)}") for load in loads)}
+    {" UNION ALL ".join(_table_after(name, load) for name in (*_DIMENSIONS, "sales") for load in loads)}"""
+
+
 def _chain(id_column: str, *names: str) -> str:
     listings = (
         f"""SELECT '{name}' AS dim_name, d.name AS member_name, if({name == names[-1]}, d.id, NULL) AS {id_column},
@@ -180,11 +188,9 @@ JOIN region_1 ON region_1.key = state_1.parent_key
 JOIN country_1 ON country_1.key = region_1.parent_key
 GROUP BY ALL"""
 
-# A statement has to spell out every batch, so this one holds for a feed of exactly three.
-BACKFILL_OF_THREE_BATCHES = f"""
-WITH {stored(empty=True)}, {CALENDAR}, sales_0 AS (FROM fact_sales LIMIT 0), {cleaned("sales_feed")},
-{",".join(_whole_load(load, f"load_date = {_load_date(load)}") for load in (1, 2, 3))}
-{" UNION ALL ".join(_table_after(name, load) for name in (*_DIMENSIONS, "sales") for load in (1, 2, 3))}"""
+# A statement has to spell out every batch, so each of these holds for feeds of one length only.
+BACKFILL_OF_THREE_BATCHES = _backfill(3)
+BACKFILL_OF_FIVE_BATCHES = _backfill(5)
 
 _SECOND_LOAD_CHANGES = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}_1) AS rows_after_first,

@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import named
 from starloom.operators.joins import lookup
-from starloom.operators.scd2 import CHANGE, EXPIRED, INSERTED, apply_batch
+from starloom.operators.keys import greatest_key
+from starloom.operators.scd2 import CHANGE, EXPIRED, INSERTED, apply_batch, as_versions, replay_batches
 from starloom.plans.rules import DEFAULT_RULES, BatchRefused, LoadRules, OnConflict
 from starloom.quality.members import WATCHED, change_counts, most_described, orphan_parents
-from starloom.schema import OPEN_END
+from starloom.schema import START
 from starloom.session import run_together
 from starloom.sources.parquet import Figures, Metrics, Stored
 from starloom.sources.warehouse import Warehouse
@@ -43,15 +45,16 @@ def load_dimension(
 
     Only the current versions are rewritten. Those that expire join the history, which is left alone.
     """
+    batch = landed.withColumn("load_date", F.lit(load_date))
     if not dimension.parent:
-        return load_names(warehouse, landed, [dimension], load_date, rules)[dimension.name]
+        return load_names(warehouse, batch, [dimension], rules)[dimension.name]
 
     spark = warehouse.spark
     stored = warehouse.stored(dimension.table)
     history = stored.parts(HISTORY)
     staged, (rows_before, last_key) = run_together(
         spark,
-        partial(_stage_pairs, warehouse, landed, dimension, load_date, rules),
+        partial(_stage_pairs, warehouse, batch, dimension, rules),
         stored.read(spark).agg(F.count("*"), F.max(dimension.key)).first,
     )
 
@@ -78,31 +81,45 @@ def load_dimension(
     return figures
 
 
+def replay_dimension(
+    warehouse: Warehouse, batches: DataFrame, dimension: Dimension, as_of: Sequence[date] = ()
+) -> None:
+    """Apply every `load_date` of the batches to a dimension in one pass.
+
+    The parents are those stored as current, or with `as_of` those that were current after each batch.
+    """
+    spark = warehouse.spark
+    staged, last_key = run_together(
+        spark,
+        partial(write_members, warehouse, staged_members(warehouse, batches, dimension, as_of)),
+        partial(greatest_key, dimension.versions(warehouse), dimension.key),
+    )
+    stored = warehouse.stored(dimension.table)
+    history = stored.parts(HISTORY)
+    candidates = as_candidates(staged.parts(USABLE).read(spark), dimension)
+    versions = replay_batches((stored - history).read(spark), candidates, dimension.versioning, last_key)
+    with warehouse.transaction():
+        keep_skipped(warehouse, staged)
+        warehouse.replace(dimension.table, history + write_versions(warehouse, dimension.table, versions))
+
+
 def load_names(
-    warehouse: Warehouse,
-    landed: DataFrame,
-    dimensions: Sequence[Dimension],
-    load_date: date,
-    rules: LoadRules = DEFAULT_RULES,
+    warehouse: Warehouse, batches: DataFrame, dimensions: Sequence[Dimension], rules: LoadRules = DEFAULT_RULES
 ) -> dict[str, Figures]:
-    """Append a batch's new names to dimensions that track nothing, and return the counts of each."""
+    """Append new names, each from its first `load_date`, to dimensions that track nothing else."""
     spark, stored = warehouse.spark, warehouse.read("dim_lookup")
-    names, identity = [dimension.name for dimension in dimensions], ["dim_name", "member_name"]
-    rows_of = {name: F.count_if(F.col("dim_name") == name) for name in names}
-    fault = F.coalesce(*(F.when(F.col("dim_name") == each.name, storage_fault(each)) for each in dimensions))
-    members = distinct_members(landed, *dimensions).withColumns({"reason": fault, "load_date": F.lit(load_date)})
-    census = stored.agg(
-        F.max("member_key").alias("last_key"),
-        *(F.count_if(F.col("dim_name") == name).alias(f"{name}_total") for name in names),
-        *(F.count_if((F.col("dim_name") == name) & F.col("is_current")).alias(name) for name in names),
-    )
+    belongs = {dimension.name: F.col("dim_name") == dimension.name for dimension in dimensions}
+    rows_of = {name: F.count_if(own) for name, own in belongs.items()}
+    current_of = {f"{name}_current": F.count_if(own & F.col("is_current")) for name, own in belongs.items()}
+    fault = F.coalesce(*(F.when(belongs[each.name], storage_fault(each)) for each in dimensions))
+    members = distinct_members(batches, *dimensions).withColumn("reason", fault)
+    census = stored.agg(F.max("member_key").alias("last_key"), *named(rows_of | current_of))
     staged, before = run_together(spark, partial(write_members, warehouse, members, rows_of), census.first)
 
-    offered = staged.parts(USABLE).read(spark).select("dim_name", F.col("natural_key").alias("member_name"))
-    fresh = offered.join(stored.where("is_current"), identity, "left_anti")
-    fresh = rules.new_keys(fresh, identity, "member_key", before["last_key"] or 0).withColumns(
-        {"eff_start_date": F.lit(load_date), "eff_end_date": F.lit(OPEN_END), "is_current": F.lit(True)}
-    )
+    identity = ["dim_name", "member_name"]
+    offered = staged.parts(USABLE).read(spark).groupBy("dim_name", F.col("natural_key").alias("member_name"))
+    fresh = offered.agg(F.min("load_date").alias(START)).join(stored.where("is_current"), identity, "anti")
+    fresh = as_versions(rules.new_keys(fresh, identity, "member_key", before["last_key"] or 0), F.col(START))
     written = write_versions(warehouse, "dim_lookup", fresh, rows_of)
     with warehouse.transaction():
         keep_skipped(warehouse, staged)
@@ -114,8 +131,8 @@ def load_names(
             "staged": staged.figures[name],
             "inserted_rows": inserted,
             "expired_rows": 0,
-            "current_rows": before[name] + inserted,
-            "total_rows": before[f"{name}_total"] + inserted,
+            "current_rows": before[f"{name}_current"] + inserted,
+            "total_rows": before[name] + inserted,
         }
         log.info("%s: %s", name, figures[name])
     return figures
@@ -148,10 +165,8 @@ def change_metrics() -> Metrics:
     }
 
 
-def _stage_pairs(
-    warehouse: Warehouse, landed: DataFrame, dimension: Dimension, load_date: date, rules: LoadRules
-) -> Stored:
-    pairs = staged_members(warehouse, landed, dimension).withColumn("load_date", F.lit(load_date))
+def _stage_pairs(warehouse: Warehouse, batch: DataFrame, dimension: Dimension, rules: LoadRules) -> Stored:
+    pairs = staged_members(warehouse, batch, dimension)
     metrics = {"staged": F.count_if("newest_parent"), "skipped": F.count("reason")}
     if rules.on_conflict != OnConflict.KEEP_ALL:
         pairs = _outvote(pairs.where("newest_parent"))

@@ -7,7 +7,12 @@ from starloom.quality.audits import (
     foreign_key_audit,
     scd2_history_audit,
 )
-from starloom.quality.coverage import fact_dimension_coverage, fact_merge_actions, fact_staging_counts
+from starloom.quality.coverage import (
+    fact_dimension_coverage,
+    fact_merge_actions,
+    fact_staging_counts,
+    reconcile_landing,
+)
 from starloom.quality.duplicates import duplicate_customer_groups, similar_product_names
 from starloom.quality.feed import feed_corrections, late_rows_by_month
 from starloom.quality.files import landing_file_results, stage_duplicate_files, stage_file_listing
@@ -25,7 +30,7 @@ from starloom.quality.members import (
     stage_dimension_members,
     top_duplicate_product_ids,
 )
-from starloom.quality.runs import run_log_summary, run_resume_points
+from starloom.quality.runs import run_log_summary, run_resume_points, slow_load_steps
 
 __all__ = [
     "approx_hot_keys",
@@ -46,10 +51,12 @@ __all__ = [
     "late_rows_by_month",
     "members_absent_from_batch",
     "orphan_parent_report",
+    "reconcile_landing",
     "run_log_summary",
     "run_resume_points",
     "scd2_history_audit",
     "similar_product_names",
+    "slow_load_steps",
     "stage_dimension_members",
     "stage_duplicate_files",
     "stage_file_listing",

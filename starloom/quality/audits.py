@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import named, sum_or_zero, union_all, with_empty_groups
 from starloom.operators.joins import lookup
-from starloom.operators.periods import START, by_start_day
-from starloom.schema import DATE_COLUMNS, FACT_COLUMNS
+from starloom.operators.periods import by_start_day
+from starloom.schema import DATE_COLUMNS, FACT_COLUMNS, START
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.sales import MATCH_ON

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_month
-from starloom.functions.rows import sum_or_zero
+from starloom.functions.rows import one_row_each, record, sum_or_zero
 from starloom.schema import FACT_COLUMNS
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.results import screen
+from starloom.staging.results import READY, screen, settle
 from starloom.staging.sales import LOOKUPS, gaps, source_rows, with_keys
 
 # The delivered part of a fact. With the order date first, the least and greatest also bound the months.
@@ -53,6 +53,21 @@ def fact_staging_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every landed row: it is ready, repeats a ready one, conflicts, or is set aside for a reason."""
+    warehouse = Warehouse(spark, root)
+    settled = settle(screen(warehouse.read("raw_sales").withColumn("load_date", F.lit(None)), warehouse))
+    outcome, rows = F.col("outcome"), F.col("source_rows")
+    repeats = F.when(outcome == READY, rows - 1).otherwise(0)
+    fates = one_row_each([record(fate=outcome, rows=rows - repeats), record(fate="repeated", rows=repeats)])
+    return (
+        settled.select(fates, F.nullif("reason", F.lit("")).alias("reason"))
+        .where("rows > 0")
+        .groupBy("fate", "reason")
+        .agg(F.sum("rows").alias("landed_rows"))
+    )
+
+
 def fact_merge_actions(spark: SparkSession, root: str) -> DataFrame:
     """For each loadable row id, whether the upsert would insert, update, change nothing or conflict.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import trimmed
 from starloom.operators.components import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, spread
 from starloom.operators.similarity import similar_texts
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
@@ -32,9 +32,9 @@ def similar_product_names(spark: SparkSession, root: str) -> DataFrame:
         F.pmod(F.xxhash64("product_id"), blocks).alias("block"),
         F.col("product_id").alias("partner_id"),
     )
+    matches = lookup(matches, names.withColumnRenamed("name", "text_b"), "text_b")
     return (
-        lookup(matches, names.withColumnRenamed("name", "text_b"), "text_b")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        spread(matches.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "text_b", "block")
         .join(products.withColumnRenamed("name", "text_a"), "text_a")
         .join(partners, ["text_b", "block"])
         .where("product_id != partner_id")

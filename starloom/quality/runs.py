@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
+from starloom.sources.audit import FAILED, read_run_log
 from starloom.sources.warehouse import Warehouse
 
-OK, FAILED = "OK", "FAILED"
-
 
 def summarize_runs(run_log: DataFrame) -> DataFrame:
     """One row per run: steps passed and failed, time taken and exit code. A step logged twice counts once."""
@@ -29,15 +28,14 @@ def summarize_runs(run_log: DataFrame) -> DataFrame:
 
 def run_log_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summarise every recorded load run."""
-    return summarize_runs(Warehouse(spark, root).read("run_log"))
+    return summarize_runs(read_run_log(Warehouse(spark, root)))
 
 
 def run_resume_points(spark: SparkSession, root: str) -> DataFrame:
     """For each mart, whether its last load stopped, where to resume, and how many runs failed in a row."""
     failure = F.when(F.col("status") == FAILED, F.struct("started_at", "step_name", "error_text"))
     runs = (
-        Warehouse(spark, root)
-        .read("run_log")
+        read_run_log(Warehouse(spark, root))
         .groupBy("mart", "run_id")
         .agg(F.min("started_at").alias("started_at"), F.min(failure).alias("failure"))
         .select("mart", F.struct("started_at", "run_id", "failure").alias("run"))
@@ -57,3 +55,15 @@ def run_resume_points(spark: SparkSession, root: str) -> DataFrame:
             F.count_if(since_last_good).alias("failures_in_a_row"),
         )
     )
+
+
+def slow_load_steps(spark: SparkSession, root: str, factor: float = 10.0) -> DataFrame:
+    """Successful steps that took over `factor` times as long as that step usually does in that mart.
+
+    The usual time is the geometric mean, which the slow steps themselves hardly move.
+    """
+    step = ["mart", "step_name"]
+    logged = read_run_log(Warehouse(spark, root)).where(F.col("status") == OK)
+    steps = logged.select("run_id", *step, "elapsed_s").distinct()
+    usual = steps.groupBy(*step).agg(F.exp(F.avg(F.ln("elapsed_s"))).alias("usual_s"))
+    return lookup(steps, usual, step, "inner", F.col("elapsed_s") > factor * F.col("usual_s"))

@@ -174,6 +174,25 @@ SELECT count(*) AS source_rows, coalesce(sum(yielded), 0)::BIGINT AS staged_rows
        count(*) FILTER (yielded > 1) AS multiplied_rows
 FROM matched"""
 
+_NUMBERS = ("quantity", "sales", "discount", "profit")
+_FAULTS = {
+    **{f"missing_{name}": f"{name} IS NULL" for name in ("row_id", "order_id", *_NUMBERS)},
+    **{f"too_long_{name}": f"length({name}) > 50" for name in ("row_id", "order_id")},
+    **{f"unreadable_{name}": f"NOT {readable(name)}" for name in ("order_date", "ship_date", *_NUMBERS)},
+    **{f"unmatched_{name}": f"n_{name} = 0" for name in CHECKS},
+}
+RECONCILE_LANDING = f"""
+WITH {FACT_LOOKUPS}, {cleaned("raw_sales", "true")}, {MATCH_COUNTS},
+results AS (SELECT row_id, count(*) AS n FROM (SELECT DISTINCT * FROM ({resolved(COMPLETE)})) GROUP BY row_id),
+faults AS (
+    SELECT row_id, concat_ws(',', {", ".join(f"if({test}, '{name}', NULL)" for name, test in _FAULTS.items())}) AS fault
+    FROM matched)
+SELECT CASE WHEN fault <> '' THEN 'set_aside' WHEN n > 1 THEN 'conflicting' WHEN copy > 1 THEN 'repeated'
+            ELSE 'ready' END AS fate,
+       nullif(fault, '') AS reason, count(*) AS landed_rows
+FROM (SELECT *, row_number() OVER (PARTITION BY row_id, fault) AS copy FROM faults)
+LEFT JOIN results USING (row_id) GROUP BY ALL"""
+
 FACT_MERGE_ACTIONS = f"""
 WITH {FACT_LOOKUPS}, {cleaned("raw_sales")},
 result AS (SELECT DISTINCT * EXCLUDE (discount_amount, revenue) FROM ({resolved(COMPLETE)})),
@@ -276,6 +295,11 @@ SELECT mart, first(run_id ORDER BY age) AS last_run_id, first(failed_step ORDER
        coalesce(min(age - 1) FILTER (NOT failed), count(*)) AS failures_in_a_row
 FROM runs GROUP BY mart"""
 
+SLOW_LOAD_STEPS = """
+SELECT run_id, mart, step_name, elapsed_s,
+       exp(avg(if(elapsed_s > 0, ln(elapsed_s), NULL)) OVER (PARTITION BY mart, step_name)) AS usual_s
+FROM (SELECT DISTINCT * FROM run_log WHERE status = 'OK') QUALIFY elapsed_s > 10 * usual_s"""
+
 APPROX_HOT_KEYS = _stack(
     f"""SELECT '{name}' AS column_name, trim({name}, ' ') AS key_value, count(*) AS estimated_rows,
                (SELECT count(*) FROM raw_sales) AS total_rows

@@ -1,11 +1,7 @@
 """Business reports over the star schema."""
 
 from starloom.reports.baskets import frequent_product_sets, product_pair_lift
-from starloom.reports.customers import (
-    approx_active_customers,
-    customer_cohort_retention,
-    customer_lifetime_value,
-)
+from starloom.reports.customers import approx_active_customers, customer_cohort_retention, customer_lifetime_value
 from starloom.reports.fulfilment import daily_order_backlog, shipping_delay_by_mode
 from starloom.reports.history import (
     customer_change_log,

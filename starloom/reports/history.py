@@ -9,7 +9,8 @@ from starloom.functions.dates import key_date, key_year
 from starloom.functions.rows import sums
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_previous
-from starloom.operators.periods import END, START, timeline, valid_on
+from starloom.operators.periods import timeline, valid_on
+from starloom.schema import END, START
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CUSTOMER, PRODUCT, SEGMENT, follow
 

@@ -54,7 +54,8 @@ MAX_LENGTH = {
 }
 
 # A version is valid from its start up to but excluding its end; an open version ends on OPEN_END.
-VALIDITY = {"eff_start_date": DATE, "eff_end_date": DATE, "is_current": BOOLEAN}
+START, END = "eff_start_date", "eff_end_date"
+VALIDITY = {START: DATE, END: DATE, "is_current": BOOLEAN}
 OPEN_END = date(9999, 12, 31)
 
 

@@ -24,7 +24,7 @@ from starloom.sources.scratch import shared_folder
 
 
 class Warehouse:
-    """The tables under one root folder. A folder of plain `<table>.parquet` entries is read as it is."""
+    """The tables under one root folder. A plain `<table>.parquet` in it is read until a write replaces it."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Open the warehouse at `root`, or an empty one that lasts as long as the application."""
@@ -34,7 +34,8 @@ class Warehouse:
         self._in_transaction = False
         self._append_lock = Lock()
         self._version = self._last_version()
-        self._tables, self._notes = self._read_commit() if self._version else (self._plain_tables(), {})
+        committed, self._notes = self._read_commit() if self._version else ({}, {})
+        self._tables = self._plain_tables() | committed
 
     @classmethod
     def branch(cls, spark: SparkSession, source: str, target: str | None = None) -> Self:

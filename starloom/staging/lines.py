@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.csv import field_value, split_fields
+from starloom.functions.csv import count_fields, field_values, split_fields
+from starloom.functions.rows import with_costly
 from starloom.schema import LANDING_COLUMNS
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -21,25 +22,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Only rejected lines keep their text. Their `field_count` is null if the quoting is broken.
     """
-    expected = len(LANDING_COLUMNS)
-    field_count, outcome = F.array_size("fields"), F.col("outcome")
-    split = lines.withColumn("fields", split_fields(F.col("line"))).withColumn(
-        "outcome",
-        F.when(~is_data_line(), SKIPPED).when(field_count == expected, ACCEPTED).otherwise(REJECTED),
-    )
+    expected, field_count = len(LANDING_COLUMNS), F.col("field_count")
+    outcome = F.when(~is_data_line(), SKIPPED).when(field_count == expected, ACCEPTED).otherwise(REJECTED)
     fault = F.when(field_count < expected, "too_few").when(field_count > expected, "too_many")
-    accepted, rejected = outcome == ACCEPTED, outcome == REJECTED
-    raw = split.select(
-        "file_name",
-        "line_no",
-        "outcome",
-        (F.octet_length("line") + 1).alias("size_bytes"),
-        F.when(rejected, F.col("line")).alias("line"),
-        F.when(rejected, fault.otherwise("quoting")).alias("reason"),
-        field_count.alias("field_count"),
-        *(F.when(accepted, F.trim(F.get("fields", i))).alias(name) for i, name in enumerate(LANDING_COLUMNS)),
+    accepted, rejected = F.col("outcome") == ACCEPTED, F.col("outcome") == REJECTED
+    return (
+        with_costly(lines, {"fields": split_fields(F.col("line"))})
+        .withColumn("field_count", count_fields(F.col("fields")))
+        .withColumn("outcome", outcome)
+        .withColumns(
+            {
+                "size_bytes": F.octet_length("line") + 1,
+                "line": F.when(rejected, F.col("line")),
+                "reason": F.when(rejected, fault.otherwise("quoting")),
+                "fields": F.when(accepted, field_values(F.col("fields"))),
+            }
+        )
+        .selectExpr("* EXCEPT (fields)", *(f"get(fields, {i}) AS {name}" for i, name in enumerate(LANDING_COLUMNS)))
     )
-    return raw.withColumns({name: field_value(F.col(name)) for name in LANDING_COLUMNS})
 
 
 def file_results(parsed: DataFrame) -> DataFrame:

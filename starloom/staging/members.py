@@ -5,6 +5,7 @@ an id, and `parent_name` where the dimension has a parent.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ MEMBER_COLUMNS = ("dim_name", "natural_key", "member_name", "parent_name")
 SKIPPED_COLUMNS = ("load_date", *MEMBER_COLUMNS, "source_rows", "reason")
 
 
-def distinct_members(landed: DataFrame, *dimensions: Dimension, per: Sequence[str] = ()) -> DataFrame:
-    """The distinct trimmed members, within each value of `per`, and the `source_rows` that mention them.
+def distinct_members(landed: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """The distinct trimmed members and the `source_rows` that mention them, per `load_date` if rows have one.
 
     Each dimension reads only its own columns and drops repeats before the one shuffle that they share.
     """
+    per = ["load_date"] if "load_date" in landed.columns else []
     mentions = (
         landed.where(F.col(dimension.required_source).isNotNull()).select(*per, *_mention(dimension))
         for dimension in dimensions
@@ -40,19 +42,23 @@ def storage_fault(dimension: Dimension) -> Column:
     return F.when(F.col("member_name").isNull(), "missing_name").when(too_long, "too_long")
 
 
-def with_parents(members: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+def staged_members(
+    warehouse: Warehouse, landed: DataFrame, dimension: Dimension, as_of: Sequence[date] = ()
+) -> DataFrame:
     """Pair each member with every current parent of its parent's name, and say why a pair is unusable.
 
     An orphan stays, with a null `parent_key`. `newest_parent` is true for exactly one pair of each member.
+    With `as_of`, the parents are those that were current after the member's own load date.
     """
-    parent = dimension.parent
-    parents = parent.current(warehouse).select(
-        F.col(parent.name_column).alias("parent_name"),
-        F.col(parent.key).alias("parent_key"),
-        F.max(parent.key).over(Window.partitionBy(parent.name_column)).alias("newest_key"),
+    parent, members = dimension.parent, distinct_members(landed, dimension)
+    on = ["parent_name", "load_date"] if as_of else ["parent_name"]
+    parents = (
+        parent.current(warehouse, as_of)
+        .withColumnsRenamed({parent.name_column: "parent_name", parent.key: "parent_key"})
+        .select(*on, "parent_key", F.max("parent_key").over(Window.partitionBy(*on)).alias("newest_key"))
     )
     orphaned = F.when(F.col("parent_key").isNull(), "unknown_parent")
-    return lookup(members, parents, "parent_name").select(
+    return lookup(members, parents, on).select(
         *members.columns,
         "parent_key",
         F.col("parent_key").eqNullSafe(F.col("newest_key")).alias("newest_parent"),
@@ -60,11 +66,6 @@ def with_parents(members: DataFrame, warehouse: Warehouse, dimension: Dimension)
     )
 
 
-def staged_members(warehouse: Warehouse, landed: DataFrame, dimension: Dimension) -> DataFrame:
-    """The members of one dimension that has a parent, paired with the parents as stored."""
-    return with_parents(distinct_members(landed, dimension), warehouse, dimension)
-
-
 def as_candidates(pairs: DataFrame, dimension: Dimension) -> DataFrame:
     """Give paired members the dimension's own column names."""
     names = {"natural_key": dimension.natural_key, "parent_key": dimension.parent.key}

@@ -1,19 +1,22 @@
 """What each row id of a batch comes to: one fact, conflicting facts, or a reason to set its rows aside."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import names_where
 from starloom.schema import LANDING_COLUMNS, MAX_LENGTH, MEASURES
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.sales import fact_line, gaps, unreadable, with_keys
+from starloom.staging.sales import fact_line, gaps, unreadable, with_keys, with_types
 
 READY, CONFLICTING, SET_ASIDE = "ready", "conflicting", "set_aside"
 
 _IDS = ("row_id", "order_id")
 
 
-def screen(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
+def screen(landed: DataFrame, warehouse: Warehouse, as_of: Sequence[date] = ()) -> DataFrame:
     """Add each row's `fact`, or else the `reason` why it has none: all its faults, joined by commas."""
     faults = {
         **{f"missing_{name}": F.col(name).isNull() for name in _IDS + MEASURES},
@@ -21,8 +24,11 @@ def screen(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
         **{f"unreadable_{name}": condition for name, condition in unreadable().items()},
         **{f"unmatched_{name}": condition for name, condition in gaps().items()},
     }
-    screened = with_keys(landed, warehouse).withColumn("reason", names_where(faults))
-    return screened.withColumn("fact", F.when(F.col("reason") == "", F.struct(*fact_line())))
+    return (
+        with_types(with_keys(landed, warehouse, as_of), MEASURES)
+        .withColumn("reason", names_where(faults))
+        .withColumn("fact", F.when(F.col("reason") == "", F.struct(*fact_line())))
+    )
 
 
 def has_fault(fault: str) -> Column:
@@ -46,3 +52,8 @@ def settle(screened: DataFrame) -> DataFrame:
         F.sum("combinations").alias("combinations"),
         F.when(set_aside, SET_ASIDE).when(conflicting, CONFLICTING).otherwise(READY).alias("outcome"),
     )
+
+
+def latest_facts(ready: DataFrame) -> DataFrame:
+    """The fact of each row id's latest load date."""
+    return ready.groupBy("row_id").agg(F.max_by("fact", "load_date").alias("fact")).select("fact.*")

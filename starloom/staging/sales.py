@@ -4,11 +4,13 @@ The landed columns are never overwritten here, so a row that is set aside can be
 """
 
 import math
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rows import named
+from starloom.functions.rows import named, with_costly
 from starloom.functions.text import parse_amount, parse_date, parse_quantity, trimmed
 from starloom.operators.joins import lookup
 from starloom.schema import DATE_COLUMNS
@@ -40,10 +42,9 @@ def source_rows(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("row_id").isNotNull())
 
 
-def with_types(landed: DataFrame) -> DataFrame:
-    """Add the dates and measures as read, as far as the rows have them. `typed` then refers to these."""
-    present = (name for name in landed.columns if name in PARSERS)
-    return landed.withColumns({f"typed_{name}": PARSERS[name](F.trim(name)) for name in present})
+def with_types(landed: DataFrame, names: Iterable[str] = PARSERS) -> DataFrame:
+    """Add dates and measures as read, which `typed` then refers to."""
+    return with_costly(landed, {f"typed_{name}": PARSERS[name](F.trim(name)) for name in names})
 
 
 def typed(name: str) -> Column:
@@ -51,9 +52,9 @@ def typed(name: str) -> Column:
     return F.col(f"typed_{name}")
 
 
-def unreadable() -> dict[str, Column]:
+def unreadable(names: Iterable[str] = PARSERS) -> dict[str, Column]:
     """For each date and measure, whether it was delivered but cannot be read."""
-    return {name: F.col(name).isNotNull() & typed(name).isNull() for name in PARSERS}
+    return {name: F.col(name).isNotNull() & typed(name).isNull() for name in names}
 
 
 def measures() -> list[Column]:
@@ -87,29 +88,30 @@ def fact_line() -> list[Column]:
     return [*trimmed("row_id", "order_id"), *map(F.col, keys), *measures()]
 
 
-def with_keys(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the typed values and the six keys, null where a lookup fails. No row is lost or multiplied.
+def with_keys(landed: DataFrame, warehouse: Warehouse, as_of: Sequence[date] = ()) -> DataFrame:
+    """Add the six keys, null where a lookup fails. No row is lost or multiplied.
 
     Of several current versions the newest is taken, and `combinations` tells how many rows plain inner
-    joins would have made of this one.
+    joins would have made of this one. With `as_of`, a row meets the versions of its own load date.
     """
-    rows = landed
-    for dimension, columns in MATCH_ON.items():
-        matches = _current_versions(warehouse, dimension).groupBy(*map(_wanted, columns))
-        matches = matches.agg(F.max(dimension.key).alias(dimension.key), F.count("*").alias(_count(dimension)))
+    rows = _with_date_keys(landed, warehouse)
+    for dimension in MATCH_ON:
+        versions = _versions_to_match(warehouse, dimension, as_of)
+        matches = versions.groupBy(*versions.columns[1:]).agg(
+            F.max(dimension.key).alias(dimension.key), F.count("*").alias(f"{dimension.name}_matches")
+        )
         rows = _match(rows, matches, dimension, "left")
-    rows = _with_date_keys(rows, warehouse)
-    combinations = math.prod(F.col(_count(dimension)) for dimension in MATCH_ON)
+    combinations = math.prod(F.col(f"{dimension.name}_matches") for dimension in MATCH_ON)
     dated = F.col("order_date_key").isNotNull() & F.col("ship_date_key").isNotNull()
     return rows.withColumn("combinations", F.coalesce(F.when(dated, combinations), F.lit(0)))
 
 
 def with_every_match(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Like `with_keys`, but with one row per combination of matching versions."""
-    rows = landed
+    rows = _with_date_keys(landed, warehouse).dropna(subset=[f"{name}_key" for name in DATE_COLUMNS])
     for dimension in MATCH_ON:
-        rows = _match(rows, _current_versions(warehouse, dimension), dimension, "inner")
-    return _with_date_keys(rows, warehouse).dropna(subset=[f"{name}_key" for name in DATE_COLUMNS])
+        rows = _match(rows, _versions_to_match(warehouse, dimension), dimension, "inner")
+    return rows
 
 
 def gaps() -> dict[str, Column]:
@@ -117,24 +119,18 @@ def gaps() -> dict[str, Column]:
     return {name: F.col(f"{name}_key").isNull() for name in LOOKUPS}
 
 
-def _wanted(column: str) -> str:
-    return f"wanted_{column}"
-
-
-def _count(dimension: Dimension) -> str:
-    return f"{dimension.name}_matches"
+def _with_date_keys(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    keys = {f"{name}_key": calendar_of(warehouse).key_of(typed(name)) for name in DATE_COLUMNS}
+    return with_types(rows, DATE_COLUMNS).withColumns(keys)
 
 
-def _current_versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    identity = (F.col(stored).alias(_wanted(landed)) for landed, stored in MATCH_ON[dimension].items())
-    return dimension.current(warehouse).select(dimension.key, *identity)
+def _versions_to_match(warehouse: Warehouse, dimension: Dimension, as_of: Sequence[date] = ()) -> DataFrame:
+    """The surrogate key, and then the columns to match on."""
+    wanted = [F.col(stored).alias(f"wanted_{landed}") for landed, stored in MATCH_ON[dimension].items()]
+    return dimension.current(warehouse, as_of).select(dimension.key, *wanted, *(["load_date"] if as_of else []))
 
 
 def _match(rows: DataFrame, versions: DataFrame, dimension: Dimension, how: str) -> DataFrame:
-    wanted = {_wanted(column): F.trim(column) for column in MATCH_ON[dimension]}
-    return lookup(rows.withColumns(wanted), versions, list(wanted), how).drop(*wanted)
-
-
-def _with_date_keys(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    calendar = calendar_of(warehouse)
-    return with_types(rows).withColumns({f"{name}_key": calendar.key_of(typed(name)) for name in DATE_COLUMNS})
+    wanted = {f"wanted_{column}": F.trim(column) for column in MATCH_ON[dimension]}
+    on = [name for name in versions.columns if name in (*wanted, "load_date")]
+    return lookup(rows.withColumns(wanted), versions, on, how).drop(*wanted)

@@ -48,8 +48,8 @@ def stored(*names: str, empty: bool = False) -> str:
     return ",\n".join(f"{name}_0 {shape} AS (SELECT {_SHAPES[name]}{limit})" for name in names or _SHAPES)
 
 
-def cleaned(table: str) -> str:
-    """`clean`: the rows of a landing table, trimmed. `typed`: those with a row id, and their values as read."""
+def cleaned(table: str, source: str = "row_id IS NOT NULL") -> str:
+    """`clean`: the rows of a landing table, trimmed. `typed`: its `source` rows, with their values as read."""
 
     def day(name: str) -> str:
         form = f"regexp_full_match({name}, '\\d\\d?/\\d\\d?/\\d{{4}}') AND {name} NOT LIKE '%0000'"
@@ -66,7 +66,7 @@ typed AS (
            round({number("quantity", "DECIMAL(38, 22)")})::BIGINT AS read_quantity,
            {number("sales")} AS read_sales, {number("discount")} AS read_discount,
            {number("profit")} AS read_profit
-    FROM clean WHERE row_id IS NOT NULL)"""
+    FROM clean WHERE {source})"""
 
 
 def readable(*names: str) -> str:

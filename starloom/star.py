@@ -1,6 +1,6 @@
 """The ten versioned dimensions, and how to get from a surrogate key to the names behind it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import Calendar
 from starloom.functions.rows import union_all
 from starloom.operators.joins import lookup
+from starloom.operators.periods import valid_on
 from starloom.operators.scd2 import Versioning
 from starloom.schema import STAR_TABLES, VALIDITY
 from starloom.sources.warehouse import Warehouse
@@ -58,7 +59,7 @@ class Dimension:
     def versioning(self) -> Versioning:
         name = (self.name_column,) if self.id_column else ()
         parent_key = (self.parent.key,) if self.parent else ()
-        return Versioning(self.key, (self.natural_key,), name + parent_key)
+        return Versioning(self.key, self.natural_key, name + parent_key)
 
     @property
     def chain(self) -> tuple["Dimension", ...]:
@@ -69,8 +70,14 @@ class Dimension:
         """All stored versions, under this dimension's own column names."""
         return self._own(warehouse.read(self.table))
 
-    def current(self, warehouse: Warehouse) -> DataFrame:
-        """The current versions. A member may have several, or none."""
+    def current(self, warehouse: Warehouse, as_of: Sequence[date] = ()) -> DataFrame:
+        """The current versions. A member may have several, or none.
+
+        With `as_of`, the versions that were current after each of these loads, with that `load_date`.
+        """
+        if as_of:
+            dated = self.versions(warehouse).withColumn("load_date", F.explode(F.lit(list(as_of))))
+            return dated.where(valid_on(F.col("load_date")))
         stored = warehouse.stored(self.table)
         return self._own((stored - stored.parts(HISTORY)).read(warehouse.spark)).where("is_current")
 
@@ -102,6 +109,8 @@ CUSTOMER = Dimension("customer", "customer_name", SEGMENT, id_column="customer_i
 DIMENSIONS = (COUNTRY, REGION, STATE, CITY, CATEGORY, SUBCATEGORY, SEGMENT, SHIP_MODE, PRODUCT, CUSTOMER)
 NAME_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if not dimension.parent)
 CHILD_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension.parent)
+# The lowest level of each of the three hierarchies. The fact refers to these.
+LEAF_DIMENSIONS = (CUSTOMER, PRODUCT, CITY)
 
 
 def create_star(warehouse: Warehouse, calendar: Calendar | None = None) -> None:

@@ -21,7 +21,7 @@ from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
 HISTORY_TABLE, OFFERS_TABLE = "customer_history", "customer_descriptions"
 
 _HISTORY = columns(customer_key=BIGINT, customer_id=STRING, customer_name=STRING, segment=STRING, **VALIDITY)
-_VERSIONING = Versioning("customer_key", ("customer_id",), ("customer_name", "segment"))
+_VERSIONING = Versioning("customer_key", "customer_id", ("customer_name", "segment"))
 _LAST_KEY = f"{HISTORY_TABLE}.last_key"
 
 
@@ -39,7 +39,7 @@ def _update_history(warehouse: Warehouse, batch: DataFrame) -> None:
     """A version that was there before keeps its key, and the key of a withdrawn one is never used again."""
     fault = storage_fault(CUSTOMER).when(F.col("parent_name").isNull(), "unknown_parent")
     fault = fault.when(F.length("parent_name") > MAX_LENGTH["segment"], "too_long")
-    members = distinct_members(batch, CUSTOMER, per=["load_date"])
+    members = distinct_members(batch, CUSTOMER)
     staged = write_members(warehouse, members.withColumn("reason", fault))
     usable = staged.parts(USABLE).select(["natural_key", "member_name", "parent_name", "load_date"])
     keep_skipped(warehouse, staged)

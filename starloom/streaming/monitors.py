@@ -8,23 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import one_row_each, record, sums
-from starloom.operators.upsert import upsert
 from starloom.quality.coverage import count_coverage
-from starloom.quality.runs import FAILED
-from starloom.schema import BIGINT, DATE, STRING, columns
-from starloom.sources.scratch import Scratch
+from starloom.schema import BIGINT, DATE, DOUBLE, STRING, columns
+from starloom.sources.audit import FAILED
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.sales import LOOKED_UP, LOOKUPS
-from starloom.star import CITY, CUSTOMER, PRODUCT, histories
+from starloom.star import LEAF_DIMENSIONS, histories
 from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
 
 SECONDS_PER_DAY = 86_400
 
 _COVERAGE_COUNTS = ("source_rows", *(f"{name}_gaps" for name in LOOKUPS), "unresolved_rows")
-_ANNOUNCED = (CUSTOMER, PRODUCT, CITY)
 _NEW_MEMBERS = columns(
     dim_name=STRING, natural_key=STRING, first_load_date=DATE, last_load_date=DATE, source_rows=BIGINT
 )
+_DAILY_STEPS = columns(
+    run_day=DATE,
+    step_name=STRING,
+    attempts=BIGINT,
+    failures=BIGINT,
+    mean_elapsed_s=DOUBLE,
+    max_elapsed_s=DOUBLE,
+)
 
 
 def stream_coverage_monitor(
@@ -51,7 +56,7 @@ def stream_new_members(
             last_load_date=F.col("load_date"),
             source_rows=1,
         )
-        for dimension in _ANNOUNCED
+        for dimension in LEAF_DIMENSIONS
     )
     feed = arrivals(spark, root, "sales_feed", pace).select(mentions).dropna(subset="natural_key")
     return consume(warehouse, "new_members", feed, _add_new_members, pace)
@@ -65,22 +70,20 @@ def stream_step_failures(
     A row may be logged again at any later time, so there is no watermark: the state keeps one small entry
     for each step of each run.
     """
-    run_day = F.date_from_unix_date(F.floor(F.unix_seconds("started_at") / SECONDS_PER_DAY).cast("int"))
-    figures = (
-        arrivals(spark, root, "run_log", pace)
-        .select("run_id", "step_name", "status", "elapsed_s", run_day.alias("run_day"))
-        .dropDuplicates(["run_id", "step_name"])
-        .groupBy("run_day", "step_name")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(F.col("status") == FAILED).alias("failures"),
-            F.avg("elapsed_s").alias("mean_elapsed_s"),
-            F.max("elapsed_s").alias("max_elapsed_s"),
-        )
-    )
     warehouse = Warehouse.branch(spark, root, target)
-    warehouse.create("daily_steps", figures.schema)
-    return consume(warehouse, "daily_steps", figures, _replace_days, pace)
+    warehouse.create("daily_steps", _DAILY_STEPS)
+    logged = arrivals(spark, root, "run_log", pace).drop("mart", "error_text")
+    return consume(warehouse, "daily_steps", first_sightings(logged), _add_attempts, pace)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch that first holds it. Needs the update output mode.
+
+    `dropDuplicates` would shuffle all copies of a row to one task, while an aggregate merges them before.
+    In a stream, the current time is that of the micro-batch, and stays the same if it is run again.
+    """
+    sightings = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
 
 
 def _add_coverage(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -98,11 +101,18 @@ def _add_new_members(warehouse: Warehouse, mentions: DataFrame) -> None:
             *sums("source_rows"),
         )
 
-    unknown = merged(mentions).join(histories(warehouse, _ANNOUNCED).select(*member).distinct(), member, "anti")
+    unknown = merged(mentions).join(histories(warehouse, LEAF_DIMENSIONS).select(*member).distinct(), member, "anti")
     warehouse.replace("new_members", merged(warehouse.read("new_members").unionByName(unknown)))
 
 
-def _replace_days(warehouse: Warehouse, changed: DataFrame) -> None:
-    with Scratch(warehouse.spark) as scratch:
-        days = upsert(warehouse.read("daily_steps"), scratch.keep(changed), ["run_day", "step_name"])
-        warehouse.replace("daily_steps", days)
+def _add_attempts(warehouse: Warehouse, logged: DataFrame) -> None:
+    run_day = F.date_from_unix_date(F.floor(F.unix_seconds("started_at") / SECONDS_PER_DAY).cast("int"))
+    failures = (F.col("status") == FAILED).cast("int")
+    attempts = logged.select(run_day, "step_name", F.lit(1), failures, "elapsed_s", "elapsed_s")
+    days = warehouse.read("daily_steps").union(attempts).groupBy("run_day", "step_name")
+    figures = days.agg(
+        *sums("attempts", "failures"),
+        (F.sum(F.col("mean_elapsed_s") * F.col("attempts")) / F.sum("attempts")).alias("mean_elapsed_s"),
+        F.max("max_elapsed_s").alias("max_elapsed_s"),
+    )
+    warehouse.replace("daily_steps", figures)

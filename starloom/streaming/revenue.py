@@ -30,10 +30,10 @@ def stream_weekly_revenue(
 ) -> DataFrame:
     """Keep order lines and revenue per week and category in `weekly_revenue`. Each row id counts once."""
     warehouse = Warehouse.branch(spark, root, target)
-    read = (typed(name).alias(name) for name in ("order_date", "sales", "discount"))
+    read = ("order_date", "sales", "discount")
     lines = (
-        with_types(arrivals(spark, root, "sales_feed", pace))
-        .select("load_date", *trimmed("row_id", "category"), *read)
+        with_types(arrivals(spark, root, "sales_feed", pace), read)
+        .select("load_date", *trimmed("row_id", "category"), *(typed(name).alias(name) for name in read))
         .dropna(subset=["row_id", "sales", "discount"])
         .where(calendar_of(warehouse).covers(F.col("order_date")))
     )

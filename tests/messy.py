@@ -60,7 +60,7 @@ def _versions(random, members, values):
         n = _skewed(random, members)
         *own, parent_key = values(n)
         period = random.choice(_DAYS[:-1]), random.choice(_DAYS)
-        rows.append((*own, parent_key + random.choice([0, 0, 0, 1, 50]), *period, n % 6 == 3))
+        rows.append((*own, parent_key + random.choice([0, 0, 0, 1, -50]), *period, n % 6 == 3))
     return [(key, *row) for key, row in enumerate(rows, 1)]
 
 
@@ -71,7 +71,9 @@ def _fact(random):
         int(f"{day:%Y%m%d}") if random.random() > 0.06 else random.choice([20230230, 19991231, 20310101])
         for day in (ordered, shipped)
     )
-    keys = [_skewed(random, members) + 1 for members in (75, 57, 50)] + [random.randrange(9, 15)]
+    # Dangling keys lie below the stored ones. Above them, a new version might or might not get that number.
+    drawn = ((_skewed(random, versions + 3) + 1, versions) for versions in (72, 54, 48))
+    keys = [key if key <= versions else -key for key, versions in drawn] + [random.randrange(9, 15)]
     sales, discount = random.choice([-20.0, 0.0, 10.0, 40.5]), random.choice([0.0, 0.125, -0.125, 0.5, 1.5])
     amounts = sales, discount, sales * discount, sales * (1 - discount), sales * (0.3 - discount)
     ids = str(random.randrange(400)), f"O{_skewed(random, 40)}"

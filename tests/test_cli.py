@@ -49,3 +49,17 @@ def test_job_parameters_are_options(run, tmp_path, capsys):
         assert run("run", "customer_snapshot_as_of", root, "--day", day) == 0
         assert ("Ann Oak" in capsys.readouterr().out) == listed
     assert run("run", "stream_new_members", root, "--files-per-batch", 1) == 0
+
+
+def test_tidy_merges_folders_within_partitions_and_removes_nothing(run, spark, tmp_path, capsys):
+    warehouse, numbers = Warehouse(spark, tmp_path), spark.range(4)
+    for _ in range(3):
+        warehouse.append("plain", numbers)
+        warehouse.append("split", warehouse.write("split", numbers, split_by=numbers.id % 2))
+    assert run("tidy", tmp_path, "--max-folders", 1) == 0
+
+    tidied = Warehouse(spark, tmp_path)
+    assert [len(tidied.stored(table).paths) for table in ("plain", "split")] == [1, 2]
+    assert_same_rows(tidied.read("plain"), warehouse.read("plain"))
+    assert_same_rows(tidied.stored("split").parts("1").read(spark), [(1,), (3,)] * 3)
+    assert len(capsys.readouterr().out.splitlines()) == 6

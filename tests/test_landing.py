@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import plans, quality
-from starloom.functions.csv import field_value, split_fields
+from starloom.functions.csv import count_fields, field_values, split_fields
 from starloom.sources.scratch import Scratch
 from starloom.sources.stage import EmptyStageError, Stage
 from starloom.sources.warehouse import Warehouse
@@ -26,7 +26,8 @@ LINES = {
 
 def test_fields(spark):
     lines = spark.createDataFrame([(line,) for line in LINES], "line string")
-    fields = F.transform(split_fields(F.col("line")), lambda raw: field_value(F.trim(raw)))
+    raw = split_fields(F.col("line"))
+    fields = F.when(count_fields(raw).isNotNull(), field_values(raw))
     assert dict(lines.select("line", fields).collect()) == LINES
 
 

@@ -58,8 +58,8 @@ def test_profit_error_is_under_half_that_of_a_flat_margin(spark, sample):
     later = "SELECT row_id, sales, profit FROM fact_sales WHERE order_date_key >= 20240101"
     assert_same_rows(result.drop("predicted_profit"), run_sql(sample, later))
     lines = result.toPandas()
-    error, flat_error = ((lines.profit - guess).abs().mean() for guess in (lines.predicted_profit, lines.sales * margin))
-    assert error <= 0.5 * flat_error
+    flat_error = (lines.profit - lines.sales * margin).abs().mean()
+    assert (lines.profit - lines.predicted_profit).abs().mean() <= 0.5 * flat_error
 
 
 def test_new_products_get_the_right_subcategory(spark, large_sample):

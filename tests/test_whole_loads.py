@@ -4,10 +4,10 @@ from datetime import date
 import pytest
 
 from starloom import plans, quality
-from starloom.plans import batches
+from starloom.plans import backfill
 from starloom.plans.rules import DEFAULT_LOAD_DATE, BatchRefused, LoadRules, OnConflict
 from starloom.plans.run import STEP_NAMES, LoadFailed, load_steps, run_steps
-from starloom.plans.sql import BACKFILL_OF_THREE_BATCHES
+from starloom.plans.sql import BACKFILL_OF_FIVE_BATCHES, BACKFILL_OF_THREE_BATCHES
 from starloom.sources.warehouse import Warehouse
 from tests.messy import LOAD_DATES
 from tests.tables import assert_matches_sql, assert_same_rows, csv_text, sale, write_tables
@@ -46,20 +46,40 @@ def test_unknown_step_fails_before_any_write(spark, messy, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_killed_run_is_on_record(spark, tmp_path):
+    def killed():
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        run_steps(Warehouse(spark, tmp_path), {"extract": dict, "country": killed})
+    assert quality.run_resume_points(spark, tmp_path).first().resume_from == "country"
+    run_steps(Warehouse(spark, tmp_path), {"extract": dict, "country": dict}, "country")
+    logged = Warehouse(spark, tmp_path).read("run_log").select("step_name", "status")
+    assert_same_rows(logged, [("extract", "OK"), ("country", "FAILED"), ("country", "OK")])
+
+
+def test_backfill_in_one_pass_equals_loading_batch_by_batch(spark, messy):
+    assert_matches_sql(plans.backfill_warehouse(spark, messy), messy, BACKFILL_OF_THREE_BATCHES)
+
+
+def test_backfill_of_the_sample(spark, sample):
+    assert_matches_sql(plans.backfill_warehouse(spark, sample), sample, BACKFILL_OF_FIVE_BATCHES)
+
+
 def test_stopped_backfill_continues_without_applying_a_batch_twice(spark, messy, tmp_path, monkeypatch):
-    load_facts, started = batches.load_facts, []
+    stage_facts, passes = backfill.stage_facts, []
 
-    def stop_once_in_the_second_batch(warehouse, landed, load_date, rules):
-        started.append(load_date)
-        if len(started) == 2:
+    def stop_once_in_the_second_pass(warehouse, batches, load_dates):
+        passes.append(load_dates)
+        if len(passes) == 2:
             raise ConnectionError("stopped for the test")
-        return load_facts(warehouse, landed, load_date, rules)
+        return stage_facts(warehouse, batches, load_dates)
 
-    monkeypatch.setattr(batches, "load_facts", stop_once_in_the_second_batch)
+    monkeypatch.setattr(backfill, "stage_facts", stop_once_in_the_second_pass)
     with pytest.raises(ConnectionError):
-        plans.backfill_warehouse(spark, messy, tmp_path / "rebuilt")
+        plans.backfill_warehouse(spark, messy, tmp_path / "rebuilt", batches_per_pass=2)
     result = plans.backfill_warehouse(spark, messy, tmp_path / "rebuilt")
-    assert started == [*LOAD_DATES[:2], *LOAD_DATES[1:]]
+    assert passes == [LOAD_DATES[:2], LOAD_DATES[2:], LOAD_DATES[2:]]
     assert_matches_sql(result, messy, BACKFILL_OF_THREE_BATCHES)
 
     too_old = write_tables(tmp_path / "late", sales_feed=[sale(load_date=date(2025, 1, 1))])
