@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.sources.audit import FAILED, read_run_log
+from starloom.sources.audit import FAILED, OK, read_run_log
 from starloom.sources.warehouse import Warehouse
 
 

@@ -36,6 +36,9 @@ class Scratch:
         return self
 
     def __exit__(self, *_error: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
         self._folder.discard()
 
     def write(
