@@ -15,15 +15,18 @@ def lookup(
     that, adaptive execution splits the hot key's partition over many tasks. It can only do so where the
     join has a shuffle of its own on both sides, and it would silently share the one of an aggregate on the
     same key just before or after it. Joining on the key's hash as well rules that out.
+
+    `where` is a further condition on a match. The key columns appear once, with the values of `rows`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    theirs = [f"_their_{key}" for key in keys]
-    pairs = [*zip(keys, theirs, strict=True), ("_hash", f"hash({', '.join(theirs)})")]
-    equal = F.expr(" AND ".join(f"{left} = {right}" for left, right in pairs))
+    theirs = {key: f"_their_{key}" for key in keys}
+    left, right = ([f"`{name}`" for name in names] for names in (keys, theirs.values()))
+    equalities = [*map("{} = {}".format, left, right), f"_hash = hash({', '.join(right)})"]
+    equal = F.expr(" AND ".join(equalities))
     return (
-        rows.selectExpr("*", f"hash({', '.join(keys)}) AS _hash")
-        .join(table.withColumnsRenamed(dict(pairs[:-1])), equal if where is None else equal & where, how)
-        .drop("_hash", *theirs)
+        rows.selectExpr("*", f"hash({', '.join(left)}) AS _hash")
+        .join(table.withColumnsRenamed(theirs), equal if where is None else equal & where, how)
+        .drop("_hash", *theirs.values())
     )
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rows import named
+from starloom.functions.rows import record
 from starloom.operators.joins import lookup
 from starloom.operators.keys import greatest_key
 from starloom.operators.scd2 import CHANGE, EXPIRED, INSERTED, apply_batch, as_versions, replay_batches
@@ -18,13 +18,7 @@ from starloom.schema import START
 from starloom.session import run_together
 from starloom.sources.parquet import Figures, Metrics, Stored
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.members import (
-    SKIPPED_COLUMNS,
-    as_candidates,
-    distinct_members,
-    staged_members,
-    storage_fault,
-)
+from starloom.staging.members import SKIPPED_COLUMNS, as_candidates, mentions, staged_members, storage_fault
 from starloom.star import CURRENT, HISTORY, PRODUCT, Dimension
 
 log = logging.getLogger(__name__)
@@ -109,18 +103,23 @@ def load_names(
     """Append new names, each from its first `load_date`, to dimensions that track nothing else."""
     spark, stored = warehouse.spark, warehouse.read("dim_lookup")
     belongs = {dimension.name: F.col("dim_name") == dimension.name for dimension in dimensions}
-    rows_of = {name: F.count_if(own) for name, own in belongs.items()}
-    current_of = {f"{name}_current": F.count_if(own & F.col("is_current")) for name, own in belongs.items()}
+
+    def count_each(condition: str = "true") -> Metrics:
+        return {name: F.count_if(own & F.expr(condition)) for name, own in belongs.items()}
+
     fault = F.coalesce(*(F.when(belongs[each.name], storage_fault(each)) for each in dimensions))
-    members = distinct_members(batches, *dimensions).withColumn("reason", fault)
-    census = stored.agg(F.max("member_key").alias("last_key"), *named(rows_of | current_of))
-    staged, before = run_together(spark, partial(write_members, warehouse, members, rows_of), census.first)
+    members = mentions(batches, *dimensions).withColumn("reason", fault)
+    staged, (last_key, total_before, current_before) = run_together(
+        spark,
+        partial(write_members, warehouse, members, count_each("identified")),
+        stored.agg(F.max("member_key"), record(**count_each()), record(**count_each("is_current"))).first,
+    )
 
     identity = ["dim_name", "member_name"]
     offered = staged.parts(USABLE).read(spark).groupBy("dim_name", F.col("natural_key").alias("member_name"))
     fresh = offered.agg(F.min("load_date").alias(START)).join(stored.where("is_current"), identity, "anti")
-    fresh = as_versions(rules.new_keys(fresh, identity, "member_key", before["last_key"] or 0), F.col(START))
-    written = write_versions(warehouse, "dim_lookup", fresh, rows_of)
+    fresh = as_versions(rules.new_keys(fresh, identity, "member_key", last_key or 0), F.col(START))
+    written = write_versions(warehouse, "dim_lookup", fresh, count_each())
     with warehouse.transaction():
         keep_skipped(warehouse, staged)
         warehouse.append("dim_lookup", written)
@@ -131,8 +130,8 @@ def load_names(
             "staged": staged.figures[name],
             "inserted_rows": inserted,
             "expired_rows": 0,
-            "current_rows": before[f"{name}_current"] + inserted,
-            "total_rows": before[name] + inserted,
+            "current_rows": current_before[name] + inserted,
+            "total_rows": total_before[name] + inserted,
         }
         log.info("%s: %s", name, figures[name])
     return figures
@@ -167,7 +166,7 @@ def change_metrics() -> Metrics:
 
 def _stage_pairs(warehouse: Warehouse, batch: DataFrame, dimension: Dimension, rules: LoadRules) -> Stored:
     pairs = staged_members(warehouse, batch, dimension)
-    metrics = {"staged": F.count_if("newest_parent"), "skipped": F.count("reason")}
+    metrics = {"staged": F.count_if(F.expr("identified AND newest_parent")), "skipped": F.count("reason")}
     if rules.on_conflict != OnConflict.KEEP_ALL:
         pairs = _outvote(pairs.where("newest_parent"))
         metrics["outvoted"] = F.count_if(F.col("reason") == "outvoted")
@@ -194,7 +193,7 @@ def _check(warehouse: Warehouse, staged: Stored, dimension: Dimension) -> Figure
     if orphans:
         message = "%s: no current %s for %s; all skipped members are in %s"
         log.warning(message, dimension.name, dimension.parent.name, dict(orphans), SKIPPED_MEMBERS)
-    if dimension == PRODUCT and (ambiguous := most_described(pairs.where("newest_parent")).collect()):
+    if dimension == PRODUCT and (ambiguous := most_described(pairs.where("identified AND newest_parent")).collect()):
         log.warning("%s: ids with the most descriptions: %s", dimension.name, dict(ambiguous))
     counts = change_counts(pairs, warehouse, dimension).first().asDict()
     log.info("%s, before the write: %s", dimension.name, counts)

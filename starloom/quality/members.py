@@ -15,7 +15,8 @@ WATCHED = (CUSTOMER, PRODUCT)
 
 def orphan_parents(pairs: DataFrame) -> DataFrame:
     """The parent names without a current version, null included, and the `tuples` that name each."""
-    return pairs.where(F.col("parent_key").isNull()).groupBy("parent_name").agg(F.count("*").alias("tuples"))
+    orphans = pairs.where("identified AND parent_key IS NULL")
+    return orphans.groupBy("parent_name").agg(F.count("*").alias("tuples"))
 
 
 def most_described(members: DataFrame, top: int = 10) -> DataFrame:
@@ -39,7 +40,7 @@ def change_counts(pairs: DataFrame, warehouse: Warehouse, dimension: Dimension)
             differs |= F.col(offered) != F.col(f"{bound}_{stored}")
     by_id = dimension.versions(warehouse).groupBy(F.col(dimension.natural_key).alias("natural_key"))
     known = by_id.agg(F.count("*").alias("versions"), *bounds)
-    return lookup(pairs, known, "natural_key").agg(
+    return lookup(pairs.where("identified"), known, "natural_key").agg(
         F.count_if("newest_parent").alias("staged"),
         F.count_if(F.col("parent_key").isNotNull() & differs).alias("changed"),
         F.count_if(F.col("newest_parent") & F.col("versions").isNull()).alias("brand_new"),

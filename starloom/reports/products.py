@@ -60,7 +60,7 @@ def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
     warehouse = Warehouse(spark, root)
     per_version = warehouse.read("fact_sales").groupBy(PRODUCT.key).agg(*sums("revenue"))
     products = follow(per_version, warehouse, PRODUCT, how="inner").groupBy("product_id")
-    earned = F.greatest("revenue", F.lit(0.0)).cast("decimal(24,4)")
+    earned = F.greatest("revenue", F.lit(0.0)).cast("decimal(38,4)")
     stored = Scratch(spark).write(
         products.agg(F.round(F.sum("revenue"), 4).alias("revenue")), {"total": F.sum(earned)}
     )

@@ -1,6 +1,6 @@
 """What the reports return, in plain DuckDB SQL. The tests compare the two.
 
-Estimates have no statement; their tests check the error against the exact figures.
+For the two estimates, the statements give the exact figures, against which the tests measure the error.
 """
 
 from starloom.staging.sql import CALENDAR
@@ -194,3 +194,17 @@ occurrences AS (
         >= (SELECT greatest(5, count(DISTINCT order_id) / 1000) FROM contents))
 SELECT array_to_string(items, ',') AS products, len(items)::INT AS set_size, count(*) AS baskets
 FROM occurrences WHERE len(items) > 1 GROUP BY items"""
+
+EXACT_ACTIVE_CUSTOMERS = """
+SELECT member_name, period_key, count(*), count(DISTINCT customer_id)
+FROM (SELECT *, unnest([order_date_key // 100, order_date_key // 10000 * 100]) AS period_key FROM fact_sales)
+JOIN dim_customer USING (customer_key)
+LEFT JOIN dim_product USING (product_key)
+LEFT JOIN dim_subcategory USING (subcategory_key)
+LEFT JOIN dim_lookup ON dim_name = 'category' AND member_key = category_key
+GROUP BY ALL"""
+
+SORTED_ORDER_VALUES = """
+SELECT first_key // 10000, list(value ORDER BY value)
+FROM (SELECT min(order_date_key) AS first_key, sum(revenue) AS value FROM fact_sales GROUP BY order_id)
+GROUP BY ALL"""

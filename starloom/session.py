@@ -15,6 +15,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few hundred sketches per task fit in memory; the default would sort the task's rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Streaming state goes to disk, so that it need not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A load generates more classes than the default cache holds, and every batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM calls each.

@@ -20,7 +20,10 @@ def require_files(lines: DataFrame) -> None:
 
 
 class Stage:
-    """A folder of delivered files, plain or compressed, at any depth. They are read and never changed."""
+    """A folder of delivered files, plain or compressed, at any depth. They are read and never changed.
+
+    As everywhere in Spark, names that start with a dot or an underscore are hidden, which suits unfinished uploads.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -40,7 +43,7 @@ class Stage:
         """Number each file's lines, although many tasks read a large file.
 
         Each task numbers its own block, and the blocks before it give the offset. The positions are stored
-        first, because they hold for one reading only.
+        first, because they hold for one reading only. So are the offsets, for Spark to see how small they are.
         """
         lines = scratch.keep(blocks.withColumn("position", F.monotonically_increasing_id()))
         lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.col("lines")
@@ -54,7 +57,7 @@ class Stage:
                 (lines_before - F.col("first_position") + 1).alias("offset"),
             )
         )
-        return lookup(lines, offsets, ["uri", "block"], "inner").select(
+        return lookup(lines, scratch.keep(offsets), ["uri", "block"], "inner").select(
             "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line"
         )
 

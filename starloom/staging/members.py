@@ -16,41 +16,44 @@ from starloom.schema import MAX_LENGTH
 from starloom.sources.warehouse import Warehouse
 from starloom.star import Dimension
 
-MEMBER_COLUMNS = ("dim_name", "natural_key", "member_name", "parent_name")
-SKIPPED_COLUMNS = ("load_date", *MEMBER_COLUMNS, "source_rows", "reason")
+SKIPPED_COLUMNS = ("load_date", "dim_name", "natural_key", "member_name", "parent_name", "source_rows", "reason")
 
 
-def distinct_members(landed: DataFrame, *dimensions: Dimension) -> DataFrame:
-    """The distinct trimmed members and the `source_rows` that mention them, per `load_date` if rows have one.
+def mentions(landed: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """The distinct trimmed descriptions and their `source_rows`, per `load_date` if the rows have one.
 
-    Each dimension reads only its own columns and drops repeats before the one shuffle that they share.
+    `identified` is false for those that lack the value which says what they describe. Each dimension reads
+    only its own columns and drops repeats before the one shuffle that they share.
     """
     per = ["load_date"] if "load_date" in landed.columns else []
-    mentions = (
-        landed.where(F.col(dimension.required_source).isNotNull()).select(*per, *_mention(dimension))
-        for dimension in dimensions
-    )
-    return union_all(mentions).groupBy(*per, *MEMBER_COLUMNS).agg(F.count("*").alias("source_rows"))
+    rows = union_all(landed.select(*per, *_mention(dimension)) for dimension in dimensions)
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("source_rows"))
+
+
+def distinct_members(landed: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """The mentions that identify a member."""
+    return mentions(landed, *dimensions).where("identified").drop("identified")
 
 
 def storage_fault(dimension: Dimension) -> Column:
-    """Why a member does not fit the dimension's declared columns; null if it does."""
+    """Why a mention does not fit the dimension's declared columns; null if it does."""
+    fault = F.when(~F.col("identified"), "unidentified")
     too_long = F.length("natural_key") > MAX_LENGTH[dimension.id_column or dimension.name_source]
-    if not dimension.id_column:
-        return F.when(too_long, "too_long")
-    too_long |= F.length("member_name") > MAX_LENGTH[dimension.name_source]
-    return F.when(F.col("member_name").isNull(), "missing_name").when(too_long, "too_long")
+    if dimension.id_column:
+        fault = fault.when(F.col("member_name").isNull(), "missing_name")
+        too_long |= F.length("member_name") > MAX_LENGTH[dimension.name_source]
+    return fault.when(too_long, "too_long")
 
 
 def staged_members(
     warehouse: Warehouse, landed: DataFrame, dimension: Dimension, as_of: Sequence[date] = ()
 ) -> DataFrame:
-    """Pair each member with every current parent of its parent's name, and say why a pair is unusable.
+    """Pair each mention with every current parent of its parent's name, and say why a pair is unusable.
 
-    An orphan stays, with a null `parent_key`. `newest_parent` is true for exactly one pair of each member.
-    With `as_of`, the parents are those that were current after the member's own load date.
+    An orphan stays, with a null `parent_key`. `newest_parent` is true for exactly one pair of each mention.
+    With `as_of`, the parents are those that were current after the mention's own load date.
     """
-    parent, members = dimension.parent, distinct_members(landed, dimension)
+    parent, members = dimension.parent, mentions(landed, dimension)
     on = ["parent_name", "load_date"] if as_of else ["parent_name"]
     parents = (
         parent.current(warehouse, as_of)
@@ -82,5 +85,6 @@ def _mention(dimension: Dimension) -> list[Column]:
             "natural_key": F.trim(dimension.id_column) if dimension.id_column else name,
             "member_name": name if dimension.id_column else nothing,
             "parent_name": F.trim(dimension.parent.name_source) if dimension.parent else nothing,
+            "identified": F.col(dimension.required_source).isNotNull(),
         }
     )

@@ -49,7 +49,6 @@ def settle(screened: DataFrame) -> DataFrame:
     return screened.groupBy(F.trim("row_id").alias("row_id"), "load_date", "reason", landed).agg(
         F.min("fact").alias("fact"),
         F.count("*").alias("source_rows"),
-        F.sum("combinations").alias("combinations"),
         F.when(set_aside, SET_ASIDE).when(conflicting, CONFLICTING).otherwise(READY).alias("outcome"),
     )
 

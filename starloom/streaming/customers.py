@@ -14,7 +14,7 @@ from starloom.plans.versioning import USABLE, keep_skipped, write_members
 from starloom.schema import BIGINT, MAX_LENGTH, STRING, VALIDITY, columns
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.members import distinct_members, storage_fault
+from starloom.staging.members import mentions, storage_fault
 from starloom.star import CUSTOMER
 from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
 
@@ -39,7 +39,7 @@ def _update_history(warehouse: Warehouse, batch: DataFrame) -> None:
     """A version that was there before keeps its key, and the key of a withdrawn one is never used again."""
     fault = storage_fault(CUSTOMER).when(F.col("parent_name").isNull(), "unknown_parent")
     fault = fault.when(F.length("parent_name") > MAX_LENGTH["segment"], "too_long")
-    members = distinct_members(batch, CUSTOMER)
+    members = mentions(batch, CUSTOMER)
     staged = write_members(warehouse, members.withColumn("reason", fault))
     usable = staged.parts(USABLE).select(["natural_key", "member_name", "parent_name", "load_date"])
     keep_skipped(warehouse, staged)

@@ -1,25 +1,12 @@
 import math
 
 from starloom import reports
+from starloom.reports.sql import EXACT_ACTIVE_CUSTOMERS, SORTED_ORDER_VALUES
 from tests.tables import run_sql, tuples
 
-EXACT_CUSTOMERS = """
-SELECT member_name, period_key, count(*), count(DISTINCT customer_id)
-FROM (SELECT *, unnest([order_date_key // 100, order_date_key // 10000 * 100]) AS period_key FROM fact_sales)
-JOIN dim_customer USING (customer_key)
-LEFT JOIN dim_product USING (product_key)
-LEFT JOIN dim_subcategory USING (subcategory_key)
-LEFT JOIN dim_lookup ON dim_name = 'category' AND member_key = category_key
-GROUP BY ALL"""
-
-ORDER_VALUES = """
-SELECT first_key // 10000, list(value ORDER BY value)
-FROM (SELECT min(order_date_key) AS first_key, sum(revenue) AS value FROM fact_sales GROUP BY order_id)
-GROUP BY ALL"""
-
 
 def test_active_customers_are_within_five_percent(spark, root):
-    exact = {row[:2]: row[2:] for row in tuples(run_sql(root, EXACT_CUSTOMERS))}
+    exact = {row[:2]: row[2:] for row in tuples(run_sql(root, EXACT_ACTIVE_CUSTOMERS))}
     estimates = tuples(reports.approx_active_customers(spark, root))
     assert len(estimates) == len(exact)
     for category, period, fact_rows, customers in estimates:
@@ -29,7 +16,7 @@ def test_active_customers_are_within_five_percent(spark, root):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, root):
-    exact = dict(tuples(run_sql(root, ORDER_VALUES)))
+    exact = dict(tuples(run_sql(root, SORTED_ORDER_VALUES)))
     estimates = tuples(reports.approx_order_value_quantiles(spark, root))
     assert len(estimates) == len(exact)
     for year, orders, *quantiles in estimates:

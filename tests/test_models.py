@@ -8,22 +8,20 @@ import numpy as np
 import pytest
 
 from starloom import models
+from starloom.models import sql
 from starloom.models.holdout import ordered_before
 from starloom.models.suggestions import PRIOR_PURCHASES, suggest
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CUSTOMER, PRODUCT, facts_with
 from tests.messy import messy_tables
-from tests.tables import OPEN, STAR, assert_same_rows, fact, run_sql, sale, tuples, write_tables
+from tests.tables import OPEN, STAR, assert_same_rows, fact, read_table, run_sql, sale, tuples, write_tables
 
-ON_OFFER = "SELECT product_id, arg_max(subcategory_key, product_key) FROM dim_product WHERE is_current GROUP BY 1"
 
-
-def purchases(root, condition="true"):
-    statement = f"""SELECT customer_id, product_id FROM fact_sales
-        JOIN dim_customer USING (customer_key) JOIN dim_product USING (product_key) WHERE {condition}"""
+def purchases(root, held_out=(False, True)):
     bought = defaultdict(set)
-    for customer_id, product_id in tuples(run_sql(root, statement)):
-        bought[customer_id].add(product_id)
+    for customer_id, product_id, is_held_out in tuples(run_sql(root, sql.PURCHASES)):
+        if is_held_out in held_out:
+            bought[customer_id].add(product_id)
     return bought
 
 
@@ -52,31 +50,25 @@ def test_held_out_facts_do_not_reach_the_model(spark, messy, tmp_path, job, outc
 
 
 def test_profit_error_is_under_half_that_of_a_flat_margin(spark, sample):
-    statement = "SELECT sum(profit) / sum(sales) FROM fact_sales WHERE order_date_key < 20240101"
-    [(margin,)] = tuples(run_sql(sample, statement))
+    [(margin,)] = tuples(run_sql(sample, sql.FLAT_MARGIN))
     result = models.predict_line_profit(spark, sample)
-    later = "SELECT row_id, sales, profit FROM fact_sales WHERE order_date_key >= 20240101"
-    assert_same_rows(result.drop("predicted_profit"), run_sql(sample, later))
+    assert_same_rows(result.drop("predicted_profit"), run_sql(sample, sql.HELD_OUT_LINES))
     lines = result.toPandas()
     flat_error = (lines.profit - lines.sales * margin).abs().mean()
     assert (lines.profit - lines.predicted_profit).abs().mean() <= 0.5 * flat_error
 
 
 def test_new_products_get_the_right_subcategory(spark, large_sample):
-    statement = """SELECT trim(product_id), trim(product_name), list(trim(sub_category)) FROM raw_sales
-        WHERE trim(sub_category) IN (SELECT subcategory_name FROM dim_subcategory) GROUP BY ALL"""
-    labels = {(product_id, name): given for product_id, name, given in tuples(run_sql(large_sample, statement))}
+    labels = {row[:2]: row[2] for row in tuples(run_sql(large_sample, sql.DELIVERED_SUBCATEGORIES_OF_NEW_PRODUCTS))}
     predictions = tuples(models.classify_product_subcategory(spark, large_sample))
-    right = [row[2] in labels[row[:2]] for row in predictions if row[:2] in labels]
+    assert_same_rows([row[:2] for row in predictions], labels)
+    right = [row[2] in labels[row[:2]] for row in predictions if labels[row[:2]]]
     assert np.mean(right) >= 0.7
 
 
 def test_clusters_are_tight(spark, sample):
     customers = models.cluster_customers(spark, sample)
-    statement = """SELECT customer_id, count(DISTINCT order_id),
-            DATE '2025-01-01' - strptime(max(order_date_key)::TEXT, '%Y%m%d')::DATE, sum(revenue)
-        FROM fact_sales JOIN dim_customer USING (customer_key) GROUP BY 1"""
-    assert_same_rows(customers.drop("cluster_id"), run_sql(sample, statement))
+    assert_same_rows(customers.drop("cluster_id"), run_sql(sample, sql.CUSTOMER_BEHAVIOUR))
     rows = customers.toPandas()
     points = np.log1p(rows[["orders", "idle_days", "revenue"]].clip(lower=0).to_numpy())
     points = (points - points.mean(0)) / points.std(0)
@@ -87,21 +79,16 @@ def test_clusters_are_tight(spark, sample):
 
 
 def test_forecast_beats_last_years_average(spark, large_sample):
-    statement = """SELECT member_name, sum(quantity) / 12 FROM fact_sales JOIN dim_product USING (product_key)
-        JOIN dim_subcategory USING (subcategory_key) JOIN dim_lookup ON member_key = category_key
-        WHERE order_date_key // 10000 = 2023 GROUP BY 1"""
-    months = models.forecast_category_demand(spark, large_sample).toPandas()
-    average = months.category_name.map(dict(tuples(run_sql(large_sample, statement))))
-    assert sorted(set(months.order_month)) == list(range(202401, 202413))
-    error, flat_error = ((months.actual_quantity - guess).abs().sum() for guess in (months.forecast_quantity, average))
+    result = models.forecast_category_demand(spark, large_sample).toArrow()
+    baseline = run_sql(large_sample, sql.DEMAND_AND_LAST_YEARS_AVERAGE)
+    assert_same_rows(result.drop_columns("forecast_quantity"), baseline.drop_columns("forecast_quantity"))
+    error, flat_error = (sum(abs(row[2] - row[3]) for row in tuples(table)) for table in (result, baseline))
     assert error <= 0.8 * flat_error
 
 
 def test_lapsed_customers_score_higher(spark, sample):
     result = models.predict_customer_lapse(spark, sample)
-    statement = """SELECT customer_id, NOT bool_or(order_date_key // 10000 = 2024)
-        FROM fact_sales JOIN dim_customer USING (customer_key) GROUP BY 1 HAVING min(order_date_key) < 20240101"""
-    assert_same_rows(result.drop("lapse_score"), run_sql(sample, statement))
+    assert_same_rows(result.drop("lapse_score"), run_sql(sample, sql.LAPSED_CUSTOMERS))
     rows = result.toPandas()
     differences = np.subtract.outer(*(rows.lapse_score[side].to_numpy() for side in (rows.lapsed, ~rows.lapsed)))
     assert rows.lapse_score.between(0, 1).all()
@@ -109,14 +96,14 @@ def test_lapsed_customers_score_higher(spark, sample):
 
 
 def test_suggestions_equal_scoring_the_whole_catalogue(spark, root):
-    bought, shelves = purchases(root), dict(tuples(run_sql(root, ON_OFFER)))
+    bought, shelves = purchases(root), dict(tuples(run_sql(root, sql.PRODUCTS_ON_OFFER)))
     weights = Counter(product for owned in (*bought.values(), shelves) for product in owned if product in shelves)
     shelf_weights, total = Counter(shelves[product] for product in weights.elements()), weights.total()
     suggested = defaultdict(list)
     for customer_id, _, product_id, score in sorted(tuples(models.recommend_products(spark, root))):
         suggested[customer_id].append((product_id, score))
 
-    for (customer_id,) in tuples(run_sql(root, "SELECT DISTINCT customer_id FROM dim_customer")):
+    for customer_id in {row["customer_id"] for row in read_table(root, "dim_customer")}:
         taste = Counter(shelves[product] for product in bought[customer_id] if product in shelves)
         chances = {
             product: weights[product]
@@ -134,7 +121,7 @@ def test_suggestions_beat_best_sellers_on_the_next_year(spark, large_sample):
     warehouse = Warehouse(spark, large_sample)
     earlier = facts_with(warehouse, CUSTOMER, PRODUCT, how="inner").where(ordered_before(2024))
     products = PRODUCT.newest(warehouse, subcategory_key="subcategory_key")
-    before, after = (purchases(large_sample, f"order_date_key {side} 20240101") for side in ("<", ">="))
+    before, after = purchases(large_sample, [False]), purchases(large_sample, [True])
     hits = {row[0] for row in tuples(suggest(earlier, earlier, products, 5)) if row[2] in after[row[0]]}
 
     ranking = [product for product, _ in Counter(p for owned in before.values() for p in owned).most_common()]
