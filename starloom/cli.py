@@ -28,6 +28,11 @@ JOBS = {
     for package in (plans, quality, reports, streaming, models)
     for name in package.__all__
 }
+_OPTION_HELP = {
+    "target": "the warehouse to write, which may be the root; by default a temporary branch",
+    "stage": "the folder of delivered CSV files; by default the table csv_lines",
+    "start_from": "resume at this step",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -130,10 +135,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_load_options(load: argparse.ArgumentParser) -> None:
-    load.add_argument("--stage", help="the folder of delivered CSV files; by default the table csv_lines")
+    load.add_argument("--stage", help=_OPTION_HELP["stage"])
     load.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="by default today")
     which = load.add_mutually_exclusive_group()
-    which.add_argument("--from", dest="start_from", choices=STEP_NAMES, help="resume at this step")
+    which.add_argument("--from", dest="start_from", choices=STEP_NAMES, help=_OPTION_HELP["start_from"])
     which.add_argument("--only", choices=STEP_NAMES, help="run this step alone")
     load.add_argument("--landing-table", default=LANDING_TABLE)
     load.add_argument("--mart", default="main", help="the name of this warehouse in the run log")
@@ -152,4 +157,5 @@ def _add_job_options(job: argparse.ArgumentParser, signature: inspect.Signature)
             job.add_argument("--files-per-batch", type=int)
         else:
             convert = {date: date.fromisoformat, int: int, float: float}.get(type(default), str)
-            job.add_argument(f"--{name.replace('_', '-')}", type=convert, default=default, help="%(default)s")
+            text = _OPTION_HELP.get(name, "by default %(default)s")
+            job.add_argument(f"--{name.replace('_', '-')}", type=convert, default=default, help=text)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_month
-from starloom.functions.rows import named, union_all
+from starloom.functions.rows import named, sum_or_zero, sums, union_all
 from starloom.functions.text import trimmed
 from starloom.operators.joins import lookup
 from starloom.schema import MEASURES
@@ -29,7 +29,6 @@ MIN_FIGURE_SPREAD, MIN_PRICE_SPREAD = 0.02, 0.08
 def detect_batch_anomalies(spark: SparkSession, root: str, threshold: float = 5.0) -> DataFrame:
     """The findings in each batch of the feed whose score is at least `threshold` either way."""
     warehouse = Warehouse(spark, root)
-    stored = facts_with(warehouse, PRODUCT, CITY)
     identity = trimmed("row_id", "order_id", "product_id", "postal_code")
     arrived = materialize(
         with_types(source_rows(warehouse.read("sales_feed")), MEASURES)
@@ -38,7 +37,7 @@ def detect_batch_anomalies(spark: SparkSession, root: str, threshold: float = 5.
     )
     findings = [
         _batch_figures(warehouse.read("fact_sales"), arrived),
-        _mix(stored, arrived),
+        _mix(materialize(_orders_per_member(facts_with(warehouse, PRODUCT, CITY), arrived))),
         _unit_prices(facts_with(warehouse, PRODUCT), arrived),
     ]
     return union_all(findings).where(F.abs("score") >= threshold).distinct()
@@ -79,32 +78,39 @@ def _batch_figures(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return compared.select(*_finding("batch_figure", F.col("figure"), value, mean, score))
 
 
-def _mix(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Counts are compared by their square roots, whose spread is the same for rare and common members.
-
-    A member's orders per batch are gathered in a map with one entry per load date.
-    """
-    members = ["product_id", "postal_code"]
-    lines = stored.select("order_id", *members).unionByName(arrived.select("order_id", *members, "load_date"), True)
-    orders = materialize(
-        lines.withColumnRenamed("product_id", "product")
+def _orders_per_member(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The distinct `orders` of each product and postal code per `load_date`, which is null for the stored facts."""
+    columns = ("order_id", F.col("product_id").alias("product"), "postal_code")
+    return (
+        stored.select(*columns)
+        .unionByName(arrived.select(*columns, "load_date"), allowMissingColumns=True)
         .unpivot(["load_date", "order_id"], None, "kind", "member")
         .dropna(subset="member")
         .groupBy("kind", "member", "load_date")
         .agg(F.count_distinct("order_id").alias("orders"))
     )
+
+
+def _mix(orders: DataFrame) -> DataFrame:
+    """Counts are compared by their square roots, whose spread is the same for rare and common members.
+
+    Orders per batch are gathered in maps with one entry per load date, so that absent members show as 0.
+    """
     is_stored = F.col("load_date").isNull()
-    before = F.coalesce(F.sum(F.when(is_stored, F.col("orders"))), F.lit(0))
+    before = sum_or_zero(F.when(is_stored, F.col("orders")))
     by_batch = F.map_from_entries(F.collect_list(F.when(~is_stored, F.struct("load_date", "orders"))))
-    totals = orders.groupBy("kind", "load_date").agg(F.sum("orders").alias("orders"))
-    totals = totals.groupBy("kind").agg(before.alias("all_before"), by_batch.alias("batches"))
-    counts = orders.groupBy("kind", "member").agg(before.alias("before"), by_batch.alias("by_batch"))
-    compared = lookup(counts, totals.where("all_before > 0"), "kind", "inner").select(
-        "*", F.explode("batches").alias("load_date", "all_now")
+    members = orders.groupBy("kind", "member").agg(before.alias("before"), by_batch.alias("by_batch"))
+    totals = (
+        orders.groupBy("kind", "load_date")
+        .agg(*sums("orders"))
+        .groupBy("kind")
+        .agg(before.alias("all_before"), F.explode(by_batch).alias("load_date", "all_now"))
     )
-    observed, growth = F.coalesce(F.expr("by_batch[load_date]"), F.lit(0)), F.col("all_now") / F.col("all_before")
-    expected = F.col("before") * growth
-    score = 2 * (F.sqrt(observed) - F.sqrt(expected)) / F.sqrt(1 + growth)
+    observed = F.coalesce(F.col("by_batch")[F.col("load_date")], F.lit(0))
+    scale = F.col("all_now") / F.col("all_before")
+    expected = F.col("before") * scale
+    score = 2 * (F.sqrt(observed) - F.sqrt(expected)) / F.sqrt(1 + scale)
+    compared = lookup(members, totals.where("all_before > 0"), "kind", "inner")
     return compared.select(*_finding(F.concat("kind", F.lit("_mix")), F.col("member"), observed, expected, score))
 
 

@@ -10,6 +10,9 @@ from starloom.reports.revenue import monthly_totals_by_category
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
+# How far back trend and seasons are taken to hold. It also keeps a misdated fact from stretching the series.
+HISTORY_MONTHS = 48
+
 
 def forecast_category_demand(spark: SparkSession, root: str, year: int = DEFAULT_HOLDOUT_YEAR) -> DataFrame:
     """Forecast each category's units in the months of `year` from the years before, beside what was sold."""
@@ -26,12 +29,7 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     """
     january = year * 100 + 1
     month, quantity = F.col("month"), F.col("quantity")
-    sold = monthly.withColumn("month", month_index(F.col("order_month")) - month_index(F.lit(january)))
-    months = sold.where(F.col("order_month") < january).groupBy("category_name").agg(F.min(month).alias("first"))
-    months = months.select("category_name", F.explode(F.sequence("first", F.lit(11))).alias("month"))
-    series = months.join(sold, ["category_name", "month"], "left")
-    series = series.groupBy("category_name", "month").agg(sum_or_zero(quantity).alias("quantity"))
-
+    series = _gapless_series(monthly, january)
     category, past = Window.partitionBy("category_name"), month < 0
     series = series.withColumn("change", quantity - F.lag(quantity, 12).over(category.orderBy(month)))
     level, middle, yearly = (F.avg(F.when(past, value)).over(category) for value in (quantity, month, F.col("change")))
@@ -52,3 +50,19 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
             F.greatest(F.col("trend") * F.coalesce("index", F.lit(1)), F.lit(0)).alias("forecast_quantity"),
         )
     )
+
+
+def _gapless_series(monthly: DataFrame, january: int) -> DataFrame:
+    """The quantity of every `month`, counted from `january` = 0, for the categories that sold before it."""
+    order_month, month = F.col("order_month"), F.col("month")
+    counted = F.when((order_month % 100).between(1, 12), month_index(order_month) - month_index(F.lit(january)))
+    sold = monthly.withColumn("month", counted)
+    first = F.coalesce(F.min(F.when(month >= -HISTORY_MONTHS, month)), F.lit(-1))
+    return (
+        sold.where(order_month < january)
+        .groupBy("category_name")
+        .agg(F.explode(F.sequence(first, F.lit(11))).alias("month"))
+        .join(sold, ["category_name", "month"], "left")
+        .groupBy("category_name", "month")
+        .agg(sum_or_zero("quantity").alias("quantity"))
+    )

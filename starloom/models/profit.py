@@ -4,6 +4,8 @@ The slope is a weighted least-squares fit within products. A product with few sa
 its subcategory, and that from all sales. All of it follows from sums, so training is one pass over the facts.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ def _fit(facts: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, float, floa
         "weighted_xx": weight * x * x,
         "weighted_xy": weight * x * y,
     }
-    per_version = facts.where("sales != 0").withColumns(terms).groupBy(PRODUCT.key).agg(*sums(*terms))
+    plausible = (weight > 0) & x.between(0, 1) & (weight + F.abs("profit") < math.inf)
+    per_version = facts.where(plausible).withColumns(terms).groupBy(PRODUCT.key).agg(*sums(*terms))
     stored = Scratch(warehouse.spark).write(
         follow(per_version, warehouse, PRODUCT, SUBCATEGORY).drop("product_name"),
         {

@@ -36,41 +36,51 @@ def recommend_products(spark: SparkSession, root: str, top: int = 5) -> DataFram
 
 def suggest(purchases: DataFrame, customers: DataFrame, products: DataFrame, top: int) -> DataFrame:
     """Rows of (`customer_id`, `rank_no`, `product_id`, `score`). `products` has one row per id on offer."""
-    spark = purchases.sparkSession
-    scratch = Scratch(spark)
+    scratch = Scratch(purchases.sparkSession)
     purchases = scratch.keep(purchases.select("customer_id", "product_id").distinct())
     shelves, total_weight = _shelve(products, purchases, scratch)
-    shelf_totals = shelves.groupBy("shelf").agg(F.min("place").alias("front"), F.sum("weight").alias("shelf_weight"))
-
     owned = lookup(purchases, shelves, "product_id", "inner").select("customer_id", "shelf", "place")
-    visited = owned.unionByName(customers.select("customer_id", F.lit(_ALL).alias("shelf")), True)
-    tastes = visited.groupBy("customer_id", "shelf").agg(F.count("place").alias("bought"))
-    tastes = scratch.keep(lookup(tastes, shelf_totals, "shelf", "inner"))
-
-    # An unbought place near the front follows the front or a bought place within `top` steps.
-    near_front = lookup(owned, tastes, ["customer_id", "shelf"], "inner", F.expr(f"place < front + bought + {top}"))
-    anchors = near_front.unionByName(tastes.withColumn("place", F.col("front") - 1))
-    places = anchors.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + top)))
-    unbought = lookup(places, near_front.select("customer_id", "place"), ["customer_id", "place"], "anti")
+    tastes = scratch.keep(_tastes(owned, customers, shelves))
+    candidates = lookup(_first_unbought(owned, tastes, top), shelves, ["shelf", "place"], "inner")
 
+    # A product that is a candidate on the main shelf is also one on its subcategory's, if that was visited.
     on_main_shelf = F.col("shelf") == _ALL
     own_taste = F.when(on_main_shelf, 0).otherwise(F.col("bought") / F.col("shelf_weight"))
+    scored = candidates.groupBy("customer_id", "product_id").agg(
+        F.max(F.col("weight") * (own_taste + PRIOR_PURCHASES / total_weight)).alias("appeal"),
+        F.max(F.when(on_main_shelf, F.col("bought"))).alias("bought"),
+    )
     customer = Window.partitionBy("customer_id")
-    return (
-        lookup(unbought, shelves, ["shelf", "place"], "inner")
-        .groupBy("customer_id", "product_id")
-        .agg(
-            F.max(F.col("weight") * (own_taste + PRIOR_PURCHASES / total_weight)).alias("appeal"),
-            F.max(F.when(on_main_shelf, F.col("bought"))).alias("bought"),
-        )
-        .select(
-            "customer_id",
-            F.row_number().over(customer.orderBy(F.desc("appeal"), "product_id")).alias("rank_no"),
-            "product_id",
-            (F.col("appeal") / (F.max("bought").over(customer) + PRIOR_PURCHASES)).alias("score"),
-        )
-        .where(F.col("rank_no") <= top)
+    ranked = scored.select(
+        "customer_id",
+        F.row_number().over(customer.orderBy(F.desc("appeal"), "product_id")).alias("rank_no"),
+        "product_id",
+        (F.col("appeal") / (F.max("bought").over(customer) + PRIOR_PURCHASES)).alias("score"),
     )
+    return ranked.where(F.col("rank_no") <= top)
+
+
+def _tastes(owned: DataFrame, customers: DataFrame, shelves: DataFrame) -> DataFrame:
+    """How many products each customer `bought` per shelf, with the shelf's `front` place and total weight."""
+    totals = shelves.groupBy("shelf").agg(F.min("place").alias("front"), F.sum("weight").alias("shelf_weight"))
+    everyone = customers.select("customer_id", F.lit(_ALL).alias("shelf"))
+    visited = owned.unionByName(everyone, allowMissingColumns=True).groupBy("customer_id", "shelf")
+    return lookup(visited.agg(F.count("place").alias("bought")), totals, "shelf", "inner")
+
+
+def _first_unbought(owned: DataFrame, tastes: DataFrame, top: int) -> DataFrame:
+    """The first `top` places that a customer has not bought on each visited shelf.
+
+    Each lies at most `top` steps after the shelf's front or after a bought place, and no further from the front
+    than the customer's purchases and `top` reach.
+    """
+    visit, place = ["customer_id", "shelf"], F.col("place")
+    in_reach = place < F.col("front") + F.col("bought") + top
+    taken = lookup(owned, tastes, visit, "inner", in_reach)
+    anchors = taken.unionByName(tastes.withColumn("place", F.col("front") - 1))
+    places = anchors.withColumn("place", F.explode(F.sequence(place + 1, place + top))).where(in_reach)
+    free = lookup(places, taken.select("customer_id", "place"), ["customer_id", "place"], "anti")
+    return free.withColumn("nth", F.dense_rank().over(Window.partitionBy(*visit).orderBy(place))).where(f"nth <= {top}")
 
 
 def _shelve(products: DataFrame, purchases: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:

@@ -40,42 +40,43 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_items: int = BLO
 def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The sorted `items` of every set of two or more that at least `min_baskets` hold, and their `baskets`.
 
-    Sets grow by one item per pass, and only occurrences of frequent sets grow further. A basket is first
-    cut down to the items of frequent pairs, so the result bounds its length, and equal baskets are merged.
+    Sets grow by one item per pass. Only occurrences of frequent sets grow, and only by items that form a
+    frequent pair with each of theirs. A basket is first cut down to the items of frequent pairs, so the
+    result bounds its length, and equal baskets are merged.
     """
     spark = contents.sparkSession
     results = Scratch(spark)
     common = contents.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     with Scratch(spark) as scratch:
         contents = scratch.keep(lookup(contents, scratch.keep(common), "item", "semi"))
-        pairs = frequent_pairs(contents, min_baskets)
-        levels = [results.keep(pairs.select(F.array("item_a", "item_b").alias("items"), "baskets"))]
-        paired = levels[0].select(F.explode("items").alias("item")).distinct()
+        pairs = results.keep(frequent_pairs(contents, min_baskets))
+        partners = pairs.groupBy(F.col("item_a").alias("item")).agg(F.collect_list("item_b").alias("partners"))
+        levels = [pairs.select(F.array("item_a", "item_b").alias("items"), "baskets")]
         baskets = (
-            lookup(contents, paired, "item", "semi")
+            lookup(contents, levels[0].select(F.explode("items").alias("item")).distinct(), "item", "semi")
             .groupBy("basket")
             .agg(F.sort_array(F.collect_list("item")).alias("rest"))
             .where(F.size("rest") > 2)
             .groupBy("rest")
             .agg(F.count("*").alias("baskets"), F.slice("rest", 1, 0).alias("items"))
         )
-        grown = _grow(_grow(baskets))
+        occurrences = _grow(_grow(baskets, partners), partners)
         while True:
-            growing = lookup(grown, levels[-1].select("items"), "items", "semi").where(F.size("rest") > 0)
-            grown = _grow(scratch.keep(growing))
+            grown = _grow(scratch.keep(occurrences.where(F.array_size("rest") > 0)), partners)
             counts = grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))
             level = results.write(counts.where(F.col("baskets") >= min_baskets), {"sets": F.count("*")})
             levels.append(level.read(spark))
             # A set of n items can only be frequent if its n subsets with one item less are.
             if level.figures["sets"] < len(levels) + 2:
                 return union_all(levels)
+            occurrences = lookup(grown, levels[-1].select("items"), "items", "semi")
 
 
-def _grow(occurrences: DataFrame) -> DataFrame:
-    """Extend each occurrence of a set by every later item of its basket."""
-    return occurrences.select("*", F.posexplode("rest").alias("place", "item")).select(
+def _grow(occurrences: DataFrame, partners: DataFrame) -> DataFrame:
+    """Extend each occurrence of a set by every item in its `rest`, which shrinks to that item's greater partners."""
+    return lookup(occurrences.withColumn("item", F.explode("rest")), partners, "item").select(
         F.array_append("items", F.col("item")).alias("items"),
-        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        F.array_intersect("rest", "partners").alias("rest"),
         "baskets",
     )
 

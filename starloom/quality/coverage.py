@@ -1,14 +1,18 @@
 """What the fact load would do with the landed rows. Nothing is written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_month
-from starloom.functions.rows import one_row_each, record, sum_or_zero
-from starloom.schema import FACT_COLUMNS
+from starloom.functions.rows import one_row_each, record, sum_or_zero, union_all, with_empty_groups
+from starloom.functions.text import parse_date
+from starloom.schema import DATE_COLUMNS, FACT_COLUMNS
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.results import READY, screen, settle
-from starloom.staging.sales import LOOKUPS, gaps, source_rows, with_keys
+from starloom.staging.sales import MATCH_ON, source_rows, with_keys
+from starloom.star import calendar_of
 
 # The delivered part of a fact. With the order date first, the least and greatest also bound the months.
 _COMPARED = (
@@ -17,26 +21,35 @@ _COMPARED = (
 )
 
 
-def count_coverage(landed: DataFrame, warehouse: Warehouse, *per: str) -> DataFrame:
-    """Count the source rows, those that fail each of the six lookups, and those that fail any, in one pass."""
-    return (
-        with_keys(source_rows(landed), warehouse)
-        .groupBy(*per)
-        .agg(
-            F.count("*").alias("source_rows"),
-            *(F.count_if(gap).alias(f"{name}_gaps") for name, gap in gaps().items()),
-            F.count_if(F.col("combinations") == 0).alias("unresolved_rows"),
-        )
-    )
-
-
 def fact_dimension_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """For each of the fact's six keys, the landed rows that find no dimension row. A row may fail several."""
+    """For each of the fact's six keys, the landed rows that find no dimension row. A row may fail several.
+
+    The checks are independent, so rows are first counted per value. Only distinct values are then looked up.
+    """
     warehouse = Warehouse(spark, root)
-    checks = [F.col(f"{name}_gaps").alias(name) for name in LOOKUPS]
-    counts = count_coverage(warehouse.read("raw_sales"), warehouse)
-    return counts.unpivot("source_rows", checks, "check_name", "gap_rows").select(
-        "check_name", "source_rows", "gap_rows"
+    landed = source_rows(warehouse.read("raw_sales"))
+    checks = {dimension.name: columns for dimension, columns in MATCH_ON.items()} | {c: [c] for c in DATE_COLUMNS}
+
+    def values(rows: DataFrame, check: str, parts: Iterable[Column | str]) -> DataFrame:
+        return rows.select(F.lit(check).alias("check_name"), F.array(*parts).alias("value"))
+
+    wanted = union_all(values(landed, check, map(F.trim, columns)) for check, columns in checks.items())
+    held = union_all(
+        values(dimension.current(warehouse).dropna(subset=list(on.values())), dimension.name, on.values())
+        for dimension, on in MATCH_ON.items()
+    )
+    counted = (
+        wanted.withColumn("held", F.lit(False))
+        .unionByName(held.withColumn("held", F.lit(True)))
+        .groupBy("check_name", "value")
+        .agg(F.count_if(~F.col("held")).alias("rows"), F.bool_or("held").alias("held"))
+    )
+    in_calendar = calendar_of(warehouse).covers(parse_date(F.col("value")[0])).eqNullSafe(True)
+    covered = F.when(F.col("check_name").isin(*DATE_COLUMNS), in_calendar).otherwise(F.col("held"))
+    return (
+        with_empty_groups(counted, "check_name", checks)
+        .groupBy("check_name")
+        .agg(sum_or_zero("rows").alias("source_rows"), sum_or_zero(F.when(~covered, F.col("rows"))).alias("gap_rows"))
     )
 
 

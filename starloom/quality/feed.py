@@ -26,7 +26,8 @@ def late_rows_by_month(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     # A stored fact has no load date. An id's window holds at most one row per batch and month.
-    sightings = deliveries.unionByName(warehouse.read("fact_sales").select("row_id"), True).distinct()
+    stored_ids = warehouse.read("fact_sales").select("row_id")
+    sightings = deliveries.unionByName(stored_ids, allowMissingColumns=True).distinct()
     resent = F.rank().over(Window.partitionBy("row_id").orderBy(F.asc_nulls_first("load_date"))) > 1
     months_behind = month_index(year_month(F.col("load_date"))) - month_index(F.col("order_month"))
     return (

@@ -49,7 +49,7 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("active_customers"))
+        .agg(F.count_distinct("customer_id").alias("active_customers"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )

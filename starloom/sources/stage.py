@@ -26,18 +26,20 @@ class Stage:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        """`location` may end in a pattern with a star, such as `/stage/*.csv`, to leave out other files."""
+        folder, _, name = str(location).rpartition("/")
         self._spark = spark
-        self._folder = Folder(spark, location)
+        self._folder = Folder(spark, (folder or ".") if "*" in name else location)
+        self._options = {"recursiveFileLookup": True, "pathGlobFilter": name if "*" in name else "*"}
 
     def lines(self, scratch: Scratch) -> DataFrame:
         """The numbered lines of all files. File names are relative to the folder."""
-        text = self._spark.read.text(self._pattern(), recursiveFileLookup=True)
+        text = self._spark.read.options(**self._options).text(self._pattern())
         return self.number(self._with_blocks(text), scratch)
 
     def stream(self, **options: object) -> DataFrame:
         """The lines of arriving files. A micro-batch holds whole files, which `number` then numbers."""
-        text = self._spark.readStream.options(**options).text(self._pattern(), recursiveFileLookup=True)
-        return self._with_blocks(text)
+        return self._with_blocks(self._spark.readStream.options(**self._options, **options).text(self._pattern()))
 
     def number(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
         """Number each file's lines, although many tasks read a large file.

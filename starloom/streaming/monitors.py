@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import one_row_each, record, sums
-from starloom.quality.coverage import count_coverage
 from starloom.schema import BIGINT, DATE, DOUBLE, STRING, columns
 from starloom.sources.audit import FAILED
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.sales import LOOKED_UP, LOOKUPS
+from starloom.staging.sales import LOOKED_UP, LOOKUPS, gaps, source_rows, with_keys
 from starloom.star import LEAF_DIMENSIONS, histories
 from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
 
@@ -87,7 +86,16 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def _add_coverage(warehouse: Warehouse, batch: DataFrame) -> None:
-    counts = warehouse.read("feed_coverage").unionByName(count_coverage(batch, warehouse, "load_date"))
+    arrived = (
+        with_keys(source_rows(batch), warehouse)
+        .groupBy("load_date")
+        .agg(
+            F.count("*").alias("source_rows"),
+            *(F.count_if(gap).alias(f"{name}_gaps") for name, gap in gaps().items()),
+            F.count_if(F.col("combinations") == 0).alias("unresolved_rows"),
+        )
+    )
+    counts = warehouse.read("feed_coverage").unionByName(arrived)
     warehouse.replace("feed_coverage", counts.groupBy("load_date").agg(*sums(*_COVERAGE_COUNTS)))
 
 

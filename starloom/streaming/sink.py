@@ -23,8 +23,10 @@ class Pace:
     files_per_batch: int | None = None
 
     @property
-    def options(self) -> dict[str, int]:
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+    def options(self) -> dict[str, object]:
+        """Options of a file source. By default it would skip a file that is a week older than the newest."""
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return {"maxFileAge": "36500d", **limit}
 
 
 CATCH_UP = Pace()

@@ -5,15 +5,20 @@ import pytest
 
 from starloom.session import build_session
 from tests.messy import messy_tables
-from tests.tables import write_tables
+from tests.tables import SPREAD_OUT, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone far from UTC shows up any result that depends on the session's.
-    zone = {"spark.sql.session.timeZone": "Pacific/Auckland"}
-    size = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", zone | size)
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # A zone far from UTC shows up any result that depends on the session's.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Listing local folders needs no job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    }
+    session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -37,8 +42,7 @@ def settings(spark):
 
 @pytest.fixture
 def spread_out(settings):
-    """Plan as for large tables: nothing is broadcast, and small partitions are not merged."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings(SPREAD_OUT)
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,9 @@ SINCE = date(2020, 1, 1)
 OPEN = (SINCE, OPEN_END, True)
 HEADER = ",".join(LANDING_COLUMNS).upper()
 
+# Plan as for large tables: nothing is broadcast, and small partitions are not merged.
+SPREAD_OUT = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 # All people, places and products in the tests are made up.
 _LINE = (
     "1,O-1,3/4/2025,3/6/2025,Road,C-1,Ann Oak,Home,Northland,Elmby,Elmshire,100,Coast,"
@@ -108,3 +111,7 @@ def assert_matches_sql(result, root, statement):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def executed_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()

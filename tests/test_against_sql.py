@@ -1,25 +1,50 @@
 """Every job that has a statement in its package's `sql` module returns what that statement does."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from starloom import plans, quality, reports, streaming
-from tests.tables import assert_matches_sql
+from tests.tables import SPREAD_OUT, assert_matches_sql, executed_plan
 
-STATED = [
-    pytest.param(getattr(package, name), statement, id=name)
+STATEMENTS = {
+    getattr(package, name): statement
     for package in (plans, quality, reports, streaming)
     for name in package.__all__
     if (statement := getattr(import_module(f"{package.__name__}.sql"), name.upper(), None))
-]
+}
 NEED_FILES = (plans.extract_to_landing, plans.run_warehouse_load, quality.stage_file_listing)
 
 
-@pytest.mark.parametrize(("job", "statement"), STATED)
-def test_job_matches_its_statement(spark, root, empty, job, statement):
-    if root == empty and job in NEED_FILES:
+def compare(spark, root, job, is_empty):
+    if is_empty and job in NEED_FILES:
         with pytest.raises(RuntimeError, match="The stage holds no file"):
             job(spark, root)
-    else:
-        assert_matches_sql(job(spark, root), root, statement)
+        return
+    result = job(spark, root)
+    assert_matches_sql(result, root, STATEMENTS[job])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+
+
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark):
+    """The selected jobs on one warehouse. Small jobs leave most cores idle, so they run side by side."""
+    root, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "messy":
+        for name, value in SPREAD_OUT.items():
+            session.conf.set(name, value)
+    # The first stream of a session does this itself, but two at once would race.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    jobs = [params["job"] for params in selected if params["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, session, root, job, request.param == "empty") for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()

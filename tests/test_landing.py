@@ -43,6 +43,8 @@ def test_lines_are_numbered_although_many_tasks_read_a_file(spark, tmp_path, set
     settings({"spark.sql.files.maxPartitionBytes": 2000})
     expected = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
     assert_same_rows(Stage(spark, stage).lines(Scratch(spark)), expected)
+    only_text = [row for row in expected if row[0].endswith(".txt")]
+    assert_same_rows(Stage(spark, stage / "*.txt").lines(Scratch(spark)), only_text)
 
 
 def test_extract_replaces_the_landing_table_and_keeps_rejects_and_files(spark, tmp_path):

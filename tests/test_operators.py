@@ -12,7 +12,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.keys import consecutive_keys, interleaved_keys
 from starloom.operators.ordering import BLOCK_ROWS, with_position, with_previous, with_rank
 from starloom.sources.scratch import materialize
-from tests.tables import assert_same_rows, tuples
+from tests.tables import assert_same_rows, executed_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -39,7 +39,7 @@ def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(spark, settings)
     joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("text"), F.max("count"))
     hot = joined.where("`max(count)` > 1")
     assert [row[2] for row in hot.collect()] == [100_000]
-    assert "skew=true" in hot._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in executed_plan(hot)
 
 
 @pytest.mark.parametrize("scheme", [interleaved_keys, consecutive_keys])

@@ -1,5 +1,6 @@
 """Streams end in the same tables however their rows arrive, and whenever they are stopped."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -118,8 +119,9 @@ def test_contradicted_results_are_taken_back(spark, tmp_path):
 def test_files_of_a_stage_land_once(spark, tmp_path):
     stage, root = tmp_path / "stage", str(tmp_path / "warehouse")
     (stage / "shop").mkdir(parents=True)
-    for name in ("a.csv", "shop/b c.csv"):
+    for name, modified in (("a.csv", 1.7e9), ("shop/b c.csv", 1e9)):
         (stage / name).write_text(csv_text(sale()) + "cut off\n")
+        os.utime(stage / name, (modified, modified))
         landed = streaming.stream_land_files(spark, root, root, str(stage))
     assert_same_rows(landed, [(name, *sale().values()) for name in ("a.csv", "shop/b c.csv")])
     rejects = Warehouse(spark, root).read("streamed_sales_rejects").select("file_name", "line_no")
