@@ -43,7 +43,7 @@ def suggest(purchases: DataFrame, customers: DataFrame, products: DataFrame, top
     tastes = scratch.keep(_tastes(owned, customers, shelves))
     candidates = lookup(_first_unbought(owned, tastes, top), shelves, ["shelf", "place"], "inner")
 
-    # A product that is a candidate on the main shelf is also one on its subcategory's, if that was visited.
+    # The main shelf understates a product of a visited subcategory. If it is among the best, it comes from both.
     on_main_shelf = F.col("shelf") == _ALL
     own_taste = F.when(on_main_shelf, 0).otherwise(F.col("bought") / F.col("shelf_weight"))
     scored = candidates.groupBy("customer_id", "product_id").agg(
@@ -69,18 +69,17 @@ def _tastes(owned: DataFrame, customers: DataFrame, shelves: DataFrame) -> DataF
 
 
 def _first_unbought(owned: DataFrame, tastes: DataFrame, top: int) -> DataFrame:
-    """The first `top` places that a customer has not bought on each visited shelf.
+    """Places that a customer has not bought, among them the first `top` on each visited shelf.
 
-    Each lies at most `top` steps after the shelf's front or after a bought place, and no further from the front
-    than the customer's purchases and `top` reach.
+    Each of these lies at most `top` steps after the shelf's front or after a bought place, and no further from the
+    front than the customer's purchases and `top` reach.
     """
     visit, place = ["customer_id", "shelf"], F.col("place")
     in_reach = place < F.col("front") + F.col("bought") + top
     taken = lookup(owned, tastes, visit, "inner", in_reach)
     anchors = taken.unionByName(tastes.withColumn("place", F.col("front") - 1))
     places = anchors.withColumn("place", F.explode(F.sequence(place + 1, place + top))).where(in_reach)
-    free = lookup(places, taken.select("customer_id", "place"), ["customer_id", "place"], "anti")
-    return free.withColumn("nth", F.dense_rank().over(Window.partitionBy(*visit).orderBy(place))).where(f"nth <= {top}")
+    return lookup(places, taken.select("customer_id", "place"), ["customer_id", "place"], "anti")
 
 
 def _shelve(products: DataFrame, purchases: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:

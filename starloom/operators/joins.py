@@ -30,7 +30,7 @@ def lookup(
     )
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over a fixed number of tasks, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give such a step far too few.

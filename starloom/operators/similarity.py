@@ -29,10 +29,11 @@ def similar_texts(rows: DataFrame, column: str, crowd: int = CROWD) -> DataFrame
 
     A signature is refined if more than `crowd` texts have it. This changes the cost but not the result.
     """
-    texts = spread(rows.select(F.col(column).alias("text")).distinct(), "text")
+    texts = spread(rows.select(F.col(column).alias("text")).distinct(), F.xxhash64("text"))
     shorter, longer = _signatures(texts, _GROWTHS[:1]), _signatures(texts, _GROWTHS)
     crowded = materialize(shorter.groupBy("signature").count().where(F.col("count") > crowd))
-    shorter = _refine(shorter, crowded).withColumnRenamed("text", "text_a")
+    # Spark's size estimate overlooks that each text has many signatures, and would let it broadcast them.
+    shorter = _refine(shorter, crowded).withColumnRenamed("text", "text_a").hint("merge")
     longer = _refine(longer, crowded).withColumnRenamed("text", "text_b")
     in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
     return (

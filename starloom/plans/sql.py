@@ -53,7 +53,8 @@ def _dimension_load(name: str, load: int, batch: str = "true") -> str:
 {name}_{load} AS MATERIALIZED (
     SELECT * FROM {name}_kept_{load}
     UNION ALL
-    SELECT (SELECT coalesce(max(key), 0) FROM {name}_kept_{load}) + row_number() OVER (),
+    SELECT (SELECT greatest(max(key), (SELECT max(member_key) FROM dim_lookup), 0) FROM {name}_kept_{load})
+               + row_number() OVER (),
            id, name, parent_key, {day}, DATE '9999-12-31', true
     FROM {name}_offered_{load} o
     WHERE NOT EXISTS (SELECT 1 FROM {name}_kept_{load} d
