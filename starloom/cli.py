@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starloom import models, plans, quality, reports, streaming
 from starloom.functions.dates import Calendar
 from starloom.operators.keys import consecutive_keys, interleaved_keys
-from starloom.plans.extract import LANDING_TABLE
+from starloom.plans.extract import LANDING_TABLE, landed_on
 from starloom.plans.housekeeping import consolidate, superseded_folders
 from starloom.plans.rules import LoadRules, OnConflict
 from starloom.plans.run import STEP_NAMES, LoadFailed, load_steps, run_steps
@@ -60,9 +60,17 @@ def _steps(_: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), arguments.root)
-    new_keys = consecutive_keys if arguments.consecutive_keys else interleaved_keys
-    rules = LoadRules(arguments.on_conflict, arguments.null_safe, arguments.strict, new_keys)
-    steps = load_steps(warehouse, arguments.load_date, arguments.stage, rules, arguments.landing_table)
+    rules = LoadRules(
+        on_conflict=arguments.on_conflict,
+        null_safe=arguments.null_safe,
+        strict=arguments.strict,
+        new_keys=consecutive_keys if arguments.consecutive_keys else interleaved_keys,
+        lines_per_record=arguments.lines_per_record,
+    )
+    load_date = arguments.load_date
+    if not load_date and (arguments.start_from or arguments.only) not in (None, "extract"):
+        load_date = landed_on(warehouse, arguments.landing_table)
+    steps = load_steps(warehouse, load_date or date.today(), arguments.stage, rules, arguments.landing_table)
     if arguments.only:
         steps = {arguments.only: steps[arguments.only]}
     run_steps(warehouse, steps, arguments.start_from, arguments.mart)
@@ -136,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_load_options(load: argparse.ArgumentParser) -> None:
     load.add_argument("--stage", help=_OPTION_HELP["stage"])
-    load.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="by default today")
+    load.add_argument("--load-date", type=date.fromisoformat, help="by default today; a resumed load keeps its date")
     which = load.add_mutually_exclusive_group()
     which.add_argument("--from", dest="start_from", choices=STEP_NAMES, help=_OPTION_HELP["start_from"])
     which.add_argument("--only", choices=STEP_NAMES, help="run this step alone")
@@ -146,6 +154,7 @@ def _add_load_options(load: argparse.ArgumentParser) -> None:
     load.add_argument("--null-safe", action="store_true", help="recognise known cities without a postal code")
     load.add_argument("--strict", action="store_true", help="fail on unreadable values and conflicting ids")
     load.add_argument("--consecutive-keys", action="store_true", help="number new versions without gaps")
+    load.add_argument("--lines-per-record", type=int, default=1, help="above 1, allow line breaks in quoted fields")
 
 
 def _add_job_options(job: argparse.ArgumentParser, signature: inspect.Signature) -> None:

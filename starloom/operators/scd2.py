@@ -74,9 +74,7 @@ def apply_batch(
     return kept.unionByName(as_versions(fresh, F.lit(load_date)))
 
 
-def replay_batches(
-    stored: DataFrame, candidates: DataFrame, versioning: Versioning, last_key: int
-) -> DataFrame:
+def replay_batches(stored: DataFrame, candidates: DataFrame, versioning: Versioning, last_key: int) -> DataFrame:
     """The versions after applying each `load_date` of the candidates in turn.
 
     The outcome is that of `apply_batch` once per date, at the cost of one pass. After a batch, a member's

@@ -116,9 +116,7 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return consecutive_keys(new_ids, ["customer_id"], CUSTOMER.key, greatest_key(stored, CUSTOMER.key))
 
 
-def _load(
-    warehouse: Warehouse, dimension: Dimension, load_date: date, rules: LoadRules = DEFAULT_RULES
-) -> DataFrame:
+def _load(warehouse: Warehouse, dimension: Dimension, load_date: date, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     load_dimension(warehouse, warehouse.read("raw_sales"), dimension, load_date, rules)
     return dimension.versions(warehouse)
 

@@ -1,6 +1,7 @@
 """Landing: staged CSV lines become the untyped landing table, and malformed ones are kept beside it."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from starloom.sources.scratch import Scratch
 from starloom.sources.stage import require_files, staged_lines
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.lines import ACCEPTED, FILE_COUNTS, REJECT_COLUMNS, REJECTED, file_results, parse_lines
+from starloom.staging.multiline import multiline_records, with_records
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +37,28 @@ def land(warehouse: Warehouse, lines: DataFrame, table: str, *, append: bool = F
     return figures
 
 
-def extract(warehouse: Warehouse, stage: str | None = None, table: str = LANDING_TABLE) -> Figures:
+def extract(
+    warehouse: Warehouse, stage: str | None, table: str, load_date: date | None = None, lines_per_record: int = 1
+) -> Figures:
     """Replace the landing table with the content of all staged files. An empty stage is an error."""
-    with Scratch(warehouse.spark) as scratch:
+    with warehouse.transaction(), Scratch(warehouse.spark) as scratch:
         lines = staged_lines(warehouse, stage, scratch)
         require_files(lines)
+        if lines_per_record > 1:
+            lines = with_records(lines, scratch.keep(multiline_records(lines, lines_per_record)))
         figures = land(warehouse, lines, table)
+        warehouse.set_note(table, load_date and load_date.isoformat())
     figures["total_rows"] = figures["rows_loaded"]
     log.info("extract: %s", figures)
     return figures
 
 
+def landed_on(warehouse: Warehouse, table: str) -> date | None:
+    """The load date, if any, for which a landing table was filled. A resumed load should keep it."""
+    day = warehouse.note(table)
+    return date.fromisoformat(day) if day else None
+
+
 def extract_to_landing(
     spark: SparkSession,
     root: str,

@@ -28,9 +28,7 @@ log = logging.getLogger(__name__)
 SET_ASIDE_SALES, CONFLICTING_SALES = "set_aside_sales", "conflicting_sales"
 
 
-def load_facts(
-    warehouse: Warehouse, landed: DataFrame, load_date: date, rules: LoadRules = DEFAULT_RULES
-) -> Figures:
+def load_facts(warehouse: Warehouse, landed: DataFrame, load_date: date, rules: LoadRules = DEFAULT_RULES) -> Figures:
     """Merge one batch into the fact, all or nothing, and return the step's counts.
 
     Coverage gaps and dropped rows are counted while the batch is staged, which reads it once. Every landed

@@ -29,8 +29,12 @@ def superseded_folders(warehouse: Warehouse) -> list[str]:
     They are only listed. A running query, a branch or a load in progress may still need one, so when to
     remove them is for the operator to decide.
     """
-    paths = (path for table in warehouse.tables() for path in warehouse.stored(table).paths)
-    in_use = {path.rpartition("/")[0] if part_name(path) else path for path in paths}
-    data = Folder(warehouse.spark, warehouse.root / "data")
-    labels = (Folder(warehouse.spark, data / label) for label in data.names())
-    return [label / name for label in labels for name in label.names() if label / name not in in_use]
+    in_use = {path for table in warehouse.tables() for path in warehouse.stored(table).paths}
+    partly_in_use = {path.rpartition("/")[0] for path in in_use if part_name(path)}
+
+    def inside(location: str) -> list[str]:
+        return [f"{location}/{name}" for name in Folder(warehouse.spark, location).names()]
+
+    writes = [write for label in inside(warehouse.root / "data") for write in inside(label)]
+    parts = [path for write in writes if write in partly_in_use for path in inside(write) if part_name(path)]
+    return sorted({*writes, *parts} - in_use - partly_in_use)

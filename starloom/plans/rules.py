@@ -31,12 +31,14 @@ class LoadRules:
     null_safe: recognise a known city that has no postal code, instead of storing it again on every load.
     strict: fail the fact step on an unreadable value or a conflicting row id, instead of setting it aside.
     new_keys: how new versions are numbered; see `starloom.operators.keys`.
+    lines_per_record: above 1, quoted fields may hold line breaks, in records of up to that many lines.
     """
 
     on_conflict: OnConflict = OnConflict.KEEP_ALL
     null_safe: bool = False
     strict: bool = False
     new_keys: KeyScheme = interleaved_keys
+    lines_per_record: int = 1
 
 
 DEFAULT_RULES = LoadRules()

@@ -16,7 +16,7 @@ from starloom.plans.facts import load_facts
 from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, LoadRules
 from starloom.plans.versioning import load_dimension
 from starloom.quality.runs import summarize_runs
-from starloom.schema import RUN_LOG
+from starloom.schema import RUN_LOG, START
 from starloom.sources.audit import FAILED, OK, StepResult, close_run, note_run
 from starloom.sources.parquet import Figures
 from starloom.sources.warehouse import Warehouse
@@ -48,15 +48,17 @@ def load_steps(
 ) -> Steps:
     """The steps of one load, in order. Each reads the warehouse as the steps before have left it."""
 
-    def table_step(load: Callable[..., Figures], *dimension: Dimension) -> Figures:
+    def dimension_step(dimension: Dimension) -> Figures:
         create_star(warehouse)
-        return load(warehouse, warehouse.read(landing_table), *dimension, load_date, rules)
+        return load_dimension(warehouse, warehouse.read(landing_table), dimension, load_date, rules)
 
-    return {
-        "extract": partial(extract, warehouse, stage, landing_table),
-        **{dimension.name: partial(table_step, load_dimension, dimension) for dimension in DIMENSIONS},
-        "sales": partial(table_step, load_facts),
-    }
+    def fact_step() -> Figures:
+        create_star(warehouse)
+        return load_facts(warehouse, warehouse.read(landing_table), load_date, rules)
+
+    dimension_steps = {dimension.name: partial(dimension_step, dimension) for dimension in DIMENSIONS}
+    extract_step = partial(extract, warehouse, stage, landing_table, load_date, rules.lines_per_record)
+    return {"extract": extract_step, **dimension_steps, "sales": fact_step}
 
 
 def run_steps(
@@ -70,7 +72,7 @@ def run_steps(
     names = list(steps)
     if start_from is not None and start_from not in names:
         raise ValueError(f"Unknown step {start_from!r}. The steps are: {', '.join(names)}.")
-    _close_run(warehouse)
+    _finish_open_run(warehouse)
     run_id, results = time.time_ns() // 1000, []
     for name in names[names.index(start_from or names[0]) :]:
         started = StepResult(run_id, mart, name, FAILED, datetime.now(UTC), error_text=UNFINISHED)
@@ -82,10 +84,10 @@ def run_steps(
         except Exception as error:
             results.append(_ended(started, error_text=str(error)))
             note_run(warehouse, results)
-            _close_run(warehouse)
+            _finish_open_run(warehouse)
             raise LoadFailed(results) from error
         results.append(result)
-    _close_run(warehouse)
+    _finish_open_run(warehouse)
     return results
 
 
@@ -95,7 +97,8 @@ def _ended(started: StepResult, **outcome: object) -> StepResult:
     return result
 
 
-def _close_run(warehouse: Warehouse) -> None:
+def _finish_open_run(warehouse: Warehouse) -> None:
+    """Store the audit rows and totals of the run that just ended, or of an earlier one that was killed."""
     with warehouse.transaction():
         warehouse.create("run_log", RUN_LOG)
         if (rows := close_run(warehouse)) is not None:
@@ -121,9 +124,9 @@ def described_facts(warehouse: Warehouse) -> DataFrame:
     """Each fact with the ids and names of the versions that it refers to, and the days on which they began."""
     facts, described = facts_with(warehouse, SHIP_MODE), []
     for dimension in LEAF_DIMENSIONS:
-        since = f"{dimension.name}_since"
-        versions = dimension.versions(warehouse).withColumnRenamed("eff_start_date", since)
-        described += [dimension.id_column, dimension.name_column, since]
-        facts = lookup(facts, versions.select(dimension.key, *described[-3:]), dimension.key)
+        columns = (dimension.id_column, dimension.name_column, f"{dimension.name}_since")
+        versions = dimension.versions(warehouse).withColumnRenamed(START, columns[-1])
+        facts = lookup(facts, versions.select(dimension.key, *columns), dimension.key)
+        described += columns
     line = ("row_id", "order_id", "order_date_key", "ship_date_key", "quantity", "revenue", "profit")
     return facts.select(*line, *described, F.col("ship_mode_name").alias("ship_mode"))

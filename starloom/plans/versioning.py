@@ -63,7 +63,7 @@ def load_dimension(
             single_current=rules.on_conflict == OnConflict.PICK_ONE,
             new_keys=rules.new_keys,
         )
-        return write_versions(warehouse, dimension.table, versions, change_metrics())
+        return write_versions(warehouse, dimension.table, versions, _change_metrics())
 
     checks, written = run_together(spark, partial(_check, warehouse, staged, dimension), write)
     with warehouse.transaction():
@@ -148,14 +148,12 @@ def keep_skipped(warehouse: Warehouse, staged: Stored) -> None:
     warehouse.append(SKIPPED_MEMBERS, staged.parts(SKIPPED).select(SKIPPED_COLUMNS))
 
 
-def write_versions(
-    warehouse: Warehouse, table: str, versions: DataFrame, metrics: Metrics | None = None
-) -> Stored:
+def write_versions(warehouse: Warehouse, table: str, versions: DataFrame, metrics: Metrics | None = None) -> Stored:
     """Write current and expired versions to separate folders, without publishing them."""
     return warehouse.write(table, versions, metrics, F.when(F.col("is_current"), CURRENT).otherwise(HISTORY))
 
 
-def change_metrics() -> Metrics:
+def _change_metrics() -> Metrics:
     """What a versioning operator did, counted while its result is written."""
     return {
         "inserted_rows": F.count_if(F.col(CHANGE) == INSERTED),

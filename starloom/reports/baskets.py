@@ -29,9 +29,7 @@ def product_pair_lift(spark: SparkSession, root: str, min_baskets: int = 3) -> D
     return pairs.withColumn("lift", F.col("baskets_both") * all_baskets / F.col("baskets_a") / F.col("baskets_b"))
 
 
-def frequent_product_sets(
-    spark: SparkSession, root: str, min_baskets: int = 5, one_in: int = 1000
-) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, root: str, min_baskets: int = 5, one_in: int = 1000) -> DataFrame:
     """All sets of products, of any size, in at least `min_baskets` orders and in one order of `one_in`."""
     contents = basket_contents(Warehouse(spark, root))
     all_baskets = contents.select("basket").distinct().count()

@@ -50,9 +50,7 @@ class Stored:
         return Stored(StructType([self.schema[name] for name in columns]), self.paths)
 
 
-def write_parquet(
-    rows: DataFrame, path: str, metrics: Metrics | None = None, split_by: Column | None = None
-) -> Stored:
+def write_parquet(rows: DataFrame, path: str, metrics: Metrics | None = None, split_by: Column | None = None) -> Stored:
     """Write rows to a new folder, with one subfolder per value of `split_by` if that is given.
 
     `metrics` are aggregates that the writing tasks compute on the way, so they cost no second scan and a

@@ -47,7 +47,7 @@ def settle(screened: DataFrame) -> DataFrame:
     landed = F.when(set_aside, F.struct(*LANDING_COLUMNS)).alias("landed")
     conflicting = (F.min("fact") != F.max("fact")) | (F.max("combinations") > 1)
     return screened.groupBy(F.trim("row_id").alias("row_id"), "load_date", "reason", landed).agg(
-        F.min("fact").alias("fact"),
+        F.when(~conflicting, F.min("fact")).alias("fact"),
         F.count("*").alias("source_rows"),
         F.when(set_aside, SET_ASIDE).when(conflicting, CONFLICTING).otherwise(READY).alias("outcome"),
     )

@@ -22,9 +22,7 @@ from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
 DELIVERED_TABLE, ORIGINAL_TABLE = "delivered_facts", "fact_sales_before_stream"
 
 
-def stream_fact_upsert(
-    spark: SparkSession, root: str, target: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
+def stream_fact_upsert(spark: SparkSession, root: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge the arriving batches of the feed into the fact, against the dimensions as stored."""
     warehouse = Warehouse.branch(spark, root, target)
     if ORIGINAL_TABLE not in warehouse.tables():

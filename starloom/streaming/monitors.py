@@ -4,6 +4,8 @@ Figures about the feed are merged into their stored table. That keeps their join
 switches off in a query with streaming state, so a hot customer is split over tasks as in a batch load.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,17 +37,15 @@ def stream_coverage_monitor(
     spark: SparkSession, root: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep in `feed_coverage`, per batch, how many rows the stored dimensions and the calendar miss."""
-    warehouse = Warehouse.branch(spark, root, target)
+    warehouse = Warehouse(spark, target)
     warehouse.create("feed_coverage", columns(load_date=DATE, **dict.fromkeys(_COVERAGE_COUNTS, BIGINT)))
     feed = arrivals(spark, root, "sales_feed", pace).select("load_date", "row_id", *LOOKED_UP)
-    return consume(warehouse, "feed_coverage", feed, _add_coverage, pace)
+    return consume(warehouse, "feed_coverage", feed, partial(_add_coverage, root), pace)
 
 
-def stream_new_members(
-    spark: SparkSession, root: str, target: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
+def stream_new_members(spark: SparkSession, root: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep in `new_members` the arriving customers, products and postal codes that have no stored version."""
-    warehouse = Warehouse.branch(spark, root, target)
+    warehouse = Warehouse(spark, target)
     warehouse.create("new_members", _NEW_MEMBERS)
     mentions = one_row_each(
         record(
@@ -58,18 +58,16 @@ def stream_new_members(
         for dimension in LEAF_DIMENSIONS
     )
     feed = arrivals(spark, root, "sales_feed", pace).select(mentions).dropna(subset="natural_key")
-    return consume(warehouse, "new_members", feed, _add_new_members, pace)
+    return consume(warehouse, "new_members", feed, partial(_add_new_members, root), pace)
 
 
-def stream_step_failures(
-    spark: SparkSession, root: str, target: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
+def stream_step_failures(spark: SparkSession, root: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep in `daily_steps` the attempts, failures and running times of each load step per UTC day.
 
     A row may be logged again at any later time, so there is no watermark: the state keeps one small entry
     for each step of each run.
     """
-    warehouse = Warehouse.branch(spark, root, target)
+    warehouse = Warehouse(spark, target)
     warehouse.create("daily_steps", _DAILY_STEPS)
     logged = arrivals(spark, root, "run_log", pace).drop("mart", "error_text")
     return consume(warehouse, "daily_steps", first_sightings(logged), _add_attempts, pace)
@@ -85,9 +83,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
 
 
-def _add_coverage(warehouse: Warehouse, batch: DataFrame) -> None:
+def _add_coverage(root: str, warehouse: Warehouse, batch: DataFrame) -> None:
     arrived = (
-        with_keys(source_rows(batch), warehouse)
+        with_keys(source_rows(batch), Warehouse(warehouse.spark, root))
         .groupBy("load_date")
         .agg(
             F.count("*").alias("source_rows"),
@@ -99,18 +97,21 @@ def _add_coverage(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.replace("feed_coverage", counts.groupBy("load_date").agg(*sums(*_COVERAGE_COUNTS)))
 
 
-def _add_new_members(warehouse: Warehouse, mentions: DataFrame) -> None:
+def _add_new_members(root: str, warehouse: Warehouse, mentions: DataFrame) -> None:
+    """A member leaves the list with the first micro-batch after a load has stored it."""
     member = ["dim_name", "natural_key"]
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*member).agg(
+    known = histories(Warehouse(warehouse.spark, root), LEAF_DIMENSIONS).select(*member).distinct()
+    seen = (
+        warehouse.read("new_members")
+        .unionByName(mentions)
+        .groupBy(*member)
+        .agg(
             F.min("first_load_date").alias("first_load_date"),
             F.max("last_load_date").alias("last_load_date"),
             *sums("source_rows"),
         )
-
-    unknown = merged(mentions).join(histories(warehouse, LEAF_DIMENSIONS).select(*member).distinct(), member, "anti")
-    warehouse.replace("new_members", merged(warehouse.read("new_members").unionByName(unknown)))
+    )
+    warehouse.replace("new_members", seen.join(known, member, "anti"))
 
 
 def _add_attempts(warehouse: Warehouse, logged: DataFrame) -> None:

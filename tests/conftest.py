@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Listing local folders needs no job.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
-    session = build_session("local[*]", local)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[*,2]", local)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

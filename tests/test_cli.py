@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from starloom import cli
@@ -33,13 +35,13 @@ def test_steps_run_alone_and_views_can_be_queried(run, spark, tmp_path):
     stage.mkdir()
     (stage / "sales.csv").write_text(csv_text(sale(), sale(row_id="2")))
     assert run("init", root, "--calendar", "2025-01-01", "2025-12-31") == 0
-    for step in ("extract", "segment"):
-        assert run("load", root, "--stage", stage, "--only", step, "--consecutive-keys") == 0
-    statement = """SELECT member_key, customer_name, day_name, sum(revenue) AS revenue
+    assert run("load", root, "--only", "extract", "--stage", stage, "--load-date", "2025-04-01") == 0
+    assert run("load", root, "--only", "segment", "--consecutive-keys") == 0
+    statement = """SELECT member_key, eff_start_date, customer_name, day_name, sum(revenue) AS revenue
         FROM stage_sales JOIN stage_customer USING (customer_id)
         JOIN dim_lookup ON member_name = segment_name JOIN dim_date ON full_date = order_date GROUP BY ALL"""
     assert run("sql", root, statement, "--output", output) == 0
-    assert_same_rows(spark.read.parquet(str(output)), [(1, "Ann Oak", "Tue", 150.0)])
+    assert_same_rows(spark.read.parquet(str(output)), [(1, date(2025, 4, 1), "Ann Oak", "Tue", 150.0)])
     assert Warehouse(spark, root).read("dim_date").count() == 365
 
 
@@ -56,10 +58,13 @@ def test_tidy_merges_folders_within_partitions_and_removes_nothing(run, spark, t
     for _ in range(3):
         warehouse.append("plain", numbers)
         warehouse.append("split", warehouse.write("split", numbers, split_by=numbers.id % 2))
+    halves = warehouse.write("even", numbers, split_by=numbers.id % 2)
+    warehouse.replace("even", halves.parts("0"))
     assert run("tidy", tmp_path, "--max-folders", 1) == 0
 
     tidied = Warehouse(spark, tmp_path)
     assert [len(tidied.stored(table).paths) for table in ("plain", "split")] == [1, 2]
     assert_same_rows(tidied.read("plain"), warehouse.read("plain"))
     assert_same_rows(tidied.stored("split").parts("1").read(spark), [(1,), (3,)] * 3)
-    assert len(capsys.readouterr().out.splitlines()) == 6
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == 7 and halves.parts("1").paths[0] in listed

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from starloom import plans
 from starloom.functions.dates import Calendar
@@ -72,6 +73,20 @@ def test_correction_moves_month_and_leaves_other_months_unwritten(spark, tmp_pat
     assert april_folders and set(april_folders) < set(warehouse.stored("fact_sales").paths)
 
 
+def test_failed_tasks_change_neither_facts_nor_figures(spark, tmp_path):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost for the test")
+
+    warehouse, ids = star(spark, tmp_path), [str(n) for n in range(50)]
+    landed = spark.createDataFrame([sale(row_id=row_id) for row_id in ids], TABLES["raw_sales"]).coalesce(2)
+    flaky = landed.mapInArrow(fail_at_the_end_of_the_first_attempt, landed.schema)
+    figures = load_facts(warehouse, flaky, DEFAULT_LOAD_DATE)
+    assert (figures["source_rows"], figures["inserted_rows"]) == (50, 50)
+    assert_same_rows(warehouse.read("fact_sales"), [fact(row_id=row_id) for row_id in ids])
+
+
 def test_loading_again_changes_nothing(spark, messy, tmp_path):
     first = plans.load_fact_sales(spark, messy, tmp_path)
     assert_same_rows(plans.load_fact_sales(spark, messy, tmp_path), first)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom import plans, quality
 from starloom.functions.csv import count_fields, field_values, split_fields
+from starloom.plans.extract import extract
 from starloom.sources.scratch import Scratch
 from starloom.sources.stage import EmptyStageError, Stage
 from starloom.sources.warehouse import Warehouse
@@ -63,6 +64,16 @@ def test_extract_replaces_the_landing_table_and_keeps_rejects_and_files(spark, t
     assert (stage / "sales.csv").read_text() == text
 
 
+@pytest.mark.parametrize(("lines_per_record", "landed", "rejected"), [(1, 1, 11), (3, 3, 6), (9, 4, 1)])
+def test_line_breaks_in_quoted_fields(spark, tmp_path, lines_per_record, landed, rejected):
+    names = ["plain", 'two, "fine"\nlines', "ends\nin a break\n", "a\nb\nc\nd\ne"]
+    quoted = ('"{}"'.format(name.replace('"', '""')) for name in names)
+    (tmp_path / "sales.csv").write_text(csv_text(*(sale(product_name=name) for name in ('"cut off', *quoted))))
+    warehouse = Warehouse(spark)
+    assert extract(warehouse, str(tmp_path), "landed", lines_per_record=lines_per_record)["errors_seen"] == rejected
+    assert_same_rows(warehouse.read("landed").select("product_name"), [(name,) for name in names[:landed]])
+
+
 @pytest.mark.parametrize("stage", ["stage", "absent"])
 def test_empty_stage_fails_before_any_write(spark, tmp_path, stage):
     (tmp_path / "stage").mkdir()

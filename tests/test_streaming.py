@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from starloom import streaming
+from starloom import plans, streaming
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CUSTOMER
 from starloom.streaming import sql
@@ -116,6 +116,14 @@ def test_contradicted_results_are_taken_back(spark, tmp_path):
     assert_same_rows(contradicted, [*stored, fact(row_id="3", profit=8.0)])
 
 
+def test_member_is_no_longer_new_once_it_is_loaded(spark, tmp_path):
+    stranger = sale(customer_id="C-2")
+    delivery = Delivery(spark, tmp_path, streaming.stream_new_members, "sales_feed", **STAR, raw_sales=[stranger])
+    assert_same_rows(delivery.add(stranger | {"load_date": AUGUST}).run(), [("customer", "C-2", AUGUST, AUGUST, 1)])
+    plans.load_dim_customer(spark, delivery.root, delivery.root)
+    assert delivery.add(sale(load_date=SEPTEMBER)).run().isEmpty()
+
+
 def test_files_of_a_stage_land_once(spark, tmp_path):
     stage, root = tmp_path / "stage", str(tmp_path / "warehouse")
     (stage / "shop").mkdir(parents=True)
