@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import union_all
-from starloom.operators.joins import lookup, spread
+from starloom.operators.joins import lookup
+from starloom.operators.tasks import spread
 from starloom.sources.scratch import Scratch
 
 BLOCK_ITEMS = 128

@@ -13,7 +13,8 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup, spread
+from starloom.operators.joins import lookup
+from starloom.operators.tasks import spread
 from starloom.sources.scratch import materialize
 
 MAX_EDITS = 2

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from starloom.functions.rows import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.periods import merge_periods
+from starloom.operators.tasks import fan_out
 from starloom.plans.facts import update_facts
 from starloom.plans.versioning import write_versions
 from starloom.schema import DATE_COLUMNS, END, OPEN_END, START, VALIDITY
 from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
-from starloom.star import DIMENSIONS, LEAF_DIMENSIONS, PRODUCT, Dimension, calendar_of, facts_with
+from starloom.star import DIMENSIONS, LEAF_DIMENSIONS, PRODUCT, Dimension, calendar_of, follow
 
 FLAT_COLUMNS = (
     *("row_id", "order_id", "order_date", "ship_date", "ship_mode"),
@@ -86,7 +87,7 @@ def export_flat_sales(spark: SparkSession, root: str, target: str | None = None)
     warehouse = Warehouse.branch(spark, root, target)
     calendar = calendar_of(warehouse)
     flat = (
-        facts_with(warehouse, *reversed(DIMENSIONS))
+        follow(fan_out(warehouse.read("fact_sales")), warehouse, *reversed(DIMENSIONS))
         .withColumns({name: calendar.day_of(f"{name}_key") for name in DATE_COLUMNS})
         .withColumnsRenamed({dimension.name_column: dimension.name_source for dimension in DIMENSIONS})
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import trimmed
 from starloom.operators.components import connected_components
-from starloom.operators.joins import lookup, spread
+from starloom.operators.joins import lookup
 from starloom.operators.similarity import similar_texts
+from starloom.operators.tasks import spread
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 from starloom.star import PRODUCT

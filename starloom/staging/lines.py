@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.csv import count_fields, field_values, split_fields
 from starloom.functions.rows import with_costly
+from starloom.operators.tasks import fan_out
 from starloom.schema import LANDING_COLUMNS
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -27,7 +28,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fault = F.when(field_count < expected, "too_few").when(field_count > expected, "too_many")
     accepted, rejected = F.col("outcome") == ACCEPTED, F.col("outcome") == REJECTED
     return (
-        with_costly(lines, {"fields": split_fields(F.col("line"))})
+        with_costly(fan_out(lines), {"fields": split_fields(F.col("line"))})
         .withColumn("field_count", count_fields(F.col("fields")))
         .withColumn("outcome", outcome)
         .withColumns(

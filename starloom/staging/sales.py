@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.rows import named, with_costly
 from starloom.functions.text import parse_amount, parse_date, parse_quantity, trimmed
 from starloom.operators.joins import lookup
+from starloom.operators.tasks import fan_out
 from starloom.schema import DATE_COLUMNS
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CITY, CUSTOMER, PRODUCT, SHIP_MODE, Dimension, calendar_of
@@ -94,7 +95,7 @@ def with_keys(landed: DataFrame, warehouse: Warehouse, as_of: Sequence[date] = (
     Of several current versions the newest is taken, and `combinations` tells how many rows plain inner
     joins would have made of this one. With `as_of`, a row meets the versions of its own load date.
     """
-    rows = _with_date_keys(landed, warehouse)
+    rows = _with_date_keys(fan_out(landed), warehouse)
     for dimension in MATCH_ON:
         versions = _versions_to_match(warehouse, dimension, as_of)
         matches = versions.groupBy(*versions.columns[1:]).agg(
