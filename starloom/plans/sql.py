@@ -178,15 +178,15 @@ SELECT (order_date_key // 10000)::INT AS order_year, category_1.name AS category
        segment_1.name AS segment_name, country_1.name AS country_name, count(*) AS fact_rows,
        sum(quantity)::BIGINT AS quantity, sum(revenue) AS revenue, sum(profit) AS profit
 FROM sales_1
-JOIN product_1 ON product_1.key = product_key
-JOIN subcategory_1 ON subcategory_1.key = product_1.parent_key
-JOIN category_1 ON category_1.key = subcategory_1.parent_key
-JOIN customer_1 ON customer_1.key = customer_key
-JOIN segment_1 ON segment_1.key = customer_1.parent_key
-JOIN city_1 ON city_1.key = city_key
-JOIN state_1 ON state_1.key = city_1.parent_key
-JOIN region_1 ON region_1.key = state_1.parent_key
-JOIN country_1 ON country_1.key = region_1.parent_key
+LEFT JOIN product_1 ON product_1.key = product_key
+LEFT JOIN subcategory_1 ON subcategory_1.key = product_1.parent_key
+LEFT JOIN category_1 ON category_1.key = subcategory_1.parent_key
+LEFT JOIN customer_1 ON customer_1.key = customer_key
+LEFT JOIN segment_1 ON segment_1.key = customer_1.parent_key
+LEFT JOIN city_1 ON city_1.key = city_key
+LEFT JOIN state_1 ON state_1.key = city_1.parent_key
+LEFT JOIN region_1 ON region_1.key = state_1.parent_key
+LEFT JOIN country_1 ON country_1.key = region_1.parent_key
 GROUP BY ALL"""
 
 # A statement has to spell out every batch, so each of these holds for feeds of one length only.
