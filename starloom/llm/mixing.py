@@ -52,11 +52,12 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
     The draw depends on `doc_id` and `text`, either of which may be null, so repeated rows are repeated alike. Empty
     texts are drawn like any others. A source without a rate is left out, and no rows give no rows.
     """
-    spark = documents.sparkSession
-    drawn = rates.where("rate > 0").select("source", "rate")
+    # Structs are equal where both hold a null, so the null source finds its rate.
+    spark, source = documents.sparkSession, F.struct("source").alias("source")
+    drawn = rates.where("rate > 0").select(source, "rate")
     drawn = Scratch(spark).write(drawn, split_by=F.when(F.col("rate") > COPIES_PER_LOT, "many").otherwise("few"))
     rows = documents.drop("copy", "shuffle_key").select(
-        "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), F.struct("*").alias("row")
+        source, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), F.struct("*").alias("row")
     )
     count = poisson_quantile((F.shiftrightunsigned("draw", 12) + 0.5) / 2**52, F.col("rate"))
     few, many = (
