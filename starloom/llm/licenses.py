@@ -23,7 +23,7 @@ UNRECOGNISED = "NOASSERTION"
 # A line is legal wording if it holds one of these, in lower case.
 _CUES = (
     *("license", "licence", "copyright", "rights reserved", "public domain"),
-    *("permission", "redistribut", "warrant", "released under"),
+    *("permission", "distribute", "redistribution", "warrant", "released under"),
 )
 _LEGAL_LINE = rf"[^\n]*(?:{'|'.join(_CUES)})[^\n]*"
 
