@@ -98,7 +98,7 @@ def _read_fields(stream: io.BufferedReader) -> list[tuple[str, str]]:
     fields = []
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and fields:
-            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}")
+            fields[-1] = (fields[-1][0], f"{fields[-1][1]} {line.strip()}".strip())
         else:
             name, _, value = line.partition(":")
             fields.append((name, value.strip()))
