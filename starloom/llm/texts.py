@@ -17,6 +17,9 @@ SLICE_BYTES = 2**19
 # Every row counts as this much more than its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 
+# Arrays with one number per character of this much text stay in the processor's cache.
+_CACHED_BYTES = 2**17
+
 
 def readable(column: str = "text") -> Column:
     """A text column with the empty string for null, and U+FFFD for bytes that are not UTF-8."""
@@ -50,6 +53,12 @@ def per_text(
 
 def hashed_words(texts: pa.Array) -> Ragged:
     """A 64-bit hash of every word: a run of letters, marks and digits, compared without regard to case."""
+    parts = [_hashed_words(part) for part in text_slices(texts, _CACHED_BYTES)]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+def _hashed_words(texts: pa.Array) -> Ragged:
     folded = [text.casefold() for text in texts.to_pylist()]
     points = np.frombuffer(" ".join(["", *folded, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(points)).tolist()
