@@ -33,7 +33,7 @@ class MaskedModel:
     network: WindowNetwork
 
     def tokens(self, texts: pa.Array) -> Ragged:
-        words = hashed_words(texts)
+        words = hashed_words(texts, verbatim=True)
         tokens = self.words.get_indexer(words.values)
         rare = np.flatnonzero(tokens < 0)
         tokens[rare] = len(self.words) + words.values[rare] % _shared_tokens(self.network.shape)
@@ -67,8 +67,9 @@ def train_masked_model(
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Add `n_tokens`, the words of the whole `text`, their `pseudo_log_likelihood`, and `pseudo_perplexity`.
 
-    A low perplexity means ordinary text. A null text or one without a word has 0 tokens, the sum 0 and a null
-    perplexity. Every row stays, repeated or not; columns that already have these three names are replaced.
+    Words keep their case and punctuation. Garbled text has a high perplexity, and repetitive text a very low one.
+    A null or blank text has 0 tokens, the sum 0 and a null perplexity. Every row stays, repeated or not; columns that
+    already have these three names are replaced.
     """
     scores = per_text(model.score, "struct<n_tokens: long, pseudo_log_likelihood: double>")
     scored = documents.drop("n_tokens", "pseudo_log_likelihood").select("*", one_row_each([scores]))
@@ -102,7 +103,7 @@ def _unigram_model(texts: DataFrame, shape: Shape, seed: int) -> MaskedModel:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch["text"]):
-            words, uses = np.unique(hashed_words(texts).values, return_counts=True)
+            words, uses = np.unique(hashed_words(texts, verbatim=True).values, return_counts=True)
             yield pa.record_batch({"word": words, "uses": uses})
 
 

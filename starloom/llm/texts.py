@@ -51,19 +51,25 @@ def per_text(
     return F.arrow_udf(apply, result_type)(readable(column))
 
 
-def hashed_words(texts: pa.Array) -> Ragged:
-    """A 64-bit hash of every word: a run of letters, marks and digits, compared without regard to case."""
-    parts = [_hashed_words(part) for part in text_slices(texts, _CACHED_BYTES)]
+def hashed_words(texts: pa.Array, verbatim: bool = False) -> Ragged:
+    """A 64-bit hash of every word: a run of letters, marks and digits, compared without regard to case.
+
+    With `verbatim`, a word is whatever stands between white space, with its case and punctuation.
+    """
+    parts = [_hashed_words(part, verbatim) for part in text_slices(texts, _CACHED_BYTES)]
     lengths = np.concatenate([part.lengths for part in parts])
     return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
 
 
-def _hashed_words(texts: pa.Array) -> Ragged:
-    folded = [text.casefold() for text in texts.to_pylist()]
+def _hashed_words(texts: pa.Array, verbatim: bool) -> Ragged:
+    def belongs(character: str) -> bool:
+        return not character.isspace() if verbatim else unicodedata.category(character)[0] in "LMN"
+
+    folded = [text if verbatim else text.casefold() for text in texts.to_pylist()]
     points = np.frombuffer(" ".join(["", *folded, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(points)).tolist()
     in_word = np.zeros(present[-1] + 1, np.uint64)
-    in_word[present] = [point * (unicodedata.category(chr(point))[0] in "LMN") for point in present]
+    in_word[present] = [point + 1 if belongs(chr(point)) else 0 for point in present]
     symbols = mix(in_word)[points]
     inside = symbols != 0
     starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1

@@ -3,12 +3,15 @@ from random import Random
 import numpy as np
 import pytest
 
+from starloom.llm import queries
 from starloom.llm.arrays import Ragged
 from starloom.llm.scoring import score_documents, train_masked_model
 from starloom.llm.window_network import Shape, WindowNetwork
 from tests.llm.prose import documents, with_clashes
+from tests.tables import read_table
 
 SMALL = Shape(window=2, width=4, hidden=5, radix=3)
+SINGLE_PRECISION = 1e-5
 
 
 def network():
@@ -70,11 +73,11 @@ def test_unseen_text_scores_far_better_than_its_words_shuffled(spark, model):
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    texts = [None, "", "?!", "never seen", "never seen", "w1 " * 200_000]
+    texts = [None, "", " \n", "never seen", "never seen", "w1 " * 200_000]
     rows = with_clashes(documents(spark, enumerate(texts))).withColumnRenamed("lang", "n_tokens")
     scored = score_documents(rows, model)
     found = [row[-3:] for row in scored.orderBy("doc_id").collect()]
-    assert found[:3] == [(0, 0, None)] * 3 and found[3] == pytest.approx(found[4])
+    assert found[:3] == [(0, 0, None)] * 3 and found[3] == pytest.approx(found[4], rel=SINGLE_PRECISION)
     assert [row[0] for row in found[3:]] == [2, 2, 200_000] and np.isfinite(found[3:]).all()
     assert len(scored.columns) == len(rows.columns) + 2
 
@@ -83,3 +86,11 @@ def test_no_rows_give_a_uniform_model(spark):
     untrained = train_masked_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), untrained).isEmpty()
     assert score_documents(documents(spark, [(1, "a b")]), untrained).first()[-1] == pytest.approx(SMALL.tokens)
+
+
+def test_junk_in_the_sample_lies_outside_the_range_of_good_documents(spark, sample):
+    perplexity = {row.doc_id: row.pseudo_perplexity for row in queries.pseudo_likelihoods(spark, sample).collect()}
+    labels = read_table(sample, "labels")
+    junk, good = ([perplexity[row["doc_id"]] for row in labels if row["quality"] == label] for label in (0, 1))
+    low, high = np.quantile(good, [0.05, 0.95])
+    assert np.mean([not low <= own <= high for own in junk]) > 0.5

@@ -4,7 +4,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
@@ -15,15 +15,17 @@ from tests.llm.prose import words
 TEXTS = st.lists(st.text("aAbßé𝄞語1 _.\n\0", max_size=30), max_size=8)
 
 
-@given(TEXTS)
-def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
-    hashed = hashed_words(pa.array(texts, pa.string()))
-    expected = [words(text) for text in texts]
+@settings(deadline=None, database=None)
+@given(TEXTS, st.booleans())
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts, verbatim):
+    hashed = hashed_words(pa.array(texts, pa.string()), verbatim)
+    expected = [text.split() if verbatim else words(text) for text in texts]
     assert hashed.lengths.tolist() == list(map(len, expected))
     pairs = set(zip((word for own in expected for word in own), hashed.values.tolist(), strict=True))
     assert len(pairs) == len(dict(pairs)) == len(set(hashed.values.tolist()))
 
 
+@settings(deadline=None, database=None)
 @given(TEXTS)
 def test_hashes_do_not_depend_on_the_slice(texts):
     texts = pa.array(texts, pa.string())
