@@ -53,9 +53,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` of a corpus folder. A stage's files go once the next has ended."""
     docs, stored = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         previous, stored = stored, Scratch(spark)
-        docs = stored.keep(stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(stored.folder / f"{name}.parquet")
+        docs = read_table(spark, stored.folder.location, name)
         if previous:
             previous.discard()
     return docs

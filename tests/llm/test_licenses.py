@@ -1,7 +1,6 @@
 """All repositories, authors and source files here are made up for the test."""
 
 import math
-import re
 import textwrap
 from collections import Counter
 from itertools import pairwise

@@ -41,7 +41,8 @@ def found(rows, origin, **options):
 
 def test_matches_equal_the_plain_rules_on_random_text(spark):
     random = Random(1)
-    bits = [*"..@@--  +()_aé𝄞\n019", "255", "256", "007", "a@b.c", "1.2.3.4", "+1 555 0100", CARD, CARD.replace(" ", "")]
+    bits = [*"..@@--  +()_aé𝄞\n019", "255", "256", "007", "a@b.c", "1.2.3.4", "+1 555 0100"]
+    bits += [CARD, CARD.replace(" ", "")]
     texts = ["".join(random.choices(bits, k=random.randrange(25))) for _ in range(2000)] + ["a@b.c_d@e.f"]
     expected = [(n, *span) for n, text in enumerate(texts) for span in validated_spans(text)]
     assert {kind for _, kind, *_ in expected} == set(PLAIN_PATTERNS)
