@@ -17,10 +17,16 @@ def lookup(
     same key just before or after it. Joining on the key's hash as well rules that out.
 
     `where` is a further condition on a match. The key columns appear once, with the values of `rows`.
+    Keys of different types are hashed as their common type, and it is an error if they have none.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_their_{key}" for key in keys}
     left, right = ([f"`{name}`" for name in names] for names in (keys, theirs.values()))
+    our_types, their_types = dict(rows.dtypes), dict(table.dtypes)
+    for place, key in enumerate(keys):
+        if our_types[key] != their_types[key]:
+            [(_, common)] = rows.select(left[place]).union(table.select(left[place])).dtypes
+            left[place], right[place] = (f"CAST({side[place]} AS {common})" for side in (left, right))
     equalities = [*map("{} = {}".format, left, right), f"_hash = hash({', '.join(right)})"]
     equal = F.expr(" AND ".join(equalities))
     return (

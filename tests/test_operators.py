@@ -94,3 +94,9 @@ def test_sets_equal_brute_force(spark):
     counts = sum((count_subsets(baskets, size) for size in range(2, 8)), Counter())
     expected = [(list(items), n) for items, n in counts.items() if n >= 4]
     assert_same_rows(frequent_sets(contents_of(spark, baskets), 4), expected)
+
+
+@pytest.mark.parametrize("other_type", ["bigint", "double", "decimal(9, 2)"])
+def test_lookup_matches_keys_of_different_types(spark, other_type):
+    rows, table = (spark.range(5).select(F.col("id").cast(own)) for own in ("int", other_type))
+    assert lookup(rows, table, "id", "inner").count() == 5
