@@ -2,40 +2,42 @@
 
 Every check gives a `score` in standard deviations, positive for more than usual:
 
-- batch_figure: a figure of the whole batch, such as its volume or margin, against the stored months.
+- batch_figure: a figure of the whole batch, such as its margin, against the stored months. Its volume is held
+  against the feed's batches instead, once there are enough of them.
+- missing_values, unreadable_values: a column's share of such values, if it is above the feed's usual share.
 - product_mix, postal_code_mix: a member's orders against its usual share. New and vanished members count.
 - unit_price: a line's price per unit against the product's usual price. The subject is the row id.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_month
-from starloom.functions.rows import named, sum_or_zero, sums, union_all
+from starloom.functions.rows import named, one_row_each, record, sum_or_zero, sums, union_all
 from starloom.functions.text import trimmed
 from starloom.operators.joins import lookup
-from starloom.schema import MEASURES
+from starloom.schema import LANDING_COLUMNS, MEASURES
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.sales import source_rows, typed, with_types
+from starloom.staging.sales import typed, unreadable, with_types
 from starloom.star import CITY, PRODUCT, facts_with
 
-# Fewer stored months, or priced lines of a product, say nothing about what is usual.
+# Fewer stored months, batches or priced lines of a product say nothing about what is usual.
 MIN_HISTORY = 3
 # Variation that is taken as normal even if the past had none, as a share of the usual value.
-MIN_FIGURE_SPREAD, MIN_PRICE_SPREAD = 0.02, 0.08
+MIN_FIGURE_SPREAD, MIN_VOLUME_SPREAD, MIN_PRICE_SPREAD = 0.02, 0.05, 0.08
+# A share of faulty values is never taken as usual above the first, and is taken to vary by the second at least.
+MAX_USUAL_FAULTS, MIN_FAULT_SPREAD = 0.05, 0.01
 
 
 def detect_batch_anomalies(spark: SparkSession, root: str, threshold: float = 5.0) -> DataFrame:
     """The findings in each batch of the feed whose score is at least `threshold` either way."""
     warehouse = Warehouse(spark, root)
     identity = trimmed("row_id", "order_id", "product_id", "postal_code")
-    arrived = materialize(
-        with_types(source_rows(warehouse.read("sales_feed")), MEASURES)
-        .select("load_date", *identity, *(typed(name).alias(name) for name in MEASURES))
-        .dropna(subset=list(MEASURES))
-    )
+    feed = with_types(warehouse.read("sales_feed"))
+    arrived = materialize(feed.select("load_date", *identity, *(typed(name).alias(name) for name in MEASURES)))
     findings = [
+        _faulty_values(feed),
         _batch_figures(warehouse.read("fact_sales"), arrived),
         _mix(materialize(_orders_per_member(facts_with(warehouse, PRODUCT, CITY), arrived))),
         _unit_prices(facts_with(warehouse, PRODUCT), arrived),
@@ -48,14 +50,29 @@ def _finding(check: Column | str, subject: Column, observed: Column, expected: C
     return named({"load_date": F.col("load_date"), "check_name": check, "subject": subject, **values})
 
 
+def _faulty_values(feed: DataFrame) -> DataFrame:
+    faults = {("missing_values", name): F.isnull(name) for name in LANDING_COLUMNS}
+    faults |= {("unreadable_values", name): condition for name, condition in unreadable().items()}
+    shares = one_row_each(
+        record(check=check, column=name, share=F.avg(condition.cast("int")), lines=F.count("*"))
+        for (check, name), condition in faults.items()
+    )
+    share = F.col("share")
+    usual = F.least(F.median(share).over(Window.partitionBy("check", "column")), F.lit(MAX_USUAL_FAULTS))
+    spread = F.greatest(F.sqrt(MAX_USUAL_FAULTS / F.col("lines")), F.lit(MIN_FAULT_SPREAD))
+    finding = _finding(F.col("check"), F.col("column"), share, usual, (share - usual) / spread)
+    return feed.groupBy("load_date").agg(shares).select(*finding).where("score > 0")
+
+
 def _batch_figures(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    has_both = F.isnotnull("profit") & F.isnotnull("sales")
     figures = {
         "order_lines": F.count("*").cast("double"),
         "units_per_line": F.avg(F.abs("quantity")),
         "sales_per_line": F.avg(F.abs("sales")),
         "mean_discount": F.avg("discount"),
         "return_share": F.avg((F.col("quantity") < 0).cast("int")),
-        "margin": F.try_divide(F.sum("profit"), F.sum("sales")),
+        "margin": F.try_divide(*(F.sum(F.when(has_both, F.col(name))) for name in ("profit", "sales"))),
     }
 
     def per(lines: DataFrame, period: str) -> DataFrame:
@@ -69,12 +86,21 @@ def _batch_figures(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         F.avg("lines").alias("usual_lines"),
         F.count("value").alias("months"),
     )
-    value, mean = F.col("value"), F.col("mean")
+    value, mean, is_volume = F.col("value"), F.col("mean"), F.col("figure") == "order_lines"
+    batches = Window.partitionBy("figure")
+    by_feed = is_volume & (F.count("*").over(batches) >= MIN_HISTORY)
+    # The median distance from the median is two thirds of a standard deviation.
+    feed_spread = F.greatest(1.5 * F.median(F.abs(value - mean)).over(batches), mean * MIN_VOLUME_SPREAD, F.sqrt(mean))
+    compared = (
+        per(arrived, "load_date")
+        .join(usual.where(F.col("months") >= MIN_HISTORY), "figure", "left")
+        .withColumn("mean", F.when(by_feed, F.median(value).over(batches)).otherwise(mean))
+        .withColumn("spread", F.when(by_feed, feed_spread).otherwise(F.col("spread")))
+    )
     # The averages of a batch that is smaller than a month scatter more.
-    smallness = F.when(F.col("figure") != "order_lines", F.col("usual_lines") / F.col("lines"))
+    smallness = F.when(~is_volume, F.col("usual_lines") / F.col("lines"))
     spread = F.greatest("spread", F.abs(mean) * MIN_FIGURE_SPREAD, F.lit(0.001))
     score = (value - mean) / spread / F.sqrt(F.greatest(smallness, F.lit(1)))
-    compared = per(arrived, "load_date").join(usual.where(F.col("months") >= MIN_HISTORY), "figure")
     return compared.select(*_finding("batch_figure", F.col("figure"), value, mean, score))
 
 

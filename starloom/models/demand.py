@@ -1,6 +1,6 @@
 """A year of monthly demand per category: a linear trend times a seasonal index."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_index
@@ -10,8 +10,8 @@ from starloom.reports.revenue import monthly_totals_by_category
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
-# How far back trend and seasons are taken to hold. It also keeps a misdated fact from stretching the series.
-HISTORY_MONTHS = 48
+# A month counts half as much as one that is this many months younger.
+HALF_LIFE_MONTHS = 60
 
 
 def forecast_category_demand(spark: SparkSession, root: str, year: int = DEFAULT_HOLDOUT_YEAR) -> DataFrame:
@@ -21,7 +21,7 @@ def forecast_category_demand(spark: SparkSession, root: str, year: int = DEFAULT
 
 
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
-    """Forecast from rows of (`category_name`, `order_month`, `quantity`). Absent months sold nothing.
+    """Forecast from rows of (`category_name`, `order_month`, `quantity`), using all history.
 
     The slope is the mean change against the same month a year earlier, which seasons cannot distort. The
     seasonal index is shared by all categories, because a few years of one category are too noisy for twelve
@@ -29,17 +29,24 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     """
     january = year * 100 + 1
     month, quantity = F.col("month"), F.col("quantity")
-    series = _gapless_series(monthly, january)
     category, past = Window.partitionBy("category_name"), month < 0
-    series = series.withColumn("change", quantity - F.lag(quantity, 12).over(category.orderBy(month)))
-    level, middle, yearly = (F.avg(F.when(past, value)).over(category) for value in (quantity, month, F.col("change")))
+    weight = F.when(past, F.pow(2, month / HALF_LIFE_MONTHS))
+
+    def mean(value: Column) -> Column:
+        total_weight = F.sum(F.when(value.isNotNull(), weight)).over(category)
+        return F.try_divide(F.sum(value * weight).over(category), total_weight)
+
+    year_before = F.sum(quantity).over(category.orderBy(month).rangeBetween(-12, -12))
+    series = _series(monthly, january).withColumn("change", quantity - year_before)
+    level, middle, yearly = map(mean, (quantity, month, F.col("change")))
     series = series.withColumns(
         {
             "trend": F.greatest(level + F.coalesce(yearly, F.lit(0)) / 12 * (month - middle), F.lit(0)),
             "season": F.pmod(month, F.lit(12)),
         }
     )
-    seasons = series.where(past).groupBy("season").agg(F.try_divide(F.sum(quantity), F.sum("trend")).alias("index"))
+    index = F.try_divide(F.sum(quantity * weight), F.sum(F.col("trend") * weight))
+    seasons = series.where(past).groupBy("season").agg(index.alias("index"))
     return (
         series.where(~past)
         .join(seasons, "season", "left")
@@ -52,16 +59,22 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _gapless_series(monthly: DataFrame, january: int) -> DataFrame:
-    """The quantity of every `month`, counted from `january` = 0, for the categories that sold before it."""
+def _series(monthly: DataFrame, january: int) -> DataFrame:
+    """The quantity of every `month`, counted from `january` = 0, for the categories that sold before it.
+
+    A category without facts in a month sold nothing. But a past month without any fact at all is taken as not
+    recorded, so that one misdated fact does not add decades of zeros.
+    """
     order_month, month = F.col("order_month"), F.col("month")
-    counted = F.when((order_month % 100).between(1, 12), month_index(order_month) - month_index(F.lit(january)))
-    sold = monthly.withColumn("month", counted)
-    first = F.coalesce(F.min(F.when(month >= -HISTORY_MONTHS, month)), F.lit(-1))
+    is_real = (order_month % 100).between(1, 12)
+    sold = monthly.withColumn("month", F.when(is_real, month_index(order_month) - month_index(F.lit(january))))
+    recorded = sold.groupBy("month").agg(F.count("*").alias("categories"))
     return (
         sold.where(order_month < january)
         .groupBy("category_name")
-        .agg(F.explode(F.sequence(first, F.lit(11))).alias("month"))
+        .agg(F.explode(F.sequence(F.coalesce(F.min(month), F.lit(0)), F.lit(11))).alias("month"))
+        .join(recorded, "month", "left")
+        .where((month >= 0) | F.isnotnull("categories"))
         .join(sold, ["category_name", "month"], "left")
         .groupBy("category_name", "month")
         .agg(sum_or_zero("quantity").alias("quantity"))

@@ -1,48 +1,60 @@
-"""A product's subcategory, guessed from the words of its name by naive Bayes."""
+"""A product's subcategory, guessed from the words of its name by naive Bayes.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+The model is a table with one row per word, and names are scored by a join with it, so it may have any size.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import record
 from starloom.functions.text import trimmed
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import Scratch
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 from starloom.star import PRODUCT, SUBCATEGORY, follow
 
-# With the number of subcategories, this bounds the model that every task receives.
-VOCABULARY_SIZE = 50_000
 SMOOTHING = 0.1
 
+# Every name has this word. It carries each subcategory's prior, and makes all of them candidates.
+_ANY = ""
+
 
 def classify_product_subcategory(spark: SparkSession, root: str) -> DataFrame:
     """Suggest a subcategory for each landed product that has no stored version, learned from current ones."""
     warehouse = Warehouse(spark, root)
     landed = warehouse.read("raw_sales").select(*trimmed("product_id", "product_name")).dropna().distinct()
     unknown = lookup(landed, PRODUCT.versions(warehouse).select("product_id").distinct(), "product_id", "anti")
-    return classify(follow(PRODUCT.current(warehouse), warehouse, SUBCATEGORY, how="inner"), unknown)
+    return classify(follow(PRODUCT.current(warehouse), warehouse, SUBCATEGORY, how="inner"), materialize(unknown))
 
 
 def classify(examples: DataFrame, products: DataFrame) -> DataFrame:
     """Add `predicted_subcategory`: a `subcategory_name` of the examples, or null if there are none."""
-    with Scratch(examples.sparkSession) as scratch:
-        training = scratch.keep(_with_words(examples).select("words", "subcategory_name"))
-        if training.isEmpty():
-            return products.withColumn("predicted_subcategory", F.lit(None).cast("string"))
-        stages = [
-            StringIndexer(inputCol="subcategory_name", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-            NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        ]
-        labels, words, bayes = Pipeline(stages=stages).fit(training).stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_subcategory", labels=labels.labels)
-    predicted = naming.transform(bayes.transform(words.transform(_with_words(products))))
-    return predicted.select(*products.columns, "predicted_subcategory")
-
-
-def _with_words(products: DataFrame) -> DataFrame:
-    """Words of two letters or more, which leaves out sizes and model codes, and one that all names share."""
+    words = products.select("product_name").distinct().withColumn("word", _each_word())
+    known = lookup(words, _evidence(examples), "word", "inner")
+    known = known.withColumn("known_words", F.count("*").over(Window.partitionBy("product_name")))
+    score = F.round(F.sum("gain") + F.max("known_words") * F.max("unseen"), 9)
+    predictions = (
+        known.select("product_name", "known_words", F.inline("evidence"))
+        .groupBy("product_name", "label")
+        .agg(score.alias("score"))
+        .groupBy("product_name")
+        .agg(F.max(F.struct("score", "label"))["label"].alias("predicted_subcategory"))
+    )
+    return lookup(products, predictions, "product_name")
+
+
+def _evidence(examples: DataFrame) -> DataFrame:
+    """Per word and each label that has it: the log-probability of an `unseen` word, and this word's `gain` over it."""
+    counts = examples.select(F.col("subcategory_name").alias("label"), _each_word().alias("word"))
+    counts = materialize(counts.groupBy("label", "word").agg(F.count("*").alias("names")))
+    vocabulary = counts.select("word").distinct().count()
+    labels = counts.groupBy("label").agg(F.log(SMOOTHING / (F.sum("names") + SMOOTHING * vocabulary)).alias("unseen"))
+    gain = F.log1p(F.col("names") / SMOOTHING) + F.when(F.col("word") == _ANY, F.log("names")).otherwise(0)
+    evidence = record(label=F.col("label"), unseen=F.col("unseen"), gain=gain)
+    return lookup(counts, labels, "label", "inner").groupBy("word").agg(F.collect_list(evidence).alias("evidence"))
+
+
+def _each_word() -> Column:
+    """The distinct words of two letters or more, which leaves out sizes and model codes."""
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"\p{L}{2,}"), 0)
-    return products.withColumn("words", F.array_append(words, ""))
+    return F.explode(F.array_union(words, F.lit([_ANY])))

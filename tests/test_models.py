@@ -9,7 +9,9 @@ import pytest
 
 from starloom import models
 from starloom.models import sql
+from starloom.models.demand import forecast_year
 from starloom.models.holdout import ordered_before
+from starloom.models.subcategories import classify
 from starloom.models.suggestions import PRIOR_PURCHASES, suggest
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CUSTOMER, PRODUCT, facts_with
@@ -158,3 +160,45 @@ def test_planted_anomalies_are_found_and_a_usual_batch_is_not_flagged(spark, tmp
         ("unit_price", "typo", False),
     ]
     assert_same_rows(found, [(unusual, *finding) for finding in expected])
+
+
+def test_each_broken_batch_is_flagged_for_its_own_fault_and_steady_ones_are_not(spark, tmp_path):
+    faults = {
+        ("unreadable_values", "sales"): {"sales": "$100"},
+        ("missing_values", "segment"): {"segment": None},
+        ("batch_figure", "mean_discount"): {"discount": "0.5"},
+        ("batch_figure", "margin"): {"profit": "-10"},
+        ("postal_code_mix", "999"): {"postal_code": "999"},
+        ("batch_figure", "order_lines"): None,
+    }
+    batches = {date(2025, month, 1): changes for month, changes in enumerate([*faults.values(), {}, {}], 1)}
+    feed = [
+        sale(load_date=day, order_id=str(n), **(changes or {}) if n % 4 == 0 else {})
+        for day, changes in batches.items()
+        for n in range(200 if changes is None else 400 + day.month)
+    ]
+    facts = [fact(order_id=f"{m}-{n}", order_date_key=20240001 + m * 100) for m in range(1, 13) for n in range(50)]
+    found = models.detect_batch_anomalies(spark, write_tables(tmp_path, **STAR, fact_sales=facts, sales_feed=feed))
+    expected = [(day, *finding) for day, finding in zip(batches, faults, strict=False)]
+    assert_same_rows(found.select("load_date", "check_name", "subject"), expected)
+
+
+def test_all_history_counts_and_a_misdated_fact_hardly_does(spark):
+    def total(**extra):
+        months = {year * 100 + month: 100 for year in range(2014, 2024) for month in range(1, 13)}
+        rows = [("Garden", *row) for row in (months | dict(extra.values())).items()]
+        monthly = spark.createDataFrame(rows, "category_name string, order_month int, quantity long")
+        return forecast_year(monthly, 2024).toPandas().forecast_quantity.sum()
+
+    assert total() == pytest.approx(1200)
+    assert abs(total(boom=(201401, 1000)) - 1200) > 10
+    assert total(misdated=(190001, 1)) == pytest.approx(1200, abs=0.01)
+
+
+def test_rarest_of_very_many_words_decides_a_label(spark):
+    word = "translate(CAST(id DIV 2 AS STRING), '0123456789', 'abcdefghij')"
+    common = spark.range(120_000).selectExpr(f"concat('x', {word}) AS product_name", "'Pots' AS subcategory_name")
+    examples = common.union(common.selectExpr("product_name", "'Pans'")).union(spark.sql("VALUES ('Wok', 'Pans')"))
+    examples = examples.union(spark.sql("VALUES ('Urn', 'Pots')"))
+    products = spark.createDataFrame([("xb wok 2",), ("xb urn 2",)], "product_name string")
+    assert_same_rows(classify(examples, products), [("xb wok 2", "Pans"), ("xb urn 2", "Pots")])
