@@ -82,3 +82,21 @@ def timeline(versions: DataFrame, member: str, key: str) -> DataFrame:
     )
     until = F.lead(START).over(Window.partitionBy(member).orderBy("day_no"))
     return changes.select(member, key, START, until.alias(END)).where(F.col(key).isNotNull())
+
+
+def keys_on_days(days: DataFrame, versions: DataFrame, member: str, key: str) -> DataFrame:
+    """For each distinct `member` and `day`, the greatest `key` that was valid then, if any was.
+
+    The days asked for and the starts of the member's periods are sorted into one sequence, in which each day takes
+    the last period before it. No day is compared with the other periods, however long the history is.
+    """
+    periods = timeline(versions, member, key).select(member, F.col(START).alias("day"), key, END)
+    events = periods.unionByName(days.select(member, "day"), allowMissingColumns=True).groupBy(member, "day")
+    period = F.when(F.isnotnull(key), F.struct(key, END))
+    latest = F.last(period, ignorenulls=True).over(Window.partitionBy(member).orderBy("day"))
+    return (
+        events.agg(F.max(key).alias(key), F.max(END).alias(END))
+        .select(member, "day", latest.alias("period"))
+        .where(F.col("day") < F.col(f"period.{END}"))
+        .select(member, "day", f"period.{key}")
+    )

@@ -1,4 +1,4 @@
-"""What the fact load would do with the landed rows. Nothing is written."""
+"""What the fact load would do with the landed rows. No table is written."""
 
 from collections.abc import Iterable
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import key_month
 from starloom.functions.rows import one_row_each, record, sum_or_zero, union_all, with_empty_groups
 from starloom.functions.text import parse_date
+from starloom.operators.joins import lookup
 from starloom.schema import DATE_COLUMNS, FACT_COLUMNS
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.results import READY, screen, settle
 from starloom.staging.sales import MATCH_ON, source_rows, with_keys
@@ -88,7 +90,7 @@ def fact_merge_actions(spark: SparkSession, root: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, root)
     compared = F.struct(*_COMPARED)
-    incoming = (
+    incoming = materialize(
         screen(warehouse.read("raw_sales"), warehouse)
         .select(F.inline(F.array_compact(F.array("fact"))), "combinations")
         .select("row_id", *_COMPARED, "combinations")
@@ -97,7 +99,7 @@ def fact_merge_actions(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("combinations").alias("results"), F.first(compared).alias("result"))
     )
     stored = (
-        warehouse.read("fact_sales")
+        lookup(warehouse.read("fact_sales"), incoming.select("row_id"), "row_id", "semi")
         .groupBy("row_id")
         .agg(F.count("*").alias("copies"), F.min(compared).alias("least"), F.max(compared).alias("greatest"))
     )

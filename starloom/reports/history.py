@@ -9,8 +9,9 @@ from starloom.functions.dates import key_date, key_year
 from starloom.functions.rows import sums
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_previous
-from starloom.operators.periods import timeline, valid_on
-from starloom.schema import END, START
+from starloom.operators.periods import keys_on_days, valid_on
+from starloom.schema import START
+from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CUSTOMER, PRODUCT, SEGMENT, follow
 
@@ -55,17 +56,20 @@ def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
 def fact_point_in_time_keys(spark: SparkSession, root: str) -> DataFrame:
     """For each fact, the customer and product versions that were valid on its order date, if any were.
 
-    The stored keys are those that were current at load time, which may be long after the order.
+    The stored keys are those that were current at load time, which may be long after the order. Each distinct
+    pair of key and order date is resolved once, and the facts meet each dimension in one join.
     """
     warehouse = Warehouse(spark, root)
     facts = warehouse.read("fact_sales").select("row_id", "order_date_key", CUSTOMER.key, PRODUCT.key)
-    facts = facts.withColumn("ordered", key_date("order_date_key"))
+    answered = facts
     for dimension in (CUSTOMER, PRODUCT):
         versions, member, key = dimension.versions(warehouse), dimension.natural_key, dimension.key
-        periods = timeline(versions, member, key).withColumnRenamed(key, f"{key}_then")
-        facts = lookup(facts, versions.select(key, member), key)
-        facts = lookup(facts, periods, member, where=valid_on(F.col("ordered"))).drop(member, START, END)
-    return facts.drop("ordered")
+        asked = [key, "order_date_key"]
+        pairs = facts.select(*asked).distinct().withColumn("day", key_date("order_date_key")).dropna()
+        pairs = materialize(lookup(pairs, versions.select(key, member), key, "inner"))
+        valid = keys_on_days(pairs, versions, member, key).withColumnRenamed(key, f"{key}_then")
+        answered = lookup(answered, lookup(pairs, valid, [member, "day"], "inner").drop(member, "day"), asked)
+    return answered
 
 
 def segment_revenue_as_was_as_is(spark: SparkSession, root: str) -> DataFrame:

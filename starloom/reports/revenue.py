@@ -30,12 +30,14 @@ def geography_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Lines, orders, revenue and profit for every city, state, region and country, and in total."""
     names = [dimension.name_column for dimension in CITY.chain]
     levels = [*(dimension.name for dimension in reversed(CITY.chain)), "total"]
+    warehouse = Warehouse(spark, root)
+    orders = warehouse.read("fact_sales").groupBy(CITY.key, "order_id")
     rolled_up = (
-        facts_with(Warehouse(spark, root), *reversed(CITY.chain))
+        follow(orders.agg(F.count("*").alias("lines"), *sums("revenue", "profit")), warehouse, *reversed(CITY.chain))
         .rollup(*names)
         .agg(
             F.get(F.lit(levels), F.bit_count(F.grouping_id())).alias("geo_level"),
-            F.count("*").alias("fact_rows"),
+            F.sum("lines").alias("fact_rows"),
             F.count_distinct("order_id").alias("orders"),
             *sums("revenue", "profit"),
         )
