@@ -68,9 +68,13 @@ def apply_batch(
     outdated = F.col("is_current") & F.col("_offers").isNotNull() & ~confirmed
     kept = _expire(old, F.when(outdated, F.lit(load_date))).select(*stored.columns, CHANGE)
 
-    new = lookup(candidates.select(*values), offers, member).select("*", whole).join(held, "_values", "left")
-    still_current = F.col("_newest").isNotNull() & F.coalesce(F.col("_offers") == 1, F.lit(null_safe))
-    fresh = new_keys(new.where(~still_current).select(*values), values, versioning.key, last_key)
+    # Candidates are joined by all their values, so the variants of one member do not meet in one task.
+    only_offers = offers.where((F.col("_offers") == 1) & F.isnotnull(member)).select(F.col("_offer").alias("_values"))
+    still_current = held.join(only_offers, "_values", "semi")
+    if null_safe:
+        still_current = still_current.union(held.where(F.isnull(f"_values.{member}")))
+    new = candidates.select(*values, whole).join(still_current, "_values", "anti")
+    fresh = new_keys(new.select(*values), values, versioning.key, last_key)
     return kept.unionByName(as_versions(fresh, F.lit(load_date)))
 
 
