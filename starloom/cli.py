@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from starloom import models, plans, quality, reports, streaming
 from starloom.functions.dates import Calendar
 from starloom.operators.keys import consecutive_keys, interleaved_keys
-from starloom.plans.extract import LANDING_TABLE, landed_on
-from starloom.plans.housekeeping import consolidate, superseded_folders
+from starloom.plans.extract import LANDING_TABLE
+from starloom.plans.housekeeping import consolidate, unused_files
+from starloom.plans.rollback import NothingToRestore, keep_states, roll_back_load
 from starloom.plans.rules import LoadRules, OnConflict
-from starloom.plans.run import STEP_NAMES, LoadFailed, load_steps, run_steps
+from starloom.plans.run import STEP_NAMES, LoadFailed, load_steps, run_steps, usual_load_date
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.views import register_views
 from starloom.star import create_star
 from starloom.streaming.sink import Pace
 
@@ -32,17 +32,19 @@ _OPTION_HELP = {
     "target": "the warehouse to write, which may be the root; by default a temporary branch",
     "stage": "the folder of delivered CSV files; by default the table csv_lines",
     "start_from": "resume at this step",
+    "load_date": "by default today; a resumed load keeps its date",
+    "skip_hidden": "only list staged names that start with a dot or an underscore",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code: 1 if a load step failed, else 0."""
+    """Run one command and return the exit code: 1 if a load step or an undo failed, else 0."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except LoadFailed as failure:
+    except (LoadFailed, NothingToRestore) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -66,27 +68,31 @@ def _load(arguments: argparse.Namespace) -> None:
         strict=arguments.strict,
         new_keys=consecutive_keys if arguments.consecutive_keys else interleaved_keys,
         lines_per_record=arguments.lines_per_record,
+        skip_hidden=arguments.skip_hidden,
     )
-    load_date = arguments.load_date
-    if not load_date and (arguments.start_from or arguments.only) not in (None, "extract"):
-        load_date = landed_on(warehouse, arguments.landing_table)
-    steps = load_steps(warehouse, load_date or date.today(), arguments.stage, rules, arguments.landing_table)
+    first_step = arguments.start_from or arguments.only
+    load_date = arguments.load_date or usual_load_date(warehouse, first_step, arguments.landing_table)
+    steps = load_steps(warehouse, load_date, arguments.stage, rules, arguments.landing_table)
     if arguments.only:
         steps = {arguments.only: steps[arguments.only]}
     run_steps(warehouse, steps, arguments.start_from, arguments.mart)
 
 
+def _undo(arguments: argparse.Namespace) -> None:
+    _present(roll_back_load(build_session(), arguments.root), arguments)
+
+
 def _tidy(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), arguments.root)
     log.info("consolidated: %s", consolidate(warehouse, arguments.max_folders))
-    for folder in superseded_folders(warehouse):
-        print(folder)
+    if arguments.retain is not None:
+        keep_states(warehouse, arguments.retain)
+    for file in sorted(unused_files(warehouse)):
+        print(file)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    spark = build_session()
-    register_views(Warehouse(spark, arguments.root))
-    _present(spark.sql(arguments.statement), arguments)
+    _present(reports.query_star_in_sql(build_session(), arguments.root, arguments.statement), arguments)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -124,7 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(load)
     load.set_defaults(command=_load)
 
-    tidy = commands.add_parser("tidy", parents=[located], help="merge small folders, and list the superseded ones")
+    commands.add_parser("undo", parents=[shown], help="undo the last whole load").set_defaults(command=_undo)
+
+    tidy = commands.add_parser("tidy", parents=[located], help="merge small folders, and list the unused files")
+    tidy.add_argument("--retain", type=int, help="from now on, only this many of the last loads can be undone")
     tidy.add_argument("--max-folders", type=int, default=50, help="how many surplus folders a table may have")
     tidy.set_defaults(command=_tidy)
 
@@ -144,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_load_options(load: argparse.ArgumentParser) -> None:
     load.add_argument("--stage", help=_OPTION_HELP["stage"])
-    load.add_argument("--load-date", type=date.fromisoformat, help="by default today; a resumed load keeps its date")
+    load.add_argument("--load-date", type=date.fromisoformat, help=_OPTION_HELP["load_date"])
+    load.add_argument("--skip-hidden", action="store_true", help=_OPTION_HELP["skip_hidden"])
     which = load.add_mutually_exclusive_group()
     which.add_argument("--from", dest="start_from", choices=STEP_NAMES, help=_OPTION_HELP["start_from"])
     which.add_argument("--only", choices=STEP_NAMES, help="run this step alone")
@@ -160,11 +170,14 @@ def _add_load_options(load: argparse.ArgumentParser) -> None:
 def _add_job_options(job: argparse.ArgumentParser, signature: inspect.Signature) -> None:
     """Each parameter after `spark` and `root` becomes an option of the same name and type."""
     for name, parameter in list(signature.parameters.items())[2:]:
-        default = date.today() if name == "load_date" else parameter.default
+        option, default = f"--{name.replace('_', '-')}", parameter.default
+        text = _OPTION_HELP.get(name, "by default %(default)s")
         if isinstance(default, Pace):
             job.add_argument("--every", help='go on until stopped, at an interval such as "1 minute"')
             job.add_argument("--files-per-batch", type=int)
+        elif isinstance(default, bool):
+            job.add_argument(option, action="store_true", help=text)
         else:
-            convert = {date: date.fromisoformat, int: int, float: float}.get(type(default), str)
-            text = _OPTION_HELP.get(name, "by default %(default)s")
-            job.add_argument(f"--{name.replace('_', '-')}", type=convert, default=default, help=text)
+            kind = date if name == "load_date" else type(default)
+            convert = {date: date.fromisoformat, int: int, float: float}.get(kind, str)
+            job.add_argument(option, type=convert, default=default, help=text)

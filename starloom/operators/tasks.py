@@ -2,9 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 
-# An input is worth fanning out if each core would get between these many bytes of it.
-MIN_TASK_BYTES, MAX_TASK_BYTES = 2**18, 2**24
-
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over a fixed number of tasks, ahead of a step that multiplies them.
@@ -14,16 +11,3 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys)
-
-
-def fan_out(scanned: DataFrame) -> DataFrame:
-    """Deal a small input of few files out to the idle cores, ahead of costly work on each row.
-
-    Such a file is often a single row group, which only one task can read. Large inputs are never shuffled.
-    """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    size = scanned._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    if size > cores * MAX_TASK_BYTES or tasks <= 2 * max(len(scanned.inputFiles()), 1):
-        return scanned
-    return scanned.repartition(tasks)

@@ -1,28 +1,82 @@
-"""MERGE by key, for tables without row-level updates."""
+"""Row-level changes to a table of Parquet files, which rewrite only the files that hold a changed row."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import record
 from starloom.operators.joins import lookup
+from starloom.sources.parquet import Figures, Metrics, Stored, part_name
+from starloom.sources.scratch import Scratch
+from starloom.sources.warehouse import Warehouse
 
-ACTION = "_action"
-INSERT, UPDATE = "insert", "update"
+FILE, PLACE, FINGERPRINT = "stored_in", "stored_at", "fingerprint"
 
+# A fingerprint has 16 bytes, so this many can go to every executor.
+BROADCAST_FINGERPRINTS = 1_000_000
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def located(stored: DataFrame) -> DataFrame:
+    """Add to rows straight from a scan their `FILE` and `PLACE` in it, and a `FINGERPRINT` that equal rows share."""
+    nowhere = F.lit(None).cast("struct<file_path: string, row_index: bigint>")
+    origin = F.col("_metadata") if stored.inputFiles() else nowhere
+    file, place = origin["file_path"].alias(FILE), origin["row_index"].alias(PLACE)
+    return stored.select("*", file, place, _fingerprint(stored.columns))
+
+
+def upsert(warehouse: Warehouse, table: str, incoming: DataFrame, key: str, partition: Column) -> Figures:
     """Let each incoming row overwrite every stored row with its key, or insert it if there is none.
 
-    The key must be unique and non-null in `incoming`; stored repeats stay repeats. `ACTION` tells which
-    rows are new and which changed. Two one-sided joins are used because a full outer join can neither be
-    broadcast nor split at a hot key.
+    The key must be unique and non-null in `incoming`; stored repeats stay repeats. The table is scanned once, and
+    only its keys and fingerprints are shuffled. If nothing changes, no file is written.
     """
-    values = [name for name in stored.columns if name not in key]
-    old, new = F.struct(*values), F.col("_incoming")
-    matched = lookup(stored, incoming.select(*key, old.alias("_incoming")), key)
-    overwritten = matched.select(
-        *key, F.coalesce(new, old).alias("_values"), F.when(new != old, UPDATE).alias(ACTION)
-    ).select(*key, "_values.*", ACTION)
-    inserted = incoming.select(*stored.columns).join(stored.select(*key).distinct(), list(key), "left_anti")
-    return inserted.withColumn(ACTION, F.lit(INSERT)).unionByName(overwritten).select(*stored.columns, ACTION)
+    stored = warehouse.read(table)
+    incoming = incoming.to(stored.schema)
+    offered = incoming.select(key, _fingerprint(stored.columns).alias("offered"))
+    matched = lookup(located(stored), offered, key, "inner")
+    matched = matched.select(key, FILE, FINGERPRINT, (F.col(FINGERPRINT) != F.col("offered")).alias("differs"))
+    with Scratch(warehouse.spark) as scratch:
+        matched = scratch.keep(matched)
+        updates = lookup(matched.where("differs").select(key), incoming, key, "inner")
+        inserts = incoming.join(matched.select(key).distinct(), key, "anti")
+        arriving = inserts.withColumn("_is_new", F.lit(True)).unionByName(updates.withColumn("_is_new", F.lit(False)))
+        counts = {"inserted_rows": F.count_if("_is_new"), "updated_rows": F.count_if(~F.col("_is_new"))}
+        return exchange_rows(warehouse, table, matched.where("differs"), arriving, partition, counts)
+
+
+def exchange_rows(
+    warehouse: Warehouse,
+    table: str,
+    leaving: DataFrame,
+    arriving: DataFrame,
+    partition: Column,
+    metrics: Metrics | None = None,
+) -> Figures:
+    """Take `located` rows out of a table, with their exact copies in the same files, and put other rows in.
+
+    `leaving` is read twice. `partition` must take few values and never null. `metrics` cover all rows that are
+    written. The other rows of a touched file are copied without a shuffle, unless so many rows leave that their
+    fingerprints cannot be broadcast, or the file is not partitioned yet.
+    """
+    spark, stored = warehouse.spark, warehouse.stored(table)
+    leaving_per_file = dict(leaving.groupBy(FILE).count().collect())
+    touched = Stored.of_files(stored.schema, leaving_per_file)
+    names, gone = stored.schema.names, leaving.select(FINGERPRINT)
+    neighbours = touched.read(spark).select("*", _fingerprint(names), partition.alias("_partition"))
+    arriving = arriving.withColumn("_partition", partition)
+    if sum(leaving_per_file.values()) <= BROADCAST_FINGERPRINTS and all(map(part_name, touched.paths)):
+        staying = neighbours.join(F.broadcast(gone), FINGERPRINT, "anti").drop(FINGERPRINT)
+        rows = staying.unionByName(arriving.hint("rebalance", "_partition"), allowMissingColumns=True)
+    else:
+        staying = lookup(neighbours, gone.distinct(), FINGERPRINT, "anti").drop(FINGERPRINT)
+        rows = staying.unionByName(arriving, allowMissingColumns=True).hint("rebalance", "_partition")
+    written = warehouse.write(table, rows, metrics, F.col("_partition"))
+    warehouse.replace(table, stored.without_files(spark, touched) + written)
+    return written.figures
+
+
+def _fingerprint(names: Sequence[str]) -> Column:
+    """128 bits. Spark's hashes skip nulls, so it is also hashed which columns are null."""
+    values = [*names, *map(F.isnull, names)]
+    return record(high=F.xxhash64(F.lit(1), *values), low=F.xxhash64(F.lit(2), *values)).alias(FINGERPRINT)

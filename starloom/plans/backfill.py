@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import sum_or_zero, sums, with_empty_groups
 from starloom.operators.periods import valid_on
-from starloom.plans.facts import keep_unloaded, merge_facts, stage_facts
+from starloom.plans.facts import keep_conflicts, keep_ledgers, merge_facts, stage_facts
 from starloom.plans.rules import BatchRefused
-from starloom.plans.versioning import load_names, replay_dimension
+from starloom.plans.versioning import load_dates_in, load_names, replay_dimension, waiting_dates
 from starloom.schema import BIGINT, DATE, DOUBLE, END, OPEN_END, STAR_TABLES, START, STRING, columns
 from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
@@ -59,16 +59,10 @@ def backfill_warehouse(
 
 
 def _waiting_dates(warehouse: Warehouse, feed: DataFrame) -> list[date]:
-    def dates(rows: DataFrame) -> set[date]:
-        return {day for (day,) in rows.select("load_date").distinct().collect()}
-
-    finished = dates(warehouse.read("batch_log"))
-    waiting = sorted(dates(feed) - finished)
+    finished = load_dates_in(warehouse.read("batch_log"))
     if not finished and any(warehouse.stored(table).paths for table in STAR_TABLES):
         raise BatchRefused("A backfill must start from an empty warehouse.")
-    if finished and waiting and waiting[0] < max(finished):
-        raise BatchRefused(f"The batch of {waiting[0]} cannot follow that of {max(finished)}.")
-    return waiting
+    return waiting_dates(feed, finished)
 
 
 def _replay(warehouse: Warehouse, batches: DataFrame, load_dates: Sequence[date]) -> None:
@@ -81,12 +75,14 @@ def _replay(warehouse: Warehouse, batches: DataFrame, load_dates: Sequence[date]
     run_together(spark, *(partial(replay_below_root, leaf) for leaf in LEAF_DIMENSIONS))
     staged = stage_facts(warehouse, batches, load_dates)
     ready = staged.parts(READY).read(spark)
-    run_together(
-        spark,
-        partial(warehouse.append, "batch_log", _log_rows(warehouse, ready, load_dates)),
-        partial(merge_facts, warehouse, latest_facts(ready)),
-        partial(keep_unloaded, warehouse, batches, staged),
-    )
+    with warehouse.staging(staged):
+        run_together(
+            spark,
+            partial(warehouse.append, "batch_log", _log_rows(warehouse, ready, load_dates)),
+            partial(merge_facts, warehouse, latest_facts(ready)),
+            partial(keep_ledgers, warehouse, staged),
+            partial(keep_conflicts, warehouse, batches, staged),
+        )
 
 
 def _log_rows(warehouse: Warehouse, ready: DataFrame, load_dates: Sequence[date]) -> DataFrame:

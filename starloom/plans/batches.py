@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import key_year
 from starloom.functions.rows import literal_rows, sums
 from starloom.plans.facts import load_facts
-from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, LoadRules
+from starloom.plans.rollback import begin_load
+from starloom.plans.rules import DEFAULT_RULES, LoadRules
 from starloom.plans.versioning import load_dimension, load_names
 from starloom.schema import BIGINT, STRING, columns
 from starloom.session import run_together
@@ -33,6 +34,7 @@ def load_batch(
 
     with warehouse.transaction():
         create_star(warehouse)
+        begin_load(warehouse, load_date)
         figures = load_names(warehouse, landed.withColumn("load_date", F.lit(load_date)), NAME_DIMENSIONS, rules)
         for loaded in run_together(warehouse.spark, *(partial(load_below_root, leaf) for leaf in LEAF_DIMENSIONS)):
             figures |= loaded
@@ -41,11 +43,11 @@ def load_batch(
 
 
 def initial_warehouse_load(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Build a new star from the landing table alone, and read its totals back through the new keys."""
     warehouse = Warehouse(spark, target)
-    load_batch(warehouse, Warehouse(spark, root).read("raw_sales"), load_date)
+    load_batch(warehouse, Warehouse(spark, root).read("raw_sales"), load_date or date.today())
     upwards = (dimension for leaf in LEAF_DIMENSIONS for dimension in reversed(leaf.chain))
     return (
         facts_with(warehouse, *upwards)
@@ -55,14 +57,14 @@ def initial_warehouse_load(
 
 
 def rerun_same_batch(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Load the landing table on two days in a row, and show what the second load still changes.
 
     A clean batch changes nothing. Cities without a postal code and members with several descriptions do.
     """
     warehouse = Warehouse.branch(spark, root, target)
-    landed = warehouse.read("raw_sales")
+    landed, load_date = warehouse.read("raw_sales"), load_date or date.today()
     first = load_batch(warehouse, landed, load_date)
     second = load_batch(warehouse, landed, load_date + timedelta(days=1))
     rows = (

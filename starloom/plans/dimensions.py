@@ -2,6 +2,7 @@
 
 Each job reads the warehouse at `root`, writes to `target` and returns the versions afterwards. Without a
 target it is a trial on a temporary branch; with `target=root` it updates the warehouse itself.
+The load date is today unless one is given.
 """
 
 from datetime import date
@@ -13,66 +14,67 @@ from starloom.functions.rows import union_all
 from starloom.functions.text import trimmed
 from starloom.operators.joins import lookup
 from starloom.operators.keys import consecutive_keys, greatest_key
-from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, LoadRules, OnConflict
-from starloom.plans.versioning import load_dimension, load_names, replay_dimension
+from starloom.plans.rules import DEFAULT_RULES, LoadRules, OnConflict
+from starloom.plans.versioning import load_dimension, load_names, replay_dimension, waiting_dates
 from starloom.schema import VALIDITY
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CITY, CUSTOMER, NAME_DIMENSIONS, PRODUCT, REGION, STATE, SUBCATEGORY, Dimension
 
 
 def load_name_dimensions(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Add the batch's new countries, categories, segments and ship modes. Nothing ever expires."""
     warehouse = Warehouse.branch(spark, root, target)
-    load_names(warehouse, warehouse.read("raw_sales").withColumn("load_date", F.lit(load_date)), NAME_DIMENSIONS)
+    batch = warehouse.read("raw_sales").withColumn("load_date", F.lit(load_date or date.today()))
+    load_names(warehouse, batch, NAME_DIMENSIONS)
     return warehouse.read("dim_lookup")
 
 
 def load_dim_region(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Add new regions, and version those that moved to another country."""
     return _load(Warehouse.branch(spark, root, target), REGION, load_date)
 
 
 def load_dim_state(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Add new states, and version those whose region changed or has a new version."""
     return _load(Warehouse.branch(spark, root, target), STATE, load_date)
 
 
 def load_dim_city(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Add new postal codes, and version those whose city name or state changed."""
     return _load(Warehouse.branch(spark, root, target), CITY, load_date)
 
 
 def load_dim_subcategory(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Add new subcategories, and version those that moved to another category."""
     return _load(Warehouse.branch(spark, root, target), SUBCATEGORY, load_date)
 
 
 def load_dim_product(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Add new products, and version renamed and reclassified ones."""
     return _load(Warehouse.branch(spark, root, target), PRODUCT, load_date)
 
 
 def load_dim_customer(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Add new customers, and version those whose name or segment changed."""
     return _load(Warehouse.branch(spark, root, target), CUSTOMER, load_date)
 
 
 def load_single_version_products(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Version products so that each id of the batch ends with one current version, its most frequent."""
     rules = LoadRules(on_conflict=OnConflict.PICK_ONE)
@@ -80,30 +82,37 @@ def load_single_version_products(
 
 
 def load_null_safe_cities(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Version cities without storing those that lack a postal code again on every load."""
     return _load(Warehouse.branch(spark, root, target), CITY, load_date, LoadRules(null_safe=True))
 
 
 def load_geography_chain(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Load country, region, state and city in turn, so that a moved parent versions all below it."""
     return _load_chain(Warehouse.branch(spark, root, target), CITY, load_date)
 
 
 def load_product_chain(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Load category, subcategory and product in turn, so that a moved subcategory versions its products."""
     return _load_chain(Warehouse.branch(spark, root, target), PRODUCT, load_date)
 
 
 def replay_product_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Catch products up on all waiting batches of the feed in one pass, keeping every version between."""
+    """Catch products up on all waiting batches of the feed in one pass, keeping every version between.
+
+    The applied load dates are published with the versions, so a later call applies only the batches that are new.
+    """
     warehouse = Warehouse.branch(spark, root, target)
-    replay_dimension(warehouse, warehouse.read("sales_feed"), PRODUCT)
+    feed, applied = warehouse.read("sales_feed"), warehouse.note(PRODUCT.table, [])
+    if waiting := waiting_dates(feed, set(map(date.fromisoformat, applied))):
+        with warehouse.transaction():
+            replay_dimension(warehouse, feed.where(F.col("load_date").isin(waiting)), PRODUCT)
+            warehouse.set_note(PRODUCT.table, [*applied, *map(date.isoformat, waiting)])
     return PRODUCT.versions(warehouse)
 
 
@@ -116,13 +125,15 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return consecutive_keys(new_ids, ["customer_id"], CUSTOMER.key, greatest_key(stored, CUSTOMER.key))
 
 
-def _load(warehouse: Warehouse, dimension: Dimension, load_date: date, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    load_dimension(warehouse, warehouse.read("raw_sales"), dimension, load_date, rules)
+def _load(
+    warehouse: Warehouse, dimension: Dimension, load_date: date | None, rules: LoadRules = DEFAULT_RULES
+) -> DataFrame:
+    load_dimension(warehouse, warehouse.read("raw_sales"), dimension, load_date or date.today(), rules)
     return dimension.versions(warehouse)
 
 
-def _load_chain(warehouse: Warehouse, leaf: Dimension, load_date: date) -> DataFrame:
-    landed = warehouse.read("raw_sales")
+def _load_chain(warehouse: Warehouse, leaf: Dimension, load_date: date | None) -> DataFrame:
+    landed, load_date = warehouse.read("raw_sales"), load_date or date.today()
     with warehouse.transaction():
         for dimension in leaf.chain:
             load_dimension(warehouse, landed, dimension, load_date)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import sum_or_zero
+from starloom.plans.rules import DEFAULT_RULES, LoadRules
 from starloom.schema import LANDING_COLUMNS
-from starloom.sources.parquet import Figures
+from starloom.sources.parquet import Figures, Stored
 from starloom.sources.scratch import Scratch
-from starloom.sources.stage import require_files, staged_lines
+from starloom.sources.stage import Stage, number_lines, require_lines
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.lines import ACCEPTED, FILE_COUNTS, REJECT_COLUMNS, REJECTED, file_results, parse_lines
+from starloom.staging.files import parse_files
+from starloom.staging.lines import ACCEPTED, FILE_COUNTS, REJECT_COLUMNS, REJECTED, SKIPPED, file_results, parse_lines
 from starloom.staging.multiline import multiline_records, with_records
 
 log = logging.getLogger(__name__)
@@ -20,33 +22,51 @@ log = logging.getLogger(__name__)
 LANDING_TABLE = "raw_sales"
 
 
-def land(warehouse: Warehouse, lines: DataFrame, table: str, *, append: bool = False) -> Figures:
-    """Parse lines once into `table`, `<table>_rejects` and the per-file tally `<table>_files`.
+def store_parsed(warehouse: Warehouse, lines: DataFrame, table: str) -> Stored:
+    """Parse numbered lines, and store them split by outcome."""
+    return warehouse.write(table, parse_lines(lines), split_by=F.col("outcome"))
 
-    Landed rows keep their file name and line number, so that a fault can be traced to its source.
+
+def land(
+    warehouse: Warehouse, parsed: Stored, table: str, listing: DataFrame | None = None, *, append: bool = False
+) -> Figures:
+    """Publish parsed lines as `table`, `<table>_rejects` and the per-file tally `<table>_files`.
+
+    Landed rows keep their file name, so that a fault can be traced to its source.
     """
     publish = warehouse.append if append else warehouse.replace
-    parsed = warehouse.write(table, parse_lines(lines), split_by=F.col("outcome"))
     totals = {"files": F.count("*"), **{name: sum_or_zero(name) for name in ("size_bytes", *FILE_COUNTS)}}
-    with warehouse.transaction():
-        publish(table, parsed.parts(ACCEPTED).select((*LANDING_COLUMNS, "file_name", "line_no")))
+    with warehouse.transaction(), warehouse.staging(parsed.parts(SKIPPED)):
+        publish(table, parsed.parts(ACCEPTED).select((*LANDING_COLUMNS, "file_name")))
         publish(f"{table}_rejects", parsed.parts(REJECTED).select(REJECT_COLUMNS))
-        figures = publish(f"{table}_files", file_results(parsed.read(warehouse.spark)), totals)
+        figures = publish(f"{table}_files", file_results(parsed.read(warehouse.spark), listing), totals)
     if figures["errors_seen"]:
         log.warning("%d lines rejected; see %s_rejects and %s_files", figures["errors_seen"], table, table)
     return figures
 
 
 def extract(
-    warehouse: Warehouse, stage: str | None, table: str, load_date: date | None = None, lines_per_record: int = 1
+    warehouse: Warehouse, stage: str | None, table: str, load_date: date | None = None, rules: LoadRules = DEFAULT_RULES
 ) -> Figures:
     """Replace the landing table with the content of all staged files. An empty stage is an error."""
     with warehouse.transaction(), Scratch(warehouse.spark) as scratch:
-        lines = staged_lines(warehouse, stage, scratch)
-        require_files(lines)
-        if lines_per_record > 1:
-            lines = with_records(lines, scratch.keep(multiline_records(lines, lines_per_record)))
-        figures = land(warehouse, lines, table)
+
+        def store_records(lines: DataFrame) -> Stored:
+            if rules.lines_per_record > 1:
+                lines = with_records(lines, scratch.keep(multiline_records(lines, rules.lines_per_record)))
+            return store_parsed(warehouse, lines, table)
+
+        if stage is None:
+            parsed, listing = store_records(require_lines(warehouse.read("csv_lines"))), None
+        else:
+            source = Stage(warehouse.spark, stage, rules.skip_hidden)
+            files = source.files()
+            blocks, listing = source.blocks(files, scratch), source.listing(files)
+            if rules.lines_per_record > 1:
+                parsed = store_records(number_lines(blocks, scratch))
+            else:
+                parsed = parse_files(warehouse, blocks, table)
+        figures = land(warehouse, parsed, table, listing)
         warehouse.set_note(table, load_date and load_date.isoformat())
     figures["total_rows"] = figures["rows_loaded"]
     log.info("extract: %s", figures)
@@ -65,10 +85,11 @@ def extract_to_landing(
     target: str | None = None,
     stage: str | None = None,
     table: str = LANDING_TABLE,
+    skip_hidden: bool = False,
 ) -> DataFrame:
     """Land all staged files, skipping malformed lines, and return the landing table."""
     warehouse = Warehouse.branch(spark, root, target)
-    extract(warehouse, stage, table)
+    extract(warehouse, stage, table, rules=LoadRules(skip_hidden=skip_hidden))
     return warehouse.read(table).select(*LANDING_COLUMNS)
 
 
@@ -80,8 +101,14 @@ def landing_rejected_lines(
     table: str = LANDING_TABLE,
 ) -> DataFrame:
     """Quarantine the malformed staged lines with their place and reason, without landing the others."""
-    warehouse = Warehouse.branch(spark, root, target)
-    with Scratch(spark) as scratch:
-        rejected = parse_lines(staged_lines(warehouse, stage, scratch)).where(F.col("outcome") == REJECTED)
-        warehouse.replace(f"{table}_rejects", rejected.select(*REJECT_COLUMNS))
-    return warehouse.read(f"{table}_rejects")
+    warehouse, rejects = Warehouse.branch(spark, root, target), f"{table}_rejects"
+    if stage is None:
+        rejected = parse_lines(warehouse.read("csv_lines")).where(F.col("outcome") == REJECTED)
+        warehouse.replace(rejects, rejected.select(*REJECT_COLUMNS))
+    else:
+        with Scratch(spark) as scratch:
+            source = Stage(spark, stage)
+            parsed = parse_files(warehouse, source.blocks(source.files(), scratch), rejects)
+        warehouse.discard(parsed.parts(ACCEPTED, SKIPPED).paths)
+        warehouse.replace(rejects, parsed.parts(REJECTED).select(REJECT_COLUMNS))
+    return warehouse.read(rejects)

@@ -1,9 +1,10 @@
 """The load of the sales fact: type the landed rows, resolve their keys, and upsert them by row id."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from starloom.functions.dates import key_month
 from starloom.functions.rows import sum_or_zero
 from starloom.functions.text import names_where, trimmed
 from starloom.operators.joins import lookup
-from starloom.operators.upsert import ACTION, INSERT, UPDATE, upsert
-from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, BatchRefused, LoadRules
+from starloom.operators.upsert import upsert
+from starloom.plans.rules import DEFAULT_RULES, BatchRefused, LoadRules
 from starloom.quality.audits import summarize_facts
 from starloom.schema import LANDING_COLUMNS, MEASURES
 from starloom.session import run_together
-from starloom.sources.parquet import Figures, Metrics, Stored
+from starloom.sources.parquet import Figures, Stored
 from starloom.sources.warehouse import Warehouse
 from starloom.staging import sales
 from starloom.staging.results import CONFLICTING, READY, SET_ASIDE, has_fault, screen, settle
@@ -25,26 +26,34 @@ from starloom.star import calendar_of
 
 log = logging.getLogger(__name__)
 
-SET_ASIDE_SALES, CONFLICTING_SALES = "set_aside_sales", "conflicting_sales"
+SET_ASIDE_SALES, CONFLICTING_SALES, FACT_LOADS = "set_aside_sales", "conflicting_sales", "fact_loads"
+
+# Facts dated outside the calendar share this partition, so that bad keys cannot multiply the folders.
+OUTSIDE_CALENDAR = 0
 
 
 def load_facts(warehouse: Warehouse, landed: DataFrame, load_date: date, rules: LoadRules = DEFAULT_RULES) -> Figures:
     """Merge one batch into the fact, all or nothing, and return the step's counts.
 
     Coverage gaps and dropped rows are counted while the batch is staged, which reads it once. Every landed
-    row ends in the fact, in `set_aside_sales` with its reasons, or in `conflicting_sales`.
+    row ends in the fact, in `set_aside_sales` with its reasons, or in `conflicting_sales`. If a load date
+    is loaded again, rows that are on record for it are not recorded twice.
     """
+    loaded = warehouse.note("fact_sales", [])
+    reloaded = load_date if load_date.isoformat() in loaded else None
     landed = landed.withColumn("load_date", F.lit(load_date))
     staged = stage_facts(warehouse, landed)
     refusals = {name: staged.figures[name] for name in ("unreadable_rows", "conflicting_ids")}
-    if rules.strict and any(refusals.values()):
-        raise BatchRefused(f"Strict loading found {refusals}.")
-    with warehouse.transaction():
-        merged, _ = run_together(
+    with warehouse.transaction(), warehouse.staging(staged):
+        if rules.strict and any(refusals.values()):
+            raise BatchRefused(f"Strict loading found {refusals}.")
+        merged, *_ = run_together(
             warehouse.spark,
             partial(merge_facts, warehouse, staged.parts(READY).read(warehouse.spark).select("fact.*")),
-            partial(keep_unloaded, warehouse, landed, staged),
+            partial(keep_ledgers, warehouse, staged, reloaded),
+            partial(keep_conflicts, warehouse, landed, staged, reloaded),
         )
+        warehouse.set_note("fact_sales", sorted({*loaded, load_date.isoformat()}))
     summary = summarize_facts(warehouse.read("fact_sales")).first().asDict()
     log.info("sales: %s", merged | summary)
     return staged.figures | merged | summary
@@ -73,51 +82,56 @@ def stage_facts(warehouse: Warehouse, landed: DataFrame, as_of: Sequence[date] =
     return staged
 
 
-def keep_unloaded(warehouse: Warehouse, landed: DataFrame, staged: Stored) -> None:
-    """Keep the rows that staging set aside, and all landed rows of conflicting ids, as delivered."""
-    set_aside = staged.parts(SET_ASIDE).select(["load_date", "row_id", "reason", "source_rows", "landed"])
-    warehouse.append(SET_ASIDE_SALES, set_aside)
+def keep_ledgers(warehouse: Warehouse, staged: Stored, reloaded: date | None = None) -> None:
+    """Keep the rows that staging set aside, as delivered, and the load date of each row id that is ready."""
+    spark = warehouse.spark
+    if (set_aside := staged.parts(SET_ASIDE)).paths:
+        entry_id = F.xxhash64(F.lit(uuid4().hex), F.monotonically_increasing_id()).alias("entry_id")
+        entries = set_aside.read(spark).select(entry_id, "load_date", "landed.*", "reason", "source_rows")
+        _record(warehouse, SET_ASIDE_SALES, entries, reloaded)
+    if (ready := staged.parts(READY)).paths:
+        _record(warehouse, FACT_LOADS, ready.read(spark).select("row_id", "load_date"), reloaded)
+
 
-    delivery = ["load_date", "row_id"]
-    conflicts = staged.parts(CONFLICTING).select(delivery)
-    whole = F.struct(*LANDING_COLUMNS).alias("landed")
-    rows = landed.select("load_date", F.trim("row_id").alias("row_id"), whole)
+def as_delivered(landed: DataFrame) -> DataFrame:
+    """Each row's `load_date` and trimmed `row_id`, and the whole of it in `landed`."""
+    return landed.select("load_date", F.trim("row_id").alias("row_id"), F.struct(*LANDING_COLUMNS).alias("landed"))
+
+
+def keep_conflicts(warehouse: Warehouse, landed: DataFrame, staged: Stored, reloaded: date | None = None) -> None:
+    """Keep all landed rows of the ids that conflict in their batch."""
+    delivery, rows = ["load_date", "row_id"], as_delivered(landed)
     warehouse.create(CONFLICTING_SALES, rows.schema)
-    if conflicts.paths:
-        warehouse.append(CONFLICTING_SALES, lookup(rows, conflicts.read(warehouse.spark), delivery, "semi"))
+    if (conflicts := staged.parts(CONFLICTING).select(delivery)).paths:
+        _record(warehouse, CONFLICTING_SALES, lookup(rows, conflicts.read(warehouse.spark), delivery, "semi"), reloaded)
 
 
-def merge_facts(warehouse: Warehouse, incoming: DataFrame) -> Figures:
-    """Upsert facts with unique row ids. Only the order months that hold one of these ids are rewritten."""
-    resent = lookup(warehouse.read("fact_sales"), incoming.select("row_id"), "row_id", "semi")
-    metrics = {
-        "inserted_rows": F.count_if(F.col(ACTION) == INSERT),
-        "updated_rows": F.count_if(F.col(ACTION) == UPDATE),
-    }
-    merged = update_facts(warehouse, lambda stored: upsert(stored, incoming, ["row_id"]), resent, metrics)
-    return merged.figures
+def _record(warehouse: Warehouse, table: str, rows: DataFrame, reloaded: date | None) -> None:
+    """Append rows, but for those that an earlier load of the date `reloaded` has left there."""
+    if reloaded and table in warehouse.tables():
+        content = F.struct(*rows.drop("entry_id").columns).alias("_content")
+        earlier = warehouse.read(table).where(F.col("load_date") == reloaded).select(content).distinct()
+        rows = lookup(rows.select("*", content), earlier, "_content", "anti")
+    warehouse.append(table, rows)
 
 
-def update_facts(
-    warehouse: Warehouse,
-    update: Callable[[DataFrame], DataFrame],
-    touched: DataFrame | None = None,
-    metrics: Metrics | None = None,
-) -> Stored:
-    """Pass the order months of the `touched` facts, or all facts, through `update` and store the result.
+def merge_facts(warehouse: Warehouse, incoming: DataFrame) -> Figures:
+    """Upsert facts with unique row ids. Only the files that hold a fact which changes are rewritten."""
+    return upsert(warehouse, "fact_sales", incoming, "row_id", fact_partition(warehouse))
 
-    Facts dated outside the calendar share one partition, so that bad keys cannot multiply the folders.
-    """
+
+def fact_partition(warehouse: Warehouse) -> Column:
+    """Facts are stored by order month."""
     month = F.when(calendar_of(warehouse).spans_key("order_date_key"), key_month("order_date_key"))
-    return warehouse.update_partitions("fact_sales", month.otherwise(0), update, touched, metrics)
+    return month.otherwise(OUTSIDE_CALENDAR)
 
 
 def load_fact_sales(
-    spark: SparkSession, root: str, target: str | None = None, load_date: date = DEFAULT_LOAD_DATE
+    spark: SparkSession, root: str, target: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Upsert the landing table into the fact, against the dimensions as stored, and return the fact."""
     warehouse = Warehouse.branch(spark, root, target)
-    load_facts(warehouse, warehouse.read("raw_sales"), load_date)
+    load_facts(warehouse, warehouse.read("raw_sales"), load_date or date.today())
     return warehouse.read("fact_sales")
 
 

@@ -1,14 +1,27 @@
-"""Upkeep of a warehouse's folders, which grow in number with every load and micro-batch."""
+"""Upkeep of a warehouse's files, which grow in number with every load and micro-batch."""
 
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.folders import Folder
-from starloom.sources.parquet import part_name
+from starloom.functions.rows import literal_rows, sum_or_zero, sums
+from starloom.plans.extract import LANDING_TABLE
+from starloom.plans.rollback import FACT, earlier_states, keep_states, table_totals
+from starloom.schema import BIGINT, STRING, columns
+from starloom.sources.folders import Folder, enclosing, is_hidden
+from starloom.sources.parquet import Stored, part_name
 from starloom.sources.warehouse import Warehouse
+from starloom.star import DIMENSIONS
+
+_LANDING, _STAGING = "landing", "staging"
+
+# Whose storage the files of each label count as. The table of the name dimensions counts for the first of them.
+_OWNERS = {LANDING_TABLE: _LANDING, "fact_sales": FACT, **{each.table: each.name for each in reversed(DIMENSIONS)}}
 
 
 def consolidate(warehouse: Warehouse, max_folders: int) -> list[str]:
-    """Rewrite each table that has more than `max_folders` beyond one per partition, and name these tables."""
+    """Rewrite each table that has more than `max_folders` paths beyond one per partition, and name these tables."""
     rewritten = []
     for table in warehouse.tables():
         parts = [part_name(path) for path in warehouse.stored(table).paths]
@@ -16,25 +29,57 @@ def consolidate(warehouse: Warehouse, max_folders: int) -> list[str]:
             continue
         if all(parts):
             same_part = F.regexp_extract("_metadata.file_path", "=([^/=]+)/[^/]+$", 1)
-            warehouse.update_partitions(table, same_part, lambda rows: rows)
+            warehouse.replace(table, warehouse.write_partitions(table, warehouse.read(table), same_part))
         else:
             warehouse.replace(table, warehouse.read(table).hint("rebalance"))
         rewritten.append(table)
     return rewritten
 
 
-def superseded_folders(warehouse: Warehouse) -> list[str]:
-    """The data folders that no table uses any more.
+def unused_files(warehouse: Warehouse) -> dict[str, int]:
+    """The data files, with their sizes, that neither a table nor the state before an undoable load uses.
+
+    A running query, a branch or another application's load may still need such a file.
+    """
+    published = Warehouse(warehouse.spark, warehouse.root.location)
+    states = [warehouse, published, *earlier_states(published)]
+    in_use = {path for state in states for table in state.tables() for path in state.stored(table).paths}
+    data = Folder(warehouse.spark, warehouse.root / "data")
+    return {
+        file: size
+        for file, size in data.file_sizes().items()
+        if not is_hidden(file.removeprefix(data / "")) and in_use.isdisjoint(enclosing(file))
+    }
+
+
+def free_unused_storage(warehouse: Warehouse, retain: int | None = None) -> DataFrame:
+    """Delete the `unused_files` that were written through this `warehouse` object, and report every table.
 
-    They are only listed. A running query, a branch or a load in progress may still need one, so when to
-    remove them is for the operator to decide.
+    It is for the end of an application that has loaded one or many batches. With `retain`, only so many loads can
+    still be undone afterwards. Files of other applications are never deleted, but counted as `unused_bytes`.
+    `staging` stands for all unused data that belongs to no table of the report.
     """
-    in_use = {path for table in warehouse.tables() for path in warehouse.stored(table).paths}
-    partly_in_use = {path.rpartition("/")[0] for path in in_use if part_name(path)}
+    spark, data = warehouse.spark, warehouse.root / "data/"
+    if retain is not None:
+        keep_states(warehouse, retain)
+    unused = unused_files(warehouse)
+    warehouse.discard(filter(warehouse.has_written, unused))
+    left = unused_files(warehouse)
 
-    def inside(location: str) -> list[str]:
-        return [f"{location}/{name}" for name in Folder(warehouse.spark, location).names()]
+    def owner(file: str) -> str:
+        return _OWNERS.get(file.removeprefix(data).partition("/")[0], _STAGING)
 
-    writes = [write for label in inside(warehouse.root / "data") for write in inside(label)]
-    parts = [path for write in writes if write in partly_in_use for path in inside(write) if part_name(path)]
-    return sorted({*writes, *parts} - in_use - partly_in_use)
+    sizes = Counter()
+    for file, size in unused.items():
+        sizes[owner(file), "unused_bytes" if file in left else "freed_bytes"] += size
+    staging = Stored(columns(), tuple(file for file in left if owner(file) == _STAGING))
+    landed = warehouse.read(LANDING_TABLE).count() if LANDING_TABLE in warehouse.tables() else 0
+    sizes.update({(_LANDING, "total_rows"): landed, (_STAGING, "total_rows"): staging.read(spark).count()})
+    figures = ({"table_name": name, figure: value} for (name, figure), value in sizes.items())
+    schema = columns(table_name=STRING, total_rows=BIGINT, unused_bytes=BIGINT, freed_bytes=BIGINT)
+    return (
+        literal_rows(spark, figures, schema)
+        .unionByName(table_totals(warehouse), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(*sums("total_rows", "current_rows", "revenue"), *(sum_or_zero(n).alias(n) for n in schema.names[2:]))
+    )

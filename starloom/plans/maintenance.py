@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starloom.functions.rows import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.periods import merge_periods
-from starloom.operators.tasks import fan_out
-from starloom.plans.facts import update_facts
+from starloom.operators.upsert import exchange_rows, located
+from starloom.plans.facts import fact_partition
 from starloom.plans.versioning import write_versions
-from starloom.schema import DATE_COLUMNS, END, OPEN_END, START, VALIDITY
+from starloom.schema import DATE_COLUMNS, END, FACT_COLUMNS, OPEN_END, START, VALIDITY
 from starloom.session import run_together
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.star import DIMENSIONS, LEAF_DIMENSIONS, PRODUCT, Dimension, calendar_of, follow
 
@@ -66,20 +67,17 @@ def repoint_facts_to_current(spark: SparkSession, root: str, target: str | None
     Of several current versions the newest is taken. A key whose member has none stays.
     """
     warehouse = Warehouse.branch(spark, root, target)
-
-    def repoint(facts: DataFrame) -> DataFrame:
-        facts = facts.withColumn("repointed", F.lit(False))
-        for dimension in LEAF_DIMENSIONS:
-            moved = {
-                dimension.key: F.coalesce("successor", dimension.key),
-                "repointed": F.col("repointed") | F.col("successor").isNotNull(),
-            }
-            facts = lookup(facts, _successors(warehouse, dimension), dimension.key)
-            facts = facts.withColumns(moved).drop("successor")
-        return facts
-
-    keys = (dimension.key for dimension in LEAF_DIMENSIONS)
-    return update_facts(warehouse, repoint).read(spark).select("row_id", *keys, "repointed")
+    facts = located(warehouse.read("fact_sales")).withColumn("repointed", F.lit(False))
+    for dimension in LEAF_DIMENSIONS:
+        moved = {
+            dimension.key: F.coalesce("successor", dimension.key),
+            "repointed": F.col("repointed") | F.col("successor").isNotNull(),
+        }
+        facts = lookup(facts, _successors(warehouse, dimension), dimension.key).withColumns(moved).drop("successor")
+    with Scratch(spark) as scratch:
+        repointed = scratch.keep(facts.where("repointed"))
+        exchange_rows(warehouse, "fact_sales", repointed, repointed.select(*FACT_COLUMNS), fact_partition(warehouse))
+    return facts.select("row_id", *(dimension.key for dimension in LEAF_DIMENSIONS), "repointed")
 
 
 def export_flat_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -87,7 +85,7 @@ def export_flat_sales(spark: SparkSession, root: str, target: str | None = None)
     warehouse = Warehouse.branch(spark, root, target)
     calendar = calendar_of(warehouse)
     flat = (
-        follow(fan_out(warehouse.read("fact_sales")), warehouse, *reversed(DIMENSIONS))
+        follow(warehouse.read("fact_sales"), warehouse, *reversed(DIMENSIONS))
         .withColumns({name: calendar.day_of(f"{name}_key") for name in DATE_COLUMNS})
         .withColumnsRenamed({dimension.name_column: dimension.name_source for dimension in DIMENSIONS})
     )

@@ -1,14 +1,10 @@
 """The choices that a load leaves to its operator."""
 
 from dataclasses import dataclass
-from datetime import date
 from enum import StrEnum
 
 from starloom.operators.keys import KeyScheme, interleaved_keys
 
-# Versions are dated by a parameter and never by the clock, so that a load can be repeated.
-DEFAULT_LOAD_DATE = date(2025, 7, 1)
-
 
 class OnConflict(StrEnum):
     """What to do when one batch describes a member in several ways."""
@@ -32,6 +28,7 @@ class LoadRules:
     strict: fail the fact step on an unreadable value or a conflicting row id, instead of setting it aside.
     new_keys: how new versions are numbered; see `starloom.operators.keys`.
     lines_per_record: above 1, quoted fields may hold line breaks, in records of up to that many lines.
+    skip_hidden: take staged names that start with a dot or an underscore for unfinished uploads, and only list them.
     """
 
     on_conflict: OnConflict = OnConflict.KEEP_ALL
@@ -39,6 +36,7 @@ class LoadRules:
     strict: bool = False
     new_keys: KeyScheme = interleaved_keys
     lines_per_record: int = 1
+    skip_hidden: bool = False
 
 
 DEFAULT_RULES = LoadRules()

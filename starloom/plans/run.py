@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.plans.extract import LANDING_TABLE, extract
+from starloom.plans.extract import LANDING_TABLE, extract, landed_on
 from starloom.plans.facts import load_facts
-from starloom.plans.rules import DEFAULT_LOAD_DATE, DEFAULT_RULES, LoadRules
+from starloom.plans.rollback import begin_load
+from starloom.plans.rules import DEFAULT_RULES, LoadRules
 from starloom.plans.versioning import load_dimension
 from starloom.quality.runs import summarize_runs
 from starloom.schema import RUN_LOG, START
@@ -50,6 +51,8 @@ def load_steps(
 
     def dimension_step(dimension: Dimension) -> Figures:
         create_star(warehouse)
+        if dimension == DIMENSIONS[0]:
+            begin_load(warehouse, load_date)
         return load_dimension(warehouse, warehouse.read(landing_table), dimension, load_date, rules)
 
     def fact_step() -> Figures:
@@ -57,7 +60,7 @@ def load_steps(
         return load_facts(warehouse, warehouse.read(landing_table), load_date, rules)
 
     dimension_steps = {dimension.name: partial(dimension_step, dimension) for dimension in DIMENSIONS}
-    extract_step = partial(extract, warehouse, stage, landing_table, load_date, rules.lines_per_record)
+    extract_step = partial(extract, warehouse, stage, landing_table, load_date, rules)
     return {"extract": extract_step, **dimension_steps, "sales": fact_step}
 
 
@@ -111,15 +114,21 @@ def run_warehouse_load(
     root: str,
     target: str | None = None,
     stage: str | None = None,
-    load_date: date = DEFAULT_LOAD_DATE,
+    load_date: date | None = None,
     start_from: str | None = None,
 ) -> DataFrame:
     """Load the staged files through landing and all dimensions into the fact, and return the facts."""
     warehouse = Warehouse.branch(spark, root, target)
-    run_steps(warehouse, load_steps(warehouse, load_date, stage), start_from)
+    run_steps(warehouse, load_steps(warehouse, load_date or usual_load_date(warehouse, start_from), stage), start_from)
     return described_facts(warehouse)
 
 
+def usual_load_date(warehouse: Warehouse, first_step: str | None, landing_table: str = LANDING_TABLE) -> date:
+    """Today, but a load that goes on after its extract keeps the date for which that landed."""
+    resumed = first_step not in (None, STEP_NAMES[0])
+    return (resumed and landed_on(warehouse, landing_table)) or date.today()
+
+
 def described_facts(warehouse: Warehouse) -> DataFrame:
     """Each fact with the ids and names of the versions that it refers to, and the days on which they began."""
     facts, described = facts_with(warehouse, SHIP_MODE), []

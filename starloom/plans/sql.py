@@ -262,3 +262,36 @@ LEFT JOIN country_0 ON country_0.key = region_0.parent_key
 LEFT JOIN product_0 ON product_0.key = product_key
 LEFT JOIN subcategory_0 ON subcategory_0.key = product_0.parent_key
 LEFT JOIN category_0 ON category_0.key = subcategory_0.parent_key"""
+
+RETRY_SET_ASIDE_SALES = f"""
+WITH {FACT_LOOKUPS}, {cleaned("set_aside_sales")},
+agreed AS (
+    SELECT * FROM (SELECT DISTINCT * FROM ({resolved(COMPLETE, also="load_date,")}))
+    QUALIFY count(*) OVER (PARTITION BY row_id, load_date) = 1),
+dated AS (SELECT f.*, (SELECT max(load_date) FROM fact_loads WHERE row_id = f.row_id) AS load_date, false AS retried
+          FROM fact_sales f),
+due AS (
+    SELECT * EXCLUDE (load_date), load_date, true FROM agreed r
+    WHERE load_date = (SELECT max(load_date) FROM agreed WHERE row_id = r.row_id)
+      AND NOT EXISTS (SELECT 1 FROM dated f WHERE f.row_id = r.row_id AND (r.load_date > f.load_date) IS NOT TRUE))
+{merged("dated", "due")}"""
+
+ENFORCE_FACT_CONSTRAINTS = f"""
+WITH {FACT_LOOKUPS}
+SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY row_id) AS stored_rows FROM fact_sales)
+WHERE customer_key IN (SELECT key FROM customer_0) AND product_key IN (SELECT key FROM product_0)
+  AND city_key IN (SELECT key FROM city_0) AND ship_mode_key IN (SELECT key FROM ship_mode_0)
+  AND order_date_key IN (SELECT date_key FROM calendar) AND ship_date_key IN (SELECT date_key FROM calendar)
+QUALIFY count(DISTINCT (order_id, order_date_key, ship_date_key, quantity, sales, discount, discount_amount, revenue,
+                        profit)) OVER (PARTITION BY row_id) = 1
+    AND row_number() OVER (PARTITION BY row_id
+                           ORDER BY (customer_key, product_key, city_key, ship_mode_key) DESC) = 1"""
+
+REFRESH_SALES_SUMMARY = f"""
+SELECT (order_date_key // 100)::INT AS order_month, product_id, count(*) FILTER (is_after) AS fact_rows,
+       count(DISTINCT order_id) FILTER (is_after) AS orders, sum(if(is_after, quantity, 0))::BIGINT AS quantity,
+       sum(if(is_after, revenue, 0)) AS revenue, sum(if(is_after, profit, 0)) AS profit,
+       count(*) FILTER (NOT is_after) AS fact_rows_before, sum(if(is_after, 0, revenue)) AS revenue_before
+FROM (SELECT *, true AS is_after FROM ({LOAD_FACT_SALES}) UNION ALL SELECT *, false FROM fact_sales)
+LEFT JOIN dim_product USING (product_key)
+GROUP BY ALL"""

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rows import record
+from starloom.functions.rows import record, sum_or_zero
 from starloom.operators.joins import lookup
 from starloom.operators.keys import greatest_key
 from starloom.operators.scd2 import CHANGE, EXPIRED, INSERTED, apply_batch, as_versions, replay_batches
 from starloom.plans.rules import DEFAULT_RULES, BatchRefused, LoadRules, OnConflict
 from starloom.quality.members import WATCHED, change_counts, most_described, orphan_parents
-from starloom.schema import START
+from starloom.schema import END, START
 from starloom.session import run_together
 from starloom.sources.parquet import Figures, Metrics, Stored
 from starloom.sources.warehouse import Warehouse
@@ -23,9 +23,8 @@ from starloom.star import CURRENT, HISTORY, PRODUCT, Dimension
 
 log = logging.getLogger(__name__)
 
-SKIPPED_MEMBERS = "skipped_members"
+SKIPPED_MEMBERS, ORPHAN_PARENTS = "skipped_members", "orphan_parents"
 USABLE, SKIPPED = "usable", "skipped"
-NAMES_IN_WARNING = 20
 
 
 def load_dimension(
@@ -37,7 +36,8 @@ def load_dimension(
 ) -> Figures:
     """Apply one batch to a dimension, against its parent as stored, and return the step's counts.
 
-    Only the current versions are rewritten. Those that expire join the history, which is left alone.
+    Only the current versions are rewritten. Those that expire join the history, which is left alone. A load
+    date before the start of a version that it would expire is refused.
     """
     batch = landed.withColumn("load_date", F.lit(load_date))
     if not dimension.parent:
@@ -63,10 +63,10 @@ def load_dimension(
             single_current=rules.on_conflict == OnConflict.PICK_ONE,
             new_keys=rules.new_keys,
         )
-        return write_versions(warehouse, dimension.table, versions, _change_metrics())
+        return _write_changes(warehouse, dimension, versions)
 
-    checks, written = run_together(spark, partial(_check, warehouse, staged, dimension), write)
-    with warehouse.transaction():
+    with warehouse.transaction(), warehouse.staging(staged.parts(USABLE)):
+        checks, written = run_together(spark, partial(_check, warehouse, staged, dimension, load_date), write)
         keep_skipped(warehouse, staged)
         warehouse.replace(dimension.table, history + written)
     total_rows = rows_before + written.figures["inserted_rows"]
@@ -90,11 +90,23 @@ def replay_dimension(
     )
     stored = warehouse.stored(dimension.table)
     history = stored.parts(HISTORY)
-    candidates = as_candidates(staged.parts(USABLE).read(spark), dimension)
-    versions = replay_batches((stored - history).read(spark), candidates, dimension.versioning, last_key)
-    with warehouse.transaction():
+    with warehouse.transaction(), warehouse.staging(staged.parts(USABLE)) as usable:
+        current = (stored - history).read(spark)
+        versions = replay_batches(current, as_candidates(usable, dimension), dimension.versioning, last_key)
         keep_skipped(warehouse, staged)
-        warehouse.replace(dimension.table, history + write_versions(warehouse, dimension.table, versions))
+        warehouse.replace(dimension.table, history + _write_changes(warehouse, dimension, versions))
+
+
+def load_dates_in(rows: DataFrame) -> set[date]:
+    return {day for (day,) in rows.select("load_date").distinct().collect()}
+
+
+def waiting_dates(feed: DataFrame, applied: set[date]) -> list[date]:
+    """The feed's load dates that are not applied yet, in order. History cannot take a batch in between."""
+    waiting = sorted(load_dates_in(feed) - applied)
+    if applied and waiting and waiting[0] < max(applied):
+        raise BatchRefused(f"The batch of {waiting[0]} cannot follow that of {max(applied)}.")
+    return waiting
 
 
 def load_names(
@@ -116,11 +128,11 @@ def load_names(
     )
 
     identity = ["dim_name", "member_name"]
-    offered = staged.parts(USABLE).read(spark).groupBy("dim_name", F.col("natural_key").alias("member_name"))
-    fresh = offered.agg(F.min("load_date").alias(START)).join(stored.where("is_current"), identity, "anti")
-    fresh = as_versions(rules.new_keys(fresh, identity, "member_key", last_key or 0), F.col(START))
-    written = write_versions(warehouse, "dim_lookup", fresh, count_each())
-    with warehouse.transaction():
+    with warehouse.transaction(), warehouse.staging(staged.parts(USABLE)) as usable:
+        offered = usable.groupBy("dim_name", F.col("natural_key").alias("member_name"))
+        fresh = offered.agg(F.min("load_date").alias(START)).join(stored.where("is_current"), identity, "anti")
+        fresh = as_versions(rules.new_keys(fresh, identity, "member_key", last_key or 0), F.col(START))
+        written = write_versions(warehouse, "dim_lookup", fresh, count_each())
         keep_skipped(warehouse, staged)
         warehouse.append("dim_lookup", written)
 
@@ -153,13 +165,20 @@ def write_versions(warehouse: Warehouse, table: str, versions: DataFrame, metric
     return warehouse.write(table, versions, metrics, F.when(F.col("is_current"), CURRENT).otherwise(HISTORY))
 
 
-def _change_metrics() -> Metrics:
-    """What a versioning operator did, counted while its result is written."""
-    return {
+def _write_changes(warehouse: Warehouse, dimension: Dimension, versions: DataFrame) -> Stored:
+    """Write the result of a versioning operator, count what it did, and refuse it if time runs backwards."""
+    expired = F.col(CHANGE) == EXPIRED
+    metrics = {
         "inserted_rows": F.count_if(F.col(CHANGE) == INSERTED),
-        "expired_rows": F.count_if(F.col(CHANGE) == EXPIRED),
+        "expired_rows": F.count_if(expired),
         "current_rows": F.count_if("is_current"),
+        "backdated": F.count_if(expired & (F.col(END) < F.col(START))),
     }
+    written = write_versions(warehouse, dimension.table, versions, metrics)
+    if backdated := written.figures.pop("backdated"):
+        warehouse.discard(written.paths)
+        raise BatchRefused(f"The load date lies before the start of {backdated} {dimension.name} versions to expire.")
+    return written
 
 
 def _stage_pairs(warehouse: Warehouse, batch: DataFrame, dimension: Dimension, rules: LoadRules) -> Stored:
@@ -170,6 +189,7 @@ def _stage_pairs(warehouse: Warehouse, batch: DataFrame, dimension: Dimension, r
         metrics["outvoted"] = F.count_if(F.col("reason") == "outvoted")
     staged = write_members(warehouse, pairs, metrics)
     if rules.on_conflict == OnConflict.FAIL and staged.figures["outvoted"]:
+        warehouse.discard(staged.paths)
         raise BatchRefused(f"{staged.figures['outvoted']} variants contradict others of the same {dimension.name}.")
     return staged
 
@@ -182,15 +202,16 @@ def _outvote(pairs: DataFrame) -> DataFrame:
     return lookup(pairs, best, "natural_key").withColumn("reason", reason).drop("best")
 
 
-def _check(warehouse: Warehouse, staged: Stored, dimension: Dimension) -> Figures:
-    """Warn of unknown parents and ambiguous ids, and count the changes before they take effect."""
+def _check(warehouse: Warehouse, staged: Stored, dimension: Dimension, load_date: date) -> Figures:
+    """Record all unknown parents, warn of them and of ambiguous ids, and count the changes before they take effect."""
     if dimension not in WATCHED:
         return {}
     pairs = staged.read(warehouse.spark)
-    orphans = orphan_parents(pairs).orderBy(F.desc("tuples"), "parent_name").take(NAMES_IN_WARNING)
-    if orphans:
-        message = "%s: no current %s for %s; all skipped members are in %s"
-        log.warning(message, dimension.name, dimension.parent.name, dict(orphans), SKIPPED_MEMBERS)
+    report = orphan_parents(pairs).withColumns({"dim_name": F.lit(dimension.name), "load_date": F.lit(load_date)})
+    totals = {"names": F.count("*"), "members": sum_or_zero("tuples"), "example": F.min("parent_name")}
+    if (orphans := warehouse.append(ORPHAN_PARENTS, report, totals))["names"]:
+        message = "%s: %d members name %d parents without a current version, such as %r; all are in %s"
+        log.warning(message, dimension.name, orphans["members"], orphans["names"], orphans["example"], ORPHAN_PARENTS)
     if dimension == PRODUCT and (ambiguous := most_described(pairs.where("identified AND newest_parent")).collect()):
         log.warning("%s: ids with the most descriptions: %s", dimension.name, dict(ambiguous))
     counts = change_counts(pairs, warehouse, dimension).first().asDict()

@@ -7,9 +7,10 @@ from starloom.functions.rows import sum_or_zero
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import with_position
 from starloom.schema import LANDING_COLUMNS
-from starloom.sources.scratch import materialize
-from starloom.sources.stage import require_files, staged_lines
+from starloom.sources.scratch import Scratch, materialize
+from starloom.sources.stage import Stage, require_lines, staged_lines, with_positions
 from starloom.sources.warehouse import Warehouse
+from starloom.staging.files import parse_files
 from starloom.staging.lines import FILE_COUNTS, file_results, is_data_line, parse_lines
 
 EXPECTED_HEADER = ",".join(LANDING_COLUMNS).upper()
@@ -17,8 +18,9 @@ EXPECTED_HEADER = ",".join(LANDING_COLUMNS).upper()
 
 def stage_file_listing(spark: SparkSession, root: str, stage: str | None = None) -> DataFrame:
     """The staged files with their sizes, and whether their header is as expected. None at all is an error."""
-    lines = staged_lines(Warehouse(spark, root), stage)
-    require_files(lines)
+    if stage is not None:
+        return _list_files(spark, Stage(spark, stage))
+    lines = require_lines(Warehouse(spark, root).read("csv_lines"))
     return lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("line") + 1).alias("size_bytes"),
@@ -29,7 +31,13 @@ def stage_file_listing(spark: SparkSession, root: str, stage: str | None = None)
 
 def landing_file_results(spark: SparkSession, root: str, stage: str | None = None) -> DataFrame:
     """The lines parsed, loaded and rejected per file, and their totals in a row without a file name."""
-    files = file_results(parse_lines(staged_lines(Warehouse(spark, root), stage)))
+    if stage is None:
+        files = file_results(parse_lines(Warehouse(spark, root).read("csv_lines")))
+    else:
+        source = Stage(spark, stage)
+        listed = source.files(required=False)
+        parsed = parse_files(Warehouse(spark), source.blocks(listed, Scratch(spark)), "parsed_lines")
+        files = file_results(parsed.read(spark), source.listing(listed))
     files = materialize(files.select("file_name", "status", *FILE_COUNTS, "first_error_line"))
     totals = files.agg(*(sum_or_zero(name).alias(name) for name in FILE_COUNTS))
     return files.unionByName(totals, allowMissingColumns=True)
@@ -50,6 +58,24 @@ def stage_duplicate_files(spark: SparkSession, root: str, stage: str | None = No
     return _twins(placed, words).select("file_name", "first_file", "copies", "fingerprint.body_lines")
 
 
+def _list_files(spark: SparkSession, stage: Stage) -> DataFrame:
+    """One scan, which stores nothing. A file's first line has the least position in its first block."""
+
+    def is_first(condition: Column) -> Column:
+        position = F.when(F.col("block") == 0, F.col("position"))
+        return F.min(F.when(condition, position)).eqNullSafe(F.min(position))
+
+    files, is_filled = stage.files(), F.trim("line") != ""
+    lines = with_positions(stage.blocks(files, Scratch(spark)))
+    tallies = lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        (F.count_if(is_filled) - is_first(is_filled).cast("int")).alias("data_lines"),
+        is_first(F.col("line") == EXPECTED_HEADER).alias("header_ok"),
+    )
+    listed = stage.listing(files).join(tallies, "file_name", "left").fillna(0).fillna(False)
+    return listed.select("file_name", "line_count", "size_bytes", "data_lines", "header_ok")
+
+
 def _twins(lines: DataFrame, line_hashes: list[Column]) -> DataFrame:
     """The files that share their number of lines and their combined line hashes with another file."""
     combined = F.array(*map(F.bit_xor, line_hashes)).alias("hashes")

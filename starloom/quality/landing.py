@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import one_row_each, record, rows_where, sum_or_zero, with_empty_groups
 from starloom.functions.text import trimmed
-from starloom.operators.tasks import fan_out
 from starloom.schema import LANDING_COLUMNS, MAX_LENGTH, MEASURES
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.sales import source_rows, unreadable, with_types
@@ -23,7 +22,8 @@ def landing_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, blanks, padding, exact distinct values and greatest length of every landing column."""
     value, rows = F.col("value"), F.col("rows")
     values = (
-        fan_out(Warehouse(spark, root).read("raw_sales"))
+        Warehouse(spark, root)
+        .read("raw_sales")
         .unpivot([], list(LANDING_COLUMNS), "column_name", "text")
         .groupBy("column_name", F.trim("text").alias("value"))
         .agg(F.count("*").alias("rows"), F.count_if(F.trim("text") != F.col("text")).alias("padded"))
@@ -48,7 +48,7 @@ def stage_type_errors(spark: SparkSession, root: str) -> DataFrame:
         (condition, record(column_name=name, bad_value=F.trim(name))) for name, condition in unreadable().items()
     )
     return (
-        with_types(source_rows(fan_out(Warehouse(spark, root).read("raw_sales"))))
+        with_types(source_rows(Warehouse(spark, root).read("raw_sales")))
         .select(*trimmed("row_id"), errors)
         .groupBy("column_name", "bad_value")
         .agg(F.count("*").alias("source_rows"), F.min("row_id").alias("first_row_id"))

@@ -1,5 +1,6 @@
 """Business reports over the star schema."""
 
+from starloom.reports.ad_hoc import query_star_in_sql
 from starloom.reports.baskets import frequent_product_sets, product_pair_lift
 from starloom.reports.customers import approx_active_customers, customer_cohort_retention, customer_lifetime_value
 from starloom.reports.fulfilment import daily_order_backlog, shipping_delay_by_mode
@@ -33,6 +34,7 @@ __all__ = [
     "product_abc_classes",
     "product_pair_lift",
     "profit_by_discount",
+    "query_star_in_sql",
     "revenue_by_category_year",
     "sales_calendar",
     "segment_revenue_as_was_as_is",

@@ -3,7 +3,7 @@
 For the two estimates, the statements give the exact figures, against which the tests measure the error.
 """
 
-from starloom.staging.sql import CALENDAR
+from starloom.staging.sql import CALENDAR, stored
 
 _BY_PRODUCT = """
 facts AS (
@@ -208,3 +208,17 @@ SORTED_ORDER_VALUES = """
 SELECT first_key // 10000, list(value ORDER BY value)
 FROM (SELECT min(order_date_key) AS first_key, sum(revenue) AS value FROM fact_sales GROUP BY order_id)
 GROUP BY ALL"""
+
+QUERY_STAR_IN_SQL = f"""
+WITH {stored()}, {CALENDAR}
+SELECT year(full_date)::INT AS order_year, quarter(full_date)::INT AS order_quarter, country_0.name AS country_name,
+       category_0.name AS category_name, segment_0.name AS segment_name, ship_mode_0.name AS ship_mode,
+       count(*) AS fact_rows, sum(revenue) AS revenue, sum(profit) AS profit
+FROM fact_sales
+LEFT JOIN calendar ON date_key = order_date_key LEFT JOIN ship_mode_0 ON ship_mode_0.key = ship_mode_key
+LEFT JOIN customer_0 ON customer_0.key = customer_key LEFT JOIN segment_0 ON segment_0.key = customer_0.parent_key
+LEFT JOIN product_0 ON product_0.key = product_key LEFT JOIN subcategory_0 ON subcategory_0.key = product_0.parent_key
+LEFT JOIN category_0 ON category_0.key = subcategory_0.parent_key
+LEFT JOIN city_0 ON city_0.key = city_key LEFT JOIN state_0 ON state_0.key = city_0.parent_key
+LEFT JOIN region_0 ON region_0.key = state_0.parent_key LEFT JOIN country_0 ON country_0.key = region_0.parent_key
+GROUP BY ALL"""

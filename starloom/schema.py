@@ -127,4 +127,12 @@ RUN_LOG = columns(
     error_text=STRING,
 )
 
-TABLES = {**DELIVERY_TABLES, **STAR_TABLES, "dim_date": DIM_DATE, "run_log": RUN_LOG}
+# What the fact loads leave behind: when each row id was written, and the rows that could not be loaded.
+LEDGER_TABLES = {
+    "fact_loads": columns(row_id=STRING, load_date=DATE),
+    "set_aside_sales": columns(
+        entry_id=BIGINT, load_date=DATE, **dict.fromkeys(LANDING_COLUMNS, STRING), reason=STRING, source_rows=BIGINT
+    ),
+}
+
+TABLES = {**DELIVERY_TABLES, **STAR_TABLES, **LEDGER_TABLES, "dim_date": DIM_DATE, "run_log": RUN_LOG}

@@ -1,5 +1,6 @@
 """Folder listings and small text files, on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,11 +13,24 @@ def escape_glob(path: str) -> str:
     return path.translate(_GLOB_ESCAPES)
 
 
+def is_hidden(relative_path: str) -> bool:
+    """Whether Spark takes a step of this path for metadata or an unfinished upload, and so does not list it."""
+    return any(step.startswith((".", "_")) or step.endswith("._COPYING_") for step in relative_path.split("/"))
+
+
+def enclosing(path: str) -> Iterator[str]:
+    """A path and all folders above it."""
+    while path:
+        yield path
+        path = path.rpartition("/")[0]
+
+
 class Folder:
     """A folder reached through Hadoop's FileSystem, with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         path = self._to_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
@@ -28,6 +42,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self / name))
 
@@ -37,6 +54,24 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The location and size of every file at any depth, hidden ones included."""
+        sizes, folders = {}, [self._path] if self.exists() else []
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    sizes[status.getPath().toString()] = status.getLen()
+        return sizes
+
+    def copy_in(self, file: str, name: str) -> str:
+        """Copy a file from any file system to a name in this folder, and return the copy's location."""
+        source, settings = self._to_path(file), self._fs.getConf()
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(source.getFileSystem(settings), source, self._fs, self._to_path(self / name), False, settings)
+        return self / name
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self / name))
         try:
@@ -56,6 +91,25 @@ class Folder:
             raise FileExistsError(self / name)
 
 
+class OwnFolder(Folder):
+    """A uniquely named subfolder that its maker is about to fill, and from which its maker alone may delete."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid4().hex}")
+
+    def remove(self, location: str) -> None:
+        """Delete a file or subfolder, and the folders up to this one in which that leaves no data."""
+        if self.location not in enclosing(location):
+            raise ValueError(f"{location} is not in {self.location}.")
+        for path in enclosing(location):
+            entries = [] if path == location else self._fs.listStatus(self._to_path(path))
+            if not all(is_hidden(entry.getPath().getName()) for entry in entries):
+                return
+            self._fs.delete(self._to_path(path), True)
+            if path == self.location:
+                return
+
+
 class TemporaryFolder(Folder):
     """A newly made, uniquely named subfolder. It goes on `discard`, or when the application ends."""
 

@@ -1,35 +1,43 @@
 """Parquet folders that are written once and never changed."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.rows import named, no_rows
-from starloom.sources.folders import Folder, escape_glob
+from starloom.functions.rows import named, no_rows, sums
+from starloom.sources.folders import Folder, enclosing, escape_glob, is_hidden
 
 Metrics = Mapping[str, Column]
 Figures = dict[str, Any]
 
 _PART = "part"
+_IN_PART = re.compile(rf"(?:^|/){_PART}=([^/]*)(?:/[^/]+)?$")
 
 
 def part_name(path: str) -> str | None:
-    """The value that a folder of a split write stands for; None for any other folder."""
-    column, _, value = path.rpartition("/")[2].partition("=")
-    return value if column == _PART else None
+    """The value that a folder of a split write, or a file in it, stands for; None for any other path."""
+    return found[1] if (found := _IN_PART.search(path)) else None
 
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows at rest: their schema, their folders, and the figures measured while they were written."""
+    """Rows at rest: their schema, their folders or files, and the figures measured while they were written."""
 
     schema: StructType
     paths: tuple[str, ...] = ()
     figures: Figures = field(default_factory=dict)
 
+    @classmethod
+    def of_files(cls, schema: StructType, uris: Iterable[str]) -> "Stored":
+        """Single files, named as in the column `_metadata.file_path`."""
+        return cls(schema, tuple(sorted(unquote(uri).replace(":///", ":/", 1) for uri in uris)))
+
     def __add__(self, other: "Stored") -> "Stored":
         return Stored(self.schema, self.paths + other.paths)
 
@@ -37,6 +45,16 @@ class Stored:
         removed = set(other.paths)
         return Stored(self.schema, tuple(path for path in self.paths if path not in removed))
 
+    def without_files(self, spark: SparkSession, files: "Stored") -> "Stored":
+        """All other rows. A folder that holds one of the files gives way to its remaining files."""
+        affected, paths = {path for file in files.paths for path in enclosing(file)}, []
+        for path in self.paths:
+            inside = Folder(spark, path).file_sizes() if path in affected else [path]
+            paths += sorted(each for each in inside if not is_hidden(each.removeprefix(path)))
+        if strangers := set(files.paths) - set(paths):
+            raise LookupError(f"{min(strangers)} is none of the stored files.")
+        return Stored(self.schema, tuple(paths)) - files
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
             return no_rows(spark, self.schema)
@@ -50,6 +68,13 @@ class Stored:
         return Stored(StructType([self.schema[name] for name in columns]), self.paths)
 
 
+def surplus_rows(spark: SparkSession, before: Stored, after: Stored) -> DataFrame:
+    """The rows of which there are more or fewer after than before, with that `surplus`. Shared paths are not read."""
+    gone, added = (before - after).read(spark), (after - before).read(spark)
+    signed = gone.withColumn("surplus", F.lit(-1)).unionByName(added.withColumn("surplus", F.lit(1)))
+    return signed.groupBy(*added.columns).agg(*sums("surplus")).where("surplus != 0")
+
+
 def write_parquet(rows: DataFrame, path: str, metrics: Metrics | None = None, split_by: Column | None = None) -> Stored:
     """Write rows to a new folder, with one subfolder per value of `split_by` if that is given.
 

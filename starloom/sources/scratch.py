@@ -30,7 +30,7 @@ class Scratch:
     """Room for intermediate tables. A `with` block frees it; otherwise it goes with the application."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self.folder = TemporaryFolder(spark, shared_folder(spark))
 
     def __enter__(self) -> Self:
         return self
@@ -39,10 +39,10 @@ class Scratch:
         self.discard()
 
     def discard(self) -> None:
-        self._folder.discard()
+        self.folder.discard()
 
     def write(self, rows: DataFrame, metrics: Metrics | None = None, split_by: Column | None = None) -> Stored:
-        return write_parquet(rows, self._folder / uuid4().hex, metrics, split_by)
+        return write_parquet(rows, self.folder / uuid4().hex, metrics, split_by)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back."""

@@ -1,89 +1,138 @@
-"""The stage: delivered text files, seen as rows of (file_name, line_no, line)."""
+"""The stage: delivered text files, listed from their metadata and read as lines."""
+
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from pathlib import PurePosixPath
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import literal_rows, no_rows, union_all
 from starloom.operators.joins import lookup
-from starloom.sources.folders import Folder, escape_glob
+from starloom.schema import BIGINT, BOOLEAN, STRING, columns
+from starloom.sources.folders import Folder, escape_glob, is_hidden
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 
+_NO_FILE = "The stage holds no file. Deliver the CSV files before starting the load."
+_BLOCKS = columns(file_name=STRING, block=BIGINT, line=STRING)
+_LISTING = columns(file_name=STRING, size_bytes=BIGINT, skipped=BOOLEAN)
+
 
 class EmptyStageError(RuntimeError):
     """There is nothing to load."""
 
 
-def require_files(lines: DataFrame) -> None:
-    """Refuse an empty stage, which would otherwise replace the landing table with nothing."""
-    if lines.isEmpty():
-        raise EmptyStageError("The stage holds no file. Deliver the CSV files before starting the load.")
+class StagedFile(NamedTuple):
+    """A file's name relative to the stage, its stored size, and whether it is left out as an unfinished upload."""
+
+    file_name: str
+    size_bytes: int
+    skipped: bool
 
 
 class Stage:
-    """A folder of delivered files, plain or compressed, at any depth. They are read and never changed.
+    """A folder of delivered files, plain or compressed, at any depth. They are read and never changed."""
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden, which suits unfinished uploads.
-    """
+    def __init__(self, spark: SparkSession, location: str, skip_hidden: bool = False):
+        """`location` may end in a pattern with a star, such as `/stage/*.csv`, to leave out other files.
 
-    def __init__(self, spark: SparkSession, location: str):
-        """`location` may end in a pattern with a star, such as `/stage/*.csv`, to leave out other files."""
+        With `skip_hidden`, files and folders that are named like unfinished uploads are listed but not read.
+        """
         folder, _, name = str(location).rpartition("/")
-        self._spark = spark
+        self._spark, self._skip_hidden = spark, skip_hidden
         self._folder = Folder(spark, (folder or ".") if "*" in name else location)
-        self._options = {"recursiveFileLookup": True, "pathGlobFilter": name if "*" in name else "*"}
+        self._pattern = name if "*" in name else "*"
+        if not self._folder.exists():
+            raise EmptyStageError(f"The stage {self._folder.location} does not exist.")
+        self._base = self._folder.location.rpartition("/")[0] if self._folder.is_file() else self._folder.location
+
+    def files(self, required: bool = True) -> list[StagedFile]:
+        """All files, whatever their name or size. None at all would replace a landing table with nothing."""
+        sizes = {path.removeprefix(f"{self._base}/"): size for path, size in self._folder.file_sizes().items()}
+        names = sorted(name for name in sizes if fnmatchcase(PurePosixPath(name).name, self._pattern))
+        files = [StagedFile(name, sizes[name], self._skip_hidden and is_hidden(name)) for name in names]
+        if required and all(file.skipped for file in files):
+            raise EmptyStageError(_NO_FILE)
+        return files
+
+    def listing(self, files: Sequence[StagedFile]) -> DataFrame:
+        return literal_rows(self._spark, (file._asdict() for file in files), _LISTING)
+
+    def blocks(self, files: Sequence[StagedFile], scratch: Scratch) -> DataFrame:
+        """Each `line` with its `file_name` and the `block`, the offset at which its task started to read.
+
+        Spark's readers refuse a file with a hidden name, so such a file is read from a copy in `scratch`.
+        """
+        plain, copies = [], []
+        for name in (PurePosixPath(file.file_name) for file in files if file.size_bytes and not file.skipped):
+            if is_hidden(name.name):
+                copies.append(scratch.folder.copy_in(f"{self._base}/{name}", f"{name}/copy-{name.name[-8:]}"))
+            else:
+                plain.append(f"{self._base}/{name}")
+        parts = [no_rows(self._spark, _BLOCKS)]
+        for paths, name in ((plain, _name_below(self._base)), (copies, _name_below(scratch.folder.location, 1))):
+            if paths:
+                parts.append(_with_blocks(self._spark.read.text(list(map(escape_glob, paths))), name))
+        return union_all(parts)
 
     def lines(self, scratch: Scratch) -> DataFrame:
-        """The numbered lines of all files. File names are relative to the folder."""
-        text = self._spark.read.options(**self._options).text(self._pattern())
-        return self.number(self._with_blocks(text), scratch)
+        """The numbered lines of all files."""
+        return number_lines(self.blocks(self.files(), scratch), scratch)
 
     def stream(self, **options: object) -> DataFrame:
-        """The lines of arriving files. A micro-batch holds whole files, which `number` then numbers."""
-        return self._with_blocks(self._spark.readStream.options(**self._options, **options).text(self._pattern()))
+        """The blocks of arriving files, but for hidden and empty ones. A micro-batch holds whole files."""
+        reader = self._spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=self._pattern, **options)
+        return _with_blocks(reader.text(escape_glob(self._folder.location)), _name_below(self._base))
 
-    def number(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-        """Number each file's lines, although many tasks read a large file.
 
-        Each task numbers its own block, and the blocks before it give the offset. The positions are stored
-        first, because they hold for one reading only. So are the offsets, for Spark to see how small they are.
-        """
-        lines = scratch.keep(blocks.withColumn("position", F.monotonically_increasing_id()))
-        lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("block")) - F.col("lines")
-        offsets = (
-            lines.groupBy("uri", "block")
-            .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-            .select(
-                "uri",
-                "block",
-                self._relative_name(F.col("uri")).alias("file_name"),
-                (lines_before - F.col("first_position") + 1).alias("offset"),
-            )
-        )
-        return lookup(lines, scratch.keep(offsets), ["uri", "block"], "inner").select(
-            "file_name", (F.col("position") + F.col("offset")).alias("line_no"), "line"
-        )
-
-    def _pattern(self) -> str:
-        if not self._folder.exists():
-            raise EmptyStageError(f"The stage {self._folder.location} does not exist.")
-        return escape_glob(self._folder.location)
+def with_positions(blocks: DataFrame) -> DataFrame:
+    """Add a `position` that rises by 1 from line to line of a block. It holds for one reading only."""
+    return blocks.withColumn("position", F.monotonically_increasing_id())
+
+
+def line_offsets(placed: DataFrame) -> DataFrame:
+    """For each block of stored lines, what to add to a position to get the line's number in its file."""
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
+    return (
+        placed.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+        .select("file_name", "block", (lines_before - F.col("first_position") + 1).alias("offset"))
+    )
 
-    @staticmethod
-    def _with_blocks(text: DataFrame) -> DataFrame:
-        return text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
 
-    def _relative_name(self, uri: Column) -> Column:
-        steps = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/+")
-        depth = len([step for step in self._folder.location.split("/") if step])
-        return F.array_join(F.slice(steps, F.least(F.lit(depth + 1), F.size(steps)), F.size(steps)), "/")
+def with_line_numbers(placed: DataFrame, offsets: DataFrame) -> DataFrame:
+    numbered = lookup(placed, offsets, ["file_name", "block"], "inner")
+    return numbered.withColumn("line_no", F.col("position") + F.col("offset")).drop("offset")
 
 
-def staged_lines(warehouse: Warehouse, stage: str | None, scratch: Scratch | None = None) -> DataFrame:
-    """The lines of the files in the folder `stage`; without one, those kept in the table `csv_lines`."""
+def number_lines(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows of (file_name, line_no, line), for work that needs every line's number. The lines are stored for it."""
+    placed = scratch.keep(with_positions(blocks))
+    return with_line_numbers(placed, scratch.keep(line_offsets(placed))).select("file_name", "line_no", "line")
+
+
+def staged_lines(warehouse: Warehouse, stage: str | None) -> DataFrame:
+    """The numbered lines of the files in the folder `stage`; without one, those kept in the table `csv_lines`."""
     if stage is None:
         return warehouse.read("csv_lines")
-    return Stage(warehouse.spark, stage).lines(scratch or Scratch(warehouse.spark))
+    return Stage(warehouse.spark, stage).lines(Scratch(warehouse.spark))
+
+
+def require_lines(lines: DataFrame) -> DataFrame:
+    """Refuse an empty table of lines, as `Stage.files` refuses an empty folder."""
+    if lines.isEmpty():
+        raise EmptyStageError(_NO_FILE)
+    return lines
+
+
+def _with_blocks(text: DataFrame, file_name: Column) -> DataFrame:
+    return text.select(file_name, "_metadata.file_block_start", "value").toDF(*_BLOCKS.names)
+
+
+def _name_below(folder: str, extra_steps: int = 0) -> Column:
+    """The path of the file that is being read, relative to a folder and without its last `extra_steps`."""
+    depth = len([step for step in folder.split("/") if step])
+    escaped = F.regexp_extract("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}(.*)(?:/[^/]+){{{extra_steps}}}$", 1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -1,14 +1,15 @@
 """A folder of Parquet tables that changes all or nothing.
 
 Parquet has no UPDATE, and overwriting a table in place leaves it half-written if the job stops. So every
-write goes to a new folder, and a small numbered file in `_commits` says which folders make up each table.
+write goes to a new folder, and a small numbered file in `_commits` says which paths make up each table.
 Readers see the last such file. There is one writer at a time.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from copy import copy
 from threading import Lock
 from typing import Any, Self
 from uuid import uuid4
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.schema import TABLES
-from starloom.sources.folders import Folder, TemporaryFolder
-from starloom.sources.parquet import Figures, Metrics, Stored, part_name, write_parquet
+from starloom.sources.folders import Folder, OwnFolder, TemporaryFolder, enclosing
+from starloom.sources.parquet import Figures, Metrics, Stored, write_parquet
 from starloom.sources.scratch import shared_folder
 
 
@@ -33,8 +34,9 @@ class Warehouse:
         self._commits = Folder(spark, self.root / "_commits")
         self._in_transaction = False
         self._append_lock = Lock()
+        self._written: dict[str, OwnFolder] = {}
         self._version = self._last_version()
-        committed, self._notes = self._read_commit() if self._version else ({}, {})
+        committed, self._notes = self._read_state(f"{self._version}.json") if self._version else ({}, {})
         self._tables = self._plain_tables() | committed
 
     @classmethod
@@ -88,7 +90,32 @@ class Warehouse:
         self, label: str, rows: DataFrame, metrics: Metrics | None = None, split_by: Column | None = None
     ) -> Stored:
         """Write rows that belong to no table yet. One split write can then feed several tables."""
-        return write_parquet(rows, self.root / f"data/{label}/{uuid4().hex}", metrics, split_by)
+        folder = OwnFolder(self.spark, self.root / f"data/{label}")
+        self._written[folder.location] = folder
+        return write_parquet(rows, folder.location, metrics, split_by)
+
+    def write_partitions(self, label: str, rows: DataFrame, partition: Column) -> Stored:
+        """A split write into few files. `partition` takes few values, never null; a large one is spread over tasks."""
+        rows = rows.withColumn("_partition", partition).hint("rebalance", "_partition")
+        return self.write(label, rows, split_by=F.col("_partition"))
+
+    def has_written(self, path: str) -> bool:
+        """Whether this very object wrote a file or folder. It deletes no others."""
+        return not self._written.keys().isdisjoint(enclosing(path))
+
+    def discard(self, paths: Iterable[str]) -> None:
+        """Delete files or folders that this object wrote, and that no table needs."""
+        for path in paths:
+            [folder] = self._written.keys() & set(enclosing(path))
+            self._written[folder].remove(path)
+
+    @contextmanager
+    def staging(self, written: Stored) -> Iterator[DataFrame]:
+        """Read rows that this object wrote and will never publish, and delete them however the block ends."""
+        try:
+            yield written.read(self.spark)
+        finally:
+            self.discard(written.paths)
 
     def replace(self, table: str, rows: DataFrame | Stored, metrics: Metrics | None = None) -> Figures:
         """Make `rows` the whole content of a table."""
@@ -109,27 +136,17 @@ class Warehouse:
         if table not in self._tables:
             self.replace(table, Stored(schema.toNullable()))
 
-    def update_partitions(
-        self,
-        table: str,
-        partition: Column,
-        update: Callable[[DataFrame], DataFrame],
-        touched: DataFrame | None = None,
-        metrics: Metrics | None = None,
-    ) -> Stored:
-        """Rewrite, through `update`, only the partitions that `touched` rows fall into, and return them.
+    def save_state(self) -> str:
+        """Record the tables and notes as they stand, under a name for `saved_state`. No data is copied."""
+        name = f"state-{uuid4().hex}.json"
+        self._write_state(name)
+        return name
 
-        `partition` must take few values, such as calendar months, and never null. Without `touched`, or if
-        the table is not partitioned yet, all of it is rewritten. A large partition is spread over tasks.
-        """
-        stored = rewritten = self.stored(table)
-        if touched is not None and stored.paths and all(map(part_name, stored.paths)):
-            names = touched.select(partition.cast("string")).distinct().collect()
-            rewritten = stored.parts(*(name for (name,) in names))
-        rows = update(rewritten.read(self.spark)).withColumn("_partition", partition)
-        written = self.write(table, rows.hint("rebalance", "_partition"), metrics, F.col("_partition"))
-        self.replace(table, stored - rewritten + written)
-        return written
+    def saved_state(self, name: str) -> Self:
+        """The warehouse as it was saved, for reading."""
+        state = copy(self)
+        state._tables, state._notes = self._read_state(name)
+        return state
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that is published along with the tables, such as a stream's position.
@@ -157,8 +174,8 @@ class Warehouse:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=missing)
 
-    def _read_commit(self) -> tuple[dict[str, Stored], dict[str, Any]]:
-        commit = json.loads(self._commits.read_text(f"{self._version}.json"))
+    def _read_state(self, name: str) -> tuple[dict[str, Stored], dict[str, Any]]:
+        commit = json.loads(self._commits.read_text(name))
         tables = {
             table: Stored(
                 StructType.fromJson(entry["schema"]),
@@ -169,6 +186,10 @@ class Warehouse:
         return tables, commit["notes"]
 
     def _commit(self) -> None:
+        self._write_state(f"{self._version + 1}.json")
+        self._version += 1
+
+    def _write_state(self, name: str) -> None:
         """Paths below the root are stored relative to it, so that the folder can be moved or copied."""
         tables = {
             table: {
@@ -177,6 +198,4 @@ class Warehouse:
             }
             for table, stored in self._tables.items()
         }
-        commit = json.dumps({"tables": tables, "notes": self._notes})
-        self._commits.create_text(f"{self._version + 1}.json", commit)
-        self._version += 1
+        self._commits.create_text(name, json.dumps({"tables": tables, "notes": self._notes}))

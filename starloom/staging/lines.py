@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.csv import count_fields, field_values, split_fields
 from starloom.functions.rows import with_costly
-from starloom.operators.tasks import fan_out
 from starloom.schema import LANDING_COLUMNS
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -15,7 +14,7 @@ FILE_COUNTS = ("rows_parsed", "rows_loaded", "errors_seen")
 
 def is_data_line() -> Column:
     """Everything but a file's header and its blank lines."""
-    return (F.col("line_no") != 1) & (F.trim("line") != "")
+    return ~F.col("line_no").eqNullSafe(1) & (F.trim("line") != "")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fault = F.when(field_count < expected, "too_few").when(field_count > expected, "too_many")
     accepted, rejected = F.col("outcome") == ACCEPTED, F.col("outcome") == REJECTED
     return (
-        with_costly(fan_out(lines), {"fields": split_fields(F.col("line"))})
+        with_costly(lines, {"fields": split_fields(F.col("line"))})
         .withColumn("field_count", count_fields(F.col("fields")))
         .withColumn("outcome", outcome)
         .withColumns(
@@ -43,19 +42,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_results(parsed: DataFrame) -> DataFrame:
-    """One row per file: its size, how many lines were parsed, loaded and rejected, and its first error."""
+def file_results(parsed: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """One row per file: its size, how many lines were parsed, loaded and rejected, and its first error.
+
+    With the `listing` of a stage, every listed file has a row, with its stored size.
+    """
     rejected = F.col("outcome") == REJECTED
-    status = F.when(F.col("errors_seen") == 0, "LOADED").when(F.col("rows_loaded") == 0, "LOAD_FAILED")
-    return (
-        parsed.groupBy("file_name")
-        .agg(
-            F.sum("size_bytes").alias("size_bytes"),
-            F.count_if(F.col("outcome") != SKIPPED).alias("rows_parsed"),
-            F.count_if(F.col("outcome") == ACCEPTED).alias("rows_loaded"),
-            F.count_if(rejected).alias("errors_seen"),
-            F.min(F.when(rejected, F.col("line_no"))).alias("first_error_line"),
-            F.min_by("reason", F.when(rejected, F.col("line_no"))).alias("first_error"),
-        )
-        .withColumn("status", status.otherwise("PARTIALLY_LOADED"))
+    tallies = parsed.groupBy("file_name").agg(
+        F.sum("size_bytes").alias("size_bytes"),
+        F.count_if(F.col("outcome") != SKIPPED).alias("rows_parsed"),
+        F.count_if(F.col("outcome") == ACCEPTED).alias("rows_loaded"),
+        F.count_if(rejected).alias("errors_seen"),
+        F.min(F.when(rejected, F.col("line_no"))).alias("first_error_line"),
+        F.min_by("reason", F.when(rejected, F.col("line_no"))).alias("first_error"),
     )
+    if listing is None:
+        files = tallies.withColumn("skipped", F.lit(False))
+    else:
+        files = listing.join(tallies.drop("size_bytes"), "file_name", "left").fillna(0, FILE_COUNTS)
+    status = F.when(F.col("skipped"), "SKIPPED_AS_HIDDEN").when(F.col("errors_seen") == 0, "LOADED")
+    status = status.when(F.col("rows_loaded") == 0, "LOAD_FAILED").otherwise("PARTIALLY_LOADED")
+    return files.select(*tallies.columns, status.alias("status"))

@@ -3,17 +3,24 @@
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.members import distinct_members
 from starloom.staging.sales import source_rows, typed_line, with_types
-from starloom.star import DIMENSIONS
+from starloom.star import DIMENSIONS, NAME_DIMENSIONS, SHIP_MODE, calendar_of
 
 
 def register_views(warehouse: Warehouse, landing_table: str = "raw_sales") -> None:
     """Make every table a temporary view of its own name, as it stands now.
 
+    The calendar and each dimension in `dim_lookup` have a view too, such as `dim_date` and `dim_segment`.
     Over the landing table, `stage_<dimension>` lists each dimension's distinct members, and `stage_sales`
     the typed order lines, with null for what cannot be read.
     """
     for table in warehouse.tables():
         warehouse.read(table).createOrReplaceTempView(table)
+    if "dim_date" not in warehouse.tables():
+        calendar_of(warehouse).days(warehouse.spark).createOrReplaceTempView("dim_date")
+    if "dim_lookup" in warehouse.tables():
+        for dimension in NAME_DIMENSIONS:
+            versions = dimension.versions(warehouse).withColumnRenamed(SHIP_MODE.name_column, SHIP_MODE.name)
+            versions.createOrReplaceTempView(f"dim_{dimension.name}")
     if landing_table not in warehouse.tables():
         return
     landed = warehouse.read(landing_table)

@@ -12,7 +12,7 @@ from starloom.functions.rows import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.periods import valid_on
 from starloom.operators.scd2 import Versioning
-from starloom.schema import STAR_TABLES, VALIDITY
+from starloom.schema import LEDGER_TABLES, STAR_TABLES, VALIDITY
 from starloom.sources.warehouse import Warehouse
 
 # Loads keep expired versions in folders of their own, which later loads and lookups need not open.
@@ -119,7 +119,7 @@ def create_star(warehouse: Warehouse, calendar: Calendar | None = None) -> None:
     Giving a `calendar` replaces the date dimension, which is how its range is extended.
     """
     with warehouse.transaction():
-        for table, schema in STAR_TABLES.items():
+        for table, schema in (STAR_TABLES | LEDGER_TABLES).items():
             warehouse.create(table, schema)
         if calendar:
             warehouse.set_note("dim_date", [calendar.first.isoformat(), calendar.last.isoformat()])

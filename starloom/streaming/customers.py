@@ -1,7 +1,8 @@
 """A versioned customer dimension, kept current from a stream of batches.
 
 The rows of one load date may arrive in pieces, or after those of a later date. So every distinct
-description is remembered, and the history of just the customers in a micro-batch is derived anew.
+description is remembered, and the history of just the customers in a micro-batch is derived anew. Only the
+files that hold one of them are rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from starloom.functions.rows import no_rows
 from starloom.operators.joins import lookup
 from starloom.operators.scd2 import Versioning, replay_batches
+from starloom.operators.upsert import exchange_rows, located
 from starloom.plans.versioning import USABLE, keep_skipped, write_members
 from starloom.schema import BIGINT, MAX_LENGTH, STRING, VALIDITY, columns
+from starloom.sources.parquet import part_name
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.members import mentions, storage_fault
 from starloom.star import CUSTOMER
 from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
+from starloom.streaming.state import bucket_of
 
 HISTORY_TABLE, OFFERS_TABLE = "customer_history", "customer_descriptions"
 
@@ -39,21 +43,22 @@ def _update_history(warehouse: Warehouse, batch: DataFrame) -> None:
     """A version that was there before keeps its key, and the key of a withdrawn one is never used again."""
     fault = storage_fault(CUSTOMER).when(F.col("parent_name").isNull(), "unknown_parent")
     fault = fault.when(F.length("parent_name") > MAX_LENGTH["segment"], "too_long")
-    members = mentions(batch, CUSTOMER)
-    staged = write_members(warehouse, members.withColumn("reason", fault))
-    usable = staged.parts(USABLE).select(["natural_key", "member_name", "parent_name", "load_date"])
+    spark, bucket, last_key = warehouse.spark, bucket_of("customer_id"), warehouse.note(_LAST_KEY, 0)
+    staged = write_members(warehouse, mentions(batch, CUSTOMER).withColumn("reason", fault))
     keep_skipped(warehouse, staged)
-    warehouse.append(OFFERS_TABLE, usable)
-
-    stored, last_key = warehouse.read(HISTORY_TABLE), warehouse.note(_LAST_KEY, 0)
-    touched = usable.read(warehouse.spark).select(F.col("natural_key").alias("customer_id")).distinct()
-    offers = warehouse.read(OFFERS_TABLE).toDF(*_VERSIONING.values, "load_date")
-    offers = lookup(offers, touched, "customer_id", "semi").distinct()
-    with Scratch(warehouse.spark) as scratch:
-        derived = replay_batches(no_rows(warehouse.spark, _HISTORY), scratch.keep(offers), _VERSIONING, last_key)
+    with warehouse.staging(staged.parts(USABLE)) as usable:
+        usable = usable.select("natural_key", "member_name", "parent_name", "load_date")
+        arrived = warehouse.write_partitions(OFFERS_TABLE, usable.toDF(*_VERSIONING.values, "load_date"), bucket)
+    warehouse.append(OFFERS_TABLE, arrived)
+
+    touched, buckets = arrived.read(spark).select("customer_id").distinct(), list(map(part_name, arrived.paths))
+    offers, stored = (warehouse.stored(table).parts(*buckets).read(spark) for table in (OFFERS_TABLE, HISTORY_TABLE))
+    with Scratch(spark) as scratch:
+        offers = scratch.keep(lookup(offers, touched, "customer_id", "semi").distinct())
+        outdated = scratch.keep(lookup(located(stored), touched, "customer_id", "semi"))
+        derived = replay_batches(no_rows(spark, _HISTORY), offers, _VERSIONING, last_key)
         version = [*_VERSIONING.values, "eff_start_date"]
-        derived = derived.join(stored.select(*version, F.col("customer_key").alias("_known")), version, "left")
-        derived = derived.withColumn("customer_key", F.coalesce("_known", "customer_key"))
-        history = lookup(stored, touched, "customer_id", "anti").unionByName(derived.select(*_HISTORY.names))
-        figures = warehouse.replace(HISTORY_TABLE, history, {"last_key": F.max("customer_key")})
-    warehouse.set_note(_LAST_KEY, max(last_key, figures["last_key"] or 0))
+        derived = derived.join(outdated.select(*version, F.col("customer_key").alias("_known")), version, "left")
+        derived = derived.withColumn("customer_key", F.coalesce("_known", "customer_key")).select(*_HISTORY.names)
+        figures = exchange_rows(warehouse, HISTORY_TABLE, outdated, derived, bucket, {"key": F.max("customer_key")})
+    warehouse.set_note(_LAST_KEY, max(last_key, figures["key"] or 0))

@@ -1,26 +1,27 @@
 """The sales fact, kept current from a stream of order lines and corrections.
 
 Per row id, the latest load date wins whose rows do not contradict each other. A late piece of a batch can
-still contradict a result that was merged before, so every delivered result is remembered, and so is the
+still contradict a result that was merged before, so every delivered row and result is remembered, and so is the
 fact as the stream found it. From its first start, the stream must be the only writer of its row ids.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.plans.facts import keep_unloaded, merge_facts, stage_facts, update_facts
-from starloom.session import run_together
-from starloom.sources.parquet import Stored
+from starloom.operators.upsert import exchange_rows, located
+from starloom.plans.facts import CONFLICTING_SALES, as_delivered, fact_partition, keep_ledgers, merge_facts, stage_facts
+from starloom.sources.parquet import part_name
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.results import CONFLICTING, READY
 from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
+from starloom.streaming.state import bucket_of
 
 DELIVERED_TABLE, ORIGINAL_TABLE = "delivered_facts", "fact_sales_before_stream"
 
+_DELIVERY = ["load_date", "row_id"]
+
 
 def stream_fact_upsert(spark: SparkSession, root: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge the arriving batches of the feed into the fact, against the dimensions as stored."""
@@ -31,37 +32,55 @@ def stream_fact_upsert(spark: SparkSession, root: str, target: str | None = None
 
 
 def _merge_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-    staged = stage_facts(warehouse, batch)
-    delivered = staged.parts(READY, CONFLICTING).select(["row_id", "load_date", "outcome", "fact"])
-    warehouse.append(DELIVERED_TABLE, delivered)
-    run_together(
-        warehouse.spark, partial(_merge_winners, warehouse, delivered), partial(keep_unloaded, warehouse, batch, staged)
-    )
-
-
-def _merge_winners(warehouse: Warehouse, delivered: Stored) -> None:
-    spark = warehouse.spark
-    touched = delivered.read(spark).select("row_id").distinct()
-    agreed = F.bool_and(F.col("outcome") == READY) & (F.min("fact") == F.max("fact"))
-    winners = (
-        lookup(warehouse.read(DELIVERED_TABLE), touched, "row_id", "semi")
-        .groupBy("row_id", "load_date")
-        .agg(F.min("fact").alias("fact"), agreed.alias("agreed"))
-        .groupBy("row_id")
-        .agg(F.max_by("fact", F.when(F.col("agreed"), F.col("load_date"))).alias("fact"))
-    )
-    with Scratch(spark) as scratch:
-        decided = scratch.write(winners, split_by=F.when(F.isnull("fact"), CONFLICTING).otherwise(READY))
-        merge_facts(warehouse, decided.parts(READY).read(spark).select("fact.*"))
-
-        once_ready = (warehouse.stored(DELIVERED_TABLE) - delivered).parts(READY).read(spark)
-        withdrawn = decided.parts(CONFLICTING).read(spark).select("row_id").join(once_ready, "row_id", "semi")
-        if not withdrawn.isEmpty():
-            _restore(warehouse, scratch.keep(withdrawn))
-
-
-def _restore(warehouse: Warehouse, row_ids: DataFrame) -> None:
+    known = _remember(warehouse, batch)
+    with Scratch(warehouse.spark) as scratch:
+        verdicts = scratch.write(_verdicts(known), {"conflicts": F.count_if("conflicts")})
+        deliveries = verdicts.read(warehouse.spark)
+        winners = deliveries.groupBy("row_id").agg(
+            F.max_by("fact", F.when(~F.col("conflicts"), F.col("load_date"))).alias("fact"),
+            F.bool_or(~F.col("conflicted")).alias("was_merged"),
+        )
+        is_withdrawn = F.isnull("fact") & F.col("was_merged")
+        decided = scratch.write(winners, {"withdrawn": F.count_if(is_withdrawn)})
+        winners = decided.read(warehouse.spark)
+        merge_facts(warehouse, winners.dropna(subset="fact").select("fact.*"))
+        if decided.figures["withdrawn"]:
+            _restore(warehouse, winners.where(is_withdrawn).select("row_id"), scratch)
+
+        warehouse.create(CONFLICTING_SALES, as_delivered(batch).schema)
+        if verdicts.figures["conflicts"]:
+            rows = lookup(known.dropna(subset="landed"), deliveries.where("conflicts").drop("fact"), _DELIVERY, "inner")
+            unrecorded = rows.where("is_new OR conflicted IS NOT TRUE")
+            warehouse.append(CONFLICTING_SALES, unrecorded.select(*_DELIVERY, "landed"))
+
+
+def _remember(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Store a micro-batch's `landed` rows and its results, which have an `outcome`. Return all those of its row ids."""
+    spark, staged = warehouse.spark, stage_facts(warehouse, batch)
+    with warehouse.staging(staged):
+        keep_ledgers(warehouse, staged)
+        results = staged.parts(READY, CONFLICTING).read(spark).select(*_DELIVERY, "outcome", "fact")
+        rows = results.unionByName(as_delivered(batch).dropna(subset="row_id"), allowMissingColumns=True)
+        arrived = warehouse.write_partitions(DELIVERED_TABLE, rows, bucket_of("row_id"))
+    warehouse.append(DELIVERED_TABLE, arrived)
+    earlier = (warehouse.stored(DELIVERED_TABLE) - arrived).parts(*map(part_name, arrived.paths)).read(spark)
+    earlier = lookup(earlier, arrived.read(spark).select("row_id").distinct(), "row_id", "semi")
+    return earlier.withColumn("is_new", F.lit(False)).unionByName(arrived.read(spark).withColumn("is_new", F.lit(True)))
+
+
+def _verdicts(known: DataFrame) -> DataFrame:
+    """Whether each id `conflicts` in a load date, and whether it `conflicted` before; null if it had no result then."""
+
+    def contradict(counts: Column) -> Column:
+        fact = F.when(counts, F.col("fact"))
+        return F.bool_or(F.when(counts, F.col("outcome") == CONFLICTING)) | (F.min(fact) != F.max(fact))
+
+    verdicts = contradict(F.lit(True)).alias("conflicts"), contradict(~F.col("is_new")).alias("conflicted")
+    return known.dropna(subset="outcome").groupBy(*_DELIVERY).agg(F.min("fact").alias("fact"), *verdicts)
+
+
+def _restore(warehouse: Warehouse, row_ids: DataFrame, scratch: Scratch) -> None:
     """Put row ids back as they were before the stream, which removes those that it inserted."""
     originals = lookup(warehouse.read(ORIGINAL_TABLE), row_ids, "row_id", "semi")
-    merged = lookup(warehouse.read("fact_sales"), row_ids, "row_id", "semi")
-    update_facts(warehouse, lambda facts: lookup(facts, row_ids, "row_id", "anti").unionByName(originals), merged)
+    merged = scratch.keep(lookup(located(warehouse.read("fact_sales")), row_ids, "row_id", "semi"))
+    exchange_rows(warehouse, "fact_sales", merged, originals, fact_partition(warehouse))

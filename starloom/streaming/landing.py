@@ -1,32 +1,65 @@
 """Continuous landing: every file that reaches the stage is appended to the landing table exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.extract import land
-from starloom.schema import BIGINT, LANDING_COLUMNS, STRING, columns
+from starloom.plans.extract import land, store_parsed
+from starloom.schema import LANDING_COLUMNS, STRING, columns
+from starloom.sources.folders import is_hidden
 from starloom.sources.scratch import Scratch
 from starloom.sources.stage import Stage
 from starloom.sources.warehouse import Warehouse
+from starloom.staging.files import parse_files
 from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
 
 STREAMED_TABLE = "streamed_sales"
-_LANDED = columns(**dict.fromkeys((*LANDING_COLUMNS, "file_name"), STRING), line_no=BIGINT)
+_TALLY_TABLE = f"{STREAMED_TABLE}_files"
 
 
 def stream_land_files(
-    spark: SparkSession, root: str, target: str | None = None, stage: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    root: str,
+    target: str | None = None,
+    stage: str | None = None,
+    pace: Pace = CATCH_UP,
+    skip_hidden: bool = False,
 ) -> DataFrame:
     """Land the files arriving in the folder `stage`, or else in `csv_lines`, and return all landed rows.
 
     They go to a table of their own, because a batch load replaces its landing table.
     """
     warehouse = Warehouse(spark, target)
-    warehouse.create(STREAMED_TABLE, _LANDED)
-    files = Stage(spark, stage) if stage else None
+    warehouse.create(STREAMED_TABLE, columns(**dict.fromkeys((*LANDING_COLUMNS, "file_name"), STRING)))
+    if stage is None:
+        stream, append = arrivals(spark, root, "csv_lines", pace), _append_lines
+    else:
+        source = Stage(spark, stage, skip_hidden)
+        _append_overlooked(source, warehouse)
+        stream, append = source.stream(**pace.options), partial(_append_files, source)
+    return consume(warehouse, STREAMED_TABLE, stream, append, pace).select("file_name", *LANDING_COLUMNS)
+
+
+def _append_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    land(warehouse, store_parsed(warehouse, lines, STREAMED_TABLE), STREAMED_TABLE, append=True)
+
+
+def _append_files(source: Stage, warehouse: Warehouse, blocks: DataFrame) -> None:
+    parsed = parse_files(warehouse, blocks, STREAMED_TABLE)
+    names = parsed.read(warehouse.spark).select("file_name").distinct()
+    listing = source.listing(source.files(required=False)).join(names, "file_name", "right")
+    land(warehouse, parsed, STREAMED_TABLE, listing, append=True)
+    _append_overlooked(source, warehouse)
 
-    def append(warehouse: Warehouse, batch: DataFrame) -> None:
-        with Scratch(spark) as scratch:
-            land(warehouse, files.number(batch, scratch) if files else batch, STREAMED_TABLE, append=True)
 
-    lines = files.stream(**pace.options) if files else arrivals(spark, root, "csv_lines", pace)
-    return consume(warehouse, STREAMED_TABLE, lines, append, pace).select("file_name", *LANDING_COLUMNS)
+def _append_overlooked(source: Stage, warehouse: Warehouse) -> None:
+    """Land the hidden and the empty files, which Spark's file source does not deliver, unless they are on record."""
+    files = [file for file in source.files(required=False) if is_hidden(file.file_name) or not file.size_bytes]
+    if files and _TALLY_TABLE in warehouse.tables():
+        landed = source.listing(files).join(warehouse.read(_TALLY_TABLE), "file_name", "semi")
+        known = {row.file_name for row in landed.collect()}
+        files = [file for file in files if file.file_name not in known]
+    if files := [file for file in files if not file.skipped]:
+        with Scratch(warehouse.spark) as scratch:
+            parsed = parse_files(warehouse, source.blocks(files, scratch), STREAMED_TABLE)
+        land(warehouse, parsed, STREAMED_TABLE, source.listing(files), append=True)

@@ -69,7 +69,7 @@ def stream_step_failures(spark: SparkSession, root: str, target: str | None = No
     """
     warehouse = Warehouse(spark, target)
     warehouse.create("daily_steps", _DAILY_STEPS)
-    logged = arrivals(spark, root, "run_log", pace).drop("mart", "error_text")
+    logged = arrivals(spark, root, "run_log", pace, with_appends=True).drop("mart", "error_text")
     return consume(warehouse, "daily_steps", first_sightings(logged), _add_attempts, pace)
 
 

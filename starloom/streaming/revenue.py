@@ -1,25 +1,27 @@
 """Weekly revenue per category, kept current while late rows and corrections arrive.
 
-A correction may move a line to another week at any time, so each row id's counted line is stored. Totals
-are summed again from the lines of the months that changed, which leaves no rounding drift.
+A correction may move a line to another week at any time, so each row id's counted line is stored. Each
+bucket of row ids has its own subtotals, which are summed again when it changes. That leaves no rounding drift.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import year_month
+from starloom.functions.rows import sums
 from starloom.functions.text import trimmed
+from starloom.operators.upsert import FILE, FINGERPRINT, exchange_rows, located
 from starloom.schema import BIGINT, DATE, DOUBLE, STRING, columns
-from starloom.sources.parquet import part_name
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.staging.sales import typed, with_types
 from starloom.star import calendar_of
 from starloom.streaming.sink import CATCH_UP, Pace, arrivals, consume
+from starloom.streaming.state import bucket_of, buckets_in
 
-TOTALS_TABLE, LINES_TABLE = "weekly_revenue", "weekly_revenue_lines"
+TOTALS_TABLE, SUBTOTALS_TABLE, LINES_TABLE = "weekly_revenue", "weekly_revenue_subtotals", "weekly_revenue_lines"
 
 _TOTALS = columns(week_start=DATE, category=STRING, order_lines=BIGINT, revenue=DOUBLE)
+_SUBTOTALS = columns(bucket=BIGINT, **{column.name: column.dataType for column in _TOTALS})
 
 # Of a row id's lines, the greatest in these columns counts.
 _PRECEDENCE = ("load_date", "order_date", "sales", "discount", "category")
@@ -39,28 +41,35 @@ def stream_weekly_revenue(
     )
     with warehouse.transaction():
         warehouse.create(TOTALS_TABLE, _TOTALS)
+        warehouse.create(SUBTOTALS_TABLE, _SUBTOTALS)
         warehouse.create(LINES_TABLE, lines.schema)
     return consume(warehouse, TOTALS_TABLE, lines, _update_weeks, pace)
 
 
 def _update_weeks(warehouse: Warehouse, batch: DataFrame) -> None:
+    buckets = _count_lines(warehouse, batch)
     week_start = F.date_sub("order_date", F.weekday("order_date"))
-    before = warehouse.stored(LINES_TABLE)
-    with Scratch(warehouse.spark) as scratch:
-        arrived = scratch.keep(_counted(batch))
-        touched = arrived.unionByName(warehouse.read(LINES_TABLE).join(arrived, "row_id", "semi"))
-        rewritten = warehouse.update_partitions(
-            LINES_TABLE, year_month(week_start), lambda lines: _counted(lines.unionByName(arrived)), touched
-        )
-    replaced = before - warehouse.stored(LINES_TABLE)
-    outdated = year_month(F.col("week_start")).isin([int(part_name(path)) for path in replaced.paths])
-    totals = (
-        rewritten.read(warehouse.spark)
-        .groupBy(week_start.alias("week_start"), "category")
+    changed = (
+        warehouse.stored(LINES_TABLE)
+        .parts(*buckets)
+        .read(warehouse.spark)
+        .groupBy(bucket_of("row_id").alias("bucket"), week_start.alias("week_start"), "category")
         .agg(F.count("*").alias("order_lines"), F.sum(F.col("sales") * (1 - F.col("discount"))).alias("revenue"))
     )
-    warehouse.replace(TOTALS_TABLE, warehouse.read(TOTALS_TABLE).where(~outdated).unionByName(totals))
+    unchanged = warehouse.read(SUBTOTALS_TABLE).where(~F.col("bucket").cast("string").isin(buckets))
+    warehouse.replace(SUBTOTALS_TABLE, unchanged.unionByName(changed))
+    weeks = warehouse.read(SUBTOTALS_TABLE).groupBy("week_start", "category")
+    warehouse.replace(TOTALS_TABLE, weeks.agg(*sums("order_lines", "revenue")))
 
 
-def _counted(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("row_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("line")).select("row_id", "line.*")
+def _count_lines(warehouse: Warehouse, batch: DataFrame) -> list[str]:
+    """Store the arriving lines that take precedence, in place of those counted so far. Return their buckets."""
+    line = F.struct(*_PRECEDENCE)
+    with Scratch(warehouse.spark) as scratch:
+        arrived = scratch.keep(batch.groupBy("row_id").agg(F.max(line).alias("line")).select("row_id", "line.*"))
+        buckets = buckets_in(arrived, "row_id")
+        stored = located(warehouse.stored(LINES_TABLE).parts(*buckets).read(warehouse.spark))
+        compared = arrived.join(stored.select("row_id", line.alias("counted"), FILE, FINGERPRINT), "row_id", "left")
+        due = scratch.keep(compared.where(F.isnull("counted") | (line > F.col("counted"))))
+        exchange_rows(warehouse, LINES_TABLE, due.dropna(subset=FILE), due.select(*batch.columns), bucket_of("row_id"))
+    return buckets

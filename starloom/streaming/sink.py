@@ -32,10 +32,14 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def arrivals(spark: SparkSession, root: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet file or folder `<root>/<table>.parquet` as a stream, with the table's declared schema."""
+def arrivals(spark: SparkSession, root: str, table: str, pace: Pace, *, with_appends: bool = False) -> DataFrame:
+    """The Parquet file or folder `<root>/<table>.parquet` as a stream, with the table's declared schema.
+
+    `with_appends` adds what the warehouse's own jobs write to the table. A row that they rewrite arrives again.
+    """
+    places = f"{table}.parquet,data/{table}/*" if with_appends else f"{table}.parquet"
     # A file source takes a plain path for a folder. The braces make it a pattern, which a file matches too.
-    pattern = f"{escape_glob(str(root))}/{{{table}.parquet}}"
+    pattern = f"{escape_glob(str(root))}/{{{places}}}"
     return spark.readStream.schema(TABLES[table]).options(**pace.options).parquet(pattern)
 
 

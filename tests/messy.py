@@ -40,6 +40,10 @@ def messy_tables(seed):
         ),
         "csv_lines": _files(random),
         "run_log": _with_repeats(random, _runs(random)),
+        "set_aside_sales": [
+            {"entry_id": n, "load_date": random.choice(_DAYS[:3]), **_sale(random)} for n in range(900)
+        ],
+        "fact_loads": [(str(random.randrange(600)), random.choice(_DAYS[:3])) for _ in range(500)],
     }
 
 

@@ -1,6 +1,8 @@
 """Build small warehouses, and compare results regardless of row order."""
 
+import inspect
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -12,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.schema import LANDING_COLUMNS, OPEN_END, TABLES
 
-SINCE = date(2020, 1, 1)
+SINCE, LOAD_DATE = date(2020, 1, 1), date(2025, 7, 1)
 OPEN = (SINCE, OPEN_END, True)
 HEADER = ",".join(LANDING_COLUMNS).upper()
 
@@ -51,6 +53,11 @@ def fact(**changes):
     return dict(zip(TABLES["fact_sales"].names, values, strict=True)) | changes
 
 
+def dated(job):
+    """The job as of `LOAD_DATE`, if it takes a load date."""
+    return partial(job, load_date=LOAD_DATE) if "load_date" in inspect.signature(job).parameters else job
+
+
 def csv_text(*sales):
     return "\n".join([HEADER, *(",".join(row.values()) for row in sales)]) + "\n"
 

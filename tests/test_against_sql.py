@@ -8,7 +8,7 @@ import pytest
 from pyspark.java_gateway import ensure_callback_server_started
 
 from starloom import plans, quality, reports, streaming
-from tests.tables import SPREAD_OUT, assert_matches_sql, executed_plan
+from tests.tables import SPREAD_OUT, assert_matches_sql, dated, executed_plan
 
 STATEMENTS = {
     getattr(package, name): statement
@@ -24,7 +24,7 @@ def compare(spark, root, job, is_empty):
         with pytest.raises(RuntimeError, match="The stage holds no file"):
             job(spark, root)
         return
-    result = job(spark, root)
+    result = dated(job)(spark, root)
     assert_matches_sql(result, root, STATEMENTS[job])
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
 

@@ -67,4 +67,9 @@ def test_tidy_merges_folders_within_partitions_and_removes_nothing(run, spark, t
     assert_same_rows(tidied.read("plain"), warehouse.read("plain"))
     assert_same_rows(tidied.stored("split").parts("1").read(spark), [(1,), (3,)] * 3)
     listed = capsys.readouterr().out.splitlines()
-    assert len(listed) == 7 and halves.parts("1").paths[0] in listed
+    folders = {file.rpartition("/")[0] for file in listed}
+    assert folders == {*warehouse.stored("plain").paths, *warehouse.stored("split").paths, *halves.parts("1").paths}
+
+
+def test_undo_without_a_load_exits_with_one(run, tmp_path):
+    assert run("undo", tmp_path) == 1

@@ -5,15 +5,13 @@ import pytest
 
 from starloom import plans
 from starloom.operators.keys import consecutive_keys
-from starloom.plans.rules import DEFAULT_LOAD_DATE, BatchRefused, LoadRules, OnConflict
+from starloom.plans.rules import BatchRefused, LoadRules, OnConflict
 from starloom.plans.versioning import load_dimension
 from starloom.schema import MAX_LENGTH, OPEN_END
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CITY, CUSTOMER, HISTORY, NAME_DIMENSIONS, PRODUCT, REGION, STATE, SUBCATEGORY
 from tests import naive
-from tests.tables import SINCE, STAR, assert_same_rows, read_table, sale, tuples, write_tables
-
-DAY = DEFAULT_LOAD_DATE
+from tests.tables import LOAD_DATE, SINCE, STAR, assert_same_rows, read_table, sale, tuples, write_table, write_tables
 
 
 def stored_versions(root, dimension):
@@ -30,7 +28,7 @@ def star_with(spark, folder, *sales, **tables):
 
 
 def load(warehouse, dimension, **rules):
-    return load_dimension(warehouse, warehouse.read("raw_sales"), dimension, DAY, LoadRules(**rules))
+    return load_dimension(warehouse, warehouse.read("raw_sales"), dimension, LOAD_DATE, LoadRules(**rules))
 
 
 @pytest.mark.parametrize(
@@ -47,8 +45,9 @@ def load(warehouse, dimension, **rules):
 )
 def test_load_matches_row_by_row_versioning(spark, root, job, dimension):
     offers = naive.candidates(read_table(root, "raw_sales"), dimension, naive.current_keys(root, dimension.parent))
-    expected = naive.apply_batch(stored_versions(root, dimension), offers, DAY, job is plans.load_null_safe_cities)
-    assert_versions(job(spark, root), root, dimension, expected)
+    null_safe = job is plans.load_null_safe_cities
+    expected = naive.apply_batch(stored_versions(root, dimension), offers, LOAD_DATE, null_safe)
+    assert_versions(job(spark, root, load_date=LOAD_DATE), root, dimension, expected)
 
 
 def test_replay_matches_loading_batch_by_batch(spark, root):
@@ -68,11 +67,11 @@ def test_single_version_load_keeps_the_most_frequent_variant(spark, root, tmp_pa
         stays = max((version[0] for version in current if tuple(version[1:4]) == winner), default=None)
         for version in current:
             if version[0] != stays:
-                version[5:] = DAY, False
+                version[5:] = LOAD_DATE, False
         if stays is None:
-            expected.append([None, *winner, DAY, OPEN_END, True])
+            expected.append([None, *winner, LOAD_DATE, OPEN_END, True])
 
-    first = plans.load_single_version_products(spark, root, tmp_path)
+    first = plans.load_single_version_products(spark, root, tmp_path, LOAD_DATE)
     assert_versions(first, root, PRODUCT, expected)
     assert_same_rows(plans.load_single_version_products(spark, root, tmp_path), first)
 
@@ -87,8 +86,9 @@ def test_names_are_added_once(spark, root, tmp_path):
     }
     new = offered - {row[1:3] for row in stored if row[5]}
 
-    first = tuples(plans.load_name_dimensions(spark, root, tmp_path))
-    assert_same_rows(naive.without_new_keys(first, stored), stored + [(None, *n, DAY, OPEN_END, True) for n in new])
+    first = tuples(plans.load_name_dimensions(spark, root, tmp_path, LOAD_DATE))
+    added = [(None, *name, LOAD_DATE, OPEN_END, True) for name in new]
+    assert_same_rows(naive.without_new_keys(first, stored), stored + added)
     assert_same_rows(plans.load_name_dimensions(spark, root, tmp_path), first)
 
 
@@ -142,8 +142,9 @@ def test_member_with_only_expired_versions_is_inserted_but_not_counted_as_new(sp
 
 def test_moved_region_versions_its_states_and_cities(spark, tmp_path):
     root = write_tables(tmp_path, **STAR, raw_sales=[sale(country="Southland")])
-    new = plans.load_geography_chain(spark, root).where(f"eff_start_date = '{DAY}' AND is_current")
-    expected = [("country", None), ("region", DAY), ("state", DAY), ("city", DAY)]
+    versions = plans.load_geography_chain(spark, root, load_date=LOAD_DATE)
+    new = versions.where(f"eff_start_date = '{LOAD_DATE}' AND is_current")
+    expected = [("country", None), ("region", LOAD_DATE), ("state", LOAD_DATE), ("city", LOAD_DATE)]
     assert_same_rows(new.select("dim_name", "parent_since"), expected)
 
 
@@ -152,3 +153,36 @@ def test_keys_can_be_consecutive(spark, tmp_path):
     load(warehouse, CUSTOMER, new_keys=consecutive_keys)
     keys = warehouse.read("dim_customer").select("customer_key", "customer_id")
     assert_same_rows(keys, [(n, f"C-{n}") for n in range(1, 5)])
+
+
+def test_all_unknown_parents_are_reported_with_their_number(spark, tmp_path, caplog):
+    segments = [f"Club {n}" for n in range(30)]
+    warehouse = star_with(spark, tmp_path, *(sale(customer_id=c, segment=s) for s in segments for c in "ab"))
+    with caplog.at_level(logging.WARNING):
+        load(warehouse, CUSTOMER)
+    assert "60 members name 30 parents" in caplog.text
+    assert_same_rows(warehouse.read("orphan_parents"), [(name, 2, "customer", LOAD_DATE) for name in segments])
+
+
+def test_load_is_dated_today_and_cannot_be_followed_by_an_earlier_change(spark, tmp_path):
+    root, today = write_tables(tmp_path, **STAR, raw_sales=[sale(customer_name="Ann Elm")]), date.today()
+    versions = plans.load_dim_customer(spark, root, root)
+    assert today <= versions.where("is_current").first().eff_start_date <= date.today()
+    write_table(tmp_path / "raw_sales.parquet", "raw_sales", [sale()])
+    with pytest.raises(BatchRefused, match="before the start"):
+        plans.load_dim_customer(spark, root, root, SINCE)
+    assert_same_rows(Warehouse(spark, root).read("dim_customer"), versions)
+
+
+def test_replay_applies_each_batch_once(spark, tmp_path):
+    def replay(*months):
+        feed = [sale(load_date=date(2025, month, 1), product_name=f"Pot {month}") for month in months]
+        root = write_tables(tmp_path, **STAR, sales_feed=feed)
+        return plans.replay_product_history(spark, root, root).toArrow()
+
+    first = replay(8, 9)
+    assert_same_rows(replay(8, 9), first)
+    ends = {"Clay Pot": date(2025, 8, 1), "Pot 8": date(2025, 9, 1), "Pot 9": date(2025, 10, 1), "Pot 10": OPEN_END}
+    assert_same_rows(replay(8, 9, 10).select(["product_name", "eff_end_date"]), ends.items())
+    with pytest.raises(BatchRefused, match="cannot follow"):
+        replay(7, 8, 9, 10)

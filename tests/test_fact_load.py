@@ -5,12 +5,13 @@ from pyspark import TaskContext
 
 from starloom import plans
 from starloom.functions.dates import Calendar
+from starloom.operators import upsert
 from starloom.plans.facts import load_facts
-from starloom.plans.rules import DEFAULT_LOAD_DATE, BatchRefused, LoadRules
-from starloom.schema import TABLES
+from starloom.plans.rules import BatchRefused, LoadRules
+from starloom.schema import LANDING_COLUMNS, TABLES
 from starloom.sources.warehouse import Warehouse
 from starloom.star import create_star
-from tests.tables import OPEN, STAR, assert_same_rows, fact, sale, write_tables
+from tests.tables import LOAD_DATE, OPEN, STAR, assert_same_rows, fact, sale, write_table, write_tables
 
 
 def star(spark, folder, *facts, **tables):
@@ -19,7 +20,7 @@ def star(spark, folder, *facts, **tables):
 
 def load(warehouse, *sales, **rules):
     landed = warehouse.spark.createDataFrame(list(sales), TABLES["raw_sales"])
-    return load_facts(warehouse, landed, DEFAULT_LOAD_DATE, LoadRules(**rules))
+    return load_facts(warehouse, landed, LOAD_DATE, LoadRules(**rules))
 
 
 def test_upsert_overwrites_every_stored_copy_and_counts_repeats_once(spark, tmp_path):
@@ -40,7 +41,7 @@ def test_unusable_rows_are_kept_whole_with_all_their_faults(spark, tmp_path):
     }
     warehouse = star(spark, tmp_path)
     figures = load(warehouse, *faulty.values())
-    kept = warehouse.read("set_aside_sales").select("reason", "landed.*")
+    kept = warehouse.read("set_aside_sales").select("reason", *LANDING_COLUMNS)
     assert_same_rows(kept, [(reason, *row.values()) for reason, row in faulty.items()])
     assert (figures["source_rows"], figures["staged_rows"], figures["dropped_rows"]) == (4, 0, 4)
     assert (figures["city_gaps"], figures["customer_gaps"], figures["product_gaps"]) == (1, 1, 0)
@@ -65,14 +66,44 @@ def test_strict_load_publishes_nothing(spark, tmp_path, bad):
 
 def test_correction_moves_month_and_leaves_other_months_unwritten(spark, tmp_path):
     april = fact(row_id="april", order_date_key=20250401)
-    warehouse = star(spark, tmp_path, april)
-    load(warehouse, sale())
+    warehouse = star(spark, tmp_path)
+    load(warehouse, sale(), sale(row_id="april", order_date="4/1/2025"))
     april_folders = warehouse.stored("fact_sales").parts("202504").paths
     load(warehouse, sale(order_date="4/2/2025"))
     assert_same_rows(warehouse.read("fact_sales"), [april, fact(order_date_key=20250402)])
     assert april_folders and set(april_folders) < set(warehouse.stored("fact_sales").paths)
 
 
+@pytest.mark.parametrize("broadcast", [0, upsert.BROADCAST_FINGERPRINTS])
+def test_merge_writes_only_what_changed(spark, tmp_path, monkeypatch, broadcast):
+    monkeypatch.setattr(upsert, "BROADCAST_FINGERPRINTS", broadcast)
+    warehouse = star(spark, tmp_path / "odd [name] 100%+é", fact(row_id="adopted"))
+
+    def files_after(*sales):
+        load(warehouse, *sales)
+        return set(warehouse.read("fact_sales").inputFiles())
+
+    batch = sale(), sale(row_id="neighbour"), sale(row_id="april", order_date="4/1/2025")
+    first = files_after(*batch)
+    assert files_after(*batch) == first
+    inserted = files_after(sale(row_id="new"))
+    assert inserted > first
+    assert len(inserted - files_after(sale(profit="1"))) == 1
+    others = [fact(row_id=row_id) for row_id in ("adopted", "neighbour", "new")]
+    expected = [fact(profit=1.0), fact(row_id="april", order_date_key=20250401), *others]
+    assert_same_rows(warehouse.read("fact_sales"), expected)
+
+
+def test_correction_keeps_the_other_files_of_an_adopted_folder(spark, tmp_path):
+    root = write_tables(tmp_path, **STAR, fact_sales=None)
+    for row_id in "12":
+        write_table(tmp_path / "fact_sales.parquet" / f"{row_id}.parquet", "fact_sales", [fact(row_id=row_id)])
+    load(Warehouse(spark, root), sale(profit="1"))
+    facts = Warehouse(spark, root).read("fact_sales")
+    assert_same_rows(facts, [fact(profit=1.0), fact(row_id="2")])
+    assert any(file.endswith("/2.parquet") for file in facts.inputFiles())
+
+
 def test_failed_tasks_change_neither_facts_nor_figures(spark, tmp_path):
     def fail_at_the_end_of_the_first_attempt(batches):
         yield from batches
@@ -82,7 +113,7 @@ def test_failed_tasks_change_neither_facts_nor_figures(spark, tmp_path):
     warehouse, ids = star(spark, tmp_path), [str(n) for n in range(50)]
     landed = spark.createDataFrame([sale(row_id=row_id) for row_id in ids], TABLES["raw_sales"]).coalesce(2)
     flaky = landed.mapInArrow(fail_at_the_end_of_the_first_attempt, landed.schema)
-    figures = load_facts(warehouse, flaky, DEFAULT_LOAD_DATE)
+    figures = load_facts(warehouse, flaky, LOAD_DATE)
     assert (figures["source_rows"], figures["inserted_rows"]) == (50, 50)
     assert_same_rows(warehouse.read("fact_sales"), [fact(row_id=row_id) for row_id in ids])
 

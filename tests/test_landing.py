@@ -3,9 +3,11 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from starloom import plans, quality
+from starloom import plans, quality, streaming
 from starloom.functions.csv import count_fields, field_values, split_fields
 from starloom.plans.extract import extract
+from starloom.plans.housekeeping import unused_files
+from starloom.plans.rules import LoadRules
 from starloom.sources.scratch import Scratch
 from starloom.sources.stage import EmptyStageError, Stage
 from starloom.sources.warehouse import Warehouse
@@ -70,7 +72,8 @@ def test_line_breaks_in_quoted_fields(spark, tmp_path, lines_per_record, landed,
     quoted = ('"{}"'.format(name.replace('"', '""')) for name in names)
     (tmp_path / "sales.csv").write_text(csv_text(*(sale(product_name=name) for name in ('"cut off', *quoted))))
     warehouse = Warehouse(spark)
-    assert extract(warehouse, str(tmp_path), "landed", lines_per_record=lines_per_record)["errors_seen"] == rejected
+    rules = LoadRules(lines_per_record=lines_per_record)
+    assert extract(warehouse, str(tmp_path), "landed", rules=rules)["errors_seen"] == rejected
     assert_same_rows(warehouse.read("landed").select("product_name"), [(name,) for name in names[:landed]])
 
 
@@ -81,3 +84,50 @@ def test_empty_stage_fails_before_any_write(spark, tmp_path, stage):
     with pytest.raises(EmptyStageError):
         plans.extract_to_landing(spark, root, tmp_path / "target", str(tmp_path / stage))
     assert not (tmp_path / "target").exists()
+
+
+def odd_stage(folder):
+    """Files of all kinds of names and encodings. Each has one sale, whose row id is the file's name, or is empty."""
+    names = ["a.csv", "_b.csv", "_shop/c.csv", "shop/.d.csv.gz", "crlf.csv", "e.csv.gz"]
+    files = {name: csv_text(sale(row_id=name)).encode() for name in names}
+    files["crlf.csv"] = files["crlf.csv"].replace(b"\n", b"\r\n")
+    files = {name: gzip.compress(text) if name.endswith(".gz") else text for name, text in files.items()}
+    for name, content in (files := files | {"empty.csv": b""}).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder), files
+
+
+@pytest.mark.parametrize(
+    ("job", "tally"),
+    [(plans.extract_to_landing, "raw_sales_files"), (streaming.stream_land_files, "streamed_sales_files")],
+)
+def test_every_file_is_landed_and_reported_with_its_stored_size(spark, tmp_path, job, tally):
+    (stage, files), root = odd_stage(tmp_path / "stage"), str(tmp_path / "warehouse")
+    for _ in range(2):
+        assert_same_rows(job(spark, root, root, stage).select("row_id"), [(name,) for name in files if files[name]])
+    expected = [(name, len(content), int(bool(content)), "LOADED") for name, content in files.items()]
+    tallies = Warehouse(spark, root).read(tally)
+    assert_same_rows(tallies.select("file_name", "size_bytes", "rows_loaded", "status"), expected)
+
+
+def test_every_file_is_listed_and_skipping_hidden_ones_is_a_choice(spark, tmp_path):
+    (stage, files), root = odd_stage(tmp_path / "stage"), str(tmp_path / "warehouse")
+    listed = [(name, 2 * bool(text), len(text), int(bool(text)), bool(text)) for name, text in files.items()]
+    assert_same_rows(quality.stage_file_listing(spark, root, stage), listed)
+    assert quality.landing_file_results(spark, root, stage).count() == len(files) + 1
+    assert plans.extract_to_landing(spark, root, root, stage, skip_hidden=True).count() == 3
+    skipped = Warehouse(spark, root).read("raw_sales_files").where("status = 'SKIPPED_AS_HIDDEN'").select("file_name")
+    assert_same_rows(skipped, [("_b.csv",), ("_shop/c.csv",), ("shop/.d.csv.gz",)])
+
+
+def test_first_line_is_skipped_whatever_it_holds_and_rejects_are_numbered_across_tasks(spark, tmp_path, settings):
+    lines = csv_text(*(sale(row_id=str(n)) for n in range(1, 201))).splitlines()
+    (tmp_path / "headless.csv").write_text("\n".join([*lines[1:], lines[0], "", "cut off"]))
+    settings({"spark.sql.files.maxPartitionBytes": 5000})
+    stage, root = str(tmp_path / "headless.csv"), str(tmp_path / "warehouse")
+    landed = plans.extract_to_landing(spark, root, root, stage).select("row_id")
+    assert_same_rows(landed, [(row_id,) for row_id in (*map(str, range(2, 201)), "ROW_ID")])
+    assert not unused_files(Warehouse(spark, root))
+    rejects = plans.landing_rejected_lines(spark, root, stage=stage)
+    assert_same_rows(rejects, [("headless.csv", 203, "cut off", "too_few", 1)])

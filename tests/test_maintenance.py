@@ -17,6 +17,7 @@ def test_repointing_changes_only_keys_and_only_once(spark, messy, tmp_path):
     before, after = (Warehouse(spark, root).read("fact_sales") for root in (messy, tmp_path))
     keys = ("customer_key", "product_key", "city_key")
     assert_same_rows(after.drop(*keys), before.drop(*keys))
+    assert spark.read.parquet(*after.inputFiles()).columns == before.columns
     assert plans.repoint_facts_to_current(spark, tmp_path).where("repointed").isEmpty()
 
 

@@ -5,8 +5,6 @@ import re
 import pytest
 
 from starloom import plans, quality, reports
-from starloom.operators import tasks
-from starloom.sources.warehouse import Warehouse
 from tests.tables import executed_plan
 
 
@@ -28,11 +26,8 @@ def test_each_value_is_parsed_once(spark, sample):
     assert executed_plan(plans.stage_sales_typed(spark, sample)).count("RLIKE") == 6
 
 
-def test_large_input_is_not_fanned_out(spark, large_sample, monkeypatch):
-    landed = Warehouse(spark, large_sample).read("raw_sales")
-    assert ("RoundRobin" in executed_plan(tasks.fan_out(landed))) == (spark.sparkContext.defaultParallelism > 2)
-    monkeypatch.setattr(tasks, "MAX_TASK_BYTES", 1000)
-    assert tasks.fan_out(landed) is landed
+def test_landed_rows_are_not_shuffled_before_they_are_counted(spark, large_sample):
+    assert "RoundRobin" not in executed_plan(quality.fact_staging_counts(spark, large_sample))
 
 
 def test_ranking_is_cut_before_its_shuffle(spark, sample):

@@ -2,11 +2,13 @@
 
 import os
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
 from starloom import plans, streaming
+from starloom.plans.run import LoadFailed
 from starloom.sources.warehouse import Warehouse
 from starloom.star import CUSTOMER
 from starloom.streaming import sql
@@ -116,6 +118,44 @@ def test_contradicted_results_are_taken_back(spark, tmp_path):
     assert_same_rows(contradicted, [*stored, fact(row_id="3", profit=8.0)])
 
 
+@pytest.mark.parametrize("cuts", [(0, 4), (0, 2, 3, 4)])
+def test_conflicting_rows_are_kept_however_they_arrive(spark, tmp_path, cuts):
+    rows = [sale(load_date=AUGUST, profit=profit) for profit in ("1", "?", "2", "1")]
+    delivery = Delivery(spark, tmp_path, streaming.stream_fact_upsert, "sales_feed", **STAR)
+    for start, stop in pairwise(cuts):
+        delivery.add(*rows[start:stop])
+    assert delivery.run().isEmpty()
+    kept = Warehouse(spark, delivery.target).read("conflicting_sales")
+    assert_same_rows(kept.select("landed.*", "load_date"), rows)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (streaming.stream_customer_history, "customer_history"),
+        (streaming.stream_weekly_revenue, "weekly_revenue_lines"),
+    ],
+)
+def test_one_arriving_row_rewrites_one_file(spark, tmp_path, job, table):
+    delivery = Delivery(spark, tmp_path, job, "sales_feed")
+
+    def files_after(*rows):
+        delivery.add(*rows).run()
+        return set(Warehouse(spark, delivery.target).read(table).inputFiles())
+
+    before = files_after(*(sale(load_date=AUGUST, row_id=str(n), customer_id=f"C-{n}") for n in range(100)))
+    assert len(before) > 10 and len(before - files_after(sale(load_date=SEPTEMBER, segment="Trade"))) == 1
+
+
+def test_failed_load_shows_in_the_step_monitor(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    for attempts in (1, 2):
+        with pytest.raises(LoadFailed):
+            plans.run_warehouse_load(spark, root, root, str(tmp_path / "absent"))
+        days = streaming.stream_step_failures(spark, root, tmp_path / "monitor")
+        assert_same_rows(days.groupBy("step_name").sum("attempts", "failures"), [("extract", attempts, attempts)])
+
+
 def test_member_is_no_longer_new_once_it_is_loaded(spark, tmp_path):
     stranger = sale(customer_id="C-2")
     delivery = Delivery(spark, tmp_path, streaming.stream_new_members, "sales_feed", **STAR, raw_sales=[stranger])

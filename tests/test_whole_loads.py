@@ -5,12 +5,12 @@ import pytest
 
 from starloom import plans, quality
 from starloom.plans import backfill
-from starloom.plans.rules import DEFAULT_LOAD_DATE, BatchRefused, LoadRules, OnConflict
+from starloom.plans.rules import BatchRefused, LoadRules, OnConflict
 from starloom.plans.run import STEP_NAMES, LoadFailed, load_steps, run_steps
 from starloom.plans.sql import BACKFILL_OF_FIVE_BATCHES, BACKFILL_OF_THREE_BATCHES
 from starloom.sources.warehouse import Warehouse
 from tests.messy import LOAD_DATES
-from tests.tables import assert_matches_sql, assert_same_rows, csv_text, sale, write_tables
+from tests.tables import LOAD_DATE, assert_matches_sql, assert_same_rows, csv_text, sale, write_tables
 
 
 def test_failed_step_stops_the_run_and_the_next_one_resumes_there(spark, tmp_path):
@@ -20,7 +20,7 @@ def test_failed_step_stops_the_run_and_the_next_one_resumes_there(spark, tmp_pat
 
     def attempt(on_conflict, start_from=None):
         warehouse = Warehouse(spark, root)
-        steps = load_steps(warehouse, DEFAULT_LOAD_DATE, str(stage), LoadRules(on_conflict))
+        steps = load_steps(warehouse, LOAD_DATE, str(stage), LoadRules(on_conflict))
         return run_steps(warehouse, steps, start_from)
 
     with pytest.raises(LoadFailed, match="resume from product") as failure:
