@@ -6,6 +6,7 @@ so these are never shuffled. A benchmark that is too large for one index is sear
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,9 +23,9 @@ from starloom.llm.bm25 import BlockMaxIndex, inverse_frequency
 from starloom.llm.texts import SLICE_BYTES, hashed_words, per_text, readable
 from starloom.sources.scratch import Scratch
 
-# Items are indexed in entries of at most this many words. Passages are twice as long and start this far apart, so
-# every copy of an entry lies wholly within one of them.
-ENTRY_WORDS = 32
+# Items are indexed, and documents are searched, in windows of so many words that overlap by half. Passages are twice
+# as long as entries, so every copy of an entry lies wholly within one of them.
+ENTRY_WORDS = 16
 
 # A slice of documents is scored as a matrix of passages by blocks, so a larger index takes smaller slices.
 _SLICE_BYTES_TIMES_BLOCKS = 2**27
@@ -41,14 +42,15 @@ class LeakRule:
     gram_words: a word of a question or answer is matched if it lies in a run of this many words, or in the whole
         part if that is shorter, that also stands near the passage. An item with fewer words matches nothing.
     min_overlap: a question or answer has leaked if this share of its words is matched.
-    lone_words: if only one of the two has leaked, it takes this many matched words to rule out chance.
+    telling_words: so many matched words rule out chance. They are needed if only one of the two parts has leaked,
+        and they suffice if they are copied in one run.
     shard_words: one index holds about this many words. Results do not depend on it.
     """
 
     min_score: float = 0.5
     gram_words: int = 4
     min_overlap: float = 0.7
-    lone_words: int = 13
+    telling_words: int = 13
     shard_words: int = 1_000_000
 
 
@@ -112,25 +114,24 @@ class _Shard:
         shares = dict.fromkeys(("question_overlap", "answer_overlap", "bm25"), pa.float64())
         self.result_type = pa.list_(pa.struct({**shares, "item_id": items["item_id"].type}))
 
-        lengths = self._words.lengths
-        entries = -(-lengths // ENTRY_WORDS)
-        item, number = unroll(0, entries)
-        starts = self._words.offsets[item] + number * lengths[item] // entries[item]
-        self._item_of_entry = item
-        self.index = BlockMaxIndex(Ragged(self._words.values, np.append(starts, lengths.sum())), idf, mean_length)
+        entries, self._item_of_entry, _ = _windows(self._words, ENTRY_WORDS)
+        self.index = BlockMaxIndex(entries, idf, mean_length)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = hashed_words(texts)
-        text_of, number = unroll(0, np.maximum((words.lengths - 1) // ENTRY_WORDS, 1))
-        starts = number * ENTRY_WORDS
-        lengths = np.minimum(words.lengths[text_of] - starts, 2 * ENTRY_WORDS)
-        passages = Ragged(words.values[unroll(words.offsets[text_of] + starts, lengths)[1]], offsets_of(lengths))
+        passages, text_of, starts = _windows(words, 2 * ENTRY_WORDS)
 
-        found = [{} for _ in range(len(texts))]
+        # A text is cut into stretches as long as the item, and all hits in one stretch are verified together.
+        hits = defaultdict(float)
         for passage, entry, score in self.index.search(passages, self._rule.min_score):
-            text, item = text_of[passage], self._item_of_entry[entry]
-            reach = len(self._words[item])
-            nearby = words[text][max(starts[passage] - reach, 0) : starts[passage] + lengths[passage] + reach]
+            item = self._item_of_entry[entry]
+            place = text_of[passage], item, starts[passage] // len(self._words[item])
+            hits[place] = max(hits[place], score)
+
+        found = [{} for _ in range(len(texts))]
+        for (text, item, stretch), score in hits.items():
+            length = len(self._words[item])
+            nearby = words[text][max(stretch - 1, 0) * length : (stretch + 2) * length + 2 * ENTRY_WORDS]
             if verdict := self._verify(item, nearby.tolist()):
                 best, best_score = found[text].get(item, (verdict, score))
                 found[text][item] = max(best, verdict), max(best_score, score)
@@ -147,11 +148,21 @@ class _Shard:
         matched = [_matched_words(part, nearby, min(rule.gram_words, len(part))) for part in parts]
         overlaps = [count / len(part) if part else None for count, part in zip(matched, parts, strict=True)]
         leaked = [overlap >= rule.min_overlap for overlap in overlaps if overlap is not None]
-        if all(leaked) or (any(leaked) and sum(matched) >= rule.lone_words):
+        is_telling = any(leaked) and sum(matched) >= rule.telling_words
+        if all(leaked) or is_telling or _matched_words(words, nearby, rule.telling_words):
             return sum(matched), *overlaps
         return None
 
 
+def _windows(texts: Ragged, width: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Windows that overlap by half and cover each text, with the text and the first word of each."""
+    text_of, number = unroll(0, np.maximum((texts.lengths - 1) // (width // 2), 1))
+    starts = number * (width // 2)
+    lengths = np.minimum(texts.lengths[text_of] - starts, width)
+    _, places = unroll(texts.offsets[text_of] + starts, lengths)
+    return Ragged(texts.values[places], offsets_of(lengths)), text_of, starts
+
+
 def _matched_words(part: list[int], nearby: list[int], width: int) -> int:
     def grams(words: list[int]) -> Iterator[tuple[int, ...]]:
         return zip(*(words[shift:] for shift in range(width)), strict=False)
@@ -169,10 +180,11 @@ def _shards(items: DataFrame, rule: LeakRule) -> Iterator[_Shard]:
     )
     length = F.size("words")
     is_indexed = length >= rule.gram_words
+    entries = F.when(is_indexed, F.greatest(F.floor((length - 1) / (ENTRY_WORDS // 2)), F.lit(1)))
     totals = {
-        "items": F.count_if(is_indexed),
-        "words": sum_or_zero(F.when(is_indexed, length)),
-        "entries": sum_or_zero(F.when(is_indexed, F.ceil(length / ENTRY_WORDS))),
+        "items": F.count(entries),
+        "entries": sum_or_zero(entries),
+        "words": sum_or_zero(length + (entries - 1) * (ENTRY_WORDS // 2)),
     }
     hashed = items.select("item_id", *named({"words": F.concat(question, answer), "question_words": F.size(question)}))
     with Scratch(spark) as scratch:

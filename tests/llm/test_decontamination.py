@@ -59,7 +59,16 @@ def test_leaks_are_found_anywhere_and_alike_in_any_number_of_shards(spark):
     assert_same_rows(found.select(["doc_id", "item_id"]), expected)
     overlaps = {row["doc_id"]: (row["question_overlap"], row["answer_overlap"]) for row in found.to_pylist()}
     assert {overlaps[n] for n in range(80)} == {(1, 1)} and overlaps[81] == (1, 0)
-    assert_same_rows(leaks(find_leaks(rows, items, LeakRule(shard_words=500))), found)
+    assert_same_rows(leaks(find_leaks(rows, items, LeakRule(shard_words=900))), found)
+
+
+def test_short_run_out_of_a_long_item_is_a_leak(spark):
+    random = Random(4)
+    item = sentence(random, 200).split()
+    runs = [item[start : start + length] for length in (13, 9) for start in range(0, 180, 3)]
+    rows = documents(spark, [(n, " ".join(["x", *run, "x", sentence(random, 50)])) for n, run in enumerate(runs)])
+    kept = drop_contaminated(rows, frame(spark, ITEMS, [(1, " ".join(item), None)])).toPandas().doc_id
+    assert (kept >= 60).sum() == 60 and (kept < 60).sum() <= 3
 
 
 def test_odd_rows_and_clashing_columns(spark):
