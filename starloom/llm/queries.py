@@ -19,6 +19,13 @@ from starloom.sources.scratch import shared_folder
 
 MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 
+# What `archived_pages` returns, in plain DuckDB SQL. The tests compare the two.
+ARCHIVED_PAGES = """
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+             if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+      FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages))"""
+
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{root}/{table}.parquet"))

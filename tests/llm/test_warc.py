@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import zlib
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -42,6 +43,8 @@ def test_greatest_page_of_each_large_payload_stays(spark, tmp_path):
     ]
     target = tmp_path / "archives [100% new]"
     assert_same_rows(queries.archived_pages(spark, str(tmp_path), str(target)), expected)
+    pages = duckdb.read_parquet(str(tmp_path / "pages.parquet"))
+    assert_same_rows(pages.query("pages", queries.ARCHIVED_PAGES).fetchall(), expected)
 
     stored = {int(page): record for record in records_in(target) if (page := record.get("WARC-Page-ID"))}
     for n, record in stored.items():
