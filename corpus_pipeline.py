@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept, and learns whatever it needs from that. Its result is written as
 Parquet to the shared checkpoint folder, so a lost executor costs only tasks of the running stage.
+
+In every stage, texts of any length are read whole, further columns pass through whatever their names, and an empty
+table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,45 @@ from starloom.sources.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the corpus has labels for."""
+    """Drop the documents that are not clearly in one of the languages that the corpus has labels for.
+
+    Null texts and those without a letter go, and so do texts that fit two languages equally. A null `lang` only means
+    that the row teaches nothing; if all are null, no language is known and no row stays. Repeated rows fare alike.
+    """
     return keep_languages(docs, train_languages(docs, multilingual_vocabulary()))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, keep the document with the smallest id."""
+    """Of exact and near copies, keep the document with the smallest id.
+
+    A repeated row stays once, and empty texts are copies of each other. Rows with a null id or text all count as
+    different.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the table `benchmark`."""
+    """Drop the documents that give away an item of the table `benchmark`.
+
+    Only the text decides, so repeated rows fare alike. Null and empty texts stay, and such items match nothing.
+    """
     return drop_contaminated(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count the characters anew."""
+    """Replace personal data by placeholders, and count the characters anew.
+
+    Every row stays, repeated or not. A null text stays null, and its `n_chars` is null.
+    """
     return redact(docs, personal_spans(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle the documents, so that each source's share goes with the square root of its size."""
+    """Repeat and shuffle the documents, so that each source's share goes with the square root of its size.
+
+    Null is a source like any, null and empty texts have size 0, and repeated rows are drawn alike. The columns `copy`
+    and `shuffle_key` are added or replaced.
+    """
     return replicate(docs, repetition_rates(docs))
 
 
