@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import Ragged, hash_rows, offsets_of, portions
 from starloom.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_jaccard, weighted_jaccards
+from starloom.llm.id_sets import IdSet
 from starloom.llm.texts import SLICE_BYTES, digest, hashed_words, per_text, readable, text_slices
 from starloom.llm.tiles import BLOCK_LOAD, Tile, compare_in_tiles
 from starloom.operators.components import connected_components
@@ -85,16 +86,12 @@ def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
 
     Of several rows with the id that is kept, one with the least text stays.
     """
-    spark = documents.sparkSession
-    losers = _classes(documents, rule).where("doc_id != class_id").select("doc_id", F.lit("lost").alias("fate"))
-    repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit("repeated"))
-    fates = losers.union(repeated).groupBy("doc_id").agg(F.min("fate").alias("_fate"))
-    fates = Scratch(spark).write(fates, split_by=F.col("_fate"))
-
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    single = lookup(rows, fates.read(spark), "doc_id", "anti")
-    chosen = lookup(rows, fates.parts("repeated").read(spark), "doc_id", "semi")
-    return single.union(chosen.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")))).select("row.*")
+    scratch = Scratch(documents.sparkSession)
+    losers = _classes(documents, rule).where("doc_id != class_id").select("doc_id")
+    repeated = IdSet(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"), scratch)
+    rows = IdSet(losers, scratch).reject(documents.select("doc_id", F.struct("*").alias("row")), "doc_id")
+    chosen = repeated.select(rows, "doc_id").groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")))
+    return repeated.reject(rows, "doc_id").union(chosen).select("row.*")
 
 
 def _classes(documents: DataFrame, rule: Resemblance) -> DataFrame:
@@ -122,7 +119,7 @@ def _near_links(signed: DataFrame, texts: DataFrame, rule: Resemblance, scratch:
     members = signed.select("node", "load", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("partner"), F.count("*").alias("members"))
     members = scratch.keep(lookup(members, shared.where("members > 1"), "bucket", "inner"))
-    texts = lookup(texts, members.select("node").distinct(), "node", "semi")
+    texts = IdSet(members.select("node"), scratch).select(texts, "node")
     texts = scratch.keep(texts.select("node", readable().alias("text")).distinct())
 
     followers = members.where("node != partner")

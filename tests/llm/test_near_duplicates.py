@@ -8,8 +8,10 @@ import pytest
 
 from starloom.llm.arrays import Ragged
 from starloom.llm.bag_minhash import Bags, signatures, weighted_jaccards
+from starloom.llm.id_sets import IdSet
 from starloom.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
 from starloom.llm.tiles import compare_in_tiles
+from starloom.sources.scratch import Scratch
 from tests.llm.prose import documents, edited, frame, sentence, similarity, smallest_reachable, with_clashes
 from tests.tables import assert_same_rows, tuples
 
@@ -42,6 +44,14 @@ def test_matrix_of_similarities_is_exact():
     assert weighted_jaccards(units, units.take(np.arange(2, len(texts)))).tolist() == expected
 
 
+def test_id_set_picks_exactly_its_ids(spark):
+    inside, outside = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1], [None, -64, -2, 1, 62, 127, 2**63 - 2]
+    chosen = IdSet(documents(spark, zip([None, *inside, *inside])).select("doc_id"), Scratch(spark))
+    rows = documents(spark, zip(inside + outside)).select("doc_id")
+    assert_same_rows(chosen.select(rows, "doc_id"), zip(inside))
+    assert_same_rows(chosen.reject(rows, "doc_id"), zip(outside))
+
+
 def test_tiles_show_each_open_pair_once_and_stay_small(spark):
     def list_pairs(tile):
         one, other = (tile.rows["node"].to_numpy()[side] for side in tile.pairs(True))
