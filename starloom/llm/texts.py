@@ -1,5 +1,6 @@
 """How texts reach NumPy: in slices of bounded size, and as hashed words."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 
@@ -17,8 +18,10 @@ SLICE_BYTES = 2**19
 # Every row counts as this much more than its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 
-# Arrays with one number per character of this much text stay in the processor's cache.
-_CACHED_BYTES = 2**17
+# Arrays with one number per character of this much text stay in the processor's cache. A longer text is
+# worked off in pieces, which end at white space.
+_CACHED_CHARACTERS = 2**17
+_PIECE = re.compile(rf"(?s).{{1,{_CACHED_CHARACTERS}}}\S*")
 
 
 def readable(column: str = "text") -> Column:
@@ -56,16 +59,19 @@ def hashed_words(texts: pa.Array, verbatim: bool = False) -> Ragged:
 
     With `verbatim`, a word is whatever stands between white space, with its case and punctuation.
     """
-    parts = [_hashed_words(part, verbatim) for part in text_slices(texts, _CACHED_BYTES)]
-    lengths = np.concatenate([part.lengths for part in parts])
-    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+    per_row = [_PIECE.findall(text) for text in texts.to_pylist()]
+    pieces = [piece for own in per_row for piece in own]
+    runs = portions(np.array([len(piece) for piece in pieces], np.int64), _CACHED_CHARACTERS)
+    parts = [_hashed_words(pieces[run], verbatim) for run in runs]
+    offsets = offsets_of(np.concatenate([part.lengths for part in parts]))
+    return Ragged(np.concatenate([part.values for part in parts]), offsets[offsets_of(list(map(len, per_row)))])
 
 
-def _hashed_words(texts: pa.Array, verbatim: bool) -> Ragged:
+def _hashed_words(texts: list[str], verbatim: bool) -> Ragged:
     def belongs(character: str) -> bool:
         return not character.isspace() if verbatim else unicodedata.category(character)[0] in "LMN"
 
-    folded = [text if verbatim else text.casefold() for text in texts.to_pylist()]
+    folded = [text if verbatim else text.casefold() for text in texts]
     points = np.frombuffer(" ".join(["", *folded, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(points)).tolist()
     in_word = np.zeros(present[-1] + 1, np.uint64)

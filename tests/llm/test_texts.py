@@ -33,6 +33,12 @@ def test_hashes_do_not_depend_on_the_slice(texts):
     assert np.concatenate(sliced).tolist() == hashed_words(texts).values.tolist()
 
 
+def test_no_word_of_a_very_long_text_is_cut():
+    hashed = hashed_words(pa.array(["", "one three " * 100_000, "x" * 300_000, "one three"]))
+    assert hashed.lengths.tolist() == [0, 200_000, 1, 2]
+    assert hashed[1].tolist() == hashed[3].tolist() * 100_000
+
+
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
     script = "import pickle, sys, pyarrow; print(len(pickle.load(sys.stdin.buffer)(pyarrow.array(['a b']))[0]))"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
