@@ -129,5 +129,6 @@ def _near_links(signed: DataFrame, texts: DataFrame, rule: Resemblance, scratch:
     stars = scratch.keep(pairs.select("node", F.when(is_similar, F.col("partner")).alias("partner"))).dropna()
 
     labels = stars.groupBy("node").agg(F.min("partner").alias("label"))
-    unsettled = lookup(followers.where("members > 2"), labels, "node").withColumn("label", F.coalesce("label", "node"))
+    unsettled = lookup(followers.where("members > 2").distinct(), labels, "node")
+    unsettled = unsettled.withColumn("label", F.coalesce("label", "node"))
     return stars.union(compare_in_tiles(unsettled, texts, rule.verify_tile, "node long, partner long", rule.block_load))
