@@ -10,6 +10,7 @@ from starloom.functions.rows import sum_or_zero
 from starloom.operators.joins import lookup
 from starloom.operators.upsert import exchange_rows, located
 from starloom.plans.facts import FACT_LOADS, SET_ASIDE_SALES, merge_facts
+from starloom.schema import LEDGER_TABLES
 from starloom.sources.parquet import Figures
 from starloom.sources.scratch import Scratch, materialize
 from starloom.sources.warehouse import Warehouse
@@ -28,6 +29,8 @@ def retry_set_aside_sales(spark: SparkSession, root: str, target: str | None = N
     """
     warehouse = Warehouse.branch(spark, root, target)
     with warehouse.transaction(), Scratch(spark) as scratch:
+        for table, schema in LEDGER_TABLES.items():
+            warehouse.create(table, schema)
         screened = scratch.keep(screen(warehouse.read(SET_ASIDE_SALES), warehouse))
         settled = scratch.keep(settle(screened.where("reason = ''")))
         due = materialize(_due(warehouse, settled.where(F.col("outcome") == READY)))

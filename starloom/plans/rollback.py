@@ -75,6 +75,8 @@ def roll_back_load(spark: SparkSession, root: str) -> DataFrame:
     with warehouse.transaction():
         for table, stored in restored.items():
             warehouse.replace(table, stored)
+            # A table's note lists the load dates that have been applied to it.
+            warehouse.set_note(table, before.note(table, []))
         warehouse.set_note(_LOADS, earlier_loads)
         report = (
             changes.unionByName(table_totals(warehouse), allowMissingColumns=True)

@@ -56,7 +56,7 @@ class Warehouse:
         return sorted(self._tables)
 
     def stored(self, table: str) -> Stored:
-        """The schema and folders of a table."""
+        """The schema and paths of a table."""
         if table not in self._tables:
             raise LookupError(f"There is no table {table} in {self.root.location}.")
         return self._tables[table]
@@ -92,7 +92,10 @@ class Warehouse:
         """Write rows that belong to no table yet. One split write can then feed several tables."""
         folder = OwnFolder(self.spark, self.root / f"data/{label}")
         self._written[folder.location] = folder
-        return write_parquet(rows, folder.location, metrics, split_by)
+        written = write_parquet(rows, folder.location, metrics, split_by)
+        if not written.paths:
+            folder.remove(folder.location)
+        return written
 
     def write_partitions(self, label: str, rows: DataFrame, partition: Column) -> Stored:
         """A split write into few files. `partition` takes few values, never null; a large one is spread over tasks."""

@@ -1,8 +1,8 @@
 """A versioned customer dimension, kept current from a stream of batches.
 
 The rows of one load date may arrive in pieces, or after those of a later date. So every distinct
-description is remembered, and the history of just the customers in a micro-batch is derived anew. Only the
-files that hold one of them are rewritten.
+description is remembered, and the history of just the customers in a micro-batch is derived anew. Only
+the files that hold one of them are rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
