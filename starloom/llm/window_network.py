@@ -41,8 +41,11 @@ class Shape:
 
     def split(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of the embeddings, the hidden layer and the output layer."""
-        parts = np.split(weights.reshape(-1), np.cumsum([math.prod(layer) for layer in self.layers]))
-        return [part.reshape(layer) for part, layer in zip(parts[:-1], self.layers, strict=True)]
+        rest, parts = weights.reshape(-1), []
+        for rows, columns in self.layers:
+            parts.append(rest[: rows * columns].reshape(rows, columns))
+            rest = rest[rows * columns :]
+        return parts
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """All weights as one matrix of `width` columns, so that they can be averaged row by row."""
@@ -90,15 +93,16 @@ class WindowNetwork:
         errors[segment[window:-window] == self.shape.tokens] = 0
         by_hidden = (errors @ output_layer.T) * (1 - hidden * hidden)
         by_position = np.zeros((len(segment), self.shape.width), np.float32)
-        for neighbours, part in zip(self._neighbours(by_position), np.split(hidden_layer, 2 * window), strict=True):
-            neighbours += by_hidden @ part.T
+        by_place = by_hidden @ np.ascontiguousarray(hidden_layer.reshape(2 * window, self.shape.width, -1).mT)
+        for neighbours, part in zip(self._neighbours(by_position), by_place, strict=True):
+            neighbours += part
         return by_position, inputs.T @ by_hidden, hidden.T @ errors
 
     def _forward(self, segment: np.ndarray) -> tuple[np.ndarray, ...]:
         """The inputs, hidden units, odds of each digit, their totals, and where the right digits are among them."""
         (embeddings, hidden_layer, output_layer), radix = self.shape.split(self.weights), self.shape.radix
         masked = segment[self.shape.window : -self.shape.window]
-        inputs = np.concatenate(self._neighbours(embeddings.take(segment, axis=0)), axis=1)
+        inputs = embeddings.take(np.array(self._neighbours(segment)).T, axis=0).reshape(len(masked), -1)
         hidden = np.tanh(inputs @ hidden_layer)
         odds = (hidden @ output_layer).reshape(-1, radix)
         np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
@@ -116,7 +120,8 @@ class Learner:
     """AdaGrad on a copy of a network. An embedding has one step size for its whole row."""
 
     def __init__(self, start: WindowNetwork, rate: float):
-        self.network = WindowNetwork(start.shape, start.token_counts, start.weights.copy())
+        # A plain copy would keep the unpickled dtype object, for which `np.add.at` takes a far slower path.
+        self.network = WindowNetwork(start.shape, start.token_counts, start.weights.astype(np.float32))
         self._rate = np.float32(rate)
         self._embeddings, *self._layers = start.shape.split(self.network.weights)
         self._row_squares = np.full(len(self._embeddings), 0.01, np.float32)
