@@ -2,6 +2,9 @@
 
 Training reads every document once per epoch and shuffles none. In each stage, every task improves the weights on
 its own part of the corpus, and Spark averages the changes. Only one copy of the weights is ever brought together.
+
+The vocabulary has no bound. A word's probability is that of its token, which the network predicts, times the word's
+share of that token's uses. The counts behind these shares are a table that grows with the corpus and stays in Spark.
 """
 
 from collections.abc import Iterator
@@ -14,36 +17,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.rows import one_row_each
+from starloom.functions.rows import one_row_each, sums
 from starloom.llm.arrays import Ragged
-from starloom.llm.texts import hashed_words, per_text, readable, text_slices
+from starloom.llm.texts import digest, hashed_words, per_text, readable, text_slices
 from starloom.llm.window_network import Learner, Shape, WindowNetwork
-from starloom.sources.scratch import Scratch
+from starloom.operators.joins import lookup
+from starloom.sources.scratch import Scratch, materialize
 
 # This share of the tokens is not given to single words. All rarer words are hashed onto them.
 _SHARED_TOKENS = 1 / 8
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """The commonest `words` have tokens of their own. Those that share a token divide its probability evenly."""
+class TokenModel:
+    """The part of a model that tasks receive. The commonest `words` have tokens of their own, and the others share."""
 
     words: pd.Index
-    words_per_token: np.ndarray
     network: WindowNetwork
 
-    def tokens(self, texts: pa.Array) -> Ragged:
-        words = hashed_words(texts, verbatim=True)
+    def tokens(self, words: Ragged) -> Ragged:
         tokens = self.words.get_indexer(words.values)
         rare = np.flatnonzero(tokens < 0)
         tokens[rare] = len(self.words) + words.values[rare] % _shared_tokens(self.network.shape)
         return Ragged(tokens, words.offsets)
 
     def score(self, texts: pa.Array) -> pa.Array:
-        tokens = self.tokens(texts)
-        per_word = self.network.log_probabilities(tokens) - np.log(self.words_per_token)[tokens.values]
-        sums = np.bincount(tokens.owners, per_word, len(tokens)).astype(np.float64)
-        return pa.StructArray.from_arrays([tokens.lengths, sums], ["n_tokens", "pseudo_log_likelihood"])
+        """Each text's `rare_words`, which share tokens, and its `least_score`: that if each had been seen only once."""
+        words = hashed_words(texts, verbatim=True)
+        tokens = self.tokens(words)
+        per_word, rare = self.network.log_probabilities(tokens), np.flatnonzero(tokens.values >= len(self.words))
+        per_word[rare] -= np.log(np.maximum(self.network.token_counts, 1))[tokens.values[rare]]
+        least = np.bincount(tokens.owners, per_word, len(tokens)).astype(np.float64)
+        rare_words = Ragged(words.values[rare], np.searchsorted(rare, words.offsets)).to_arrow()
+        fields = {"n_tokens": tokens.lengths, "least_score": least, "rare_words": rare_words}
+        return pa.record_batch(fields).to_struct_array()
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A `predictor` of tokens, and as `word_counts` the `uses` of every hashed `word` of the corpus."""
+
+    predictor: TokenModel
+    word_counts: DataFrame
 
 
 def train_masked_model(
@@ -56,48 +71,71 @@ def train_masked_model(
     model is uniform. The weights depend slightly on how the input is split into tasks.
     """
     texts = documents.select(readable().alias("text"))
-    model = _unigram_model(texts, shape, seed)
+    counted = texts.mapInArrow(_count_words, "word long, uses long")
+    word_counts = materialize(counted.groupBy("word").agg(*sums("uses")))
+    predictor = _unigram_model(word_counts, shape, seed)
     for epoch in range(epochs):
         draw = F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(2**stages - 1)) + 1
         for stage in range(stages):
-            model = _train_stage(model, texts.where(F.shiftright(draw, stage) == 1), rate)
-    return model
+            predictor = _train_stage(predictor, texts.where(F.shiftright(draw, stage) == 1), rate)
+    return MaskedModel(predictor, word_counts)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Add `n_tokens`, the words of the whole `text`, their `pseudo_log_likelihood`, and `pseudo_perplexity`.
 
-    Words keep their case and punctuation. Garbled text has a high perplexity, and repetitive text a very low one.
-    A null or blank text has 0 tokens, the sum 0 and a null perplexity. Every row stays, repeated or not; columns that
-    already have these three names are replaced.
+    Words keep their case and punctuation, and one that the corpus lacks counts as seen once. Garbled text has a high
+    perplexity, and repetitive text a very low one. Equal texts get equal scores. A null or blank text has 0 tokens,
+    the sum 0 and a null perplexity. Every row stays, repeated or not; columns that already have these three names are
+    replaced. The scores are joined to the rows, so texts are shuffled only if the caller keeps them.
+    """
+    key = digest(readable()).alias("digest")
+    scores = per_text(model.predictor.score, "struct<n_tokens: long, least_score: double, rare_words: array<long>>")
+    with Scratch(documents.sparkSession) as scratch:
+        scored = documents.select(key, "text").select("digest", one_row_each([scores]))
+        scored = scratch.keep(scored.withColumn("number", F.monotonically_increasing_id()))
+        per_digest = materialize(_with_word_shares(scored, model.word_counts))
+    rows = documents.drop("n_tokens", "pseudo_log_likelihood").select(key, F.struct("*").alias("row"))
+    return (
+        lookup(rows, per_digest, "digest")
+        .select("row.*", "n_tokens", "pseudo_log_likelihood")
+        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
+    )
+
+
+def _with_word_shares(scored: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """The score of each `digest`, once its rare words have their true counts.
+
+    The corpus's frequent words, which would be hot keys, take no part. Both sides grow, so neither is broadcast.
     """
-    scores = per_text(model.score, "struct<n_tokens: long, pseudo_log_likelihood: double>")
-    scored = documents.drop("n_tokens", "pseudo_log_likelihood").select("*", one_row_each([scores]))
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
+    mentions = scored.select("number", F.explode("rare_words").alias("word"))
+    mentions = mentions.join(word_counts.where("uses > 1").hint("merge"), "word")
+    gains = mentions.groupBy("number").agg(F.sum(F.log("uses")).alias("gain"))
+    score = F.col("least_score") + F.coalesce("gain", F.lit(0.0))
+    return (
+        scored.join(gains, "number", "left")
+        .groupBy("digest", "n_tokens")
+        .agg(F.max(score).alias("pseudo_log_likelihood"))
+    )
 
 
 def _shared_tokens(shape: Shape) -> int:
     return max(int(shape.tokens * _SHARED_TOKENS), 1)
 
 
-def _unigram_model(texts: DataFrame, shape: Shape, seed: int) -> MaskedModel:
-    """The untrained network. The counts of all words stay in Spark, and one row per token comes back."""
+def _unigram_model(word_counts: DataFrame, shape: Shape, seed: int) -> TokenModel:
+    """The untrained network. One row per token comes back from Spark."""
     shared = _shared_tokens(shape)
-    with Scratch(texts.sparkSession) as scratch:
-        counted = texts.mapInArrow(_count_words, "word long, uses long")
-        words = scratch.keep(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-        common = words.orderBy(F.desc("uses"), "word").limit(shape.tokens - shared).toArrow()
-        slots = words.groupBy(F.pmod("word", F.lit(shared))).agg(F.sum("uses"), F.count("*")).toArrow()
+    common = word_counts.orderBy(F.desc("uses"), "word").limit(shape.tokens - shared).toArrow()
+    slots = word_counts.groupBy(F.pmod("word", F.lit(shared))).agg(F.sum("uses")).toArrow()
     word, uses = (column.to_numpy() for column in common.columns)
-    slot, slot_uses, slot_words = (column.to_numpy() for column in slots.columns)
+    slot, slot_uses = (column.to_numpy() for column in slots.columns)
 
-    token_counts, words_per_token = np.zeros(shape.tokens), np.zeros(shape.tokens)
+    token_counts = np.zeros(shape.tokens)
     token_counts[: len(word)] = uses
-    token_counts[len(word) + slot], words_per_token[len(word) + slot] = slot_uses, slot_words
+    token_counts[len(word) + slot] = slot_uses
     np.subtract.at(token_counts, len(word) + word % shared, uses)
-    np.subtract.at(words_per_token, len(word) + word % shared, 1)
-    network = WindowNetwork(shape, token_counts, shape.initial_weights(seed))
-    return MaskedModel(pd.Index(word), np.maximum(words_per_token, 1), network)
+    return TokenModel(pd.Index(word), WindowNetwork(shape, token_counts, shape.initial_weights(seed)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +145,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, "uses": uses})
 
 
-def _train_stage(model: MaskedModel, texts: DataFrame, rate: float) -> MaskedModel:
+def _train_stage(model: TokenModel, texts: DataFrame, rate: float) -> TokenModel:
     """Each row of weights moves by the mean change of the tasks that changed it, weighted by their tokens."""
     network = model.network
     changes = texts.mapInArrow(partial(_learn, model, rate), "row long, tokens double, change array<float>")
@@ -118,11 +156,11 @@ def _train_stage(model: MaskedModel, texts: DataFrame, rate: float) -> MaskedMod
     return replace(model, network=WindowNetwork(network.shape, network.token_counts, weights))
 
 
-def _learn(model: MaskedModel, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _learn(model: TokenModel, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     learner, seen = Learner(model.network, rate), 0
     for batch in batches:
         for texts in text_slices(batch["text"]):
-            tokens = model.tokens(texts)
+            tokens = model.tokens(hashed_words(texts, verbatim=True))
             learner.learn(tokens)
             seen += len(tokens.values)
     change = learner.network.weights - model.network.weights

@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import numpy as np
@@ -7,8 +8,9 @@ from starloom.llm import queries
 from starloom.llm.arrays import Ragged
 from starloom.llm.scoring import score_documents, train_masked_model
 from starloom.llm.window_network import Shape, WindowNetwork
+from starloom.sources.scratch import materialize
 from tests.llm.prose import documents, with_clashes
-from tests.tables import read_table
+from tests.tables import executed_plan, read_table
 
 SMALL = Shape(window=2, width=4, hidden=5, radix=3)
 SINGLE_PRECISION = 1e-5
@@ -60,8 +62,25 @@ def test_gradients_equal_finite_differences():
 
 
 def test_every_word_of_the_corpus_is_counted(model):
-    assert model.network.token_counts.sum() == 400 * 401
-    assert model.words_per_token.sum() == 440
+    assert model.predictor.network.token_counts.sum() == 400 * 401
+    assert model.word_counts.count() == 440
+
+
+def test_words_beyond_the_tokens_get_their_exact_share(spark):
+    uses = {f"w{n}": n for n in range(1, 101)}
+    corpus = documents(spark, [(n, f"{word} " * n) for word, n in uses.items()])
+    unigrams = train_masked_model(corpus, SMALL, epochs=0)
+    scored = score_documents(documents(spark, [(n, word) for word, n in uses.items()]), unigrams)
+    probabilities = {row.text: np.exp(row.pseudo_log_likelihood) for row in scored.collect()}
+    assert sum(probabilities.values()) == pytest.approx(1, rel=SINGLE_PRECISION)
+    assert probabilities == pytest.approx({word: n / sum(uses.values()) for word, n in uses.items()}, rel=0.01)
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_texts_that_the_caller_drops_are_not_shuffled(spark, model):
+    scored = score_documents(materialize(documents(spark, [(1, "w1 w8")])), model).drop("text")
+    shuffled = re.findall(r"Exchange .*\n.*?Project (.*)", executed_plan(scored))
+    assert shuffled and not any(re.search(r"(text|row)#\d+[,\]]", columns) for columns in shuffled)
 
 
 def test_unseen_text_scores_far_better_than_its_words_shuffled(spark, model):
