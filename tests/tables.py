@@ -84,9 +84,8 @@ def read_table(root, table):
 def run_sql(root, statement):
     """The result of a DuckDB statement over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in TABLES.keys() - {"dim_date"}:
-            path = Path(root, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(root).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 
