@@ -4,7 +4,7 @@ Training reads every document once per epoch and shuffles none. In each stage, e
 its own part of the corpus, and Spark averages the changes. Only one copy of the weights is ever brought together.
 
 The vocabulary has no bound. A word's probability is that of its token, which the network predicts, times the word's
-share of that token's uses. The counts behind these shares are a table that grows with the corpus and stays in Spark.
+share of that token's uses. The counts behind these shares are a table that grows with the corpus.
 """
 
 from collections.abc import Iterator
@@ -27,6 +27,10 @@ from starloom.sources.scratch import Scratch, materialize
 # This share of the tokens is not given to single words. All rarer words are hashed onto them.
 _SHARED_TOKENS = 1 / 8
 
+# Tasks are sent the counts of the words that make up more than one in so many of the corpus. There are fewer such
+# words than this, which take 64 MB at the very most.
+COUNTS_PER_TASK = 2**22
+
 
 @dataclass(frozen=True)
 class TokenModel:
@@ -41,12 +45,14 @@ class TokenModel:
         tokens[rare] = len(self.words) + words.values[rare] % _shared_tokens(self.network.shape)
         return Ragged(tokens, words.offsets)
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """Each text's `rare_words`, which share tokens, and its `least_score`: that if each had been seen only once."""
+    def score(self, uses: pd.Series, texts: pa.Array) -> pa.Array:
+        """Each text's `rare_words`, whose `uses` are not given, and its `least_score`, which takes them to be 1."""
         words = hashed_words(texts, verbatim=True)
         tokens = self.tokens(words)
-        per_word, rare = self.network.log_probabilities(tokens), np.flatnonzero(tokens.values >= len(self.words))
-        per_word[rare] -= np.log(np.maximum(self.network.token_counts, 1))[tokens.values[rare]]
+        per_word, sharing = self.network.log_probabilities(tokens), np.flatnonzero(tokens.values >= len(self.words))
+        own_uses = uses.reindex(words.values[sharing], fill_value=0).to_numpy()
+        token_uses, rare = self.network.token_counts[tokens.values[sharing]], sharing[own_uses == 0]
+        per_word[sharing] += np.log(np.maximum(own_uses, 1) / np.maximum(token_uses, 1))
         least = np.bincount(tokens.owners, per_word, len(tokens)).astype(np.float64)
         rare_words = Ragged(words.values[rare], np.searchsorted(rare, words.offsets)).to_arrow()
         fields = {"n_tokens": tokens.lengths, "least_score": least, "rare_words": rare_words}
@@ -81,20 +87,25 @@ def train_masked_model(
     return MaskedModel(predictor, word_counts)
 
 
-def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
+def score_documents(documents: DataFrame, model: MaskedModel, counts_per_task: int = COUNTS_PER_TASK) -> DataFrame:
     """Add `n_tokens`, the words of the whole `text`, their `pseudo_log_likelihood`, and `pseudo_perplexity`.
 
     Words keep their case and punctuation, and one that the corpus lacks counts as seen once. Garbled text has a high
     perplexity, and repetitive text a very low one. Equal texts get equal scores. A null or blank text has 0 tokens,
     the sum 0 and a null perplexity. Every row stays, repeated or not; columns that already have these three names are
     replaced. The scores are joined to the rows, so texts are shuffled only if the caller keeps them.
+
+    `counts_per_task` only decides which word counts are sent to the tasks and which are joined, not the result.
     """
+    is_sent = F.col("uses") > float(model.predictor.network.token_counts.sum()) / counts_per_task
+    sent = model.word_counts.where(is_sent).toArrow()
+    score = partial(model.predictor.score, pd.Series(sent["uses"].to_numpy(), sent["word"].to_numpy()))
+    scores = per_text(score, "struct<n_tokens: long, least_score: double, rare_words: array<long>>")
     key = digest(readable()).alias("digest")
-    scores = per_text(model.predictor.score, "struct<n_tokens: long, least_score: double, rare_words: array<long>>")
     with Scratch(documents.sparkSession) as scratch:
         scored = documents.select(key, "text").select("digest", one_row_each([scores]))
         scored = scratch.keep(scored.withColumn("number", F.monotonically_increasing_id()))
-        per_digest = materialize(_with_word_shares(scored, model.word_counts))
+        per_digest = materialize(_with_word_shares(scored, model.word_counts.where(~is_sent)))
     rows = documents.drop("n_tokens", "pseudo_log_likelihood").select(key, F.struct("*").alias("row"))
     return (
         lookup(rows, per_digest, "digest")

@@ -6,7 +6,7 @@ import pytest
 
 from starloom.llm import queries
 from starloom.llm.arrays import Ragged
-from starloom.llm.scoring import score_documents, train_masked_model
+from starloom.llm.scoring import COUNTS_PER_TASK, score_documents, train_masked_model
 from starloom.llm.window_network import Shape, WindowNetwork
 from starloom.sources.scratch import materialize
 from tests.llm.prose import documents, with_clashes
@@ -66,11 +66,12 @@ def test_every_word_of_the_corpus_is_counted(model):
     assert model.word_counts.count() == 440
 
 
-def test_words_beyond_the_tokens_get_their_exact_share(spark):
+@pytest.mark.parametrize("counts_per_task", [1, 100, COUNTS_PER_TASK])
+def test_words_beyond_the_tokens_get_their_exact_share(spark, counts_per_task):
     uses = {f"w{n}": n for n in range(1, 101)}
     corpus = documents(spark, [(n, f"{word} " * n) for word, n in uses.items()])
     unigrams = train_masked_model(corpus, SMALL, epochs=0)
-    scored = score_documents(documents(spark, [(n, word) for word, n in uses.items()]), unigrams)
+    scored = score_documents(documents(spark, [(n, word) for word, n in uses.items()]), unigrams, counts_per_task)
     probabilities = {row.text: np.exp(row.pseudo_log_likelihood) for row in scored.collect()}
     assert sum(probabilities.values()) == pytest.approx(1, rel=SINGLE_PRECISION)
     assert probabilities == pytest.approx({word: n / sum(uses.values()) for word, n in uses.items()}, rel=0.01)
