@@ -1,6 +1,6 @@
 """NumPy helpers for the work that a task does on one batch of rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -43,6 +43,19 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
+def gathered(arrays: Iterable[np.ndarray], least: int) -> Iterator[np.ndarray]:
+    """Join consecutive arrays until they have `least` values. The last result may have fewer."""
+    pending, size = [], 0
+    for array in arrays:
+        pending.append(array)
+        size += len(array)
+        if size >= least:
+            yield np.concatenate(pending)
+            pending, size = [], 0
+    if size:
+        yield np.concatenate(pending)
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Rows of different lengths, stored end to end."""

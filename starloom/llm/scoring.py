@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rows import one_row_each, sums
-from starloom.llm.arrays import Ragged
+from starloom.llm.arrays import Ragged, gathered
 from starloom.llm.texts import digest, hashed_words, per_text, readable, text_slices
 from starloom.llm.window_network import Learner, Shape, WindowNetwork
 from starloom.operators.joins import lookup
@@ -31,6 +31,9 @@ _SHARED_TOKENS = 1 / 8
 # words than this, which take 64 MB at the very most.
 COUNTS_PER_TASK = 2**22
 
+# A task tallies about so many words, 32 MB of hashes, at once. The more they are, the fewer rows Spark has to add up.
+_WORDS_PER_TALLY = 2**22
+
 
 @dataclass(frozen=True)
 class TokenModel:
@@ -149,11 +152,14 @@ def _unigram_model(word_counts: DataFrame, shape: Shape, seed: int) -> TokenMode
     return TokenModel(pd.Index(word), WindowNetwork(shape, token_counts, shape.initial_weights(seed)))
 
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[Ragged]:
+    return (hashed_words(texts, verbatim=True) for batch in batches for texts in text_slices(batch["text"]))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_slices(batch["text"]):
-            words, uses = np.unique(hashed_words(texts, verbatim=True).values, return_counts=True)
-            yield pa.record_batch({"word": words, "uses": uses})
+    for run in gathered((words.values for words in _words(batches)), _WORDS_PER_TALLY):
+        words, uses = np.unique(run, return_counts=True)
+        yield pa.record_batch({"word": words, "uses": uses})
 
 
 def _train_stage(model: TokenModel, texts: DataFrame, rate: float) -> TokenModel:
@@ -169,11 +175,9 @@ def _train_stage(model: TokenModel, texts: DataFrame, rate: float) -> TokenModel
 
 def _learn(model: TokenModel, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     learner, seen = Learner(model.network, rate), 0
-    for batch in batches:
-        for texts in text_slices(batch["text"]):
-            tokens = model.tokens(hashed_words(texts, verbatim=True))
-            learner.learn(tokens)
-            seen += len(tokens.values)
+    for tokens in map(model.tokens, _words(batches)):
+        learner.learn(tokens)
+        seen += len(tokens.values)
     change = learner.network.weights - model.network.weights
     rows = np.flatnonzero(change.any(axis=1))
     changes = Ragged(change[rows].ravel(), np.arange(len(rows) + 1) * change.shape[1])

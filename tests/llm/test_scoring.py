@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from starloom.llm import queries
-from starloom.llm.arrays import Ragged
+from starloom.llm.arrays import Ragged, gathered
 from starloom.llm.scoring import COUNTS_PER_TASK, score_documents, train_masked_model
 from starloom.llm.window_network import Shape, WindowNetwork
 from starloom.sources.scratch import materialize
@@ -61,6 +61,12 @@ def test_gradients_equal_finite_differences():
     assert scores(net, text).sum() - scores(moved, text).sum() == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_tallies_get_every_value_once():
+    runs = gathered(np.split(np.arange(10), [1, 1, 3, 8]), 3)
+    assert [run.tolist() for run in runs] == [[0, 1, 2], [3, 4, 5, 6, 7], [8, 9]]
+    assert not list(gathered([np.arange(0)], 3))
+
+
 def test_every_word_of_the_corpus_is_counted(model):
     assert model.predictor.network.token_counts.sum() == 400 * 401
     assert model.word_counts.count() == 440
