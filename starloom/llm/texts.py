@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from starloom.llm.arrays import ODD_MULTIPLIER, Ragged, mix, offsets_of, portions
+from starloom.llm.arrays import ODD_MULTIPLIER, Ragged, mix, offsets_of, portions, unroll
 
 SLICE_BYTES = 2**19
 
@@ -59,23 +59,44 @@ def hashed_words(texts: pa.Array, verbatim: bool = False) -> Ragged:
 
     With `verbatim`, a word is whatever stands between white space, with its case and punctuation.
     """
+    if verbatim:
+        return _verbatim_words(texts)
     per_row = [_PIECE.findall(text) for text in texts.to_pylist()]
     pieces = [piece for own in per_row for piece in own]
     runs = portions(np.array([len(piece) for piece in pieces], np.int64), _CACHED_CHARACTERS)
-    parts = [_hashed_words(pieces[run], verbatim) for run in runs]
+    parts = [_folded_words(pieces[run]) for run in runs]
     offsets = offsets_of(np.concatenate([part.lengths for part in parts]))
     return Ragged(np.concatenate([part.values for part in parts]), offsets[offsets_of(list(map(len, per_row)))])
 
 
-def _hashed_words(texts: list[str], verbatim: bool) -> Ragged:
-    def belongs(character: str) -> bool:
-        return not character.isspace() if verbatim else unicodedata.category(character)[0] in "LMN"
+def _verbatim_words(texts: pa.Array) -> Ragged:
+    """Words that need no folding are hashed as their bytes, without being decoded."""
+    split = pc.utf8_split_whitespace(texts)
+    lengths = pc.binary_length(split.values).to_numpy().astype(np.int64)
+    words = np.flatnonzero(lengths)
+    starts, lengths = offsets_of(lengths)[words], lengths[words]
+    spelling = split.values.buffers()[2].to_pybytes() + bytes(8)
+    eights = np.ndarray(len(spelling) - 7, "<u8", spelling, strides=(1,))
+    hashes = [_hash_spans(eights, starts[run], lengths[run]) for run in portions(lengths, _CACHED_CHARACTERS)]
+    return Ragged(np.concatenate(hashes), np.searchsorted(words, split.offsets.to_numpy()))
 
-    folded = [text if verbatim else text.casefold() for text in texts]
+
+def _hash_spans(eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash spans of bytes in chunks of eight. `eights` has the eight bytes that begin at each place, as one number."""
+    chunks = (lengths + 7) >> 3
+    span, number = unroll(0, chunks)
+    bytes_left = (lengths[span] - 8 * number).view(np.uint64)
+    own_bytes = eights[starts[span] + 8 * number] << (64 - 8 * np.minimum(bytes_left, 8))
+    terms = mix(own_bytes + bytes_left * ODD_MULTIPLIER).view(np.int64)
+    return np.diff(offsets_of(terms)[offsets_of(chunks)])
+
+
+def _folded_words(texts: list[str]) -> Ragged:
+    folded = [text.casefold() for text in texts]
     points = np.frombuffer(" ".join(["", *folded, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(points)).tolist()
     in_word = np.zeros(present[-1] + 1, np.uint64)
-    in_word[present] = [point + 1 if belongs(chr(point)) else 0 for point in present]
+    in_word[present] = [point + 1 if unicodedata.category(chr(point))[0] in "LMN" else 0 for point in present]
     symbols = mix(in_word)[points]
     inside = symbols != 0
     starts = np.flatnonzero(inside[1:] > inside[:-1]) + 1

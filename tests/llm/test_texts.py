@@ -39,6 +39,18 @@ def test_no_word_of_a_very_long_text_is_cut():
     assert hashed[1].tolist() == hashed[3].tolist() * 100_000
 
 
+def test_verbatim_words_end_at_every_kind_of_white_space():
+    text = "x".join(chr(point) for point in range(0xD800))
+    assert hashed_words(pa.array([text]), verbatim=True).lengths.tolist() == [len(text.split())]
+
+
+def test_every_byte_of_a_verbatim_word_counts():
+    spellings = ["a" * before + "b" + "a" * after for before in range(40) for after in range(40)]
+    spellings += ["\0" * length for length in range(1, 40)] + ["x" * 300_000 + end for end in "yz"]
+    hashed = hashed_words(pa.array(["", " ".join(spellings), " \n".join(spellings)])[1:], verbatim=True)
+    assert len(set(hashed[0].tolist())) == len(spellings) and hashed[0].tolist() == hashed[1].tolist()
+
+
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
     script = "import pickle, sys, pyarrow; print(len(pickle.load(sys.stdin.buffer)(pyarrow.array(['a b']))[0]))"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
