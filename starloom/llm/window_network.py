@@ -19,6 +19,9 @@ BATCH_TOKENS = 1024
 # Logits are cut off here, which keeps their exponentials finite in single precision.
 _MAX_LOGIT = 30
 
+# A batch is multiplied in so many strips, each small enough for BLAS to use it without rearranging it first.
+_STRIPS = 8
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -91,20 +94,20 @@ class WindowNetwork:
         odds.reshape(-1)[right] -= 1
         errors = odds.reshape(len(hidden), -1)
         errors[segment[window:-window] == self.shape.tokens] = 0
-        by_hidden = (errors @ output_layer.T) * (1 - hidden * hidden)
+        by_hidden = _through(errors, output_layer.T) * (1 - hidden * hidden)
         by_position = np.zeros((len(segment), self.shape.width), np.float32)
         by_place = by_hidden @ np.ascontiguousarray(hidden_layer.reshape(2 * window, self.shape.width, -1).mT)
         for neighbours, part in zip(self._neighbours(by_position), by_place, strict=True):
             neighbours += part
-        return by_position, inputs.T @ by_hidden, hidden.T @ errors
+        return by_position, _summed_outer(inputs, by_hidden), _summed_outer(hidden, errors)
 
     def _forward(self, segment: np.ndarray) -> tuple[np.ndarray, ...]:
         """The inputs, hidden units, odds of each digit, their totals, and where the right digits are among them."""
         (embeddings, hidden_layer, output_layer), radix = self.shape.split(self.weights), self.shape.radix
         masked = segment[self.shape.window : -self.shape.window]
         inputs = embeddings.take(np.array(self._neighbours(segment)).T, axis=0).reshape(len(masked), -1)
-        hidden = np.tanh(inputs @ hidden_layer)
-        odds = (hidden @ output_layer).reshape(-1, radix)
+        hidden = np.tanh(_through(inputs, hidden_layer))
+        odds = _through(hidden, output_layer).reshape(-1, radix)
         np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
         odds *= self._frequencies.take(self._prefix.take(masked, axis=0).reshape(-1), axis=0)
         right = np.arange(0, odds.size, radix) + self._digit.take(masked, axis=0).reshape(-1)
@@ -138,3 +141,17 @@ class Learner:
             by_position *= (-self._rate / np.sqrt(self._row_squares[segment]))[:, None]
             cells = segment[:, None] * shape.width + np.arange(shape.width)
             np.add.at(self._embeddings.reshape(-1), cells.reshape(-1), by_position.reshape(-1))
+
+
+def _through(rows: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """`rows @ layer`, strip by strip."""
+    return (_strips(rows) @ np.ascontiguousarray(layer)).reshape(len(rows), -1)
+
+
+def _summed_outer(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """`rows.T @ others`, strip by strip."""
+    return (_strips(rows).mT @ _strips(others)).sum(axis=0)
+
+
+def _strips(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(math.gcd(len(rows), _STRIPS), -1, rows.shape[1])
