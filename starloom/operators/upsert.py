@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import record
 from starloom.operators.joins import lookup
+from starloom.operators.sieve import among, not_among, sifted
 from starloom.sources.parquet import Figures, Metrics, Stored, part_name
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
@@ -35,14 +36,21 @@ def upsert(warehouse: Warehouse, table: str, incoming: DataFrame, key: str, part
     incoming = incoming.to(stored.schema)
     offered = incoming.select(key, _fingerprint(stored.columns).alias("offered"))
     matched = lookup(located(stored), offered, key, "inner")
-    matched = matched.select(key, FILE, FINGERPRINT, (F.col(FINGERPRINT) != F.col("offered")).alias("differs"))
+    differs = F.col(FINGERPRINT) != F.col("offered")
+    matched = matched.select(key, *(F.when(differs, F.col(name)).alias(name) for name in (FILE, FINGERPRINT)))
     with Scratch(warehouse.spark) as scratch:
-        matched = scratch.keep(matched)
-        updates = lookup(matched.where("differs").select(key), incoming, key, "inner")
-        inserts = incoming.join(matched.select(key).distinct(), key, "anti")
+        written = scratch.write(matched, {"rows": F.count("*")})
+        matched = written.read(warehouse.spark)
+        outdated, known = matched.dropna(subset=FILE), matched.select(key).distinct()
+        updates = lookup(outdated.select(key), sifted(incoming, outdated.select(key)), key, "inner")
+        # Whole rows only meet the smaller set of keys, which in a reload is that of the new ones.
+        if 2 * written.figures["rows"] > incoming.count():
+            inserts = among(incoming, scratch.keep(incoming.select(key).join(known, key, "anti")))
+        else:
+            inserts = not_among(incoming, known)
         arriving = inserts.withColumn("_is_new", F.lit(True)).unionByName(updates.withColumn("_is_new", F.lit(False)))
         counts = {"inserted_rows": F.count_if("_is_new"), "updated_rows": F.count_if(~F.col("_is_new"))}
-        return exchange_rows(warehouse, table, matched.where("differs"), arriving, partition, counts)
+        return exchange_rows(warehouse, table, outdated, arriving, partition, counts)
 
 
 def exchange_rows(
@@ -65,11 +73,12 @@ def exchange_rows(
     names, gone = stored.schema.names, leaving.select(FINGERPRINT)
     neighbours = touched.read(spark).select("*", _fingerprint(names), partition.alias("_partition"))
     arriving = arriving.withColumn("_partition", partition)
-    if sum(leaving_per_file.values()) <= BROADCAST_FINGERPRINTS and all(map(part_name, touched.paths)):
-        staying = neighbours.join(F.broadcast(gone), FINGERPRINT, "anti").drop(FINGERPRINT)
+    few = sum(leaving_per_file.values()) <= BROADCAST_FINGERPRINTS
+    staying = neighbours.join(F.broadcast(gone), FINGERPRINT, "anti") if few else not_among(neighbours, gone.distinct())
+    staying = staying.drop(FINGERPRINT)
+    if few and all(map(part_name, touched.paths)):
         rows = staying.unionByName(arriving.hint("rebalance", "_partition"), allowMissingColumns=True)
     else:
-        staying = lookup(neighbours, gone.distinct(), FINGERPRINT, "anti").drop(FINGERPRINT)
         rows = staying.unionByName(arriving, allowMissingColumns=True).hint("rebalance", "_partition")
     written = warehouse.write(table, rows, metrics, F.col("_partition"))
     warehouse.replace(table, stored.without_files(spark, touched) + written)

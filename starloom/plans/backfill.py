@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.rows import sum_or_zero, sums, with_empty_groups
 from starloom.operators.periods import valid_on
-from starloom.plans.facts import keep_conflicts, keep_ledgers, merge_facts, stage_facts
+from starloom.plans.facts import keep_conflicts, keep_ledgers, merge_facts, stage_facts, staged_ids
 from starloom.plans.rules import BatchRefused
 from starloom.plans.versioning import load_dates_in, load_names, replay_dimension, waiting_dates
 from starloom.schema import BIGINT, DATE, DOUBLE, END, OPEN_END, STAR_TABLES, START, STRING, columns
@@ -74,7 +74,7 @@ def _replay(warehouse: Warehouse, batches: DataFrame, load_dates: Sequence[date]
     load_names(warehouse, batches, NAME_DIMENSIONS)
     run_together(spark, *(partial(replay_below_root, leaf) for leaf in LEAF_DIMENSIONS))
     staged = stage_facts(warehouse, batches, load_dates)
-    ready = staged.parts(READY).read(spark)
+    ready = staged_ids(warehouse, staged, READY)
     with warehouse.staging(staged):
         run_together(
             spark,

@@ -13,16 +13,18 @@ from starloom.functions.dates import key_month
 from starloom.functions.rows import sum_or_zero
 from starloom.functions.text import names_where, trimmed
 from starloom.operators.joins import lookup
+from starloom.operators.sieve import among, sieve_of, sieve_of_repeats, with_passing
 from starloom.operators.upsert import upsert
 from starloom.plans.rules import DEFAULT_RULES, BatchRefused, LoadRules
 from starloom.quality.audits import summarize_facts
 from starloom.schema import LANDING_COLUMNS, MEASURES
 from starloom.session import run_together
-from starloom.sources.parquet import Figures, Stored
+from starloom.sources.parquet import Figures, Metrics, Stored
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.staging import sales
-from starloom.staging.results import CONFLICTING, READY, SET_ASIDE, has_fault, screen, settle
-from starloom.star import calendar_of
+from starloom.staging.results import CONFLICTING, READY, SET_ASIDE, delivery, has_fault, screen, settle, settle_singles
+from starloom.star import Dimension, calendar_of
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +33,14 @@ SET_ASIDE_SALES, CONFLICTING_SALES, FACT_LOADS = "set_aside_sales", "conflicting
 # Facts dated outside the calendar share this partition, so that bad keys cannot multiply the folders.
 OUTSIDE_CALENDAR = 0
 
+# No other tool reads staging files, so they can be compressed tightly whatever the tables use.
+_STAGING_CODEC = "zstd"
+
 
 def load_facts(warehouse: Warehouse, landed: DataFrame, load_date: date, rules: LoadRules = DEFAULT_RULES) -> Figures:
     """Merge one batch into the fact, all or nothing, and return the step's counts.
 
-    Coverage gaps and dropped rows are counted while the batch is staged, which reads it once. Every landed
+    Coverage gaps and dropped rows are counted while the batch is staged, before the merge. Every landed
     row ends in the fact, in `set_aside_sales` with its reasons, or in `conflicting_sales`. If a load date
     is loaded again, rows that are on record for it are not recorded twice.
     """
@@ -49,7 +54,7 @@ def load_facts(warehouse: Warehouse, landed: DataFrame, load_date: date, rules:
             raise BatchRefused(f"Strict loading found {refusals}.")
         merged, *_ = run_together(
             warehouse.spark,
-            partial(merge_facts, warehouse, staged.parts(READY).read(warehouse.spark).select("fact.*")),
+            partial(merge_facts, warehouse, staged_ids(warehouse, staged, READY).select("fact.*")),
             partial(keep_ledgers, warehouse, staged, reloaded),
             partial(keep_conflicts, warehouse, landed, staged, reloaded),
         )
@@ -60,13 +65,56 @@ def load_facts(warehouse: Warehouse, landed: DataFrame, load_date: date, rules:
 
 
 def stage_facts(warehouse: Warehouse, landed: DataFrame, as_of: Sequence[date] = ()) -> Stored:
-    """Store what each row id comes to in each `load_date`, split by outcome, and report the coverage."""
+    """Store what each row id comes to in each `load_date`, and report the coverage.
+
+    Most ids come once. They are settled as they stream by, without their delivered text. Only repeated ids and
+    faulty rows are read whole and grouped. Set-aside rows are the part `SET_ASIDE`; `staged_ids` reads the rest.
+    """
+    spark = warehouse.spark
+
+    def keep_matches(dimension: Dimension) -> DataFrame:
+        return scratch.write(sales.newest_matches(warehouse, dimension, as_of), codec=_STAGING_CODEC).read(spark)
 
+    with Scratch(spark) as scratch:
+        repeats, *kept = run_together(
+            spark,
+            partial(scratch.keep, sieve_of_repeats(landed.select(*delivery()))),
+            *(partial(keep_matches, dimension) for dimension in sales.MATCH_ON),
+        )
+        matches = dict(zip(sales.MATCH_ON, kept, strict=True))
+        staged = _write_settled(warehouse, with_passing(landed, "_repeats", repeats, delivery()), matches)
+    for name in sales.LOOKUPS:
+        if gap := staged.figures[f"{name}_gaps"]:
+            log.warning("sales: %d rows match no %s; see %s", gap, name, SET_ASIDE_SALES)
+    log.info("sales, before the merge: %s", staged.figures)
+    return staged
+
+
+def _write_settled(warehouse: Warehouse, landed: DataFrame, matches: sales.Matches) -> Stored:
+    """Write the single rows, and then those that proved faulty together with all that may be `_repeats`."""
+    outcome = F.col("outcome")
+    singles = settle_singles(screen(landed.where("NOT _repeats"), warehouse, matches))
+    sound = F.count_if(outcome != SET_ASIDE)
+    counts = {"source_rows": sound, "staged_rows": sound, "conflicting_ids": F.count_if(outcome == CONFLICTING)}
+    first = warehouse.write("staged_sales", singles, counts, codec=_STAGING_CODEC)
+    try:
+        faulty = sieve_of(first.read(warehouse.spark).where(outcome == SET_ASIDE).select(*delivery()))
+        suspects = with_passing(landed, "_faulty", faulty, delivery()).where("_repeats OR _faulty")
+        others = settle(screen(suspects, warehouse, matches).where("_repeats OR reason != ''"))
+        second = warehouse.write("staged_sales", others, _coverage(), outcome, _STAGING_CODEC)
+    except BaseException:
+        warehouse.discard(first.paths)
+        raise
+    figures = {name: count + first.figures.get(name, 0) for name, count in second.figures.items()}
+    return Stored(second.schema, first.paths + second.paths, figures)
+
+
+def _coverage() -> Metrics:
     def source_rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(F.col("row_id").isNotNull() & condition, F.col("source_rows")))
 
     outcome = F.col("outcome")
-    metrics = {
+    return {
         **{f"{name}_gaps": source_rows_where(has_fault(f"unmatched_{name}")) for name in sales.LOOKUPS},
         "source_rows": source_rows_where(F.lit(True)),
         "staged_rows": source_rows_where(outcome != SET_ASIDE),
@@ -74,12 +122,11 @@ def stage_facts(warehouse: Warehouse, landed: DataFrame, as_of: Sequence[date] =
         "unreadable_rows": source_rows_where(F.col("reason").contains("unreadable_")),
         "conflicting_ids": F.count_if(outcome == CONFLICTING),
     }
-    staged = warehouse.write("staged_sales", settle(screen(landed, warehouse, as_of)), metrics, outcome)
-    for name in sales.LOOKUPS:
-        if gap := staged.figures[f"{name}_gaps"]:
-            log.warning("sales: %d rows match no %s; see %s", gap, name, SET_ASIDE_SALES)
-    log.info("sales, before the merge: %s", staged.figures)
-    return staged
+
+
+def staged_ids(warehouse: Warehouse, staged: Stored, *outcomes: str) -> DataFrame:
+    """The staged row ids that are `READY`, `CONFLICTING` or either."""
+    return (staged - staged.parts(SET_ASIDE)).read(warehouse.spark).where(F.col("outcome").isin(*outcomes))
 
 
 def keep_ledgers(warehouse: Warehouse, staged: Stored, reloaded: date | None = None) -> None:
@@ -89,8 +136,8 @@ def keep_ledgers(warehouse: Warehouse, staged: Stored, reloaded: date | None = N
         entry_id = F.xxhash64(F.lit(uuid4().hex), F.monotonically_increasing_id()).alias("entry_id")
         entries = set_aside.read(spark).select(entry_id, "load_date", "landed.*", "reason", "source_rows")
         _record(warehouse, SET_ASIDE_SALES, entries, reloaded)
-    if (ready := staged.parts(READY)).paths:
-        _record(warehouse, FACT_LOADS, ready.read(spark).select("row_id", "load_date"), reloaded)
+    if not (ready := staged_ids(warehouse, staged, READY)).isEmpty():
+        _record(warehouse, FACT_LOADS, ready.select("row_id", "load_date"), reloaded)
 
 
 def as_delivered(landed: DataFrame) -> DataFrame:
@@ -100,10 +147,11 @@ def as_delivered(landed: DataFrame) -> DataFrame:
 
 def keep_conflicts(warehouse: Warehouse, landed: DataFrame, staged: Stored, reloaded: date | None = None) -> None:
     """Keep all landed rows of the ids that conflict in their batch."""
-    delivery, rows = ["load_date", "row_id"], as_delivered(landed)
+    rows = as_delivered(landed)
     warehouse.create(CONFLICTING_SALES, rows.schema)
-    if (conflicts := staged.parts(CONFLICTING).select(delivery)).paths:
-        _record(warehouse, CONFLICTING_SALES, lookup(rows, conflicts.read(warehouse.spark), delivery, "semi"), reloaded)
+    if staged.figures["conflicting_ids"]:
+        conflicts = staged_ids(warehouse, staged, CONFLICTING).select("load_date", "row_id")
+        _record(warehouse, CONFLICTING_SALES, among(rows, conflicts), reloaded)
 
 
 def _record(warehouse: Warehouse, table: str, rows: DataFrame, reloaded: date | None) -> None:

@@ -75,11 +75,14 @@ def surplus_rows(spark: SparkSession, before: Stored, after: Stored) -> DataFram
     return signed.groupBy(*added.columns).agg(*sums("surplus")).where("surplus != 0")
 
 
-def write_parquet(rows: DataFrame, path: str, metrics: Metrics | None = None, split_by: Column | None = None) -> Stored:
+def write_parquet(
+    rows: DataFrame, path: str, metrics: Metrics | None = None, split_by: Column | None = None, codec: str | None = None
+) -> Stored:
     """Write rows to a new folder, with one subfolder per value of `split_by` if that is given.
 
     `metrics` are aggregates that the writing tasks compute on the way, so they cost no second scan and a
-    retried task counts once. Columns that start with an underscore serve them and are not stored.
+    retried task counts once. Columns that start with an underscore serve them and are not stored. Without a
+    `codec`, files are compressed as the session says.
     """
     observation = Observation()
     if metrics:
@@ -87,9 +90,9 @@ def write_parquet(rows: DataFrame, path: str, metrics: Metrics | None = None, sp
     helpers = [name for name in rows.columns if name.startswith("_")]
     schema = StructType([column for column in rows.schema if column.name not in helpers]).toNullable()
     if split_by is None:
-        rows.drop(*helpers).write.parquet(path)
+        rows.drop(*helpers).write.parquet(path, compression=codec)
         paths = (path,)
     else:
-        rows.withColumn(_PART, split_by).drop(*helpers).write.partitionBy(_PART).parquet(path)
+        rows.withColumn(_PART, split_by).drop(*helpers).write.partitionBy(_PART).parquet(path, compression=codec)
         paths = tuple(f"{path}/{name}" for name in Folder(rows.sparkSession, path).names() if part_name(name))
     return Stored(schema, paths, observation.get if metrics else {})

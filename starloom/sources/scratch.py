@@ -41,8 +41,10 @@ class Scratch:
     def discard(self) -> None:
         self.folder.discard()
 
-    def write(self, rows: DataFrame, metrics: Metrics | None = None, split_by: Column | None = None) -> Stored:
-        return write_parquet(rows, self.folder / uuid4().hex, metrics, split_by)
+    def write(
+        self, rows: DataFrame, metrics: Metrics | None = None, split_by: Column | None = None, codec: str | None = None
+    ) -> Stored:
+        return write_parquet(rows, self.folder / uuid4().hex, metrics, split_by, codec)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back."""

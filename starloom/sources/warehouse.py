@@ -87,12 +87,17 @@ class Warehouse:
             self._in_transaction = False
 
     def write(
-        self, label: str, rows: DataFrame, metrics: Metrics | None = None, split_by: Column | None = None
+        self,
+        label: str,
+        rows: DataFrame,
+        metrics: Metrics | None = None,
+        split_by: Column | None = None,
+        codec: str | None = None,
     ) -> Stored:
         """Write rows that belong to no table yet. One split write can then feed several tables."""
         folder = OwnFolder(self.spark, self.root / f"data/{label}")
         self._written[folder.location] = folder
-        written = write_parquet(rows, folder.location, metrics, split_by)
+        written = write_parquet(rows, folder.location, metrics, split_by, codec)
         if not written.paths:
             folder.remove(folder.location)
         return written

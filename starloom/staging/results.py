@@ -1,32 +1,34 @@
 """What each row id of a batch comes to: one fact, conflicting facts, or a reason to set its rows aside."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.rows import with_costly
 from starloom.functions.text import names_where
 from starloom.schema import LANDING_COLUMNS, MAX_LENGTH, MEASURES
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.sales import fact_line, gaps, unreadable, with_keys, with_types
+from starloom.staging.sales import Matches, fact_line, gaps, unreadable, with_keys, with_types
 
 READY, CONFLICTING, SET_ASIDE = "ready", "conflicting", "set_aside"
 
 _IDS = ("row_id", "order_id")
 
 
-def screen(landed: DataFrame, warehouse: Warehouse, as_of: Sequence[date] = ()) -> DataFrame:
-    """Add each row's `fact`, or else the `reason` why it has none: all its faults, joined by commas."""
+def screen(landed: DataFrame, warehouse: Warehouse, matches: Matches | None = None) -> DataFrame:
+    """Add each row's `fact`, or else the `reason` why it has none: all its faults, joined by commas.
+
+    Values are judged before the lookups, so these shuffle the delivered text only if the caller reads it.
+    """
     faults = {
         **{f"missing_{name}": F.col(name).isNull() for name in _IDS + MEASURES},
         **{f"too_long_{name}": F.length(F.trim(name)) > MAX_LENGTH[name] for name in _IDS},
         **{f"unreadable_{name}": condition for name, condition in unreadable().items()},
-        **{f"unmatched_{name}": condition for name, condition in gaps().items()},
     }
+    judged = with_costly(with_types(landed), {"reason": names_where(faults)})
+    unmatched = (F.when(condition, f"unmatched_{name}") for name, condition in gaps().items())
     return (
-        with_types(with_keys(landed, warehouse, as_of), MEASURES)
-        .withColumn("reason", names_where(faults))
+        with_keys(judged, warehouse, matches)
+        .withColumn("reason", F.concat_ws(",", F.nullif("reason", F.lit("")), *unmatched))
         .withColumn("fact", F.when(F.col("reason") == "", F.struct(*fact_line())))
     )
 
@@ -36,6 +38,11 @@ def has_fault(fault: str) -> Column:
     return F.find_in_set(F.lit(fault), F.col("reason")) > 0
 
 
+def delivery() -> list[Column]:
+    """What the landed rows share that are settled together."""
+    return [F.trim("row_id").alias("row_id"), F.col("load_date")]
+
+
 def settle(screened: DataFrame) -> DataFrame:
     """One row per `load_date` and row id, and one per distinct row that is set aside, with its `outcome`.
 
@@ -43,16 +50,22 @@ def settle(screened: DataFrame) -> DataFrame:
     Both are plain aggregates, so an id that fills much of the batch shrinks before the shuffle, and the
     combinations of versions are never spelled out.
     """
-    set_aside = F.col("reason") != ""
-    landed = F.when(set_aside, F.struct(*LANDING_COLUMNS)).alias("landed")
+    landed = F.when(F.col("reason") != "", F.struct(*LANDING_COLUMNS)).alias("landed")
     conflicting = (F.min("fact") != F.max("fact")) | (F.max("combinations") > 1)
-    return screened.groupBy(F.trim("row_id").alias("row_id"), "load_date", "reason", landed).agg(
-        F.when(~conflicting, F.min("fact")).alias("fact"),
-        F.count("*").alias("source_rows"),
-        F.when(set_aside, SET_ASIDE).when(conflicting, CONFLICTING).otherwise(READY).alias("outcome"),
-    )
+    return screened.groupBy(*delivery(), "reason", landed).agg(*_result(F.min("fact"), F.count("*"), conflicting))
+
+
+def settle_singles(screened: DataFrame) -> DataFrame:
+    """`settle` without `landed`, for rows that share their `delivery` with no other. Nothing is sorted or shuffled."""
+    result = _result(F.col("fact"), F.lit(1).cast("bigint"), F.col("combinations") > 1)
+    return screened.select(*delivery(), "reason", *result)
 
 
 def latest_facts(ready: DataFrame) -> DataFrame:
     """The fact of each row id's latest load date."""
     return ready.groupBy("row_id").agg(F.max_by("fact", "load_date").alias("fact")).select("fact.*")
+
+
+def _result(fact: Column, rows: Column, conflicting: Column) -> list[Column]:
+    outcome = F.when(F.col("reason") != "", SET_ASIDE).when(conflicting, CONFLICTING).otherwise(READY)
+    return [F.when(~conflicting, fact).alias("fact"), rows.alias("source_rows"), outcome.alias("outcome")]

@@ -4,7 +4,7 @@ The landed columns are never overwritten here, so a row that is set aside can be
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,8 @@ MATCH_ON = {
 LOOKUPS = (*(dimension.name for dimension in MATCH_ON), *DATE_COLUMNS)
 LOOKED_UP = (*(name for columns in MATCH_ON.values() for name in columns), *DATE_COLUMNS)
 
+Matches = Mapping[Dimension, DataFrame]
+
 
 def source_rows(landed: DataFrame) -> DataFrame:
     """The landed rows that can become facts: those with a row id."""
@@ -43,8 +45,9 @@ def source_rows(landed: DataFrame) -> DataFrame:
 
 
 def with_types(landed: DataFrame, names: Iterable[str] = PARSERS) -> DataFrame:
-    """Add dates and measures as read, which `typed` then refers to."""
-    return with_costly(landed, {f"typed_{name}": PARSERS[name](F.trim(name)) for name in names})
+    """Add dates and measures as read, which `typed` then refers to. Those that the rows have are not read again."""
+    parsed = {f"typed_{name}": PARSERS[name](F.trim(name)) for name in names if f"typed_{name}" not in landed.columns}
+    return with_costly(landed, parsed) if parsed else landed
 
 
 def typed(name: str) -> Column:
@@ -88,19 +91,24 @@ def fact_line() -> list[Column]:
     return [*trimmed("row_id", "order_id"), *map(F.col, keys), *measures()]
 
 
-def with_keys(landed: DataFrame, warehouse: Warehouse, as_of: Sequence[date] = ()) -> DataFrame:
+def newest_matches(warehouse: Warehouse, dimension: Dimension, as_of: Sequence[date] = ()) -> DataFrame:
+    """For each value to match on, its newest current version and how many it has. With `as_of`, per load date."""
+    versions = _versions_to_match(warehouse, dimension, as_of)
+    return versions.groupBy(*versions.columns[1:]).agg(
+        F.max(dimension.key).alias(dimension.key), F.count("*").alias(f"{dimension.name}_matches")
+    )
+
+
+def with_keys(landed: DataFrame, warehouse: Warehouse, matches: Matches | None = None) -> DataFrame:
     """Add the six keys, null where a lookup fails. No row is lost or multiplied.
 
     Of several current versions the newest is taken, and `combinations` tells how many rows plain inner
-    joins would have made of this one. With `as_of`, a row meets the versions of its own load date.
+    joins would have made of this one. `matches` are each dimension's `newest_matches`, by default today's.
     """
     rows = _with_date_keys(landed, warehouse)
-    for dimension in MATCH_ON:
-        versions = _versions_to_match(warehouse, dimension, as_of)
-        matches = versions.groupBy(*versions.columns[1:]).agg(
-            F.max(dimension.key).alias(dimension.key), F.count("*").alias(f"{dimension.name}_matches")
-        )
-        rows = _match(rows, matches, dimension, "left")
+    # Small dimensions come first, so that their texts have become keys before a large one needs a shuffle.
+    for dimension in reversed(MATCH_ON):
+        rows = _match(rows, matches[dimension] if matches else newest_matches(warehouse, dimension), dimension, "left")
     combinations = math.prod(F.col(f"{dimension.name}_matches") for dimension in MATCH_ON)
     dated = F.col("order_date_key").isNotNull() & F.col("ship_date_key").isNotNull()
     return rows.withColumn("combinations", F.coalesce(F.when(dated, combinations), F.lit(0)))

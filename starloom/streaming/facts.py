@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.upsert import exchange_rows, located
-from starloom.plans.facts import CONFLICTING_SALES, as_delivered, fact_partition, keep_ledgers, merge_facts, stage_facts
+from starloom.plans.facts import (
+    CONFLICTING_SALES,
+    as_delivered,
+    fact_partition,
+    keep_ledgers,
+    merge_facts,
+    stage_facts,
+    staged_ids,
+)
 from starloom.sources.parquet import part_name
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
@@ -59,7 +67,7 @@ def _remember(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     spark, staged = warehouse.spark, stage_facts(warehouse, batch)
     with warehouse.staging(staged):
         keep_ledgers(warehouse, staged)
-        results = staged.parts(READY, CONFLICTING).read(spark).select(*_DELIVERY, "outcome", "fact")
+        results = staged_ids(warehouse, staged, READY, CONFLICTING).select(*_DELIVERY, "outcome", "fact")
         rows = results.unionByName(as_delivered(batch).dropna(subset="row_id"), allowMissingColumns=True)
         arrived = warehouse.write_partitions(DELIVERED_TABLE, rows, bucket_of("row_id"))
     warehouse.append(DELIVERED_TABLE, arrived)
