@@ -7,11 +7,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import plans
 from starloom.operators import sieve
+from starloom.plans import facts
+from starloom.plans import sql as plans_sql
 from starloom.plans.facts import load_facts
 from starloom.plans.rollback import begin_load, roll_back_load
 from starloom.sources.warehouse import Warehouse
-from tests.tables import LOAD_DATE, STAR, assert_same_rows, fact, sale, write_tables
+from tests.tables import LOAD_DATE, STAR, assert_matches_sql, assert_same_rows, fact, sale, write_tables
 
 ROWS = 20_000
 
@@ -66,3 +69,30 @@ def test_undo_shuffles_fingerprints_instead_of_facts(spark, tmp_path):
     with shuffling_under(spark, 2 * 35 * ROWS):
         report = roll_back_load(spark, root).where("table_name = 'sales'")
     assert_same_rows(report.select("removed_rows", "restored_rows", "total_rows"), [(1, 2, ROWS + 1)])
+
+
+@pytest.fixture
+def mostly_sound(tmp_path):
+    """A batch in which six rows share their id with another, and one more is faulty."""
+    sales = [sale(row_id=str(n)) for n in range(500)]
+    odd = [sale(row_id="0", profit="1"), sale(row_id=" 1"), sale(row_id="2", sales="?"), sale(row_id="x", city="?")]
+    stored = [fact(row_id="3", order_date_key=20240101), fact(row_id="old", order_date_key=20240201)]
+    return write_tables(tmp_path, **STAR, raw_sales=sales + odd, fact_sales=stored)
+
+
+def watch_sorted_rows(monkeypatch, module):
+    """The numbers of rows that a module goes on to give to `settle`, which sorts them in memory."""
+    settle, counts = module.settle, []
+
+    def counting(screened):
+        counts.append(screened.count())
+        return settle(screened)
+
+    monkeypatch.setattr(module, "settle", counting)
+    return counts
+
+
+def test_fact_load_sorts_only_repeated_and_faulty_rows(spark, mostly_sound, monkeypatch):
+    counts = watch_sorted_rows(monkeypatch, facts)
+    assert_matches_sql(plans.load_fact_sales(spark, mostly_sound), mostly_sound, plans_sql.LOAD_FACT_SALES)
+    assert counts == [7]
