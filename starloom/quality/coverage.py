@@ -9,10 +9,11 @@ from starloom.functions.dates import key_month
 from starloom.functions.rows import one_row_each, record, sum_or_zero, union_all, with_empty_groups
 from starloom.functions.text import parse_date
 from starloom.operators.joins import lookup
+from starloom.operators.sieve import sieve_of_repeats, with_passing
 from starloom.schema import DATE_COLUMNS, FACT_COLUMNS
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
-from starloom.staging.results import READY, screen, settle
+from starloom.staging.results import READY, delivery, screen, settle, settle_singles
 from starloom.staging.sales import MATCH_ON, source_rows, with_keys
 from starloom.star import calendar_of
 
@@ -71,7 +72,11 @@ def fact_staging_counts(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_landing(spark: SparkSession, root: str) -> DataFrame:
     """Account for every landed row: it is ready, repeats a ready one, conflicts, or is set aside for a reason."""
     warehouse = Warehouse(spark, root)
-    settled = settle(screen(warehouse.read("raw_sales").withColumn("load_date", F.lit(None)), warehouse))
+    landed = warehouse.read("raw_sales").withColumn("load_date", F.lit(None).cast("date"))
+    repeated_ids = sieve_of_repeats(landed.select(*delivery()))
+    screened = screen(with_passing(landed, "_repeats", repeated_ids, delivery()), warehouse)
+    singles = settle_singles(screened.where("NOT _repeats"))
+    settled = settle(screened.where("_repeats")).drop("landed").unionByName(singles)
     outcome, rows = F.col("outcome"), F.col("source_rows")
     repeats = F.when(outcome == READY, rows - 1).otherwise(0)
     fates = one_row_each([record(fate=outcome, rows=rows - repeats), record(fate="repeated", rows=repeats)])

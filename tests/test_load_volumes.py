@@ -13,6 +13,8 @@ from starloom.plans import facts
 from starloom.plans import sql as plans_sql
 from starloom.plans.facts import load_facts
 from starloom.plans.rollback import begin_load, roll_back_load
+from starloom.quality import coverage
+from starloom.quality import sql as quality_sql
 from starloom.sources.warehouse import Warehouse
 from tests.tables import LOAD_DATE, STAR, assert_matches_sql, assert_same_rows, fact, sale, write_tables
 
@@ -96,3 +98,9 @@ def test_fact_load_sorts_only_repeated_and_faulty_rows(spark, mostly_sound, monk
     counts = watch_sorted_rows(monkeypatch, facts)
     assert_matches_sql(plans.load_fact_sales(spark, mostly_sound), mostly_sound, plans_sql.LOAD_FACT_SALES)
     assert counts == [7]
+
+
+def test_reconciliation_sorts_only_repeated_rows(spark, mostly_sound, monkeypatch):
+    counts = watch_sorted_rows(monkeypatch, coverage)
+    assert_matches_sql(coverage.reconcile_landing(spark, mostly_sound), mostly_sound, quality_sql.RECONCILE_LANDING)
+    assert counts == [6]
