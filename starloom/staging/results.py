@@ -24,11 +24,12 @@ def screen(landed: DataFrame, warehouse: Warehouse, matches: Matches | None = No
         **{f"too_long_{name}": F.length(F.trim(name)) > MAX_LENGTH[name] for name in _IDS},
         **{f"unreadable_{name}": condition for name, condition in unreadable().items()},
     }
-    judged = with_costly(with_types(landed), {"reason": names_where(faults)})
+    judged = with_costly(with_types(landed), {"_faults": names_where(faults)})
     unmatched = (F.when(condition, f"unmatched_{name}") for name, condition in gaps().items())
     return (
         with_keys(judged, warehouse, matches)
-        .withColumn("reason", F.concat_ws(",", F.nullif("reason", F.lit("")), *unmatched))
+        .withColumn("reason", F.concat_ws(",", F.nullif("_faults", F.lit("")), *unmatched))
+        .drop("_faults")
         .withColumn("fact", F.when(F.col("reason") == "", F.struct(*fact_line())))
     )
 
