@@ -1,5 +1,6 @@
 """How much data the loads shuffle and sort."""
 
+import re
 from contextlib import contextmanager, suppress
 from pathlib import Path
 from random import Random
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from starloom import plans
 from starloom.operators import sieve
-from starloom.plans import facts
+from starloom.plans import facts, summary
 from starloom.plans import sql as plans_sql
 from starloom.plans.facts import load_facts
 from starloom.plans.rollback import begin_load, roll_back_load
 from starloom.quality import coverage
 from starloom.quality import sql as quality_sql
 from starloom.sources.warehouse import Warehouse
-from tests.tables import LOAD_DATE, STAR, assert_matches_sql, assert_same_rows, fact, sale, write_tables
+from tests.tables import LOAD_DATE, STAR, assert_matches_sql, assert_same_rows, executed_plan, fact, sale, write_tables
 
 ROWS = 20_000
 
@@ -104,3 +105,18 @@ def test_reconciliation_sorts_only_repeated_rows(spark, mostly_sound, monkeypatc
     counts = watch_sorted_rows(monkeypatch, coverage)
     assert_matches_sql(coverage.reconcile_landing(spark, mostly_sound), mostly_sound, quality_sql.RECONCILE_LANDING)
     assert counts == [6]
+
+
+def test_summary_refresh_groups_neither_the_batch_nor_whole_facts(spark, mostly_sound, monkeypatch):
+    surplus_rows, keys = summary.surplus_rows, []
+
+    def noting_keys(*states, **labels):
+        changed = surplus_rows(*states, **labels)
+        keys.extend(re.findall(r"Aggregate\(keys?=\[(.*?)\]", executed_plan(changed)))
+        return changed
+
+    monkeypatch.setattr(summary, "surplus_rows", noting_keys)
+    counts = watch_sorted_rows(monkeypatch, facts)
+    assert_matches_sql(plans.refresh_sales_summary(spark, mostly_sound), mostly_sound, plans_sql.REFRESH_SALES_SUMMARY)
+    assert counts == [7]
+    assert keys and not any("order_id" in each for each in keys)
