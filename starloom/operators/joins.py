@@ -1,10 +1,17 @@
 """A join for rows whose key may be hot."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.folders import Folder
+from starloom.sources.parquet import Stored
+
+# A hash table cannot spill, and this much Parquet becomes a few hundred MB in one.
+HASHED_BYTES_PER_TASK = 16 << 20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", where: Column | None = None
@@ -34,3 +41,21 @@ def lookup(
         .join(table.withColumnsRenamed(theirs), equal if where is None else equal & where, how)
         .drop("_hash", *theirs.values())
     )
+
+
+def lookup_table(spark: SparkSession, stored: Stored) -> DataFrame:
+    """Read a table with unique keys so that the rows of a `lookup` stream past it, and no task holds them.
+
+    If the table is too large to broadcast, Spark would sort both sides, with all rows of a hot key in one task.
+    Instead each task hashes its share of the table, unless even a share is too large for that.
+    """
+    size = sum(sum(Folder(spark, path).file_sizes().values()) for path in stored.paths)
+    hashable = HASHED_BYTES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = stored.read(spark)
+    return table.hint("shuffle_hash") if _broadcast_threshold(spark) < size <= hashable else table
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import key_month
 from starloom.functions.rows import sum_or_zero
 from starloom.functions.text import names_where, trimmed
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, lookup_table
 from starloom.operators.sieve import among, sieve_of, sieve_of_repeats, with_passing
 from starloom.operators.upsert import upsert
 from starloom.plans.rules import DEFAULT_RULES, BatchRefused, LoadRules
@@ -23,7 +23,17 @@ from starloom.sources.parquet import Figures, Metrics, Stored
 from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from starloom.staging import sales
-from starloom.staging.results import CONFLICTING, READY, SET_ASIDE, delivery, has_fault, screen, settle, settle_singles
+from starloom.staging.results import (
+    CONFLICTING,
+    READY,
+    SET_ASIDE,
+    delivery,
+    has_fault,
+    screen,
+    set_aside_singles,
+    settle,
+    settle_singles,
+)
 from starloom.star import Dimension, calendar_of
 
 log = logging.getLogger(__name__)
@@ -67,13 +77,14 @@ def load_facts(warehouse: Warehouse, landed: DataFrame, load_date: date, rules:
 def stage_facts(warehouse: Warehouse, landed: DataFrame, as_of: Sequence[date] = ()) -> Stored:
     """Store what each row id comes to in each `load_date`, and report the coverage.
 
-    Most ids come once. They are settled as they stream by, without their delivered text. Only repeated ids and
-    faulty rows are read whole and grouped. Set-aside rows are the part `SET_ASIDE`; `staged_ids` reads the rest.
+    Most ids come once. They are settled as they stream by, and their delivered text is read only if they are
+    faulty. Only repeated ids are grouped. Set-aside rows are whole in `landed`; `staged_ids` reads the rest.
     """
     spark = warehouse.spark
 
     def keep_matches(dimension: Dimension) -> DataFrame:
-        return scratch.write(sales.newest_matches(warehouse, dimension, as_of), codec=_STAGING_CODEC).read(spark)
+        newest = sales.newest_matches(warehouse, dimension, as_of)
+        return lookup_table(spark, scratch.write(newest, codec=_STAGING_CODEC))
 
     with Scratch(spark) as scratch:
         repeats, *kept = run_together(
@@ -93,15 +104,18 @@ def stage_facts(warehouse: Warehouse, landed: DataFrame, as_of: Sequence[date] =
 def _write_settled(warehouse: Warehouse, landed: DataFrame, matches: sales.Matches) -> Stored:
     """Write the single rows, and then those that proved faulty together with all that may be `_repeats`."""
     outcome = F.col("outcome")
-    singles = settle_singles(screen(landed.where("NOT _repeats"), warehouse, matches))
+    screened = screen(landed, warehouse, matches)
+    singles = settle_singles(screened.where("NOT _repeats"))
     sound = F.count_if(outcome != SET_ASIDE)
     counts = {"source_rows": sound, "staged_rows": sound, "conflicting_ids": F.count_if(outcome == CONFLICTING)}
     first = warehouse.write("staged_sales", singles, counts, codec=_STAGING_CODEC)
     try:
         faulty = sieve_of(first.read(warehouse.spark).where(outcome == SET_ASIDE).select(*delivery()))
-        suspects = with_passing(landed, "_faulty", faulty, delivery()).where("_repeats OR _faulty")
-        others = settle(screen(suspects, warehouse, matches).where("_repeats OR reason != ''"))
-        second = warehouse.write("staged_sales", others, _coverage(), outcome, _STAGING_CODEC)
+        suspects = with_passing(landed, "_faulty", faulty, delivery()).where("_faulty AND NOT _repeats")
+        set_aside = set_aside_singles(screen(suspects, warehouse, matches))
+        others = settle(screened.where("_repeats")).unionByName(set_aside)
+        # A write that is split by outcome would sort the rows after all.
+        second = warehouse.write("staged_sales", others, _coverage(), codec=_STAGING_CODEC)
     except BaseException:
         warehouse.discard(first.paths)
         raise
@@ -126,15 +140,14 @@ def _coverage() -> Metrics:
 
 def staged_ids(warehouse: Warehouse, staged: Stored, *outcomes: str) -> DataFrame:
     """The staged row ids that are `READY`, `CONFLICTING` or either."""
-    return (staged - staged.parts(SET_ASIDE)).read(warehouse.spark).where(F.col("outcome").isin(*outcomes))
+    return staged.read(warehouse.spark).where(F.col("outcome").isin(*outcomes))
 
 
 def keep_ledgers(warehouse: Warehouse, staged: Stored, reloaded: date | None = None) -> None:
     """Keep the rows that staging set aside, as delivered, and the load date of each row id that is ready."""
-    spark = warehouse.spark
-    if (set_aside := staged.parts(SET_ASIDE)).paths:
+    if not (set_aside := staged.read(warehouse.spark).where("landed IS NOT NULL")).isEmpty():
         entry_id = F.xxhash64(F.lit(uuid4().hex), F.monotonically_increasing_id()).alias("entry_id")
-        entries = set_aside.read(spark).select(entry_id, "load_date", "landed.*", "reason", "source_rows")
+        entries = set_aside.select(entry_id, "load_date", "landed.*", "reason", "source_rows")
         _record(warehouse, SET_ASIDE_SALES, entries, reloaded)
     if not (ready := staged_ids(warehouse, staged, READY)).isEmpty():
         _record(warehouse, FACT_LOADS, ready.select("row_id", "load_date"), reloaded)

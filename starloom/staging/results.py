@@ -51,15 +51,18 @@ def settle(screened: DataFrame) -> DataFrame:
     Both are plain aggregates, so an id that fills much of the batch shrinks before the shuffle, and the
     combinations of versions are never spelled out.
     """
-    landed = F.when(F.col("reason") != "", F.struct(*LANDING_COLUMNS)).alias("landed")
     conflicting = (F.min("fact") != F.max("fact")) | (F.max("combinations") > 1)
-    return screened.groupBy(*delivery(), "reason", landed).agg(*_result(F.min("fact"), F.count("*"), conflicting))
+    return screened.groupBy(*delivery(), "reason", _landed()).agg(*_result(F.min("fact"), F.count("*"), conflicting))
 
 
 def settle_singles(screened: DataFrame) -> DataFrame:
     """`settle` without `landed`, for rows that share their `delivery` with no other. Nothing is sorted or shuffled."""
-    result = _result(F.col("fact"), F.lit(1).cast("bigint"), F.col("combinations") > 1)
-    return screened.select(*delivery(), "reason", *result)
+    return screened.select(*delivery(), "reason", *_single_result())
+
+
+def set_aside_singles(screened: DataFrame) -> DataFrame:
+    """The faulty rows of `settle_singles`, with `landed`. Nothing is sorted or shuffled."""
+    return screened.where(F.col("reason") != "").select(*delivery(), "reason", _landed(), *_single_result())
 
 
 def latest_facts(ready: DataFrame) -> DataFrame:
@@ -67,6 +70,14 @@ def latest_facts(ready: DataFrame) -> DataFrame:
     return ready.groupBy("row_id").agg(F.max_by("fact", "load_date").alias("fact")).select("fact.*")
 
 
+def _landed() -> Column:
+    return F.when(F.col("reason") != "", F.struct(*LANDING_COLUMNS)).alias("landed")
+
+
+def _single_result() -> list[Column]:
+    return _result(F.col("fact"), F.lit(1).cast("bigint"), F.col("combinations") > 1)
+
+
 def _result(fact: Column, rows: Column, conflicting: Column) -> list[Column]:
     outcome = F.when(F.col("reason") != "", SET_ASIDE).when(conflicting, CONFLICTING).otherwise(READY)
     return [F.when(~conflicting, fact).alias("fact"), rows.alias("source_rows"), outcome.alias("outcome")]

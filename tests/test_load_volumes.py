@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import plans
-from starloom.operators import sieve
+from starloom.operators import joins, sieve
 from starloom.plans import facts, summary
 from starloom.plans import sql as plans_sql
 from starloom.plans.facts import load_facts
 from starloom.plans.rollback import begin_load, roll_back_load
 from starloom.quality import coverage
 from starloom.quality import sql as quality_sql
+from starloom.sources.scratch import Scratch
 from starloom.sources.warehouse import Warehouse
 from tests.tables import LOAD_DATE, STAR, assert_matches_sql, assert_same_rows, executed_plan, fact, sale, write_tables
 
@@ -98,7 +99,59 @@ def watch_sorted_rows(monkeypatch, module):
 def test_fact_load_sorts_only_repeated_and_faulty_rows(spark, mostly_sound, monkeypatch):
     counts = watch_sorted_rows(monkeypatch, facts)
     assert_matches_sql(plans.load_fact_sales(spark, mostly_sound), mostly_sound, plans_sql.LOAD_FACT_SALES)
-    assert counts == [7]
+    assert counts == [6]
+
+
+def watch_write_plans(monkeypatch, label):
+    """The plans of the rows that warehouses go on to write under a label."""
+    write, written = Warehouse.write, []
+
+    def noting(warehouse, name, rows, *arguments, **options):
+        if name == label:
+            written.append(executed_plan(rows))
+        return write(warehouse, name, rows, *arguments, **options)
+
+    monkeypatch.setattr(Warehouse, "write", noting)
+    return written
+
+
+def test_faulty_rows_with_an_id_of_their_own_are_set_aside_unsorted(spark, tmp_path, monkeypatch):
+    faulty = [sale(row_id=f"x{n}", city="?") for n in range(200)]
+    blank, twice = dict.fromkeys(sale()), sale(row_id="2", sales="?")
+    warehouse = Warehouse(spark, write_tables(tmp_path, **STAR, raw_sales=[sale(), blank, twice, twice, *faulty]))
+    counts = watch_sorted_rows(monkeypatch, facts)
+    figures = load_facts(warehouse, warehouse.read("raw_sales"), LOAD_DATE)
+    assert counts == [2]
+    assert (figures["city_gaps"], figures["dropped_rows"], figures["total_rows"]) == (200, 202, 1)
+    expected = [*(row | {"source_rows": 1} for row in (blank, *faulty)), twice | {"source_rows": 2}]
+    assert_same_rows(warehouse.read("set_aside_sales").select(*sale(), "source_rows"), expected)
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_fact_load_sorts_no_rows_to_look_up_large_dimensions(spark, mostly_sound, monkeypatch):
+    written = watch_write_plans(monkeypatch, "staged_sales")
+    assert_matches_sql(plans.load_fact_sales(spark, mostly_sound), mostly_sound, plans_sql.LOAD_FACT_SALES)
+    assert written and not any("SortMergeJoin" in plan for plan in written)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "hashable", "join"),
+    [
+        ("10MB", 1 << 20, "BroadcastHashJoin"),
+        ("256k", 1 << 20, "BroadcastHashJoin"),
+        ("256b", 1 << 20, "ShuffledHashJoin"),
+        ("-1", 1 << 20, "ShuffledHashJoin"),
+        ("256", 1, "SortMergeJoin"),
+    ],
+)
+def test_the_size_of_a_lookup_table_decides_its_join(spark, settings, monkeypatch, threshold, hashable, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", hashable)
+    with Scratch(spark) as scratch:
+        table = joins.lookup_table(spark, scratch.write(spark.range(1, 100).withColumn("twice", F.col("id") * 2)))
+        found = joins.lookup(spark.range(3), table, "id")
+        assert join in executed_plan(found)
+        assert_same_rows(found, [(0, None), (1, 2), (2, 4)])
 
 
 def test_reconciliation_sorts_only_repeated_rows(spark, mostly_sound, monkeypatch):
@@ -118,5 +171,5 @@ def test_summary_refresh_groups_neither_the_batch_nor_whole_facts(spark, mostly_
     monkeypatch.setattr(summary, "surplus_rows", noting_keys)
     counts = watch_sorted_rows(monkeypatch, facts)
     assert_matches_sql(plans.refresh_sales_summary(spark, mostly_sound), mostly_sound, plans_sql.REFRESH_SALES_SUMMARY)
-    assert counts == [7]
+    assert counts == [6]
     assert keys and not any("order_id" in each for each in keys)
