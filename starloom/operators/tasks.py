@@ -1,7 +1,12 @@
 """More tasks for steps that cost far more than the size of their input suggests."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 
+# So many narrow rows take some tens of MB in an aggregate.
+ROWS_PER_TASK = 250_000
+
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over a fixed number of tasks, ahead of a step that multiplies them.
@@ -11,3 +16,14 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys)
+
+
+def in_portions(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
+    """Hash `count` rows over tasks of about `ROWS_PER_TASK`, ahead of a step that holds nearly all of them.
+
+    More rows then make more tasks instead of larger ones. Rows that fit one task stay where they are.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows
+    tasks = max(math.ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)

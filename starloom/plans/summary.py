@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_month
 from starloom.functions.rows import sum_or_zero, sums
+from starloom.operators.tasks import in_portions
 from starloom.plans.facts import OUTSIDE_CALENDAR, load_facts
 from starloom.sources.parquet import Stored, part_name, surplus_rows
 from starloom.sources.warehouse import Warehouse
@@ -54,7 +55,9 @@ def _restate(warehouse: Warehouse, old_facts: Stored) -> None:
 
 
 def _summarize(warehouse: Warehouse, facts: DataFrame) -> Stored:
-    groups = follow(facts, warehouse, PRODUCT).groupBy(key_month("order_date_key").alias("order_month"), "product_id")
+    """Counting distinct orders holds about one entry per fact. A large group is shared among tasks by its orders."""
+    lines = follow(facts, warehouse, PRODUCT).withColumn("order_month", key_month("order_date_key"))
+    groups = in_portions(lines, facts.count(), *_GROUP, "order_id").groupBy(*_GROUP)
     counts = F.count("*").alias("fact_rows"), F.count_distinct("order_id").alias("orders")
     summary = groups.agg(*counts, *sums("quantity", "revenue", "profit"))
     return warehouse.write_partitions(SUMMARY_TABLE, summary, _partition(warehouse, F.col("order_month")))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import plans
-from starloom.operators import joins, sieve
+from starloom.operators import joins, sieve, tasks
 from starloom.plans import facts, summary
 from starloom.plans import sql as plans_sql
 from starloom.plans.facts import load_facts
@@ -173,3 +173,16 @@ def test_summary_refresh_groups_neither_the_batch_nor_whole_facts(spark, mostly_
     assert_matches_sql(plans.refresh_sales_summary(spark, mostly_sound), mostly_sound, plans_sql.REFRESH_SALES_SUMMARY)
     assert counts == [6]
     assert keys and not any("order_id" in each for each in keys)
+
+
+def test_more_facts_are_summarised_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 5)
+    cores = spark.sparkContext.defaultParallelism
+    stored = [fact(row_id=f"old-{n}", order_id=f"O-{n // 2}", product_key=1 + n % 3) for n in range(10 * cores)]
+    sales = [sale(row_id=str(n), order_id=f"O-{n}") for n in range(10 * cores)]
+    root = write_tables(tmp_path, **STAR, raw_sales=sales, fact_sales=stored)
+    written = watch_write_plans(monkeypatch, summary.SUMMARY_TABLE)
+    assert_matches_sql(plans.refresh_sales_summary(spark, root), root, plans_sql.REFRESH_SALES_SUMMARY)
+    below_aggregates = "".join(plan.rpartition("Aggregate")[2] for plan in written)
+    portions = re.findall(r"hashpartitioning\(.*order_id#\d+, (\d+)\)", below_aggregates)
+    assert list(map(int, portions)) == [2 * cores, 4 * cores]
